@@ -1,0 +1,155 @@
+"""Honest error estimates from the training set alone: cross-validation and a yearly backtest.
+
+Choosing a penalty on the same holdout that reports its score flatters the model; these do not.
+Both fit all their models in one plan, and predict 0 for an effect that training lacks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from halfstar.functions.ratings import on_scale
+from halfstar.functions.times import rate_year
+from halfstar.models.effects import PENALTY, number, weigh_by_genres
+from halfstar.models.sweeps import MOVIE_USER, PENALTIES, gather_users, score_grid, user_residuals
+from halfstar.operators.prepare import with_genre_weight
+from halfstar.plans.joins import lookup
+from halfstar.plans.scratch import materialize, save_scratch
+
+
+def cross_validate(
+    ratings: DataFrame, movies: DataFrame, folds: int = 5, penalties: Sequence[float] = PENALTIES
+) -> DataFrame:
+    """``lam``, ``rmse`` and ``is_best`` of the movie and user model over all held-out folds.
+
+    A row's fold is ``(user_id + movie_id) mod folds``, so a pair's repeats cannot leak.
+    """
+    fold = F.expr(f"int(pmod(user_id % {folds} + movie_id % {folds}, {folds}))")
+    rated = ratings.filter(on_scale()).withColumn("fold", fold)
+
+    def outside_each_fold(value: str):
+        return F.array(*(F.expr(f"sum(if(fold = {f}, 0, {value}))") for f in range(folds)))
+
+    per_movie = rated.groupBy("movie_id").agg(
+        outside_each_fold("1").alias("counts"), outside_each_fold("rating").alias("stars")
+    )
+    means = {
+        f"mu_{f}": F.expr(f"try_divide(sum(weight * stars[{f}]), sum(weight * counts[{f}]))")
+        for f in range(folds)
+    }
+    sums = save_scratch(with_genre_weight(per_movie, movies), **means)
+    mu = F.array(*(number(sums.measures[name]) for name in means))[F.col("held_out")]
+    # An unknown movie or user has a sum of 0; a count of 1 keeps its effect at 0 when lam is 0.
+    as_trained_without_fold = {
+        "deviation": F.col("rating") - mu,
+        "n_i": F.expr("greatest(weight * counts[held_out], 1)"),
+        "s": F.col("weight") * (F.expr("stars[held_out]") - F.expr("counts[held_out]") * mu),
+    }
+    no_residuals = F.array_repeat(F.lit(0.0), len(penalties))
+
+    rows = lookup(rated, sums.rows, "movie_id")
+    train = (
+        gather_users(rows)
+        .withColumn("held_out", F.explode(F.lit(list(range(folds)))))
+        .filter("held_out != fold")
+        .withColumns(as_trained_without_fold)
+    )
+    test = rows.withColumn("held_out", F.col("fold")).withColumns(as_trained_without_fold)
+    keys = ["user_id", "held_out"]
+    scored = (
+        lookup(test, user_residuals(train, keys, penalties), keys)
+        .fillna({"n_u": 1})
+        .withColumn("residuals", F.coalesce("residuals", no_residuals))
+    )
+    return score_grid(scored, [MOVIE_USER], penalties).drop("model")
+
+
+def yearly_backtest(ratings: DataFrame, movies: DataFrame, lam: float = PENALTY) -> DataFrame:
+    """Predict each year but the first from all earlier years.
+
+    Per ``rate_year``: ``n_train``, ``n_test``, the part ``n_cold`` of that which lacks an effect,
+    and ``rmse``. A rating is replayed only for the later years in which its own user is tested.
+    """
+    dated = ratings.filter(on_scale()).select("user_id", "movie_id", "rating", rate_year())
+    dated = dated.filter("rate_year IS NOT NULL")
+    sums = dated.groupBy("movie_id", "rate_year").agg(
+        F.count("*").alias("n_i"), F.sum("rating").alias("stars")
+    )
+    sums = materialize(weigh_by_genres(sums, movies))
+    # There are at most 9,999 years.
+    years = F.broadcast(materialize(_history_by_year(sums)))
+
+    tests = dated.selectExpr("user_id", "rate_year AS test_year").distinct()
+    replayed = lookup(dated, tests, "user_id", "inner").filter("rate_year <= test_year")
+    per_user = (
+        lookup(replayed, _movie_models(sums, years, lam), ["movie_id", "test_year"])
+        .selectExpr("*", "rate_year = test_year AS tested", "rating - pred AS e")
+        .groupBy("user_id", "test_year")
+        .agg(
+            F.expr("sum(weight) FILTER (WHERE NOT tested) AS n_u"),
+            F.expr("sum(weight * e) FILTER (WHERE NOT tested) AS residual"),
+            F.expr("sum(weight) FILTER (WHERE tested) AS n_test"),
+            F.expr("sum(if(tested AND is_new, weight, 0)) AS n_new"),
+            F.expr("sum(weight * e) FILTER (WHERE tested) AS e"),
+            F.expr("sum(weight * e * e) FILTER (WHERE tested) AS ee"),
+        )
+        .withColumn("b_u", F.zeroifnull(F.col("residual") / (F.col("n_u") + lam)))
+    )
+    per_year = per_user.groupBy("test_year").agg(
+        F.expr("sum(n_test) AS n_test"),
+        F.expr("sum(if(n_u IS NULL, n_test, n_new)) AS n_cold"),
+        F.expr("sqrt(abs(sum(ee - 2 * e * b_u + n_test * b_u * b_u)) / sum(n_test)) AS rmse"),
+    )
+    return (
+        per_year.join(years, "test_year")
+        .filter("n_train IS NOT NULL")
+        .selectExpr("test_year AS rate_year", "n_train", "n_test", "n_cold", "rmse")
+    )
+
+
+def _before(window: type[Window], column: str):
+    return window.orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _history_by_year(sums: DataFrame) -> DataFrame:
+    """Per ``test_year``: its ``period`` number, and the count and mean of all earlier ratings."""
+    earlier = _before(Window, "test_year")
+    yearly = sums.groupBy(F.col("rate_year").alias("test_year")).agg(
+        F.sum("n_i").alias("n"), F.sum("stars").alias("stars")
+    )
+    return yearly.select(
+        "test_year",
+        F.row_number().over(Window.orderBy("test_year")).alias("period"),
+        F.count("*").over(Window.partitionBy()).cast("int").alias("last_period"),
+        F.sum("n").over(earlier).alias("n_train"),
+        (F.sum("stars").over(earlier) / F.sum("n").over(earlier)).alias("mu"),
+    )
+
+
+def _movie_models(sums: DataFrame, years: DataFrame, lam: float) -> DataFrame:
+    """Per movie and ``test_year`` from its first on: ``mu + b_i`` as of then, and ``is_new``."""
+    history = Window.partitionBy("movie_id").orderBy("period")
+    periods = years.selectExpr("test_year AS rate_year", "period", "last_period")
+    until = F.coalesce(F.lead("period").over(history) - 1, "last_period")
+    running = sums.join(periods, "rate_year").select(
+        "*",
+        F.sum("n_i").over(_before(history, "period")).alias("n_before"),
+        F.sum("stars").over(_before(history, "period")).alias("stars_before"),
+        until.alias("until"),
+    )
+    known = running.withColumn("tested", F.explode(F.sequence("period", "until"))).selectExpr(
+        "movie_id",
+        "weight",
+        "tested AS period",
+        "zeroifnull(n_before) + if(tested > period, n_i, 0) AS n",
+        "zeroifnull(stars_before) + if(tested > period, stars, 0) AS stars",
+    )
+    b_i = F.try_divide(F.col("stars") - F.col("n") * F.col("mu"), F.col("n") + lam)
+    return known.join(years, "period").select(
+        "movie_id",
+        "test_year",
+        "weight",
+        (F.col("mu") + F.zeroifnull(b_i)).alias("pred"),
+        (F.col("n") == 0).alias("is_new"),
+    )

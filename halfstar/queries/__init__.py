@@ -4,3 +4,33 @@ Those that store tables also take ``out_dir``; without it they write to a fresh
 ``spark.checkpoint.dir``. Where plain SQL can state a query's result, the DuckDB statement stands
 beside the query as ``NAME_SQL``, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from halfstar.queries import (
+    exploration,
+    interactions,
+    live,
+    loading,
+    modelling,
+    preparation,
+    recommendations,
+    tuning,
+)
+
+AREAS = (loading, preparation, exploration, interactions, modelling, tuning, recommendations, live)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by name: the public functions that the ``AREAS`` define."""
+    return {
+        name: function
+        for area in AREAS
+        for name, function in vars(area).items()
+        if inspect.isfunction(function)
+        and function.__module__ == area.__name__
+        and not name.startswith("_")
+    }

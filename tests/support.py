@@ -1,13 +1,17 @@
 """Helpers that the tests share."""
 
+import io
 import math
 import os
-from collections.abc import Iterable
+import warnings
+import zipfile
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +35,46 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
+    """Make a data folder from rows of the input tables."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, name), table_path(str(folder), name))
+    return str(folder)
+
+
+def zipped(*members: tuple[str, str | bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
+    """A zip file of named members. Names may repeat."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", method) as archive, warnings.catch_warnings(action="ignore"):
+        for name, content in members:
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
+def rated(data_dir: str, name: str = "ratings") -> pd.DataFrame:
+    """A table's ratings on the scale in pandas, with their ``labels`` and its length ``weight``."""
+    rows = pandas_table(data_dir, name).query("0.5 <= rating <= 5")
+    rows = rows.merge(pandas_table(data_dir, "movies"), how="left", on="movie_id")
+    labels = rows["genres"].fillna("(no genres listed)").str.split("|")
+    return rows.assign(labels=labels, weight=labels.str.len())
+
+
+def validation_rows(data_dir: str) -> pd.DataFrame:
+    """The ``rated`` holdout rows whose user and movie occur in training."""
+    train, holdout = rated(data_dir), rated(data_dir, "holdout_ratings")
+    return holdout[holdout.user_id.isin(train.user_id) & holdout.movie_id.isin(train.movie_id)]
+
+
+def shrunk_effects(train: pd.DataFrame) -> tuple[float, pd.Series, pd.Series]:
+    """The mean, movie effects and user effects at penalty 5, with each row counted once."""
+    mu = train.rating.mean()
+    by_movie = (train.rating - mu).groupby(train.movie_id)
+    b_i = by_movie.sum() / (by_movie.count() + 5)
+    by_user = (train.rating - mu - train.movie_id.map(b_i)).groupby(train.user_id)
+    return mu, b_i, by_user.sum() / (by_user.count() + 5)
+
+
 def pandas_table(data_dir: str, name: str) -> pd.DataFrame:
     """An input table in pandas."""
     return pd.read_parquet(table_path(data_dir, name))

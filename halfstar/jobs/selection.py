@@ -1,8 +1,6 @@
 """Choosing the final rating model: fit the candidates, tune, compare, and predict validation."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +16,7 @@ from halfstar.models.effects import (
     plain_predictions,
 )
 from halfstar.models.sweeps import PENALTIES, best_penalty, sweep
+from halfstar.plans.concurrency import once, run_together
 from halfstar.plans.scratch import materialize
 from halfstar.sources.files import fingerprint
 from halfstar.sources.store import Draft, Store, Version
@@ -30,31 +29,19 @@ GENRE_METHOD = "Movie + User + Genre Effects Model"
 FINAL_METHOD = "Regularized Movie + User Effect Model"
 
 
-@dataclass(frozen=True)
 class ModelSelection:
     """The stages of model selection, each published to its own folder under ``out``.
 
     Asking for a stage runs the stages it needs. A stage that was finished for the same input files
-    and penalties is reused, so a restart goes on where the last run stopped.
+    and penalties is reused, so a restart goes on where the last run stopped. ``training()`` and
+    ``validation()``, the rows that every model must predict, are computed when first needed.
     """
 
-    sets: RatingSets
-    out: Store
-    penalties: Sequence[float] = PENALTIES
-
-    @cached_property
-    def training(self) -> TrainingSet:
-        """The training set, summed when a stage first needs it."""
-        return TrainingSet.of(self.sets.train, self.sets.movies)
-
-    @cached_property
-    def validation(self) -> DataFrame:
-        """The held-out ratings that every model must be able to predict."""
-        return materialize(self.training.validation(self.sets.holdout))
-
-    @cached_property
-    def _inputs(self) -> str:
-        return f"{fingerprint(self.out.spark, *self.sets.paths)}; penalties {list(self.penalties)}"
+    def __init__(self, sets: RatingSets, out: Store, penalties: Sequence[float] = PENALTIES):
+        self.sets, self.out, self.penalties = sets, out, penalties
+        self.training = once(lambda: TrainingSet.of(sets.train, sets.movies))
+        self.validation = once(lambda: materialize(self.training().validation(sets.holdout)))
+        self._inputs = f"{fingerprint(out.spark, *sets.paths)}; penalties {list(penalties)}"
 
     def stage(self, name: str, build: Callable[[Draft], object]) -> Version:
         """Reuse or build the stage in folder ``name``."""
@@ -64,8 +51,8 @@ class ModelSelection:
         """The mean and the unshrunk ``movie_effects``, ``user_effects`` and ``genre_effects``."""
 
         def build(draft: Draft) -> None:
-            model = self.training.fit().save(draft)
-            draft.write("genre_effects", self.training.genre_effects(model))
+            model = self.training().fit().save(draft)
+            draft.write("genre_effects", self.training().genre_effects(model))
 
         return self.stage("plain_models", build)
 
@@ -73,7 +60,7 @@ class ModelSelection:
         """The validation ``scores`` of the movie and the movie-and-user model at every penalty."""
 
         def build(draft: Draft) -> None:
-            scores = sweep(self.training, self.sets.holdout, penalties=self.penalties)
+            scores = sweep(self.training(), self.sets.holdout, penalties=self.penalties)
             draft.details.update(best_penalty(draft.write("scores", scores).rows))
 
         return self.stage("sweeps", build)
@@ -82,7 +69,7 @@ class ModelSelection:
         """The movie-and-user model at its best penalty. Read it with ``EffectsModel.load``."""
 
         def build(draft: Draft) -> None:
-            self.training.fit(self.sweeps().details["lam"]).save(draft)
+            self.training().fit(self.sweeps().details["lam"]).save(draft)
 
         return self.stage("final_model", build)
 
@@ -90,19 +77,20 @@ class ModelSelection:
         """The ``leaderboard``: each stored model's ``lam``, ``rmse`` and ``meets_target``."""
 
         def build(draft: Draft) -> None:
-            stored = self.plain_models()
-            plain, final = EffectsModel.load(stored), EffectsModel.load(self.final_model())
-            by_genre = plain_predictions(self.validation, plain, stored.read("genre_effects"))
+            stored, tuned, validation = run_together(
+                self.out.spark, self.plain_models, self.final_model, self.validation
+            )
+            plain, final = EffectsModel.load(stored), EffectsModel.load(tuned)
+            by_genre = plain_predictions(validation, plain, stored.read("genre_effects"))
             plain_methods = {
                 MEAN_METHOD: number(plain.mu),
                 MOVIE_METHOD: F.col("pred_movie"),
                 USER_METHOD: F.col("pred_movie_user"),
                 GENRE_METHOD: F.col("pred_movie_user_genre"),
             }
-            scores = _score(by_genre.withColumn("weight", F.lit(1)), plain_methods, plain.lam).union(
-                _score(final.predict(self.validation), {FINAL_METHOD: F.col("pred")}, final.lam)
-            )
-            written = draft.write("leaderboard", scores, n_missing=F.sum("n_missing"))
+            others = _score(by_genre.withColumn("weight", F.lit(1)), plain_methods, plain.lam)
+            best = _score(final.predict(validation), {FINAL_METHOD: F.col("pred")}, final.lam)
+            written = draft.write("leaderboard", others.union(best), n_missing=F.sum("n_missing"))
             _check_complete(written.measures["n_missing"])
 
         return self.stage("leaderboard", build)
@@ -115,7 +103,7 @@ class ModelSelection:
             columns = ["user_id", "movie_id", "rating", "rated_at", "weight", "pred"]
             measures = draft.write(
                 "predictions",
-                model.predict(self.validation).select(*columns),
+                model.predict(self.validation()).select(*columns),
                 n_missing=F.count_if(F.col("pred").isNull()),
                 rmse=rmse(F.col("rating") - F.col("pred"), F.col("weight")),
             ).measures

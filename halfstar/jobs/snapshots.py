@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.errors import check
 from halfstar.jobs.ingest import quarantine_ratings, write_catalog
 from halfstar.operators.prepare import enrich
-from halfstar.operators.splitting import (
-    HOLDOUT_SHARE,
-    TRAIN,
-    VALIDATION,
-    holdout_split,
-    repair_cold_start,
-)
+from halfstar.operators.splitting import HOLDOUT_SHARE, TRAIN, VALIDATION, flag_cold, holdout_split
 from halfstar.plans.concurrency import run_together
 from halfstar.plans.joins import union_labelled
 from halfstar.sources.archives import CATALOG_MEMBER, RATINGS_MEMBER, read_archives, unpack
@@ -97,7 +91,7 @@ def split_archives(
         )
         n_split = train.count + validation.count
         check(n_split == expected, f"{expected} good lines gave {n_split} rows in the split")
-        cold = repair_cold_start(train.rows, validation.rows).filter("moved").count()
+        cold = flag_cold(validation.rows, train.rows).filter("is_cold").count()
         check(cold == 0, f"{cold} validation rows have a user or movie that training lacks")
 
     inputs = f"{fingerprint(spark, archives_path)}; share {share}, seed {seed}"

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.jobs import reports
@@ -45,14 +46,14 @@ def run_study(
 
     def diagnose() -> Mapping[str, TableSource]:
         plain = EffectsModel.load(selection.plain_models())
-        return reports.diagnostic_tables(sets, selection.training, selection.validation, plain)
+        return reports.diagnostic_tables(sets, selection.training(), selection.validation(), plain)
 
     def model() -> dict[str, Version]:
         return {
+            "leaderboard": selection.leaderboard(),
             "plain_models": selection.plain_models(),
             "sweeps": selection.sweeps(),
             "final_model": selection.final_model(),
-            "leaderboard": selection.leaderboard(),
             "submission": selection.submission(),
             "diagnostics": _report(selection, "diagnostics", diagnose),
         }
@@ -64,12 +65,11 @@ def run_study(
 def table_of_contents(stages: Mapping[str, Version]) -> DataFrame:
     """``stage``, ``table_name`` and ``n_rows`` of every table that a study published."""
     entries = [
-        (stage, name, version.count(name))
+        {"stage": stage, "table_name": name, "n_rows": version.count(name)}
         for stage, version in stages.items()
         for name in version.tables
     ]
-    spark = next(iter(stages.values())).spark
-    return spark.createDataFrame(entries, "stage STRING, table_name STRING, n_rows BIGINT")
+    return stages["split"].spark.createDataFrame(pa.Table.from_pylist(entries))
 
 
 def _report(

@@ -3,6 +3,9 @@
 A logistic regression weighs four shrunk effects: the movie's and the user's, each on stars and on
 the share liked. A training pair's features leave out the pair's own ratings. Otherwise they would
 contain the label, and the model would trust users with few ratings far too much.
+
+The regression takes many passes. It runs on outcome counts per cell of a fine grid over the
+features, whose size stops growing with the data, instead of on the ratings.
 """
 
 from dataclasses import dataclass, replace
@@ -22,7 +25,8 @@ from halfstar.sources.store import Draft, Version
 from halfstar.sources.tables import PAIR
 
 SIGNALS = ("stars", "liked")
-FEATURES = tuple(f"{kind}_{signal}" for kind in ("movie", "user") for signal in SIGNALS)
+# Each feature with the width of its grid cells.
+FEATURES = {"movie_stars": 0.05, "movie_liked": 0.02, "user_stars": 0.05, "user_liked": 0.02}
 # Keeps probabilities strictly between 0 and 1.
 LARGEST_LOG_ODDS = 12.0
 # Rounding the weights hides the order in which tasks added up their gradients.
@@ -77,7 +81,7 @@ class LikedModel:
 
 
 def fit_liked(ratings: DataFrame, lam: float = PENALTY) -> LikedModel:
-    """Fit the classifier on one weighted row per user, movie and outcome."""
+    """Fit the classifier. ``lam`` shrinks the effects that are its features."""
     pairs = save_scratch(
         ratings.filter(on_scale())
         .groupBy(*PAIR)
@@ -102,11 +106,13 @@ def fit_liked(ratings: DataFrame, lam: float = PENALTY) -> LikedModel:
         certain = LARGEST_LOG_ODDS if liked_share else -LARGEST_LOG_ODDS
         return LikedModel(liked_share, certain, {}, movies, users)
 
-    outcomes = examples.select(
+    centres = [(F.rint(F.col(name) / width) * width).alias(name) for name, width in FEATURES.items()]
+    cells = examples.groupBy(*centres).agg(F.sum("n").alias("n"), F.sum("n_liked").alias("n_liked"))
+    outcomes = materialize(cells).select(
         array_to_vector(F.array(*FEATURES)).alias("features"),
         F.expr("stack(2, 1D, n_liked, 0D, n - n_liked) AS (label, weight)"),
-    ).filter("weight > 0")
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-4).fit(outcomes)
+    )
+    fitted = LogisticRegression(weightCol="weight", regParam=1e-4).fit(outcomes.filter("weight > 0"))
     weights = dict(zip(FEATURES, fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()))
     return LikedModel(liked_share, round(fitted.intercept, WEIGHT_DECIMALS), weights, movies, users)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import on_scale
 from halfstar.models.effects import number
-from halfstar.models.factors import FactorModel, as_lists, as_matrix
+from halfstar.models.factors import FactorModel
 from halfstar.operators.ranking import number_rows
 from halfstar.plans.joins import union_all
 from halfstar.plans.scratch import save_scratch
@@ -82,21 +82,21 @@ def _consider(users: DataFrame, block: DataFrame, rated: DataFrame, rank: int, k
     """Update each user's ``picks`` and ``scores`` with the movies of one block."""
     table = block.toArrow().sort_by("slot")
     movie_ids, effects = table["movie_id"].to_numpy(), table["b_i"].to_numpy()
-    factors = as_matrix(table["factors"].combine_chunks(), rank)
+    factors = _matrix(table["factors"].combine_chunks(), rank)
     users_per_step = max(1, SCORES_PER_STEP // (len(movie_ids) + k))
 
     def improve(rows: pa.RecordBatch) -> pa.RecordBatch:
-        fresh = as_matrix(rows["factors"], rank) @ factors.T + effects
+        fresh = _matrix(rows["factors"], rank) @ factors.T + effects
         viewers = np.repeat(np.arange(len(fresh)), rows["seen"].value_lengths().fill_null(0))
         fresh[viewers, rows["seen"].flatten().to_numpy()] = -np.inf
-        scores = np.hstack([as_matrix(rows["scores"], k), fresh])
-        picks = np.hstack([as_matrix(rows["picks"], k), np.broadcast_to(movie_ids, fresh.shape)])
+        scores = np.hstack([_matrix(rows["scores"], k), fresh])
+        picks = np.hstack([_matrix(rows["picks"], k), np.broadcast_to(movie_ids, fresh.shape)])
         best = np.argpartition(scores, -k, axis=1)[:, -k:]
         scores, picks = (np.take_along_axis(matrix, best, 1) for matrix in (scores, picks))
         order = np.lexsort((picks, -scores))
         rows = rows.drop_columns(["picks", "scores", "seen"])
         for name, matrix in (("picks", picks), ("scores", scores)):
-            rows = rows.append_column(name, as_lists(np.take_along_axis(matrix, order, 1)))
+            rows = rows.append_column(name, _lists(np.take_along_axis(matrix, order, 1)))
         return rows
 
     def improve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,3 +111,14 @@ def _consider(users: DataFrame, block: DataFrame, rated: DataFrame, rank: int, k
     )
     with_seen = users.join(seen, "user_id", "left")
     return with_seen.mapInArrow(improve_all, users.schema.toNullable())
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """Arrow lists of one length as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(-1, width)
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as Arrow lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -86,12 +86,12 @@ def _open_words(first_words: DataFrame, ratings: DataFrame, ranked: DataFrame, k
 def _fill_gaps(words: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
     """The movies at the unset bits of ``words``, up to place ``k``."""
     bits = F.sequence(F.lit(0), F.least(F.bit_count("seen") + k, F.lit(WORD)) - 1)
-    gaps = F.filter(bits, lambda bit: F.getbit("seen", bit) == 0)
+    gaps_below = "bit - bit_count(seen & ~shiftleft(-1L, bit))"
     places = (
-        words.select("*", F.posexplode(gaps).alias("index", "bit"))
-        .selectExpr("*", "int(taken + index + 1) AS place", f"word * {WORD} + bit AS rank")
-        .filter(F.col("place") <= k)
-        .drop("word", "seen", "taken", "index", "bit")
+        words.withColumn("bit", F.explode(bits))
+        .selectExpr("*", f"int(taken + {gaps_below} + 1) AS place", f"word * {WORD} + bit AS rank")
+        .filter(f"getbit(seen, bit) = 0 AND place <= {k}")
+        .drop("word", "seen", "taken", "bit")
     )
     return lookup(places, ranked, "rank", "inner").drop("rank")
 

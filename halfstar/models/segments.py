@@ -16,7 +16,7 @@ from halfstar.functions.ratings import on_scale
 from halfstar.models.effects import PENALTY
 from halfstar.operators.prepare import categorical_levels, explode_genres
 from halfstar.plans.joins import lookup
-from halfstar.plans.scratch import Scratch, save_scratch
+from halfstar.plans.scratch import Scratch, materialize, save_scratch
 
 # Profiles that agree to this many decimals are the same profile.
 PROFILE_DECIMALS = 12
@@ -37,9 +37,9 @@ def segment_users(
 ) -> Segmentation:
     """Put every user in one of ``k`` segments. None is empty, given ``k`` distinct profiles."""
     rated = ratings.filter(on_scale())
-    labels = save_scratch(explode_genres(rated.select("movie_id").distinct(), movies)).rows
+    labels = materialize(explode_genres(rated.select("movie_id").distinct(), movies))
     genres = save_scratch(categorical_levels(labels, "genre").selectExpr("genre", "code - 1 AS slot"))
-    slots = labels.join(genres.rows, "genre").select("movie_id", "slot")
+    slots = materialize(labels.join(genres.rows, "genre", "left").select("movie_id", "slot"))
     profiles = save_scratch(_profiles(rated, slots, genres.count, lam))
     users = _assign(profiles, k, seed)
 

@@ -80,8 +80,13 @@ def yearly_backtest(ratings: DataFrame, movies: DataFrame, lam: float = PENALTY)
     # There are at most 9,999 years.
     years = F.broadcast(materialize(_history_by_year(sums)))
 
-    tests = dated.selectExpr("user_id", "rate_year AS test_year").distinct()
-    replayed = lookup(dated, tests, "user_id", "inner").filter("rate_year <= test_year")
+    active = dated.select("user_id", "rate_year").distinct()
+    tests = active.groupBy("user_id").agg(F.collect_list("rate_year").alias("test_years"))
+    replayed = (
+        lookup(dated, tests, "user_id")
+        .withColumn("test_year", F.explode_outer("test_years"))
+        .filter("rate_year <= test_year")
+    )
     per_user = (
         lookup(replayed, _movie_models(sums, years, lam), ["movie_id", "test_year"])
         .selectExpr("*", "rate_year = test_year AS tested", "rating - pred AS e")

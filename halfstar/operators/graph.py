@@ -66,14 +66,13 @@ def _roots(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``(a, b)`` with a ``root`` that its whole component shares.
 
     Every step merges each node into the first of itself and its neighbours, which shrinks the
-    graph. Ordering by id collapses hubs at once. Ordering by a fresh hash on every other step also
-    shrinks long chains by a constant factor, so the number of steps is logarithmic (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    graph. Ordering by id collapses hubs at once. When that stops halving the edges, a fresh hash
+    takes over, which shrinks even long chains by a constant factor. The number of steps is thus
+    logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges, merges = save_scratch(links), []
+    edges, merges, by_hash = save_scratch(links), [], False
     while edges.count or not merges:
-        step = len(merges)
-        priority = F.xxhash64(F.lit(step), "other") if step % 2 else F.col("other")
+        priority = F.xxhash64(F.lit(len(merges)), "other") if by_hash else F.col("other")
         ends = edges.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         merge = materialize(ends.groupBy("node").agg(F.min_by("other", priority).alias("root")))
         merges.append(merge)
@@ -81,6 +80,7 @@ def _roots(links: DataFrame) -> DataFrame:
         between = merged.filter("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
         before, edges = edges, save_scratch(between.distinct())
         before.discard()
+        by_hash |= 2 * edges.count > before.count
 
     roots = merges.pop()
     for merge in reversed(merges):

@@ -41,14 +41,20 @@ def cardinality_estimates(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def genre_audiences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The rough number of users of each genre in each year, and in all years up to it.
 
-    The running figure merges a genre's yearly sketches, so the ratings are read only once.
+    Users are sketched per movie and year, and the sketches are merged from there: into genres, and
+    then along the years. The ratings are read once and never expanded.
     """
-    dated = ratings.select("user_id", "movie_id", rate_year()).filter("rate_year IS NOT NULL")
+    per_movie = (
+        ratings.select("user_id", "movie_id", rate_year())
+        .filter("rate_year IS NOT NULL")
+        .groupBy("movie_id", "rate_year")
+        .agg(_sketch("user_id").alias("users"))
+    )
     to_date = F.hll_union_agg("users").over(Window.partitionBy("genre").orderBy("rate_year"))
     return (
-        explode_genres(dated, movies)
+        explode_genres(per_movie, movies)
         .groupBy("genre", "rate_year")
-        .agg(_sketch("user_id").alias("users"))
+        .agg(F.hll_union_agg("users").alias("users"))
         .select(
             "genre",
             "rate_year",

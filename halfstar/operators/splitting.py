@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import on_scale
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.plans.joins import flag_known
-from halfstar.plans.scratch import Scratch, save_scratch
+from halfstar.plans.scratch import Scratch, materialize, save_scratch
 
 TRAIN, VALIDATION = "train", "validation"
 HOLDOUT_SHARE = 0.1
@@ -37,18 +37,19 @@ def stratified_draw(
     cuts = sorted(set(exact_quantiles(groups.rows, by, STRATUM_CUTS, F.col("_copies"))))
     stratum = sum(((F.col(by) > cut).cast("int") for cut in cuts[1:-1]), F.lit(1))
     # The hash skips nulls, so it is told where they are.
-    identity = [*rows.columns, *(F.col(column).isNull() for column in rows.columns), "_copy"]
-    tickets = _each_copy(groups).select(
-        *rows.columns,
-        stratum.alias("stratum"),
-        F.xxhash64(F.lit(seed), *identity).alias("_ticket"),
-        F.xxhash64(F.lit(~seed), *identity).alias("_tiebreak"),
+    identity = [*rows.columns, *(F.col(column).isNull() for column in rows.columns)]
+    per_group = {"stratum": stratum, "_hash": F.xxhash64(F.lit(seed), *identity)}
+    tickets = _each_copy(groups, per_group).withColumns(
+        {
+            "_ticket": F.xxhash64("_hash", "_copy"),
+            "_tiebreak": F.xxhash64(F.lit(~seed), *identity, "_copy"),
+        }
     )
     drawn = _is_drawn(tickets, groups.measures["n_rows"] or 1, Fraction(str(share)))
     return tickets.select(*rows.columns, "stratum", drawn.alias("drawn"))
 
 
-def _each_copy(groups: Scratch) -> DataFrame:
+def _each_copy(groups: Scratch, per_group: dict[str, Column]) -> DataFrame:
     """Expand counted rows to numbered copies, spreading a much-repeated row over many tasks."""
     copies, first, size = F.col("_copies"), F.col("_first"), F.lit(COPIES_PER_CHUNK).cast("long")
     chunks = groups.rows.withColumn("_first", F.lit(0).cast("long"))
@@ -62,7 +63,7 @@ def _each_copy(groups: Scratch) -> DataFrame:
         later = later.withColumn("_first", F.explode(F.sequence(size, copies - 1, size)))
         chunks = chunks.union(later.repartition(tasks, *later.columns))
     last = F.least(first + size, copies) - 1
-    return chunks.withColumn("_copy", F.explode(F.sequence(first, last)))
+    return chunks.withColumns(per_group).withColumn("_copy", F.explode(F.sequence(first, last)))
 
 
 def _is_drawn(tickets: DataFrame, n_rows: int, share: Fraction) -> Column:
@@ -90,11 +91,14 @@ def _is_drawn(tickets: DataFrame, n_rows: int, share: Fraction) -> Column:
         .filter("place = wanted")
         .select("stratum", "_ticket", "_tiebreak")
     )
-    drawn, ticket = F.lit(False), F.col("_ticket")
-    for number, last, tiebreak in last_tickets.collect():
-        in_quota = (ticket < last) | ((ticket == last) & (F.col("_tiebreak") <= tiebreak))
-        drawn |= (F.col("stratum") == number) & in_quota
-    return drawn
+    last, tiebreak = F.lit(None), F.lit(None)
+    for found in last_tickets.collect():
+        in_stratum = F.col("stratum") == found["stratum"]
+        last = F.when(in_stratum, found["_ticket"]).otherwise(last)
+        tiebreak = F.when(in_stratum, found["_tiebreak"]).otherwise(tiebreak)
+    ticket = F.col("_ticket")
+    in_quota = (ticket < last) | ((ticket == last) & (F.col("_tiebreak") <= tiebreak))
+    return F.coalesce(in_quota, F.lit(False))
 
 
 def repair_cold_start(train: DataFrame, holdout: DataFrame) -> DataFrame:
@@ -103,16 +107,27 @@ def repair_cold_start(train: DataFrame, holdout: DataFrame) -> DataFrame:
     A holdout row moves to training if training lacks its user or its movie, because no model could
     predict it. Only the original training rows decide, so one pass is enough.
     """
+    return _assign(train, flag_cold(holdout, train))
+
+
+def flag_cold(holdout: DataFrame, train: DataFrame) -> DataFrame:
+    """The holdout rows with ``is_cold``: whether training lacks their user or their movie."""
     judged = flag_known(holdout, train, ["movie_id"], "_known_movie")
     judged = flag_known(judged, train, ["user_id"], "_known_user")
-    moved = ~(F.col("_known_movie") & F.col("_known_user"))
-    split_name = F.when(moved, TRAIN).otherwise(VALIDATION)
-    return train.withColumns({"split_name": F.lit(TRAIN), "moved": F.lit(False)}).unionByName(
-        judged.select(*holdout.columns, split_name.alias("split_name"), moved.alias("moved"))
-    )
+    return judged.select(*holdout.columns, F.expr("NOT (_known_movie AND _known_user) AS is_cold"))
+
+
+def _assign(train: DataFrame, flagged: DataFrame) -> DataFrame:
+    split_name = F.when(F.col("is_cold"), TRAIN).otherwise(VALIDATION)
+    held_out = flagged.select(*train.columns, split_name, "is_cold")
+    return train.withColumns({"split_name": F.lit(TRAIN), "moved": F.lit(False)}).union(held_out)
 
 
 def holdout_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
-    """The ratings on the scale, with ``stratum``, ``drawn`` and the repaired ``split_name``."""
+    """The ratings on the scale, with ``stratum``, ``drawn`` and the repaired ``split_name``.
+
+    Only the drawn rows pass through joins, and only once, however often the result is read.
+    """
     draw = stratified_draw(ratings.filter(on_scale()), "rating", share, seed)
-    return repair_cold_start(draw.filter("NOT drawn"), draw.filter("drawn")).drop("moved")
+    train = draw.filter("NOT drawn")
+    return _assign(train, materialize(flag_cold(draw.filter("drawn"), train))).drop("moved")

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,3 +23,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def once[T](compute: Callable[[], T]) -> Callable[[], T]:
+    """A function that runs ``compute`` when first called; concurrent callers share the result."""
+    cached, lock = cache(compute), Lock()
+
+    def get() -> T:
+        with lock:
+            return cached()
+
+    return get

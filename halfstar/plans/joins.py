@@ -20,8 +20,15 @@ def lookup(
     on ``key + 0`` gives the join a shuffle of its own.
     """
     aliases = {key: f"_lookup_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
-    match = " AND ".join(f"`{key}` + 0 = `{alias}` + 0" for key, alias in aliases.items())
-    return rows.join(table.withColumnsRenamed(aliases), F.expr(match), how).drop(*aliases.values())
+    match = F.expr(" AND ".join(f"`{key}` + 0 = `{alias}` + 0" for key, alias in aliases.items()))
+    table = table.withColumnsRenamed(aliases)
+    if how == "inner":
+        # An inner join may build its hash table from well-compressed rows, which puts all rows of
+        # a hot key behind one row of the table. A left join always streams them.
+        joined = rows.join(table, match, "left").filter(F.coalesce(match, F.lit(False)))
+    else:
+        joined = rows.join(table, match, how)
+    return joined.drop(*aliases.values())
 
 
 def keep_known(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.effects import PENALTY, EffectsModel, TrainingSet
 from halfstar.models.solver import conjugate_gradient
-from halfstar.models.sweeps import gather_users
-from halfstar.plans.joins import lookup
+from halfstar.plans.joins import cluster_by, lookup
 from halfstar.plans.scratch import materialize
 
 
@@ -35,7 +34,7 @@ def fit_jointly(
     if lam <= 0:
         raise ValueError("without a positive penalty the joint minimum is not unique")
     rows = training.rows().select("user_id", "movie_id", "weight", "deviation")
-    rows = materialize(gather_users(rows))
+    rows = materialize(cluster_by(rows, "user_id"))
 
     def best_users(source: DataFrame, value: Column) -> DataFrame:
         n_u = F.sum("weight")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import comparable
 from halfstar.models.effects import TrainingSet
-from halfstar.plans.joins import lookup
+from halfstar.plans.joins import cluster_by, lookup
 
 PENALTIES = tuple(step / 4 for step in range(41))
 MOVIE, MOVIE_USER = "movie", "movie_user"
@@ -36,15 +36,6 @@ def user_residuals(rows: DataFrame, keys: Sequence[str], penalties: Sequence[flo
     return rows.groupBy(*keys).agg(F.sum("weight").alias("n_u"), sums.alias("residuals"))
 
 
-def gather_users(rows: DataFrame) -> DataFrame:
-    """Bring each user's rows together, while leaving Spark free to split a very active user.
-
-    A user's ratings are scattered over the input, so without this nearly every narrow row would
-    enter the shuffle of ``user_residuals`` as a partial sum as wide as the grid.
-    """
-    return rows.hint("rebalance", "user_id")
-
-
 def score_grid(rows: DataFrame, models: Sequence[str], penalties: Sequence[float]) -> DataFrame:
     """``model``, ``lam``, ``rmse`` and ``is_best``: the lowest penalty with a model's best score."""
     curves = [
@@ -67,7 +58,7 @@ def score_grid(rows: DataFrame, models: Sequence[str], penalties: Sequence[float
 def _with_user_residuals(
     training: TrainingSet, holdout: DataFrame, penalties: Sequence[float]
 ) -> DataFrame:
-    users = user_residuals(gather_users(training.rows()), ["user_id"], penalties)
+    users = user_residuals(cluster_by(training.rows(), "user_id"), ["user_id"], penalties)
     return lookup(training.with_movie_sums(holdout), users, "user_id", "inner")
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import on_scale
 from halfstar.functions.times import rate_year
 from halfstar.models.effects import PENALTY, number, weigh_by_genres
-from halfstar.models.sweeps import MOVIE_USER, PENALTIES, gather_users, score_grid, user_residuals
+from halfstar.models.sweeps import MOVIE_USER, PENALTIES, score_grid, user_residuals
 from halfstar.operators.prepare import with_genre_weight
-from halfstar.plans.joins import lookup
+from halfstar.plans.joins import cluster_by, lookup
 from halfstar.plans.scratch import materialize, save_scratch
 
 
@@ -50,7 +50,7 @@ def cross_validate(
 
     rows = lookup(rated, sums.rows, "movie_id")
     train = (
-        gather_users(rows)
+        cluster_by(rows, "user_id")
         .withColumn("held_out", F.explode(F.lit(list(range(folds)))))
         .filter("held_out != fold")
         .withColumns(as_trained_without_fold)

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, which may be skewed on the numeric ``keys``, to a ``table`` that is not.
+    """Join ``rows``, which may be skewed on the integer ``keys``, to a ``table`` that is not.
 
     No broadcast is forced. Spark broadcasts the table while its size is under the session's
     threshold; beyond that it shuffles both sides and splits a hot key's partition over many tasks.
 
     Spark only splits a partition that the join has to itself. When the table is an aggregate by
     the same key, or one follows, they share a shuffle and the hot key stays in one task. Joining
-    on ``key + 0`` gives the join a shuffle of its own.
+    on ``~key`` matches the same rows and gives the join a shuffle of its own.
     """
     aliases = {key: f"_lookup_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
-    match = F.expr(" AND ".join(f"`{key}` + 0 = `{alias}` + 0" for key, alias in aliases.items()))
+    match = F.expr(" AND ".join(f"~`{key}` = ~`{alias}`" for key, alias in aliases.items()))
     table = table.withColumnsRenamed(aliases)
     if how == "inner":
         # An inner join may build its hash table from well-compressed rows, which puts all rows of
@@ -31,6 +31,17 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
+def cluster_by(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each integer ``key`` together, but spread a hot key over many tasks.
+
+    Use it before an aggregate whose partial sums are much wider than its input rows. With a key's
+    rows scattered over the input, nearly every row would enter the shuffle as such a sum. As in
+    ``lookup``, the complement keeps that aggregate from claiming this shuffle for itself.
+    """
+    keyed = rows.withColumn("_cluster", F.bitwise_not(key))
+    return keyed.hint("rebalance", "_cluster").drop("_cluster")
+
+
 def keep_known(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """The rows whose ``keys`` occur together in ``other``. Either side may be skewed."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -115,6 +115,11 @@ class ModelSelection:
         return self.stage("submission", build)
 
 
+def read_leaderboard(leaderboard: Version) -> DataFrame:
+    """``method``, ``lam``, ``rmse`` and ``meets_target`` of the five models."""
+    return leaderboard.read("leaderboard").drop("n_missing")
+
+
 def read_submission(submission: Version) -> DataFrame:
     """The predictions of a submission, each with the penalty ``lam`` and the overall ``rmse``."""
     predictions = submission.read("predictions").drop("weight")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.errors import check
+from halfstar.functions.ratings import on_scale
 from halfstar.jobs.ingest import quarantine_ratings, write_catalog
 from halfstar.operators.prepare import enrich
 from halfstar.operators.splitting import HOLDOUT_SHARE, TRAIN, VALIDATION, flag_cold, holdout_split
@@ -40,7 +41,7 @@ class RatingSets:
 
     @classmethod
     def from_split(cls, split: Version) -> Self:
-        """The sets that ``split_archives`` published."""
+        """The sets that ``split_archives`` or ``split_tables`` published."""
         train, holdout = (split.read(name).select(*RATING_COLUMNS) for name in SPLITS)
         paths = tuple(f"{split.path}/{name}" for name in (*SPLITS, "movies"))
         return cls(train, holdout, split.read("movies"), paths)
@@ -85,14 +86,37 @@ def split_archives(
             lambda: quarantine_ratings(draft, rating_lines),
             lambda: draft.write("damaged_archives", unpacked.damaged()),
         )
-        enriched, columns = enrich(split, movies), (*RATING_COLUMNS, "title", "genres", "drawn")
-        train, validation = draft.write_all(
-            {name: enriched.filter(F.col("split_name") == name).select(*columns) for name in SPLITS}
-        )
-        n_split = train.count + validation.count
-        check(n_split == expected, f"{expected} good lines gave {n_split} rows in the split")
-        cold = flag_cold(validation.rows, train.rows).filter("is_cold").count()
-        check(cold == 0, f"{cold} validation rows have a user or movie that training lacks")
+        _write_split(draft, split, movies, expected)
 
     inputs = f"{fingerprint(spark, archives_path)}; share {share}, seed {seed}"
     return out.reuse_or_build(inputs, build)
+
+
+def split_tables(data_dir: str, out: Store, share: float = HOLDOUT_SHARE, seed: int = 1) -> Version:
+    """As ``split_archives``, but from the ``ratings`` and ``movies`` tables of a data folder."""
+    spark, names = out.spark, ("ratings", "movies")
+
+    def build(draft: Draft) -> None:
+        ratings, catalog = read_tables(spark, data_dir, *names)
+        split, movies, expected = run_together(
+            spark,
+            lambda: holdout_split(ratings, share, seed),
+            lambda: draft.write("movies", catalog).rows,
+            ratings.filter(on_scale()).count,
+        )
+        _write_split(draft, split, movies, expected)
+
+    source = fingerprint(spark, *(table_path(data_dir, name) for name in names))
+    return out.reuse_or_build(f"{source}; share {share}, seed {seed}", build)
+
+
+def _write_split(draft: Draft, split: DataFrame, movies: DataFrame, expected: int) -> None:
+    """Write both sets, and check that they are whole and that training covers validation."""
+    enriched, columns = enrich(split, movies), (*RATING_COLUMNS, "title", "genres", "drawn")
+    train, validation = draft.write_all(
+        {name: enriched.filter(F.col("split_name") == name).select(*columns) for name in SPLITS}
+    )
+    n_split = train.count + validation.count
+    check(n_split == expected, f"{expected} usable ratings gave {n_split} rows in the split")
+    cold = flag_cold(validation.rows, train.rows).filter("is_cold").count()
+    check(cold == 0, f"{cold} validation rows have a user or movie that training lacks")

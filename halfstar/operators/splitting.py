@@ -101,6 +101,16 @@ def _is_drawn(tickets: DataFrame, n_rows: int, share: Fraction) -> Column:
     return F.coalesce(in_quota, F.lit(False))
 
 
+def describe_strata(draw: DataFrame, by: str) -> DataFrame:
+    """Per stratum of a ``stratified_draw``: the range of ``by``, ``n_rows`` and ``n_drawn``."""
+    return draw.groupBy("stratum").agg(
+        F.min(by).alias("least"),
+        F.max(by).alias("most"),
+        F.count("*").alias("n_rows"),
+        F.count_if("drawn").alias("n_drawn"),
+    )
+
+
 def repair_cold_start(train: DataFrame, holdout: DataFrame) -> DataFrame:
     """The rows of both tables, with their final ``split_name`` and whether they were ``moved``.
 

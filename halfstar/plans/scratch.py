@@ -10,18 +10,19 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from halfstar.sources import files
+from halfstar.sources.files import resolve
 from halfstar.sources.parquet import Written, write_measured
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 class Scratch(Written):
-    """An intermediate table. It is removed when the application ends, if not discarded before."""
+    """A table made by ``save_scratch``. Unless discarded, it lasts until the application ends."""
 
     def discard(self) -> None:
         """Free the storage now. Nothing may read ``rows`` afterwards."""
-        files.remove(self.rows.sparkSession, self.path)
+        file_system, own_folder = resolve(self.rows.sparkSession, self.path)
+        file_system.delete(own_folder, True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +46,8 @@ def save_scratch(rows: DataFrame, **measures: Column) -> Scratch:
     """Compute ``rows`` once into a scratch table, taking the aggregates ``measures`` on the way."""
     spark = rows.sparkSession
     table = write_measured(rows, fresh_folder(spark, "scratch"), **measures)
-    files.remove(spark, table.path, at_exit=True)
+    file_system, own_folder = resolve(spark, table.path)
+    file_system.deleteOnExit(own_folder)
     return Scratch(table.path, table.rows, table.count, table.measures)
 
 

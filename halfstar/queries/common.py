@@ -66,7 +66,7 @@ grid AS (SELECT step / 4 AS lam FROM range(41) AS steps(step))
 
 def statement(select: str, *tables: str) -> str:
     """A DuckDB statement that may use the shared tables and the further ``name AS (...)`` given."""
-    return f"WITH RECURSIVE {', '.join([_SHARED_TABLES, *tables])}\n{select}"
+    return f"WITH {', '.join([_SHARED_TABLES, *tables])}\n{select}"
 
 
 def fitted_effects(penalties: str, training: str = "train") -> str:

@@ -109,18 +109,24 @@ TITLES_BY_AVERAGE_SQL = statement(
 )
 
 
+def best_average_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 titles with the best mean rating, however few their ratings."""
+    return describe.best_titles(_profile(spark, data_dir))
+
+
+_BEST_TITLES = """
+SELECT row_number() OVER (ORDER BY round(avg_rating, 9) DESC, title)::INT AS place, *
+FROM title_stats WHERE n_ratings > {} QUALIFY place <= 20
+"""
+BEST_AVERAGE_TITLES_SQL = statement(_BEST_TITLES.format(0), _TITLE_STATS)
+
+
 def best_supported_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 titles with the best mean among those rated more than 200 times."""
     return describe.best_titles(_profile(spark, data_dir), describe.WELL_RATED)
 
 
-BEST_SUPPORTED_TITLES_SQL = statement(
-    """
-    SELECT row_number() OVER (ORDER BY round(avg_rating, 9) DESC, title)::INT AS place, *
-    FROM title_stats WHERE n_ratings > 200 QUALIFY place <= 20
-    """,
-    _TITLE_STATS,
-)
+BEST_SUPPORTED_TITLES_SQL = statement(_BEST_TITLES.format(200), _TITLE_STATS)
 
 
 def top_genre_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.functions.ratings import on_scale
 from halfstar.jobs.snapshots import RatingSets
 from halfstar.operators import prepare, quality, splitting
 from halfstar.plans.joins import union_labelled
@@ -54,6 +55,17 @@ FROM tidy
 """)
 
 
+def categorical_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated genre combinations in sorted order, each with its code."""
+    return prepare.genre_levels(*ratings_and_movies(spark, data_dir))
+
+
+CATEGORICAL_LEVELS_SQL = statement("""
+SELECT genres, row_number() OVER (ORDER BY genres)::INT AS code
+FROM tidy WHERE genres IS NOT NULL GROUP BY genres
+""")
+
+
 def title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bare title of each rated movie."""
     return prepare.title_lookup(*ratings_and_movies(spark, data_dir))
@@ -62,6 +74,26 @@ def title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 TITLE_LOOKUP_SQL = statement("SELECT DISTINCT movie_id, title FROM tidy")
 
 
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating stratum's range and size, and how many of its rows a draw of a tenth takes."""
+    rated = read_table(spark, data_dir, "ratings").filter(on_scale())
+    return splitting.describe_strata(splitting.stratified_draw(rated, "rating"), "rating")
+
+
+STRATIFIED_SPLIT_SQL = statement(
+    """
+    SELECT greatest(len([cut FOR cut IN cuts IF cut < rating]), 1)::INT AS stratum,
+           min(rating) AS least, max(rating) AS most, count(*) AS n_rows,
+           (count(*) + 9) // 10 AS n_drawn
+    FROM tidy, quartiles WHERE on_scale GROUP BY 1
+    """,
+    """quartiles AS (
+        SELECT list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS cuts
+        FROM tidy WHERE on_scale
+    )""",
+)
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a tenth of each rating stratum, less the rows that no model could predict."""
     return splitting.holdout_split(read_table(spark, data_dir, "ratings"))
@@ -121,6 +153,19 @@ COMPARE_TABLE_SHAPES_SQL = " UNION ALL ".join(
 )
 
 
+def cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact numbers of distinct users, movies and genre combinations in the history."""
+    profile = quality.overview(*ratings_and_movies(spark, data_dir))
+    return profile.select("distinct_users", "distinct_movies", "distinct_genres")
+
+
+CARDINALITY_PROFILE_SQL = statement("""
+SELECT count(DISTINCT user_id) AS distinct_users, count(DISTINCT movie_id) AS distinct_movies,
+       count(DISTINCT [genres]) AS distinct_genres
+FROM tidy
+""")
+
+
 def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of both sets that have no title or premiere year after tidying."""
     return RatingSets.from_folder(spark, data_dir).for_each(quality.missing_titles)

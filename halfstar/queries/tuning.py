@@ -12,9 +12,10 @@ from halfstar.jobs.selection import (
     MOVIE_METHOD,
     USER_METHOD,
     ModelSelection,
+    read_leaderboard,
     read_submission,
 )
-from halfstar.jobs.snapshots import RatingSets
+from halfstar.jobs.snapshots import RatingSets, split_tables
 from halfstar.models import sweeps, validation
 from halfstar.models.effects import EffectsModel, TrainingSet
 from halfstar.plans.concurrency import run_together
@@ -184,7 +185,7 @@ YEARLY_BACKTEST_SQL = statement(
 
 def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit, store and score the five models, and compare each with the RMSE target."""
-    return _selection(spark, data_dir, out_dir).leaderboard().read("leaderboard").drop("n_missing")
+    return read_leaderboard(_selection(spark, data_dir, out_dir).leaderboard())
 
 
 MODEL_LEADERBOARD_SQL = statement(
@@ -206,6 +207,15 @@ MODEL_LEADERBOARD_SQL = statement(
 )
 
 
+def leaderboard_on_own_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The leaderboard for a tenth held out of the history itself, when no holdout is supplied."""
+    out = output(spark, out_dir, "models")
+    sets = RatingSets.from_split(split_tables(data_dir, out / "split"))
+    return read_leaderboard(ModelSelection(sets, out).leaderboard())
+
+
 def publish_final_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

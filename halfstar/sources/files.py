@@ -1,23 +1,26 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is not a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -25,7 +28,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -35,8 +38,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
-    file_system, location = _resolve(spark, path)
-    pending = location.suffix(".pending")
+    file_system, location = resolve(spark, path)
+    pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:
         stream.write(text.encode())
@@ -46,15 +49,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def remove(spark: SparkSession, path: str, *, at_exit: bool = False) -> None:
-    """Remove a scratch folder that this application made, now or when the application ends."""
-    file_system, location = _resolve(spark, path)
-    if at_exit:
-        file_system.deleteOnExit(location)
-    else:
-        file_system.delete(location, True)
-
-
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A text that changes when a file under ``paths`` is added, removed or rewritten.
 

@@ -1,12 +1,15 @@
 """Where a streaming job writes, exactly once, and how often it looks for input."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from halfstar.sources import files
 from halfstar.sources.store import Draft, Store, Version
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -24,19 +27,20 @@ class Sink:
     store: Store
     every: str | None = None
 
-    def table_path(self, name: str) -> str:
-        """Where ``append`` keeps the table ``name``."""
-        return f"{self.store.folder}/{name}"
-
-    def read(self, name: str) -> DataFrame:
-        """The committed rows of a table written by ``append``."""
-        return self.store.spark.read.parquet(self.table_path(name))
-
     def append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append a stream to the Parquet table ``name``."""
-        writer = rows.writeStream.format("parquet").option("path", self.table_path(name))
+        if not files.is_file(self.store.spark, self._schema_path(name)):
+            files.write_text(self.store.spark, self._schema_path(name), rows.schema.json())
+        writer = rows.writeStream.format("parquet").option("path", f"{self.store.folder}/{name}")
         return self._start(writer, name)
 
+    def read(self, name: str, streaming: bool = False) -> DataFrame:
+        """The committed rows, if any yet, of a table written by ``append``."""
+        spark = self.store.spark
+        schema = StructType.fromJson(json.loads(files.read_text(spark, self._schema_path(name))))
+        reader = spark.readStream if streaming else spark.read
+        return reader.schema(schema).parquet(f"{self.store.folder}/{name}")
+
     def replace(
         self, totals: DataFrame, write: Callable[[Draft, DataFrame], None]
     ) -> StreamingQuery:
@@ -47,7 +51,8 @@ class Sink:
             write(draft, batch)
             draft.commit(batch_id=batch_id)
 
-        return self._start(totals.writeStream.outputMode("complete").foreachBatch(publish), "versions")
+        writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+        return self._start(writer, "versions")
 
     def fold(
         self, rows: DataFrame, write: Callable[[Draft, DataFrame, Version | None], None]
@@ -66,6 +71,9 @@ class Sink:
 
         return self._start(rows.writeStream.foreachBatch(publish), "versions")
 
+    def _schema_path(self, name: str) -> str:
+        return f"{self.store.folder}/_schemas/{name}.json"
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = f"{self.store.folder}/_progress/{name}"

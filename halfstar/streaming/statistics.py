@@ -90,9 +90,8 @@ def monitor_errors(
     )
     scoring = sink.append(predictions, "predictions")
 
-    reader = feed.sparkSession.readStream.schema(predictions.schema)
     days = (
-        reader.parquet(sink.table_path("predictions"))
+        sink.read("predictions", streaming=True)
         .groupBy(utc_date(F.unix_seconds("received_at")).alias("received_date"))
         .agg(
             F.sum("weight").alias("n_rows"),

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from halfstar.errors import DataCheckError
 from halfstar.jobs import ingest, maintenance, selection, study
-from halfstar.jobs.selection import ModelSelection, read_submission
+from halfstar.jobs.selection import ModelSelection, read_leaderboard, read_submission
 from halfstar.jobs.snapshots import RatingSets, load_snapshot, split_archives
 from halfstar.models.effects import EffectsModel, TrainingSet
-from halfstar.queries import loading, tuning
+from halfstar.queries import loading, preparation, tuning
 from halfstar.sources.store import Draft
 from halfstar.sources.tables import RATING_COLUMNS, read_tables
 from halfstar.sources.text import read_lines
@@ -37,6 +37,12 @@ def stop(*_, **__):
     raise Stopped
 
 
+def as_data_folder(sets, folder):
+    tables = {"ratings": sets.train, "holdout_ratings": sets.holdout, "movies": sets.movies}
+    rows = {name: tuples(table) for name, table in tables.items()}
+    return write_tables(folder, rows | {"rating_feed": []})
+
+
 @pytest.fixture
 def release(spark, tmp_path):
     (tmp_path / "ratings.dat").write_bytes(b"1::1::4.5::9\r\n1::1::4.5::9\nbroken\n2::7::3::NA")
@@ -108,15 +114,12 @@ def test_predictions_from_archives_survive_a_stop(small, out, tmp_path, monkeypa
     assert {name for name, version in stages.items() if version.number != 1} == {"sweeps"}
     assert set(stages) == {path.name for path in Path(out.folder).iterdir()}
 
-    sets = RatingSets.from_split(stages["split"])
-    tables = {"ratings": sets.train, "holdout_ratings": sets.holdout, "movies": sets.movies}
-    rows = {name: tuples(table) for name, table in tables.items()}
-    folder = write_tables(tmp_path / "sets", rows | {"rating_feed": []})
-    predictions = read_submission(submission)
-    assert_rows(predictions.select(*RATING_COLUMNS), rows["holdout_ratings"])
+    sets, predictions = RatingSets.from_split(stages["split"]), read_submission(submission)
+    assert_rows(predictions.select(*RATING_COLUMNS), tuples(sets.holdout))
+    folder = as_data_folder(sets, tmp_path / "sets")
     for found, sql in [
         (predictions.drop("rated_at"), tuning.FINAL_MODEL_PREDICTIONS_SQL),
-        (stages["leaderboard"].read("leaderboard").drop("n_missing"), tuning.MODEL_LEADERBOARD_SQL),
+        (read_leaderboard(stages["leaderboard"]), tuning.MODEL_LEADERBOARD_SQL),
     ]:
         assert_matches_sql(found, folder, sql)
 
@@ -125,6 +128,15 @@ def test_predictions_from_archives_survive_a_stop(small, out, tmp_path, monkeypa
     assert study.run_study(str(uploads), out) == stages
 
 
+def test_models_are_compared_on_a_split_of_the_history(spark, awkward, out, tmp_path):
+    leaderboard = tuning.leaderboard_on_own_split(spark, awkward, out.folder)
+    split = (out / "split").current()
+    drawn = preparation.holdout_split(spark, awkward).drop("stratum")
+    assert_rows(load_snapshot(split).select(*drawn.columns), tuples(drawn))
+    folder = as_data_folder(RatingSets.from_split(split), tmp_path / "sets")
+    assert_matches_sql(leaderboard, folder, tuning.MODEL_LEADERBOARD_SQL)
+
+
 def test_a_stop_while_publishing_leaves_the_earlier_model(spark, small, out, monkeypatch):
     sets = RatingSets.from_folder(spark, small)
     earlier = tuples(EffectsModel.load(ModelSelection(sets, out, [2.0]).final_model()).parameters())

@@ -11,7 +11,10 @@ from halfstar.models.sweeps import sweep
 from halfstar.operators.ranking import top_k_per_group
 from halfstar.plans.joins import cluster_by, lookup
 from halfstar.queries import exploration, modelling, preparation, tuning
-from halfstar.sources.tables import read_tables
+from halfstar.sources.tables import read_table, read_tables
+from halfstar.streaming.ratings import tidy_feed
+from halfstar.streaming.sinks import Sink
+from halfstar.streaming.sources import read_feed
 
 N_ROWS = 60_000
 
@@ -27,6 +30,7 @@ def skewed(spark, configure):
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
+            "spark.sql.files.maxPartitionBytes": "1m",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
@@ -85,3 +89,11 @@ def test_scans_read_only_what_is_needed(spark, small, capsys):
 def test_no_python_and_no_cross_join(spark, small, capsys, query):
     plan = plan_of(query(spark, small), capsys)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+
+
+def test_a_stream_splits_its_hot_movie_too(spark, skewed, small, out, tmp_path):
+    folder, sink = str(tmp_path / "feed"), Sink(out)
+    skewed.selectExpr("key AS movie_id", "value AS rating").write.parquet(folder)
+    tidy_feed(read_feed(spark, folder), read_table(spark, small, "movies"), sink)
+    hot = sink.read("tidy_ratings").filter("movie_id = 7")
+    assert hot.select(F.input_file_name()).distinct().count() >= 8

@@ -28,6 +28,7 @@ def test_query_without_a_statement_copes_with_empty_tables(spark, empty, name):
         "approx_cardinality_profile": 1,
         "approx_activity_quantiles": 35,
         "bootstrap_rmse_interval": 3,
+        "leaderboard_on_own_split": 5,
         "full_study_report": 42,
     }
     assert len(QUERIES[name](spark, empty).collect()) == fixed_sizes.get(name, 0)

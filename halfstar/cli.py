@@ -87,7 +87,7 @@ def _list() -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="halfstar", description="Movie-rating analytics on Spark.")
+    parser = argparse.ArgumentParser("halfstar", description="Movie-rating analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:

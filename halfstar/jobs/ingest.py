@@ -22,9 +22,8 @@ def quarantine_ratings(draft: Draft, lines: DataFrame) -> int:
 
 def write_catalog(draft: Draft, lines: DataFrame) -> DataFrame:
     """Write ``movies`` and ``rejected_catalog_lines``, and return the movies."""
-    movies, _ = draft.write_all(
-        {"movies": text.parse_catalog(lines), "rejected_catalog_lines": text.rejected_catalog(lines)}
-    )
+    catalog, rejected = text.parse_catalog(lines), text.rejected_catalog(lines)
+    movies, _ = draft.write_all({"movies": catalog, "rejected_catalog_lines": rejected})
     return movies.rows
 
 

@@ -78,7 +78,7 @@ def add_to_movie_sums(load: DataFrame, load_id: str, movies: DataFrame, table: S
 
 
 def effects_from_sums(stored: Version, lam: float = PENALTY) -> DataFrame:
-    """Per movie: ``n_i``, the part ``n_new`` from loads, and ``s`` and ``b_i`` at the latest mean."""
+    """Per movie: ``n_i``, its part ``n_new`` from loads, and ``s`` and ``b_i`` at the new mean."""
     sums = stored.read("movie_sums")
     residuals = sums.select("movie_id", "n_i", "n_new", residual_sum(stored.details["mu"]))
     return residuals.withColumn("b_i", movie_effect(lam))

@@ -44,7 +44,7 @@ class LikedModel:
     users: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """The rows of known users and movies, with ``p_liked`` and the movie-only ``p_baseline``."""
+        """The rows of known users and movies, with ``p_liked`` and a movie-only baseline."""
         known = lookup(rows, self.movies, "movie_id", "inner")
         known = lookup(known, self.users, "user_id", "inner")
         terms = (F.col(name) * weight for name, weight in self.weights.items())
@@ -106,13 +106,14 @@ def fit_liked(ratings: DataFrame, lam: float = PENALTY) -> LikedModel:
         certain = LARGEST_LOG_ODDS if liked_share else -LARGEST_LOG_ODDS
         return LikedModel(liked_share, certain, {}, movies, users)
 
-    centres = [(F.rint(F.col(name) / width) * width).alias(name) for name, width in FEATURES.items()]
+    centres = [(F.rint(F.col(name) / step) * step).alias(name) for name, step in FEATURES.items()]
     cells = examples.groupBy(*centres).agg(F.sum("n").alias("n"), F.sum("n_liked").alias("n_liked"))
     outcomes = materialize(cells).select(
         array_to_vector(F.array(*FEATURES)).alias("features"),
         F.expr("stack(2, 1D, n_liked, 0D, n - n_liked) AS (label, weight)"),
     )
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-4).fit(outcomes.filter("weight > 0"))
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4)
+    fitted = regression.fit(outcomes.filter("weight > 0"))
     weights = dict(zip(FEATURES, fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()))
     return LikedModel(liked_share, round(fitted.intercept, WEIGHT_DECIMALS), weights, movies, users)
 

@@ -31,10 +31,10 @@ def number(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
-def star_sums(ratings: DataFrame) -> DataFrame:
-    """Per movie, the count ``n_i`` and the sum ``stars`` of its ratings on the scale."""
-    rated = ratings.filter(on_scale())
-    return rated.groupBy("movie_id").agg(F.count("*").alias("n_i"), F.sum("rating").alias("stars"))
+def star_sums(ratings: DataFrame, *keys: str) -> DataFrame:
+    """Per movie and ``keys``, the count ``n_i`` and sum ``stars`` of the ratings on the scale."""
+    groups = ratings.filter(on_scale()).groupBy("movie_id", *keys)
+    return groups.agg(F.count("*").alias("n_i"), F.sum("rating").alias("stars"))
 
 
 def weigh_by_genres(sums: DataFrame, movies: DataFrame | None) -> DataFrame:

@@ -33,7 +33,7 @@ def _norm() -> Column:
 
 
 def recommend_by_taste(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
-    """``user_id``, ``place``, ``movie_id`` and ``pred`` of each user's ``k`` best unrated movies."""
+    """Each user's ``k`` best unrated movies: ``user_id``, ``place``, ``movie_id``, ``pred``."""
     users = save_scratch(
         model.effects.users.select("user_id", "b_u", "factors", _norm()),
         typical=F.avg("norm") + F.stddev_pop("norm"),

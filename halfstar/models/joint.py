@@ -3,7 +3,7 @@
 Fitting movies first and users second credits a movie for the generosity of its audience. The joint
 minimum does not. Given the movie effects, each user's best effect has a closed form, so users are
 eliminated and the remaining equations, one per movie, are solved by conjugate gradients. That takes
-about half the passes of alternating between the two, and does not stall on a closed circle of users.
+about half as many passes as alternating between movies and users.
 """
 
 from dataclasses import dataclass

@@ -57,7 +57,8 @@ def first_unseen(
     if first_words.measures["n_crowded"]:
         crowded = first_words.rows.filter(is_crowded)
         ranked = materialize(number_rows(movies, order, "rank", start=0))
-        words = _open_words(crowded, ratings, ranked, k).join(crowded.drop("word", "seen"), "user_id")
+        words = _open_words(crowded, ratings, ranked, k)
+        words = words.join(crowded.drop("word", "seen"), "user_id")
         lists = lists.unionByName(_fill_gaps(words, ranked, k))
     return lists
 
@@ -68,7 +69,8 @@ def _open_words(first_words: DataFrame, ratings: DataFrame, ranked: DataFrame, k
     A word in which the user rated nothing has no row of its own. The first such words follow one
     that has, so every word also names the few after it.
     """
-    rated = lookup(lookup(ratings, first_words, "user_id", "left_semi"), ranked, "movie_id", "inner")
+    rated = lookup(ratings, first_words, "user_id", "left_semi")
+    rated = lookup(rated, ranked, "movie_id", "inner")
     bits = rated.selectExpr("user_id", f"rank DIV {WORD}", f"shiftleft(1L, int(rank % {WORD}))")
     words = (
         first_words.select("user_id", "word", "seen")
@@ -96,8 +98,10 @@ def _fill_gaps(words: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
     return lookup(places, ranked, "rank", "inner").drop("rank")
 
 
-def recommend_unseen(training: TrainingSet, lam: float = PENALTY, k: int = LIST_LENGTH) -> DataFrame:
-    """``user_id``, ``place``, ``movie_id`` and ``pred`` of each user's ``k`` best unrated movies."""
+def recommend_unseen(
+    training: TrainingSet, lam: float = PENALTY, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Each user's ``k`` best unrated movies: ``user_id``, ``place``, ``movie_id``, ``pred``."""
     model = training.fit(lam)
     lists = first_unseen(model.users, training.ratings, model.movies, _by_effect(), k)
     pred = number(model.mu) + F.col("b_i") + F.col("b_u")

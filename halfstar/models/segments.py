@@ -38,7 +38,8 @@ def segment_users(
     """Put every user in one of ``k`` segments. None is empty, given ``k`` distinct profiles."""
     rated = ratings.filter(on_scale())
     labels = materialize(explode_genres(rated.select("movie_id").distinct(), movies))
-    genres = save_scratch(categorical_levels(labels, "genre").selectExpr("genre", "code - 1 AS slot"))
+    levels = categorical_levels(labels, "genre")
+    genres = save_scratch(levels.selectExpr("genre", "code - 1 AS slot"))
     slots = materialize(labels.join(genres.rows, "genre", "left").select("movie_id", "slot"))
     profiles = save_scratch(_profiles(rated, slots, genres.count, lam))
     users = _assign(profiles, k, seed)
@@ -93,7 +94,7 @@ def _with_vectors(table: Scratch) -> DataFrame:
 
 
 def _assign(profiles: Scratch, k: int, seed: int) -> DataFrame:
-    """Cluster the distinct profiles, weighted by their users. Restart if a cluster ends up empty."""
+    """Cluster the distinct profiles, weighted by their users. Restart if a cluster is empty."""
     distinct = save_scratch(profiles.rows.groupBy("profile").count())
     k = min(k, distinct.count)
     if k < 2:

@@ -37,7 +37,7 @@ def user_residuals(rows: DataFrame, keys: Sequence[str], penalties: Sequence[flo
 
 
 def score_grid(rows: DataFrame, models: Sequence[str], penalties: Sequence[float]) -> DataFrame:
-    """``model``, ``lam``, ``rmse`` and ``is_best``: the lowest penalty with a model's best score."""
+    """The ``rmse`` per ``model`` and ``lam``. The lowest penalty to score best ``is_best``."""
     curves = [
         F.struct(
             F.lit(model).alias("model"),
@@ -91,9 +91,9 @@ def sweep_two_penalties(
     """The validation ``rmse`` for every ``lam_movie`` and ``lam_user`` in the grid.
 
     With ``e`` a row's error after the movie effect, ``r`` its user's residual sum and
-    ``d = n_u + lam_user``, the squared error is ``e*e - 2*e*r/d + r*r/(d*d)``. Only ``d`` depends on
-    the user penalty, so the three products are summed per ``n_u``, and that small table, not the
-    ratings, is expanded over the second grid.
+    ``d = n_u + lam_user``, the squared error is ``e*e - 2*e*r/d + r*r/(d*d)``. Only ``d`` depends
+    on the user penalty, so the three products are summed per ``n_u``, and that small table, not
+    the ratings, is expanded over the second grid.
     """
     grid = _per_penalty("{lam}", penalties)
     products = (
@@ -110,7 +110,7 @@ def sweep_two_penalties(
         )
     )
     # Rows of nulls add nothing to the sums, but keep the grid whole when validation is empty.
-    unscored = products.sparkSession.range(1).select(F.explode(grid).alias("lam_movie"))
+    unscored = holdout.sparkSession.tvf.explode(grid).toDF("lam_movie")
     return (
         products.unionByName(unscored, allowMissingColumns=True)
         .withColumn("lam_user", F.explode(grid))

@@ -15,22 +15,24 @@ def dense_core(ratings: DataFrame, min_movies: int = 20, min_users: int = 20) ->
     none is left. The surviving movies determine the surviving users, so only they are stored
     between steps and the pairs are written once.
     """
+    pairs = materialize(ratings.select(*PAIR).distinct())
 
-    def strong(pairs: DataFrame, key: str, degree: str, at_least: int) -> DataFrame:
-        return pairs.groupBy(key).agg(F.count("*").alias(degree)).filter(F.col(degree) >= at_least)
+    def strong_users(movies: DataFrame) -> DataFrame:
+        remaining = lookup(pairs, movies, "movie_id", "left_semi")
+        degrees = remaining.groupBy("user_id").agg(F.count("*").alias("user_movies"))
+        return degrees.filter(F.col("user_movies") >= min_movies)
 
-    def users_of(movies: Scratch) -> DataFrame:
-        remaining = lookup(pairs, movies.rows, "movie_id", "left_semi")
-        return strong(remaining, "user_id", "user_movies", min_movies)
+    def strong_movies(remaining: DataFrame) -> Scratch:
+        degrees = remaining.groupBy("movie_id").agg(F.count("*").alias("movie_users"))
+        return save_scratch(degrees.filter(F.col("movie_users") >= min_users))
 
-    pairs = materialize(ratings.select(*PAIR).distinct())
-    movies = save_scratch(strong(pairs, "movie_id", "movie_users", min_users))
+    movies = strong_movies(pairs)
     while True:
-        remaining = lookup(pairs, users_of(movies), "user_id", "left_semi")
-        before, movies = movies, save_scratch(strong(remaining, "movie_id", "movie_users", min_users))
+        before = movies
+        movies = strong_movies(lookup(pairs, strong_users(before.rows), "user_id", "left_semi"))
         before.discard()
         if movies.count == before.count:
-            with_users = lookup(pairs, users_of(movies), "user_id", "inner")
+            with_users = lookup(pairs, strong_users(movies.rows), "user_id", "inner")
             return lookup(with_users, movies.rows, "movie_id", "inner")
 
 

@@ -31,7 +31,7 @@ def histogram(
 
     Without a ``width``, the centres of ``bins`` bins span the range of the values. With ``log``,
     the bins are even on a base-10 scale and the edges are given back on the original one. Fewer
-    than ``min_values`` values give no rows. Nulls, NaN and non-positive ``log`` values are left out.
+    than ``min_values`` values give no rows. Nulls, NaN and values without a log are left out.
     """
     spark = rows.sparkSession
     scaled = rows.select(F.log10(value) if log else value).toDF("x").dropna()
@@ -71,7 +71,8 @@ def id_histogram(rows: DataFrame, column: str, count_name: str, width: int = 500
         raise ValueError("width must be a positive even number")
     half = width // 2
     rest = F.col(column) % width
-    index = F.expr(f"`{column}` DIV {width}") + (rest > half).cast("int") - (rest <= -half).cast("int")
+    to_nearest = F.when(rest > half, 1).when(rest <= -half, -1).otherwise(0)
+    index = F.expr(f"`{column}` DIV {width}") + to_nearest
     on_edge = F.abs(rest) == half
     cells = save_scratch(
         rows.groupBy(index.alias("bin"), on_edge.alias("on_edge")).agg(

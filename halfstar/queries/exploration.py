@@ -47,7 +47,9 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 EXPLORATION_REPORT_SQL = statement(
     """
     SELECT section,
-           row_number() OVER (PARTITION BY section ORDER BY round(score, 9) DESC, label)::INT AS place,
+           row_number() OVER (
+               PARTITION BY section ORDER BY round(score, 9) DESC, label
+           )::INT AS place,
            label, score
     FROM scores QUALIFY place <= 20 OR section = 'genres'
     """,

@@ -15,8 +15,8 @@ judged_lines AS (
         WHEN len(f) = 0 THEN 'blank'
         WHEN len(f) <> 4 THEN 'field_count'
         WHEN NOT (f[1] SIMILAR TO '[0-9]{1,18}' AND f[2] SIMILAR TO '[0-9]{1,18}') THEN 'bad_id'
-        WHEN NOT (f[3] SIMILAR TO '[0-9]+(\.[0-9]+)?' AND try_cast(f[3] AS DOUBLE) BETWEEN 0.5 AND 5)
-            THEN 'bad_rating'
+        WHEN NOT (f[3] SIMILAR TO '[0-9]+(\.[0-9]+)?'
+                  AND try_cast(f[3] AS DOUBLE) BETWEEN 0.5 AND 5) THEN 'bad_rating'
         WHEN NOT f[4] SIMILAR TO '[0-9]{1,18}|NA' THEN 'bad_time' END AS reason
     FROM (SELECT *, [x FOR x IN regexp_split_to_array(line_text, '::|[ \t]') IF x <> ''] AS f
           FROM rating_lines)

@@ -29,7 +29,8 @@ _BOTH_ENDS = """
 SELECT side,
        row_number() OVER (PARTITION BY side ORDER BY sign * round(b_i, 9), movie_id)::INT AS place,
        movie_id, title, {columns}
-FROM {effects} LEFT JOIN catalog USING (movie_id), (VALUES ('best', -1), ('worst', 1)) AS s(side, sign)
+FROM {effects} LEFT JOIN catalog USING (movie_id),
+     (VALUES ('best', -1), ('worst', 1)) AS s(side, sign)
 QUALIFY place <= 10
 """
 

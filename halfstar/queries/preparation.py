@@ -95,7 +95,7 @@ STRATIFIED_SPLIT_SQL = statement(
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out exactly a tenth of each rating stratum, less the rows that no model could predict."""
+    """Hold out exactly a tenth of each rating stratum, less the rows no model could predict."""
     return splitting.holdout_split(read_table(spark, data_dir, "ratings"))
 
 

@@ -34,7 +34,9 @@ def best_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 BEST_MOVIES_PER_GENRE_SQL = statement(
     """
     SELECT genre,
-           row_number() OVER (PARTITION BY genre ORDER BY round(b_i, 9) DESC, movie_id)::INT AS place,
+           row_number() OVER (
+               PARTITION BY genre ORDER BY round(b_i, 9) DESC, movie_id
+           )::INT AS place,
            movie_id, n_i, b_i
     FROM (SELECT DISTINCT genre, movie_id FROM train) JOIN movie_fit USING (movie_id)
     QUALIFY place <= 10

@@ -16,7 +16,8 @@ from halfstar.jobs.selection import (
     read_submission,
 )
 from halfstar.jobs.snapshots import RatingSets, split_tables
-from halfstar.models import sweeps, validation
+from halfstar.models import backtest, sweeps
+from halfstar.models.cross_validation import cross_validate
 from halfstar.models.effects import EffectsModel, TrainingSet
 from halfstar.plans.concurrency import run_together
 from halfstar.plans.joins import union_labelled
@@ -38,17 +39,21 @@ def _swept(training: str = "train", scored: str = "validation") -> str:
     errors AS (
         SELECT lam, sqrt(avg((rating - mu - b_i) ^ 2)) AS movie,
                sqrt(avg((rating - mu - b_i - b_u) ^ 2)) AS movie_user
-        FROM {scored} JOIN movie_fit USING (movie_id) JOIN user_fit USING (user_id, lam) GROUP BY lam
+        FROM {scored} JOIN movie_fit USING (movie_id) JOIN user_fit USING (user_id, lam)
+        GROUP BY lam
     ),
     scores AS (
         SELECT *, row_number() OVER (PARTITION BY model ORDER BY round(rmse, 9), lam) = 1 AS leads
-        FROM (SELECT unnest(['movie', 'movie_user']) AS model, lam, unnest([movie, movie_user]) AS rmse
+        FROM (SELECT unnest(['movie', 'movie_user']) AS model, lam,
+                     unnest([movie, movie_user]) AS rmse
               FROM grid LEFT JOIN errors USING (lam))
     ),
     tuned AS (SELECT lam, rmse FROM scores WHERE model = 'movie_user' AND leads)"""
 
 
-_ONE_SWEEP = "SELECT lam, rmse, leads AND rmse IS NOT NULL AS is_best FROM scores WHERE model = '{}'"
+_ONE_SWEEP = """
+SELECT lam, rmse, leads AND rmse IS NOT NULL AS is_best FROM scores WHERE model = '{}'
+"""
 
 
 def _selection(spark: SparkSession, data_dir: str, out_dir: str | None) -> ModelSelection:
@@ -150,14 +155,15 @@ def _out_of_sample(parts: str, trains: str, tests: str, penalties: str) -> str:
 
 def cross_validated_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold RMSE at 41 penalties, which leaves the holdout untouched."""
-    return validation.cross_validate(*ratings_and_movies(spark, data_dir))
+    return cross_validate(*ratings_and_movies(spark, data_dir))
 
 
 _FOLD = "((user_id::HUGEINT + movie_id) % 5 + 5) % 5"
 CROSS_VALIDATED_PENALTY_SQL = statement(
     """
     SELECT *, row_number() OVER (ORDER BY round(rmse, 9), lam) = 1 AND rmse IS NOT NULL AS is_best
-    FROM grid LEFT JOIN (SELECT lam, sqrt(avg(error ^ 2)) AS rmse FROM tested GROUP BY 1) USING (lam)
+    FROM grid
+    LEFT JOIN (SELECT lam, sqrt(avg(error ^ 2)) AS rmse FROM tested GROUP BY 1) USING (lam)
     """,
     _out_of_sample("range(5) AS folds(part)", f"{_FOLD} <> part", f"{_FOLD} = part", "grid"),
 )
@@ -165,7 +171,7 @@ CROSS_VALIDATED_PENALTY_SQL = statement(
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shrunk model's error on each year's ratings when trained on all earlier years."""
-    return validation.yearly_backtest(*ratings_and_movies(spark, data_dir))
+    return backtest.yearly_backtest(*ratings_and_movies(spark, data_dir))
 
 
 YEARLY_BACKTEST_SQL = statement(

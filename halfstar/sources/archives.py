@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.plans.scratch import materialize
+from halfstar.sources.files import listed_files
 from halfstar.sources.tables import SCHEMAS
 
 RATINGS_MEMBER, CATALOG_MEMBER = "ratings.dat", "movies.dat"
@@ -53,8 +54,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     filled = files.select(*upload(F.col("_metadata.file_path"), F.col("content")))
     # The scan passes over empty files, but an empty upload has to be reported as damaged.
-    listing = spark.createDataFrame(pa.table({"name": pa.array(files.inputFiles(), pa.string())}))
-    listed = listing.select(*upload(F.col("name"), F.lit(b"")))
+    listed = listed_files(files).select(*upload(F.col("name"), F.lit(b"")))
     return filled.union(listed.join(filled, "archive_id", "left_anti"))
 
 

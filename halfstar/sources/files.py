@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -49,6 +50,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``name`` of each file that Spark listed for a scan, empty files included."""
+    spark = scan.sparkSession
+    # DataFrame.inputFiles would fetch the names with one call to the JVM each.
+    names = spark._jvm.java.lang.String.join("\n", scan._jdf.inputFiles())
+    column = pa.array(filter(None, names.split("\n")), pa.string())
+    return spark.createDataFrame(pa.table({"name": column}))
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A text that changes when a file under ``paths`` is added, removed or rewritten.
 

@@ -52,7 +52,7 @@ def rejected_ratings(lines: DataFrame) -> DataFrame:
 
 
 def catalog_fields(lines: DataFrame) -> DataFrame:
-    """Every line with its ``id_text``, ``movie_id`` (null if unusable), ``title`` and ``genres``."""
+    """Every line with ``id_text``, ``movie_id`` (null if unusable), ``title`` and ``genres``."""
     id_text, title, genres = fixed_fields(F.col("line_text"), 3)
     return lines.withColumns(
         {"id_text": id_text, "movie_id": whole_number(id_text), "title": title, "genres": genres}

@@ -17,16 +17,21 @@ ODD_TIMES = [
 ]
 ODD_TITLES = [
     *(None, "", "No year", "Tight(1990)", " (1999)", "Twice (1984) (1956)", "Cut (1990) short"),
-    *("Wide　(2001)", " Padded  (2002)\t", "Two\nlines (2003)", "Unit\x1f(2004)"),
-    *("Huge (123456789012)", "Zeros (000000000001999)", "Arabic (١٩٩٩)", '"Quoted (1991)'),
-    *("Remake (1950)", "Remake (2010)", "REMAKE (2010)", "Café (2000)", "Café (2000)"),
-    *("\U0001f39e Reel (2020)", "～ Wave (2020)", "Long " * 2000 + "(1999)"),
+    *("Wide\N{IDEOGRAPHIC SPACE}(2001)", "\xa0Padded \xa0(2002)\t", "Two\nlines (2003)"),
+    *("Unit\x1f(2004)", "Huge (123456789012)", "Zeros (000000000001999)", '"Quoted (1991)'),
+    *("Remake (1950)", "Remake (2010)", "REMAKE (2010)", "Digit (\N{ARABIC-INDIC DIGIT NINE})"),
+    *("Caf\xe9 (2000)", "Cafe\N{COMBINING ACUTE ACCENT} (2000)", "Long " * 2000 + "(1999)"),
+    *("\N{FILM FRAMES} Reel (2020)", "\N{FULLWIDTH TILDE} Wave (2020)"),
 ]
 GENRES = ["Caper", "Saga", "Farce", "Fable", "Chiller"]
-ODD_GENRES = [None, "", "|", "Saga|", "Saga|Saga", " Saga|saga", "(no genres listed)", "Ü|\U0001f39e"]
+ODD_GENRES = [
+    *(None, "", "|", "Saga|", "Saga|Saga", " Saga|saga"),
+    *("(no genres listed)", "\xdc|\N{FILM FRAMES}"),
+]
 ODD_RATING_LINES = [
     *("", " \t ", "::", "user::movie::rating::seconds", "1::2::3", "1::2::3::4::5", "1,2,3,4"),
-    *("1:::2::3::4", "-1::2::3::4", "1::٢::3::4", f"{'9' * 19}::2::3::4", f"{'9' * 18}::2::3::4"),
+    *("1:::2::3::4", "-1::2::3::4", "1::\u0662::3::4"),
+    *(f"{'9' * 19}::2::3::4", f"{'9' * 18}::2::3::4"),
     *("1::2::NaN::4", "1::2::.5::4", "1::2::4.::4", "1::2::5.01::4", "1::2::1e0::4", "1::2::3d::4"),
     *("1::2::3::na", "1::2::3::-4", "7::9::4.00::NA", " 7 :: 9::4::NA", "007\t9::::0.5 12"),
 ]
@@ -86,13 +91,14 @@ def awkward_tables() -> dict[str, list[tuple]]:
     rating_lines = _lines(rng, 200) + ODD_RATING_LINES * 2
     catalog = "\n".join(ODD_CATALOG_LINES)
     release = zipped(("a/ratings.dat", "\r\n".join(rating_lines)), ("a/movies.dat", catalog))
-    archives = [release, release, release[:-30], b"", zipped(("ratings.dat", "\n".join(_lines(rng, 99))))]
+    ratings_only = zipped(("ratings.dat", "\n".join(_lines(rng, 99))))
+    archives = [release, release, release[:-30], b"", ratings_only]
     return {
         "ratings": ratings,
         "holdout_ratings": holdout,
         "movies": movies,
         "rating_feed": feed,
-        "rating_lines": [(n, f"_drop {n % 3}: 5%.dat", line) for n, line in enumerate(rating_lines)],
+        "rating_lines": [(n, f"_{n % 3}: 5%.dat", line) for n, line in enumerate(rating_lines)],
         "catalog_lines": [(n, "movies.dat", line) for n, line in enumerate(ODD_CATALOG_LINES)],
         "release_archives": [(n, "release.zip", content) for n, content in enumerate(archives)],
     }

@@ -8,6 +8,8 @@ from halfstar.queries.loading import archive_member_lines
 from halfstar.sources import archives
 from tests.support import assert_rows, frame, pandas_table, zipped
 
+WANTED_MEMBER = re.compile(r"(.*/)?(ratings|movies)\.dat")
+
 
 def unpacked(spark, *contents):
     rows = [(number, f"{number}.zip", content) for number, content in enumerate(contents)]
@@ -16,12 +18,12 @@ def unpacked(spark, *contents):
 
 def test_lines_equal_those_of_unzipping_in_one_piece(spark, data_dir, out):
     expected, damaged = [], []
-    for archive_id, _, content in pandas_table(data_dir, "release_archives").itertuples(index=False):
+    for _, archive_id, _, content in pandas_table(data_dir, "release_archives").itertuples():
         if not zipfile.is_zipfile(io.BytesIO(content)):
             damaged.append((archive_id,))
             continue
         archive = zipfile.ZipFile(io.BytesIO(content))
-        for name in filter(re.compile(r"(.*/)?(ratings|movies)\.dat").fullmatch, archive.namelist()):
+        for name in filter(WANTED_MEMBER.fullmatch, archive.namelist()):
             lines = enumerate(archive.read(name).splitlines(), 1)
             expected += [(archive_id, name, number, line.decode()) for number, line in lines]
 
@@ -32,7 +34,7 @@ def test_lines_equal_those_of_unzipping_in_one_piece(spark, data_dir, out):
 def test_line_ends_and_undecodable_bytes(spark):
     content = b"a\r\nb\rc\n\n\xff\x0b\xe2\x80\xa8d\nlast"
     found = unpacked(spark, zipped(("ratings.dat", content), ("movies.dat", "\n")))
-    texts = ["a", "b", "c", "", "�\x0b d", "last"]
+    texts = ["a", "b", "c", "", "\ufffd\x0b\u2028d", "last"]
     assert_rows(found.lines("ratings.dat").select("line_no", "line_text"), enumerate(texts, 1))
     assert_rows(found.lines("movies.dat").select("line_no", "line_text"), [(1, "")])
 
@@ -61,7 +63,7 @@ def test_damage_anywhere_withholds_the_whole_archive(spark):
 def test_a_folder_gives_every_file_once_even_an_empty_one(spark, tmp_path):
     (tmp_path / "day 2").mkdir()
     (tmp_path / "a.zip").write_bytes(zipped(("ratings.dat", "1")))
-    (tmp_path / "day 2" / "é 100%.zip").write_bytes(zipped(("ratings.dat", "2")))
+    (tmp_path / "day 2" / "\xe9 100%.zip").write_bytes(zipped(("ratings.dat", "2")))
     (tmp_path / "day 2" / "empty.zip").write_bytes(b"")
 
     found = archives.unpack(archives.read_archives(spark, str(tmp_path)))

@@ -23,7 +23,7 @@ def test_title_and_year(spark):
         ("B (x) (2001)", "B (x)", 2001),
         ("D (1984) (1956)", "D (1984)", 1956),
         ("E (1990) cut", "E", 1990),
-        ("　G  (1990)\t", "G ", 1990),
+        ("\u3000G \xa0(1990)\t", "G ", 1990),
         ("Two\nlines (1990)", "Two\nlines", 1990),
         ("H (2147483648)", "H", None),
         ("F(1990)", None, None),

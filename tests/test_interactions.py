@@ -1,6 +1,7 @@
 """Samples of the matrix, and the graph of who rated what."""
 
 from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def test_user_sample_is_exact_fair_and_repeatable(spark, medium):
     assert sorted(sample.draw_no) == list(range(1, 1001)) and sample.user_id.is_unique
     assert (sample.user_id.map(counts) == sample.n_ratings).all()
     assert sample.user_id.map(counts.rank(pct=True)).mean() == pytest.approx(0.5, abs=0.04)
-    assert (sample.user_id < counts.index.to_series().median()).mean() == pytest.approx(0.5, abs=0.06)
+    assert (sample.user_id < median(counts.index)).mean() == pytest.approx(0.5, abs=0.06)
 
     once_each = read_table(spark, medium, "ratings").select("user_id").distinct().repartition(3)
     again = matrix.sample_keys(once_each, "user_id").select("draw_no", "user_id")
@@ -90,8 +91,8 @@ def flooded(pairs):
             groups.update(dict.fromkeys(smaller, larger))
     for group in {id(group): group for group in groups.values()}.values():
         movies = [entity for kind, entity in group if kind == "movie"]
-        for node in group:
-            yield (*node, min(movies), len(group) - len(movies), len(movies))
+        component = min(movies), len(group) - len(movies), len(movies)
+        yield from ((*node, *component) for node in group)
 
 
 def test_components_equal_those_of_merging_sets(spark, data_dir):

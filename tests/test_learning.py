@@ -54,7 +54,7 @@ def test_a_joint_fit_that_is_cut_short_says_so(spark, small):
 
 
 @pytest.mark.parametrize(("tables", "direct"), [("small", 512), ("awkward", 512), ("awkward", 0)])
-def test_genre_regression_equals_ridge_on_all_rows(spark, request, out, monkeypatch, tables, direct):
+def test_genre_regression_equals_ridge_on_rows(spark, request, out, monkeypatch, tables, direct):
     monkeypatch.setattr(genre_regression, "MAX_DIRECT_TERMS", direct)
     data_dir = request.getfixturevalue(tables)
     train = rated(data_dir)
@@ -84,7 +84,8 @@ def test_factors_improve_training_and_validation(spark, medium, out):
 
     def scores(rows):
         errors = rows.rating - mu - rows.movie_id.map(b_i) - rows.user_id.map(b_u)
-        p, q = np.stack(rows.user_id.map(users.factors)), np.stack(rows.movie_id.map(movies.factors))
+        p = np.stack(rows.user_id.map(users.factors))
+        q = np.stack(rows.movie_id.map(movies.factors))
         return len(rows), root_mean_square(errors), root_mean_square(errors - (p * q).sum(axis=1))
 
     for rows in (rated(medium), validation_rows(medium)):
@@ -107,8 +108,8 @@ def test_classifier_beats_the_movie_baseline_and_repeats(spark, data_dir, out):
         for p in (rows.p_liked, rows.movie_id.map(baseline))
     )
     assert model_loss < baseline_loss
-    holdout = read_table(spark, data_dir, "holdout_ratings")
-    for score in (out.current().read("validation_score"), LikedModel.load(out.current()).score(holdout)):
+    holdout, stored = read_table(spark, data_dir, "holdout_ratings"), out.current()
+    for score in (stored.read("validation_score"), LikedModel.load(stored).score(holdout)):
         assert_rows(score, [(len(rows), model_loss, baseline_loss)])
 
     refitted = fit_liked(read_table(spark, data_dir, "ratings").repartition(3))

@@ -38,8 +38,8 @@ def test_lists_are_the_first_gaps_however_deep(spark, k):
 def test_taste_search_finds_the_exact_best_movies(spark, data_dir, out, monkeypatch):
     monkeypatch.setattr(factor_search, "FIRST_BLOCK", 8)
     monkeypatch.setattr(factor_search, "BLOCK_GROWTH", 3)
-    lists = {}
-    for user, place, movie, pred in sorted(tuples(factor_recommendations(spark, data_dir, out.folder))):
+    rows, lists = tuples(factor_recommendations(spark, data_dir, out.folder)), {}
+    for user, place, movie, pred in sorted(rows):
         lists.setdefault(user, {})[movie] = pred
         assert place == len(lists[user])
 

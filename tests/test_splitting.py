@@ -33,7 +33,8 @@ def test_draw_depends_on_the_seed_but_not_on_row_order(spark, small):
         return Counter(tuples(splitting.holdout_split(rows, seed=seed)))
 
     ratings = read_table(spark, small, "ratings")
-    assert draw(ratings.orderBy(F.rand(7)).repartition(5), 1) == draw(ratings, 1) != draw(ratings, 2)
+    shuffled = ratings.orderBy(F.rand(7)).repartition(5)
+    assert draw(shuffled, 1) == draw(ratings, 1) != draw(ratings, 2)
 
 
 @pytest.mark.parametrize(("share", "expected"), [(0.07, 70), (0, 0), (1, 1000), (0.0001, 1)])
@@ -41,7 +42,7 @@ def test_copies_of_one_row_are_drawn_separately(spark, monkeypatch, share, expec
     monkeypatch.setattr(splitting, "COPIES_PER_CHUNK", 64)
     copies = frame(spark, [(1, 1, 3.0, None)] * 1000, "ratings")
     draw = splitting.stratified_draw(copies, "rating", share)
-    assert_rows(draw.agg(F.count("*"), F.count_if("drawn"), F.max("stratum")), [(1000, expected, 1)])
+    assert_rows(splitting.describe_strata(draw, "rating"), [(1, 3.0, 3.0, 1000, expected)])
 
 
 def test_draw_favours_no_part_of_the_table(spark):

@@ -1,14 +1,17 @@
 """The probability that a user gives a movie at least four stars.
 
 A logistic regression weighs four shrunk effects: the movie's and the user's, each on stars and on
-the share liked. A training pair's features leave out the pair's own ratings. Otherwise they would
-contain the label, and the model would trust users with few ratings far too much.
+the share liked. A training pair's features leave out the pair itself. Otherwise they would contain
+the label, and the model would trust users with few ratings far too much.
+
+Each pair of user and movie counts once, so that a much-repeated rating cannot drown out the rest.
+Its repeats count only toward the prediction for that same pair.
 
 The regression takes many passes. It runs on outcome counts per cell of a fine grid over the
 features, whose size stops growing with the data, instead of on the ratings.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
@@ -27,34 +30,39 @@ from halfstar.sources.tables import PAIR
 SIGNALS = ("stars", "liked")
 # Each feature with the width of its grid cells.
 FEATURES = {"movie_stars": 0.05, "movie_liked": 0.02, "user_stars": 0.05, "user_liked": 0.02}
-# Keeps probabilities strictly between 0 and 1.
-LARGEST_LOG_ODDS = 12.0
+LEAST_PROBABILITY = 1e-6
+# The intercept when training has only one outcome, which has no finite best value.
+CERTAIN_LOG_ODDS = 20.0
 # Rounding the weights hides the order in which tasks added up their gradients.
 WEIGHT_DECIMALS = 5
+_TABLES = ("movie_features", "user_features", "repeated_pairs")
+
+
+def _shrunk_share(prior: Column | float, lam: float) -> Column:
+    """The share ``n_liked`` of ``n``, drawn toward ``prior`` as if by ``lam`` further ratings."""
+    return (F.zeroifnull("n_liked") + lam * prior) / (F.zeroifnull("n") + lam)
 
 
 @dataclass(frozen=True)
 class LikedModel:
-    """Feature tables for movies and users, and the weights that turn them into log odds."""
+    """The regression's weights, the features of movies and users, and the repeated pairs."""
 
-    liked_share: float
+    lam: float
     intercept: float
     weights: dict[str, float]
     movies: DataFrame
     users: DataFrame
+    repeats: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows of known users and movies, with ``p_liked`` and a movie-only baseline."""
         known = lookup(rows, self.movies, "movie_id", "inner")
         known = lookup(known, self.users, "user_id", "inner")
         terms = (F.col(name) * weight for name, weight in self.weights.items())
-        log_odds = sum(terms, F.lit(self.intercept))
-        log_odds = F.greatest(F.least(log_odds, F.lit(LARGEST_LOG_ODDS)), F.lit(-LARGEST_LOG_ODDS))
-        return known.select(
-            *rows.columns,
-            (1 / (1 + F.exp(-log_odds))).alias("p_liked"),
-            (F.col("movie_liked") + self.liked_share).alias("p_baseline"),
-        )
+        p = _shrunk_share(1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))), self.lam)
+        p = F.least(F.greatest(p, F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY))
+        with_history = lookup(known, self.repeats, PAIR)
+        return with_history.select(*rows.columns, p.alias("p_liked"), "p_baseline")
 
     def score(self, holdout: DataFrame) -> DataFrame:
         """One row: the number of validation ratings, and the log loss of model and baseline."""
@@ -66,18 +74,15 @@ class LikedModel:
 
     def save(self, draft: Draft) -> Self:
         """Write the model into a draft, and return it as read from there."""
-        tables = {"movie_features": self.movies, "user_features": self.users}
-        movies, users = draft.write_all(tables)
-        draft.details.update(
-            liked_share=self.liked_share, intercept=self.intercept, weights=self.weights
-        )
-        return replace(self, movies=movies.rows, users=users.rows)
+        stored = draft.write_all(dict(zip(_TABLES, (self.movies, self.users, self.repeats))))
+        draft.details.update(lam=self.lam, intercept=self.intercept, weights=self.weights)
+        return type(self)(self.lam, self.intercept, self.weights, *(table.rows for table in stored))
 
     @classmethod
     def load(cls, version: Version) -> Self:
         """The model in a published version."""
-        numbers = (version.details[name] for name in ("liked_share", "intercept", "weights"))
-        return cls(*numbers, version.read("movie_features"), version.read("user_features"))
+        numbers = (version.details[name] for name in ("lam", "intercept", "weights"))
+        return cls(*numbers, *map(version.read, _TABLES))
 
 
 def fit_liked(ratings: DataFrame, lam: float = PENALTY) -> LikedModel:
@@ -87,35 +92,30 @@ def fit_liked(ratings: DataFrame, lam: float = PENALTY) -> LikedModel:
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("n"),
-            F.sum("rating").alias("stars"),
             F.count_if(is_liked()).alias("n_liked"),
+            F.avg("rating").alias("stars"),
+            F.avg(is_liked().cast("int")).alias("liked"),
         ),
-        mu=F.expr("zeroifnull(sum(stars) / sum(n))"),
-        liked_share=F.expr("zeroifnull(sum(n_liked) / sum(n))"),
+        liked_rows=F.expr("zeroifnull(sum(n_liked) / sum(n))"),
+        **{signal: F.zeroifnull(F.avg(signal)) for signal in SIGNALS},
     )
-    liked_share = pairs.measures["liked_share"]
-    deviations = pairs.rows.withColumns(
-        {
-            "stars": F.col("stars") - F.col("n") * pairs.measures["mu"],
-            "liked": F.col("n_liked") - F.col("n") * liked_share,
-        }
-    )
-    movies, residuals = _explain_by("movie", deviations, lam)
+    centred = pairs.rows.withColumns({name: F.col(name) - pairs.measures[name] for name in SIGNALS})
+    movies, residuals = _explain_by("movie", centred, lam)
     users, examples = _explain_by("user", residuals, lam)
-    if liked_share in (0, 1):
-        certain = LARGEST_LOG_ODDS if liked_share else -LARGEST_LOG_ODDS
-        return LikedModel(liked_share, certain, {}, movies, users)
 
-    centres = [(F.rint(F.col(name) / step) * step).alias(name) for name, step in FEATURES.items()]
-    cells = examples.groupBy(*centres).agg(F.sum("n").alias("n"), F.sum("n_liked").alias("n_liked"))
-    outcomes = materialize(cells).select(
-        array_to_vector(F.array(*FEATURES)).alias("features"),
-        F.expr("stack(2, 1D, n_liked, 0D, n - n_liked) AS (label, weight)"),
+    liked_rows = pairs.measures["liked_rows"]
+    if 0 < liked_rows < 1:
+        intercept, weights = _regress(examples)
+    else:
+        intercept, weights = CERTAIN_LOG_ODDS if liked_rows else -CERTAIN_LOG_ODDS, {}
+    return LikedModel(
+        lam,
+        intercept,
+        weights,
+        movies.withColumn("p_baseline", _shrunk_share(liked_rows, lam)).drop("n", "n_liked"),
+        users.drop("n", "n_liked"),
+        pairs.rows.filter("n > 1").select(*PAIR, "n", "n_liked"),
     )
-    regression = LogisticRegression(weightCol="weight", regParam=1e-4)
-    fitted = regression.fit(outcomes.filter("weight > 0"))
-    weights = dict(zip(FEATURES, fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()))
-    return LikedModel(liked_share, round(fitted.intercept, WEIGHT_DECIMALS), weights, movies, users)
 
 
 def _explain_by(kind: str, pairs: DataFrame, lam: float) -> tuple[DataFrame, DataFrame]:
@@ -124,14 +124,31 @@ def _explain_by(kind: str, pairs: DataFrame, lam: float) -> tuple[DataFrame, Dat
     The pairs gain the same effects as features, each computed without the pair itself.
     """
     key = f"{kind}_id"
-    sums = [F.sum(name).alias(f"all_{name}") for name in ("n", *SIGNALS)]
-    totals = materialize(pairs.groupBy(key).agg(*sums))
+    totals = materialize(
+        pairs.groupBy(key).agg(
+            F.count("*").alias("n_pairs"),
+            *(F.sum(name).alias(name) for name in ("n", "n_liked")),
+            *(F.sum(signal).alias(f"all_{signal}") for signal in SIGNALS),
+        )
+    )
+    whole = [f"all_{signal} / (n_pairs + {lam}D) AS {kind}_{signal}" for signal in SIGNALS]
+    left_out = [f"(all_{s} - {s}) / (n_pairs - 1 + {lam}D) AS {kind}_{s}" for s in SIGNALS]
+    unexplained = {signal: F.expr(f"{signal} - {kind}_{signal}") for signal in SIGNALS}
+    featured = lookup(pairs, totals.drop("n", "n_liked"), key).selectExpr(*pairs.columns, *left_out)
+    return totals.selectExpr(key, "n", "n_liked", *whole), featured.withColumns(unexplained)
 
-    def effect(signal: str, own: Column | int = 0, own_n: Column | int = 0) -> Column:
-        others, others_n = F.col(f"all_{signal}") - own, F.col("all_n") - own_n
-        return (others / (others_n + lam)).alias(f"{kind}_{signal}")
 
-    left_out = [effect(signal, F.col(signal), F.col("n")) for signal in SIGNALS]
-    unexplained = {signal: F.expr(f"{signal} - n * {kind}_{signal}") for signal in SIGNALS}
-    featured = lookup(pairs, totals, key).select(*pairs.columns, *left_out)
-    return totals.select(key, *map(effect, SIGNALS)), featured.withColumns(unexplained)
+def _regress(examples: DataFrame) -> tuple[float, dict[str, float]]:
+    """The intercept, and the weight of each feature."""
+    centres = [(F.rint(F.col(name) / step) * step).alias(name) for name, step in FEATURES.items()]
+    cells = examples.groupBy(*centres).agg(
+        F.expr("sum(n_liked / n) AS likes"), F.expr("sum(1 - n_liked / n) AS others")
+    )
+    outcomes = materialize(cells).select(
+        array_to_vector(F.array(*FEATURES)).alias("features"),
+        F.expr("stack(2, 1D, likes, 0D, others) AS (label, weight)"),
+    )
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4)
+    fitted = regression.fit(outcomes.filter("weight > 0"))
+    weights = fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
+    return round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(FEATURES, weights))

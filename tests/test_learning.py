@@ -117,6 +117,14 @@ def test_classifier_beats_the_movie_baseline_and_repeats(spark, data_dir, out):
     assert again.agg(F.expr("max(abs(p_liked - before))")).first()[0] < 1e-7
 
 
+def test_a_flood_of_copies_sways_only_its_own_pair(spark, small):
+    ratings = read_table(spark, small, "ratings")
+    flood = frame(spark, [(-1, -1, 5.0, 0)] * 5000, "ratings")
+    calm, flooded = fit_liked(ratings.union(flood.limit(1))), fit_liked(ratings.union(flood))
+    assert flooded.weights == calm.weights
+    assert flooded.predict(flood).first().p_liked > 0.99
+
+
 def test_classifier_stays_a_probability_when_all_is_liked(spark):
     ratings = frame(spark, [(1, 1, 5.0, 0), (2, 1, 4.0, 0)], "ratings")
     assert all(0.99 < row.p_liked < 1 for row in fit_liked(ratings).predict(ratings).collect())

@@ -52,11 +52,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``name`` of each file that Spark listed for a scan, empty files included."""
-    spark = scan.sparkSession
-    # DataFrame.inputFiles would fetch the names with one call to the JVM each.
-    names = spark._jvm.java.lang.String.join("\n", scan._jdf.inputFiles())
-    column = pa.array(filter(None, names.split("\n")), pa.string())
-    return spark.createDataFrame(pa.table({"name": column}))
+    names = pa.array(scan.inputFiles(), pa.string())
+    return scan.sparkSession.createDataFrame(pa.table({"name": names}))
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

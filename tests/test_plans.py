@@ -30,7 +30,8 @@ def skewed(spark, configure):
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
-            "spark.sql.files.maxPartitionBytes": "1m",
+            # One task per file, so that the rows still come from eight tasks once written.
+            "spark.sql.files.openCostInBytes": "128m",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",

@@ -1,9 +1,11 @@
 """Every ready-made query against its SQL statement, on ordinary, awkward and empty tables."""
 
 import sys
+from functools import partial
 
 import pytest
 
+from halfstar.plans.concurrency import run_together
 from halfstar.queries import all_queries
 from tests.support import assert_matches_sql
 
@@ -15,11 +17,16 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_statement(spark, small, awkward, empty, name):
+    def compare(data_dir):
+        try:
+            assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    run_together(spark, *(partial(compare, data_dir) for data_dir in (small, awkward, empty)))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])

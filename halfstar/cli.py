@@ -19,7 +19,7 @@ from halfstar.streaming.sources import read_arriving_lines
 
 
 def _store(folder: str) -> Store:
-    return Store(build_session(), folder)
+    return Store(build_session(), folder.rstrip("/"))
 
 
 def _report(version: Version) -> None:

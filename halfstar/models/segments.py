@@ -20,6 +20,7 @@ from halfstar.plans.scratch import Scratch, materialize, save_scratch
 
 # Profiles that agree to this many decimals are the same profile.
 PROFILE_DECIMALS = 12
+MAX_ITERATIONS = 40
 MAX_RESTARTS = 20
 
 
@@ -99,11 +100,10 @@ def _assign(profiles: Scratch, k: int, seed: int) -> DataFrame:
     k = min(k, distinct.count)
     if k < 2:
         return profiles.rows.withColumn("segment", F.lit(1))
+    k_means = KMeans(k=k, featuresCol="profile", weightCol="count", maxIter=MAX_ITERATIONS)
     for restart in range(MAX_RESTARTS):
         start = "random" if restart else "k-means||"
-        means = KMeans(
-            k=k, featuresCol="profile", weightCol="count", initMode=start, seed=seed + restart
-        ).fit(_with_vectors(distinct))
+        means = k_means.setInitMode(start).setSeed(seed + restart).fit(_with_vectors(distinct))
         assigned = save_scratch(
             means.transform(_with_vectors(profiles)).select(
                 "user_id",

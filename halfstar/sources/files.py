@@ -64,4 +64,4 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     n_files, checksum = listing.agg(F.count("*"), digest).first()
-    return f"{', '.join(paths)}: {n_files} files, checksum {checksum}"
+    return f"{n_files} files, checksum {checksum}"

@@ -65,6 +65,7 @@ def test_a_stage_is_rebuilt_only_when_its_input_changes(spark, out, tmp_path):
     assert run() == 2
     (source / "b").write_text("two")
     assert [run(), run()] == [3, 3]
+    assert fingerprint(spark, f"{source}/") == fingerprint(spark, f"file://{source}")
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):

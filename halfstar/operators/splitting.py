@@ -14,8 +14,8 @@ from halfstar.plans.scratch import Scratch, materialize, save_scratch
 TRAIN, VALIDATION = "train", "validation"
 HOLDOUT_SHARE = 0.1
 STRATUM_CUTS = (0, 0.25, 0.5, 0.75, 1)
-COPIES_PER_CHUNK = 100_000
-CHUNKS_PER_TASK = 100
+COPIES_PER_CHUNK = 4096
+COPIES_PER_TASK = 4_000_000
 
 
 def stratified_draw(
@@ -50,15 +50,18 @@ def stratified_draw(
 
 
 def _each_copy(groups: Scratch, per_group: dict[str, Column]) -> DataFrame:
-    """Expand counted rows to numbered copies, spreading a much-repeated row over many tasks."""
-    copies, first, size = F.col("_copies"), F.col("_first"), F.lit(COPIES_PER_CHUNK).cast("long")
+    """Expand counted rows to numbered copies, spreading a much-repeated row over many tasks.
+
+    Its copies are cut into chunks. Their size grows as the square root of the count, which keeps
+    both a chunk and the list of chunks short.
+    """
+    most = groups.measures["most_copies"] or 0
+    chunk_size = max(COPIES_PER_CHUNK, math.isqrt(most))
+    copies, first, size = F.col("_copies"), F.col("_first"), F.lit(chunk_size).cast("long")
     chunks = groups.rows.withColumn("_first", F.lit(0).cast("long"))
-    if (groups.measures["most_copies"] or 0) > COPIES_PER_CHUNK:
-        repeats = groups.measures["n_rows"] - groups.count
-        tasks = max(
-            chunks.sparkSession.sparkContext.defaultParallelism,
-            repeats // (COPIES_PER_CHUNK * CHUNKS_PER_TASK),
-        )
+    if most > chunk_size:
+        cores = chunks.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, (groups.measures["n_rows"] - groups.count) // COPIES_PER_TASK)
         later = groups.rows.filter(copies > size)
         later = later.withColumn("_first", F.explode(F.sequence(size, copies - 1, size)))
         chunks = chunks.union(later.repartition(tasks, *later.columns))

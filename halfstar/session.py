@@ -9,8 +9,6 @@ SETTINGS = {
     # Adaptive execution picks broadcasts by measured size and splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Releases come as many small files; a lower cost per file packs them into fewer tasks.
-    "spark.sql.files.openCostInBytes": "512k",
     # Iterative fits and reports cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Aggregates taken while writing arrive as listener events, which a full queue would drop.

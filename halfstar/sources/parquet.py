@@ -6,6 +6,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+# Scans share out work by bytes and files, and copies of one row compress to almost no bytes. A
+# limit on the rows in a file bounds the rows that a reading task can get.
+ROWS_PER_FILE = 10_000_000
+
 
 @dataclass(frozen=True)
 class Written:
@@ -25,7 +29,8 @@ def write_measured(rows: DataFrame, path: str, **measures: Column) -> Written:
     """
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("_count"), *named).write.parquet(path)
+    measured = rows.observe(observation, F.count("*").alias("_count"), *named)
+    measured.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
     observed = dict(observation.get)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return Written(path, stored, observed.pop("_count"), observed)

@@ -65,8 +65,11 @@ def _each_copy(groups: Scratch, per_group: dict[str, Column]) -> DataFrame:
         later = groups.rows.filter(copies > size)
         later = later.withColumn("_first", F.explode(F.sequence(size, copies - 1, size)))
         chunks = chunks.union(later.repartition(tasks, *later.columns))
-    last = F.least(first + size, copies) - 1
-    return chunks.withColumns(per_group).withColumn("_copy", F.explode(F.sequence(first, last)))
+    # The generator gets the finished list: Spark 4.1 prunes the wrong column beneath one whose own
+    # inputs include a constant column.
+    numbers = F.sequence(first, F.least(first + size, copies) - 1)
+    listed = chunks.withColumns({**per_group, "_numbers": numbers}).drop("_first", "_copies")
+    return listed.withColumn("_copy", F.explode("_numbers"))
 
 
 def _is_drawn(tickets: DataFrame, n_rows: int, share: Fraction) -> Column:

@@ -7,7 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from halfstar.jobs.snapshots import SPLITS
+from halfstar.models.effects import TrainingSet
+from halfstar.models.sweeps import sweep
 from halfstar.operators import quantiles, splitting
+from halfstar.plans.scratch import materialize
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 from tests.support import assert_rows, frame, tuples
 
@@ -52,6 +56,15 @@ def test_draw_favours_no_part_of_the_table(spark):
     assert per_tenth.between(420, 580).all()
 
 
+def test_a_split_feeds_a_model_without_being_stored(spark, data_dir):
+    def scores(split):
+        train, validation = (split.filter(F.col("split_name") == name) for name in SPLITS)
+        return sweep(TrainingSet.of(train, read_table(spark, data_dir, "movies")), validation)
+
+    split = splitting.holdout_split(read_table(spark, data_dir, "ratings"))
+    assert_rows(scores(split), tuples(scores(materialize(split))))
+
+
 def test_a_moved_row_does_not_vouch_for_another(spark):
     train = frame(spark, [(1, 1, 3.0, 0), (2, 2, None, 0)], "ratings")
     holdout = frame(spark, [(1, 2, 4.0, 0), (3, 1, 4.0, 0), (3, 2, 4.0, 0)], "ratings")

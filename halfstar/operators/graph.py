@@ -43,7 +43,7 @@ def components(ratings: DataFrame) -> DataFrame:
     """
     anchors = materialize(ratings.groupBy("user_id").agg(F.min("movie_id").alias("node")))
     links = lookup(ratings, anchors, "user_id").selectExpr("node AS a", "movie_id AS b")
-    roots = _roots(links.distinct())
+    roots = connected_roots(links.distinct())
 
     followers = anchors.groupBy("node").count()
     sizes = (
@@ -64,7 +64,7 @@ def components(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _roots(links: DataFrame) -> DataFrame:
+def connected_roots(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``(a, b)`` with a ``root`` that its whole component shares.
 
     Every step merges each node into the first of itself and its neighbours, which shrinks the

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from threading import Lock
 from typing import Any
@@ -15,13 +16,14 @@ MAX_CONCURRENT_ACTIONS = 6
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of ``actions``, in order. One job's last tasks no longer idle the cluster.
 
-    The actions keep the caller's job group and scheduler pool. If one fails, its error is raised
-    once the others have ended.
+    The actions keep the caller's job group, scheduler pool and scratch scope. If one fails, its
+    error is raised once the others have ended.
     """
     if len(actions) == 1:
         return [actions[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -7,6 +7,10 @@ the planner a true size by which to choose between a broadcast and a shuffle.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,14 +19,38 @@ from halfstar.sources.parquet import Written, write_measured
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables that each open ``scratch_scope`` owns, by path. The innermost scope comes last.
+_SCOPES: ContextVar[tuple[dict[str, "Scratch"], ...]] = ContextVar("scratch_scopes", default=())
+
 
 class Scratch(Written):
-    """A table made by ``save_scratch``. Unless discarded, it lasts until the application ends."""
+    """A table made by ``save_scratch``. It lasts until its scope, or the application, ends."""
 
     def discard(self) -> None:
         """Free the storage now. Nothing may read ``rows`` afterwards."""
         file_system, own_folder = resolve(self.rows.sparkSession, self.path)
         file_system.delete(own_folder, True)
+        file_system.cancelDeleteOnExit(own_folder)
+
+    def keep(self) -> Self:
+        """Let the table outlive the innermost scope. The enclosing scope, if any, takes it over."""
+        *outer, inner = _SCOPES.get() or ({},)
+        if inner.pop(self.path, None) and outer:
+            outer[-1][self.path] = self
+        return self
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, discard the scratch tables made inside, except those told to ``keep``."""
+    made: dict[str, Scratch] = {}
+    token = _SCOPES.set((*_SCOPES.get(), made))
+    try:
+        yield
+    finally:
+        _SCOPES.reset(token)
+        for table in made.values():
+            table.discard()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,24 +61,39 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
+    own_folder = tempfile.mkdtemp(prefix="halfstar-")
+    _remove_on_exit(spark, own_folder)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/halfstar/{label}-{uuid.uuid4().hex}"
+    """A new, empty folder inside the shared one. It is removed when the application ends."""
+    own_folder = _unused_path(spark, label)
+    _remove_on_exit(spark, own_folder)
+    return own_folder
 
 
 def save_scratch(rows: DataFrame, **measures: Column) -> Scratch:
     """Compute ``rows`` once into a scratch table, taking the aggregates ``measures`` on the way."""
-    spark = rows.sparkSession
-    table = write_measured(rows, fresh_folder(spark, "scratch"), **measures)
-    file_system, own_folder = resolve(spark, table.path)
-    file_system.deleteOnExit(own_folder)
-    return Scratch(table.path, table.rows, table.count, table.measures)
+    written = write_measured(rows, _unused_path(rows.sparkSession, "scratch"), **measures)
+    _remove_on_exit(rows.sparkSession, written.path)
+    table = Scratch(written.path, written.rows, written.count, written.measures)
+    if scopes := _SCOPES.get():
+        scopes[-1][table.path] = table
+    return table
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read back from a scratch table."""
     return save_scratch(rows).rows
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
+    return f"{shared_folder(spark)}/halfstar/{label}-{uuid.uuid4().hex}"
+
+
+def _remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = resolve(spark, own_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)

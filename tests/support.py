@@ -21,6 +21,8 @@ from halfstar.sources.tables import SCHEMAS, table_path
 
 def data_folder(name: str) -> str:
     """One of the supplied data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -109,11 +111,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
         return pa.table(connection.sql(sql))
 
 

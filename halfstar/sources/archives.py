@@ -1,8 +1,8 @@
 """Zipped releases.
 
-Spark has no zip reader, so Python inflates each archive, and does no more than that: it hands on
-blocks of whole lines, which are spread over the cluster before they are split and parsed. One huge
-archive therefore occupies a single task only while it is being inflated.
+Spark has no zip reader, so Python inflates each archive, once, and does no more than that: it hands
+on blocks of whole lines, which are spread over the cluster before they are split and parsed. One
+huge archive therefore occupies a single task only while it is being inflated.
 """
 
 import io
@@ -10,21 +10,23 @@ import zipfile
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.plans.scratch import materialize
-from halfstar.sources.files import listed_files
+from halfstar.plans.joins import lookup
+from halfstar.plans.scratch import save_scratch
 from halfstar.sources.tables import SCHEMAS
+from halfstar.sources.uploads import READ_BYTES, StorageError, line_blocks, list_files, open_file
 
 RATINGS_MEMBER, CATALOG_MEMBER = "ratings.dat", "movies.dat"
-BLOCK_CHARACTERS = 16_384
 BLOCKS_PER_BATCH = 256
+BYTE_ORDER_MARK = "\ufeff"
 
-# A block of lines, or the ``damage`` that kept an archive from giving any.
+# A block of lines, or the ``damage`` that was found in an archive.
 _BLOCK = pa.schema(
     {
         "archive_id": pa.int64(),
@@ -33,29 +35,31 @@ _BLOCK = pa.schema(
         "first_line_no": pa.int64(),
         "text": pa.string(),
         "damage": pa.string(),
+        "voids_blocks": pa.bool_(),
     }
 )
 
 
+def is_archive_table(path: str) -> bool:
+    """Whether a path names a Parquet table of archives, and not zip files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``archive_id``, ``file_name`` and ``zip_bytes`` of every file in a folder of uploads.
+    """``archive_id`` and ``file_name`` of every file under ``path``, of any name and size.
 
-    A path that ends in ``.parquet`` is read as a table of such rows, which is the better way to
-    keep many small archives. Spark limits one file to 2 GB.
+    A path that ends in ``.parquet`` is read as a table of such rows with their ``zip_bytes``, which
+    is the better way to keep many small archives.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if is_archive_table(path):
         return spark.read.schema(SCHEMAS["release_archives"]).parquet(path)
+    return as_archives(list_files(spark, path).rows)
 
-    def upload(name: Column, content: Column) -> list[Column]:
-        file_name = F.regexp_replace(name, ":///", ":/")
-        archive_id = F.xxhash64(file_name).alias("archive_id")
-        return [archive_id, file_name.alias("file_name"), content.alias("zip_bytes")]
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    filled = files.select(*upload(F.col("_metadata.file_path"), F.col("content")))
-    # The scan passes over empty files, but an empty upload has to be reported as damaged.
-    listed = listed_files(files).select(*upload(F.col("name"), F.lit(b"")))
-    return filled.union(listed.join(filled, "archive_id", "left_anti"))
+def as_archives(listing: DataFrame) -> DataFrame:
+    """The files of an ``uploads.list_files`` listing as archives, dealt over all cores."""
+    named = listing.select(F.xxhash64("file_name").alias("archive_id"), "file_name")
+    return named.repartition(listing.sparkSession.sparkContext.defaultParallelism, "archive_id")
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,7 @@ class Unpacked:
     """The inflated text of a set of archives."""
 
     blocks: DataFrame
+    reports: DataFrame
 
     def lines(self, base_name: str | None = None) -> DataFrame:
         """The numbered lines of all unpacked members, or of those called ``base_name``."""
@@ -73,61 +78,69 @@ class Unpacked:
         line_no = (F.col("first_line_no") + F.col("index")).alias("line_no")
         return lines.select("archive_id", "file_name", "member_name", line_no, "line_text")
 
+    def text_lines(self, base_name: str) -> DataFrame:
+        """``lines`` as they read from an unzipped file: without an opening byte-order mark."""
+        line = F.col("line_text")
+        marked = (F.col("line_no") == 1) & line.startswith(BYTE_ORDER_MARK)
+        unmarked = F.when(marked, F.substr(line, F.lit(2))).otherwise(line)
+        return self.lines(base_name).withColumn("line_text", unmarked)
+
     def damaged(self) -> DataFrame:
         """The archives that could not be unpacked as a whole, with the ``damage`` found."""
-        return self.blocks.filter("damage IS NOT NULL").select("archive_id", "file_name", "damage")
+        return self.reports.select("archive_id", "file_name", "damage")
 
 
 def unpack(
     archives: DataFrame, base_names: Sequence[str] = (RATINGS_MEMBER, CATALOG_MEMBER)
 ) -> Unpacked:
-    """Inflate, once, the UTF-8 members called one of ``base_names`` in any folder of an archive."""
+    """Inflate the UTF-8 members called one of ``base_names`` in any folder of an archive.
+
+    An archive is its ``zip_bytes`` if the table has them, and is otherwise read from ``file_name``
+    as a seekable stream. Every member is read to its checksum. If damage shows after some lines
+    have been handed on, those lines are withdrawn, so a damaged archive gives none at all.
+    """
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (
             {"archive_id": row["archive_id"], "file_name": row["file_name"], **block}
             for batch in batches
             for row in batch.to_pylist()
-            for block in _archive_blocks(row["zip_bytes"], base_names)
+            for block in _blocks_or_damage(row, base_names)
         )
         for chunk in batched(blocks, BLOCKS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(chunk, _BLOCK)
 
-    blocks = archives.mapInArrow(inflate, from_arrow_schema(_BLOCK))
-    return Unpacked(materialize(blocks.hint("rebalance")))
-
-
-def _archive_blocks(content: bytes, base_names: Sequence[str]) -> Iterator[dict]:
-    damage = _find_damage(content)
-    if damage:
-        yield {"damage": damage}
-        return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        last_of_each_name = {member.filename: member for member in archive.infolist()}
-        for name, member in last_of_each_name.items():
-            if name.rpartition("/")[2] in base_names:
-                with io.TextIOWrapper(archive.open(member), "utf-8", "replace") as stream:
-                    yield from _member_blocks(name, stream)
-
-
-def _find_damage(content: bytes) -> str | None:
-    """Read every member to its checksum, so that a damaged archive gives no lines at all."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
-                with archive.open(member) as stream:
-                    while stream.read(1 << 20):
+    inflated = archives.mapInArrow(inflate, from_arrow_schema(_BLOCK)).hint("rebalance")
+    stored = save_scratch(inflated, n_voided=F.count_if("voids_blocks"))
+    blocks, reports = stored.rows.filter("damage IS NULL"), stored.rows.filter("damage IS NOT NULL")
+    if stored.measures["n_voided"]:
+        blocks = lookup(blocks, reports.select("archive_id"), "archive_id", "left_anti")
+    return Unpacked(blocks, reports)
+
+
+def _blocks_or_damage(row: dict, base_names: Sequence[str]) -> Iterator[dict]:
+    in_table, has_blocks = "zip_bytes" in row, False
+    with io.BytesIO(row["zip_bytes"]) if in_table else open_file(row["file_name"]) as file:
+        try:
+            for block in _blocks(file, base_names):
+                has_blocks = True
+                yield block
+        except (MemoryError, StorageError):
+            raise
+        except Exception as error:
+            # Each codec has errors of its own. Those that a retry might cure were raised above.
+            yield {"damage": f"{type(error).__name__}: {error}", "voids_blocks": has_blocks}
+
+
+def _blocks(file: BinaryIO, base_names: Sequence[str]) -> Iterator[dict]:
+    with zipfile.ZipFile(file) as archive:
+        for member in archive.infolist():
+            name = member.filename
+            with archive.open(member) as stream:
+                if name.rpartition("/")[2] in base_names and archive.getinfo(name) is member:
+                    text = io.TextIOWrapper(stream, "utf-8", "replace")
+                    for line_no, block in line_blocks(text):
+                        yield {"member_name": name, "first_line_no": line_no, "text": block}
+                else:
+                    while stream.read(READ_BYTES):
                         pass
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Each codec has errors of its own, and with the bytes in memory none can be transient.
-        return f"{type(error).__name__}: {error}"
-    return None
-
-
-def _member_blocks(name: str, stream: io.TextIOWrapper) -> Iterator[dict]:
-    line_no = 1
-    while text := stream.read(BLOCK_CHARACTERS) + stream.readline():
-        yield {"member_name": name, "first_line_no": line_no, "text": text.removesuffix("\n")}
-        line_no += text.count("\n")

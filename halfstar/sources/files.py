@@ -1,11 +1,15 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
+import hashlib
+import re
 import uuid
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# What Hadoop and Spark write beside data: success markers, checksums and unfinished output.
+BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$|/(_temporary|_spark_metadata)/")
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
@@ -13,6 +17,18 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is not a folder."""
     file_system, location = resolve(spark, path)
@@ -50,10 +66,47 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``name`` of each file that Spark listed for a scan, empty files included."""
-    names = pa.array(scan.inputFiles(), pa.string())
-    return scan.sparkSession.createDataFrame(pa.table({"name": names}))
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file. A reader may find it empty or out of date."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def hidden_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files under ``path`` that Spark's readers skip, as their own or a folder's name
+    begins with ``_`` or ``.``. Maps each URI to its length and time. Other names stay in the JVM.
+    """
+    file_system, top = resolve(spark, path)
+    found = {}
+
+    def glob(suffix: str):
+        return file_system.globStatus(top.suffix(suffix)) or []
+
+    def add_all(entry) -> None:
+        outside = entry.getPath().getParent().toUri().toASCIIString().rstrip("/")
+        pending = [entry]
+        while pending:
+            status = pending.pop()
+            uri = status.getPath().toUri().toASCIIString()
+            if BOOKKEEPING.search(uri.removeprefix(outside) + "/" * status.isDirectory()):
+                continue
+            if status.isDirectory():
+                pending.extend(file_system.listStatus(status.getPath()))
+            else:
+                found[uri] = f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+    if top.getName().startswith(("_", ".")) and file_system.isFile(top):
+        add_all(file_system.getFileStatus(top))
+    level = ""
+    while len(glob(f"{level}/*")):
+        for entry in glob(f"{level}/[_.]*"):
+            add_all(entry)
+        level += "/[^_.]*"
+    return found
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
@@ -64,4 +117,6 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     n_files, checksum = listing.agg(F.count("*"), digest).first()
-    return f"{n_files} files, checksum {checksum}"
+    hidden = sorted(entry for path in paths for entry in hidden_files(spark, path).items())
+    hidden_checksum = hashlib.blake2b(repr(hidden).encode(), digest_size=8).hexdigest()
+    return f"{n_files + len(hidden)} files, checksums {checksum} and {hidden_checksum}"

@@ -1,10 +1,14 @@
 """Writing a table and measuring it in the same pass."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from halfstar.sources.files import resolve
 
 # Scans share out work by bytes and files, and copies of one row compress to almost no bytes. A
 # limit on the rows in a file bounds the rows that a reading task can get.
@@ -34,3 +38,31 @@ def write_measured(rows: DataFrame, path: str, **measures: Column) -> Written:
     observed = dict(observation.get)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return Written(path, stored, observed.pop("_count"), observed)
+
+
+def write_divided(
+    rows: DataFrame, folder: str, table_name: Column, columns: Mapping[str, Sequence[str]]
+) -> dict[str, Written]:
+    """In one pass, write each row to the table in ``folder`` that ``table_name`` picks for it.
+
+    ``columns`` names the tables and what each is read with. Its other columns should be null.
+    """
+    spark, observation, parts = rows.sparkSession, Observation(), f"{folder}/_{'_'.join(columns)}"
+    counts = (F.count_if(F.col("_table") == name).alias(name) for name in columns)
+    labelled = rows.withColumn("_table", table_name).observe(observation, *counts)
+    labelled.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("_table").parquet(parts)
+    tables = {}
+    for name, count in observation.get.items():
+        file_system, table = resolve(spark, f"{folder}/{name}")
+        _, part = resolve(spark, f"{parts}/_table={name}")
+        if not (file_system.rename(part, table) if count else file_system.mkdirs(table)):
+            raise OSError(f"could not create {folder}/{name}")
+        stored = spark.read.schema(rows.select(*columns[name]).schema).parquet(f"{folder}/{name}")
+        tables[name] = Written(f"{folder}/{name}", stored, count, {})
+    return tables
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with a DDL ``schema``."""
+    fields = StructType.fromDDL(schema)
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))

@@ -2,26 +2,32 @@
 
 A job writes its tables to ``<folder>/v000007/<table>/`` and then adds ``_manifest.json`` beside
 them. Readers take the highest version that has a manifest, so a stopped or failed run is never
-visible and the earlier version stays readable. Nothing is overwritten or deleted; expiring old
-versions is left to the owner of the storage. A folder has one writer at a time.
+visible and the earlier version stays readable. No table is overwritten or deleted; ``expired``
+tells the owner of the storage which versions may go. A folder has one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.errors import check
 from halfstar.plans.concurrency import run_together
 from halfstar.sources import files
-from halfstar.sources.parquet import Written, write_measured
+from halfstar.sources.parquet import Written, no_rows, write_divided, write_measured
 
 MANIFEST = "_manifest.json"
+# Holds a recent version's number, from which the newest is found without listing the folder.
+HINT = "_recent"
+# The detail under which a manifest lists, by table, the layers that it takes from any version.
+LAYERS = "layers"
 
 # A table, or a function that makes it, for tables that run Spark jobs while being planned.
 TableSource = DataFrame | Callable[[], DataFrame]
@@ -74,6 +80,13 @@ class Draft:
         """Write independent tables concurrently."""
         return run_together(self.spark, *(partial(self.write, *table) for table in tables.items()))
 
+    def write_divided(
+        self, rows: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]]
+    ) -> list[Written]:
+        """Divide ``rows`` among several tables in one pass, as ``parquet.write_divided`` does."""
+        self.written |= write_divided(rows, self.path, table_name, columns)
+        return [self.written[name] for name in columns]
+
     def commit(self, **details: Any) -> Version:
         """Make this version the current one."""
         tables = {
@@ -82,6 +95,7 @@ class Draft:
         }
         manifest = {"details": self.details | details, "tables": tables}
         files.write_text(self.spark, f"{self.path}/{MANIFEST}", json.dumps(manifest))
+        files.write_note(self.spark, f"{self.path.rpartition('/')[0]}/{HINT}", str(self.number))
         return Version(self.spark, self.number, self.path, **manifest)
 
 
@@ -103,10 +117,7 @@ class Store:
 
     def latest(self) -> Version | None:
         """The newest committed version, if there is one."""
-        for number in sorted(self._numbers(), reverse=True):
-            if files.is_file(self.spark, f"{self._path(number)}/{MANIFEST}"):
-                return self.version(number)
-        return None
+        return next(self._committed(), None)
 
     def current(self) -> Version:
         """The newest committed version, which must exist."""
@@ -115,9 +126,14 @@ class Store:
             raise FileNotFoundError(f"nothing has been published to {self.folder}")
         return version
 
+    def read_latest(self, name: str, schema: str) -> DataFrame:
+        """A table of the newest version; before the first, an empty one with a DDL ``schema``."""
+        version = self.latest()
+        return version.read(name) if version else no_rows(self.spark, schema)
+
     def draft(self) -> Draft:
         """Start the next version, stepping over any that an earlier run left unfinished."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest() + 1
         return Draft(self.spark, number, self._path(number))
 
     def publish(self, tables: Mapping[str, TableSource], **details: Any) -> Version:
@@ -138,6 +154,32 @@ class Store:
         build(draft)
         return draft.commit(inputs=inputs)
 
+    def expired(self, keep: int = 1) -> list[str]:
+        """The folders of earlier versions that the newest ``keep`` versions take no layer from."""
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        kept = list(islice(self._committed(), keep))
+        tables = (table for version in kept for table in version.details.get(LAYERS, {}).values())
+        in_use = {f"{self.folder}/{layer.partition('/')[0]}" for table in tables for layer in table}
+        earlier = (self._path(n) for n in sorted(self._numbers()) if kept and n < kept[-1].number)
+        return [path for path in earlier if path not in in_use]
+
+    def _committed(self) -> Iterator[Version]:
+        for number in range(self._highest(), 0, -1):
+            if files.is_file(self.spark, f"{self._path(number)}/{MANIFEST}"):
+                yield self.version(number)
+
+    def _highest(self) -> int:
+        """The highest number in use, committed or not. The hint can only be too low, or missing."""
+        try:
+            number = int(files.read_text(self.spark, f"{self.folder}/{HINT}"))
+        except (Py4JJavaError, ValueError):
+            number = 0
+        if number and files.exists(self.spark, self._path(number)):
+            if not files.exists(self.spark, self._path(number + 1)):
+                return number
+        return max(self._numbers(), default=0)
+
     def _path(self, number: int) -> str:
         return f"{self.folder}/v{number:06d}"
 

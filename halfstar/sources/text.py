@@ -5,21 +5,46 @@ come from text files, from archives or from a table. Its other columns say where
 and stay with rejected lines.
 """
 
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.fields import fixed_fields, rating_fault, rating_fields, whole_number
+from halfstar.sources.files import hidden_files
+from halfstar.sources.uploads import line_blocks, locate
 
 _RATING_TYPES = {"user_id": "long", "movie_id": "long", "rating": "double", "rated_at": "long"}
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line of the files under ``path``.
+    """``file_name`` and ``line_text`` of every line of the files under ``path``, of any name.
 
-    Lines end at LF, CRLF or CR unless ``line_end`` says otherwise. Large files are read in splits.
+    Lines end at LF, CRLF or CR unless ``line_end`` says otherwise. A byte-order mark that opens a
+    file is not part of its first line. Large files are read in splits.
     """
-    return load_lines(spark.read, path, line_end)
+    lines, hidden = load_lines(spark.read, path, line_end), list(hidden_files(spark, path))
+    return lines.union(_read_hidden(spark, hidden, line_end)) if hidden else lines
+
+
+def _read_hidden(spark: SparkSession, uris: list[str], line_end: str | None) -> DataFrame:
+    """The lines of files that Spark refuses for their names. Tasks open them directly."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            file_system, path = locate(uri)
+            stream, newline = file_system.open_input_stream(path), "" if line_end else None
+            with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline) as text:
+                for _, block in line_blocks(text, line_end or "\n"):
+                    lines = block.split(line_end or "\n")
+                    yield pa.record_batch({"file_name": [uri], "lines": [lines]})
+
+    files = spark.createDataFrame(pa.table({"uri": uris}))
+    blocks = files.mapInArrow(read, "file_name STRING, lines ARRAY<STRING>").hint("rebalance")
+    return blocks.select("file_name", F.explode("lines").alias("line_text"))
 
 
 def load_lines(
@@ -30,25 +55,29 @@ def load_lines(
     return text.select(F.col("_metadata.file_path").alias("file_name"), "line_text")
 
 
-def _judged(lines: DataFrame) -> DataFrame:
+def judge_ratings(lines: DataFrame) -> DataFrame:
+    """One row per line: the four typed values if it is good, else its columns and a ``reason``."""
     # Catalyst would copy a plain column's expression into every rule of a later filter. It does
     # not look through a generator, so each line is split once.
     fields = F.explode_outer(F.array(rating_fields(F.col("line_text"))))
-    return lines.withColumn("fields", fields).withColumn("reason", rating_fault(F.col("fields")))
-
-
-def parse_ratings(lines: DataFrame) -> DataFrame:
-    """One typed rating per good line."""
+    judged = lines.withColumn("fields", fields).withColumn("reason", rating_fault(F.col("fields")))
+    good = F.isnull("reason")
     typed = [
-        F.get("fields", index).try_cast(kind).alias(name)
+        F.when(good, F.get("fields", index).try_cast(kind)).alias(name)
         for index, (name, kind) in enumerate(_RATING_TYPES.items())
     ]
-    return _judged(lines).filter("reason IS NULL").select(*typed)
+    origin = [F.when(~good, F.col(name)).alias(name) for name in lines.columns]
+    return judged.select(*typed, *origin, "reason")
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The typed ratings among the rows of ``judge_ratings``."""
+    return judged.filter("reason IS NULL").select(*_RATING_TYPES)
 
 
-def rejected_ratings(lines: DataFrame) -> DataFrame:
-    """The lines that ``parse_ratings`` leaves out, each with the ``reason``."""
-    return _judged(lines).filter("reason IS NOT NULL").drop("fields")
+def rejected(judged: DataFrame) -> DataFrame:
+    """The bad lines among the rows of ``judge_ratings``, each with its ``reason``."""
+    return judged.filter("reason IS NOT NULL").drop(*_RATING_TYPES)
 
 
 def catalog_fields(lines: DataFrame) -> DataFrame:

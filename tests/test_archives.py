@@ -1,11 +1,16 @@
 """All archives built here, the damaged ones included, are made up for the tests."""
 
+import gzip
 import io
 import re
 import zipfile
 
+import pytest
+
 from halfstar.queries.loading import archive_member_lines
-from halfstar.sources import archives
+from halfstar.sources import archives, uploads
+from halfstar.sources.files import fingerprint
+from halfstar.sources.text import read_lines
 from tests.support import assert_rows, frame, pandas_table, zipped
 
 WANTED_MEMBER = re.compile(r"(.*/)?(ratings|movies)\.dat")
@@ -69,3 +74,53 @@ def test_a_folder_gives_every_file_once_even_an_empty_one(spark, tmp_path):
     found = archives.unpack(archives.read_archives(spark, str(tmp_path)))
     assert_rows(found.lines().select("line_text"), [("1",), ("2",)])
     assert [row.file_name.rpartition("/")[2] for row in found.damaged().collect()] == ["empty.zip"]
+
+
+def test_archives_of_any_name_and_size_are_read(spark, tmp_path, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+    names = ["a.zip", "_b.zip", ".c.zip", "_more/d.zip"]
+    (tmp_path / "_more").mkdir()
+    (tmp_path / "_SUCCESS").touch()
+    for name in names:
+        (tmp_path / name).write_bytes(zipped(("ratings.dat", name)))
+    found = archives.unpack(archives.read_archives(spark, str(tmp_path)))
+    assert_rows(found.lines().select("line_text"), zip(names))
+    assert found.damaged().isEmpty()
+
+
+def test_each_member_is_inflated_once_and_a_storage_fault_is_not_damage(monkeypatch):
+    row, opened = {"zip_bytes": zipped(("ratings.dat", "1"), ("notes.txt", "2"))}, []
+    open_member = zipfile.ZipFile.open
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda *a: opened.append(a[1]) or open_member(*a))
+    assert len(list(archives._blocks_or_damage(row, ["ratings.dat"]))) == 1
+    assert [member.filename for member in opened] == ["ratings.dat", "notes.txt"]
+
+    def fail(*_):
+        raise uploads.StorageError("connection lost")
+
+    monkeypatch.setattr(zipfile.ZipFile, "open", fail)
+    with pytest.raises(uploads.StorageError):
+        list(archives._blocks_or_damage(row, ["ratings.dat"]))
+
+
+def test_text_files_of_any_name_are_read_and_fingerprinted(spark, tmp_path):
+    (tmp_path / "day" / "_late").mkdir(parents=True)
+    (tmp_path / "_SUCCESS").write_text("not data")
+    names, states = ["a.dat", "_b.dat", "day/.c \xe9.dat", "day/_late/d.dat", "_e.dat.gz"], set()
+    for name in names:
+        content = f"{name}\r\n\nend".encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
+        states.add(fingerprint(spark, str(tmp_path)))
+    lines = read_lines(spark, str(tmp_path)).select("line_text")
+    assert_rows(lines, [(line,) for name in names for line in (name, "", "end")])
+    assert len(states) == len(names) and read_lines(spark, str(tmp_path / "_b.dat")).count() == 3
+
+
+def test_only_an_opening_byte_order_mark_is_dropped_zipped_or_not(spark, tmp_path):
+    content = "\ufefffirst\n\ufeffsecond".encode()
+    expected = [("first",), ("\ufeffsecond",)]
+    for name in ("plain.dat", "_hidden.dat"):
+        (tmp_path / name).write_bytes(content)
+    assert_rows(read_lines(spark, str(tmp_path)).select("line_text"), expected * 2)
+    members = unpacked(spark, zipped(("ratings.dat", content)))
+    assert_rows(members.text_lines("ratings.dat").select("line_text"), expected)

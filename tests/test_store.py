@@ -5,7 +5,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from halfstar.errors import DataCheckError
-from halfstar.plans.scratch import save_scratch, shared_folder
+from halfstar.plans.concurrency import run_together
+from halfstar.plans.scratch import save_scratch, scratch_scope, shared_folder
+from halfstar.sources import files
 from halfstar.sources.files import fingerprint
 from tests.support import assert_rows
 
@@ -77,3 +79,25 @@ def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):
     assert folder.exists()
     table.discard()
     assert not folder.exists()
+
+
+def test_a_scope_discards_its_tables_but_hands_on_those_kept(spark):
+    def save():
+        return save_scratch(spark.range(1))
+
+    with scratch_scope():
+        with scratch_scope():
+            kept, others = save().keep(), run_together(spark, save, save)
+        assert [table for table in (kept, *others) if files.exists(spark, table.path)] == [kept]
+    assert not files.exists(spark, kept.path)
+
+
+def test_the_newest_version_needs_no_listing_and_survives_a_bad_hint(spark, out, monkeypatch):
+    for _ in range(3):
+        out.draft().commit()
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "child_names")
+        assert (out.current().number, out.draft().number) == (3, 4)
+    for hint in ("1", "", "99"):
+        files.write_note(spark, f"{out.folder}/_recent", hint)
+        assert out.current().number == 3

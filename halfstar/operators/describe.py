@@ -163,16 +163,21 @@ def _genre_weighted_mean() -> Column:
     return weighted_mean(F.col("rating"), F.col("weight")).alias("mean_rating")
 
 
-def user_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each user's ``mean_rating``, counting a rating once per genre of its movie."""
-    weighted = with_genre_weight(ratings.filter(on_scale()), movies)
-    return weighted.groupBy("user_id").agg(_genre_weighted_mean())
+def user_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user: ``n_rows`` of any kind, and the count ``n_rated`` and ``mean_rating`` of those on
+    the scale. The mean counts a rating once per genre of its movie."""
+    stars = F.when(on_scale(), F.col("rating"))
+    return (
+        with_genre_weight(ratings.withColumn("rating", stars), movies)
+        .groupBy("user_id")
+        .agg(F.expr("count(*) n_rows"), F.expr("count(rating) n_rated"), _genre_weighted_mean())
+    )
 
 
 def active_user_means(
     ratings: DataFrame, movies: DataFrame, more_than: int = ACTIVE_USER
 ) -> DataFrame:
-    """``user_means`` of the users who rated ``more_than`` so many distinct movies."""
+    """The mean ratings of the users who rated ``more_than`` so many distinct movies."""
     return (
         with_genre_weight(ratings.filter(on_scale()), movies)
         .groupBy("user_id")

@@ -12,28 +12,21 @@ def dense_core(ratings: DataFrame, min_movies: int = 20, min_users: int = 20) ->
     """The largest set of pairs in which all users have ``min_movies`` and movies ``min_users``.
 
     Each pair comes with those two counts. Weak users and weak movies are peeled off in turn until
-    none is left. The surviving movies determine the surviving users, so only they are stored
-    between steps and the pairs are written once.
+    none is left, and each step reads only the pairs that survived the one before.
     """
-    pairs = materialize(ratings.select(*PAIR).distinct())
 
-    def strong_users(movies: DataFrame) -> DataFrame:
-        remaining = lookup(pairs, movies, "movie_id", "left_semi")
-        degrees = remaining.groupBy("user_id").agg(F.count("*").alias("user_movies"))
-        return degrees.filter(F.col("user_movies") >= min_movies)
+    def peel(pairs: Scratch, key: str, name: str, least: int) -> Scratch:
+        strong = pairs.rows.groupBy(key).agg(F.count("*").alias(name)).filter(F.col(name) >= least)
+        survivors = save_scratch(lookup(pairs.rows.drop(name), strong, key, "inner"))
+        pairs.discard()
+        return survivors
 
-    def strong_movies(remaining: DataFrame) -> Scratch:
-        degrees = remaining.groupBy("movie_id").agg(F.count("*").alias("movie_users"))
-        return save_scratch(degrees.filter(F.col("movie_users") >= min_users))
-
-    movies = strong_movies(pairs)
+    pairs = save_scratch(ratings.select(*PAIR).distinct())
     while True:
-        before = movies
-        movies = strong_movies(lookup(pairs, strong_users(before.rows), "user_id", "left_semi"))
-        before.discard()
-        if movies.count == before.count:
-            with_users = lookup(pairs, strong_users(movies.rows), "user_id", "inner")
-            return lookup(with_users, movies.rows, "movie_id", "inner")
+        of_strong_users = peel(pairs, "user_id", "user_movies", min_movies)
+        pairs = peel(of_strong_users, "movie_id", "movie_users", min_users)
+        if pairs.count == of_strong_users.count:
+            return pairs.rows
 
 
 def components(ratings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.describe import WELL_RATED, title_stats, user_means
+from halfstar.operators.describe import WELL_RATED, title_stats
 from halfstar.plans.scratch import save_scratch
 
 # A value this many widths from an edge lies on it, and values this close together are equal.
@@ -65,7 +65,8 @@ def _bin_counts(values: DataFrame, least: float, most: float, width: float) -> D
 def id_histogram(rows: DataFrame, column: str, count_name: str, width: int = 500) -> DataFrame:
     """Row counts per range of ``width`` ids, an even number. Empty ranges are left out.
 
-    The arithmetic is on integers, since doubles cannot tell neighbouring 64-bit ids apart.
+    Rows that have ``n_rows`` stand for that many. The arithmetic is on integers, since doubles
+    cannot tell neighbouring 64-bit ids apart.
     """
     if width <= 0 or width % 2:
         raise ValueError("width must be a positive even number")
@@ -74,9 +75,10 @@ def id_histogram(rows: DataFrame, column: str, count_name: str, width: int = 500
     to_nearest = F.when(rest > half, 1).when(rest <= -half, -1).otherwise(0)
     index = F.expr(f"`{column}` DIV {width}") + to_nearest
     on_edge = F.abs(rest) == half
+    count = F.sum("n_rows") if "n_rows" in rows.columns else F.count("*")
     cells = save_scratch(
         rows.groupBy(index.alias("bin"), on_edge.alias("on_edge")).agg(
-            F.count("*").alias("n"), F.min(column).alias("least")
+            count.alias("n"), F.min(column).alias("least")
         ),
         least=F.min("least"),
     )
@@ -104,16 +106,20 @@ def movie_popularity_histogram(movie_counts: DataFrame) -> DataFrame:
     return histogram(movie_counts, "n_rows", "n_movies", log=True)
 
 
-def user_activity_histogram(ratings: DataFrame) -> DataFrame:
-    """Users by their number of ratings, on a log scale."""
-    return histogram(ratings.groupBy("user_id").count(), "count", "n_users", log=True)
+def user_activity_histogram(user_counts: DataFrame) -> DataFrame:
+    """Users by their number ``n_rows`` of ratings, on a log scale."""
+    return histogram(user_counts, "n_rows", "n_users", log=True)
 
 
-def movie_id_histogram(ratings: DataFrame) -> DataFrame:
-    """Ratings by the id of their movie."""
-    return id_histogram(ratings, "movie_id", "n_ratings")
+def movie_id_histogram(rows: DataFrame) -> DataFrame:
+    """Ratings by the id of their movie, from the ratings themselves or from their movie counts."""
+    return id_histogram(rows, "movie_id", "n_ratings")
 
 
-def user_mean_histogram(ratings: DataFrame, movies: DataFrame, min_users: int = 100) -> DataFrame:
-    """Users by their mean rating; no rows if there are too few users to show a shape."""
-    return histogram(user_means(ratings, movies), "mean_rating", "n_users", min_values=min_users)
+def user_mean_histogram(users: DataFrame, min_users: int = 100, min_ratings: int = 1) -> DataFrame:
+    """The users of a ``user_profile`` who have ``min_ratings`` on the scale, by their mean rating.
+
+    There are no rows if those are fewer than ``min_users``, too few to show a shape.
+    """
+    active = users.filter(F.col("n_rated") >= min_ratings)
+    return histogram(active, "mean_rating", "n_users", min_values=min_users)

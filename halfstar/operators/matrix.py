@@ -25,13 +25,19 @@ def sample_keys(rows: DataFrame, key: str, n: int = SAMPLE_SIZE, seed: int = 1)
 
 
 def interaction_sample(
-    ratings: DataFrame, n_users: int = SAMPLE_SIZE, n_movies: int = SAMPLE_SIZE, seed: int = 1
+    ratings: DataFrame,
+    n_users: int = SAMPLE_SIZE,
+    n_movies: int = SAMPLE_SIZE,
+    seed: int = 1,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Who rated what, for random users and random movies among those they rated.
 
     One row per drawn user: ``row_no`` in id order, and the drawn ``movie_ids`` that they rated.
+    A table of the ratings' ``users``, if at hand, saves a pass.
     """
-    users = sample_keys(ratings, "user_id", n_users, seed).select("user_id")
+    drawn = sample_keys(ratings if users is None else users, "user_id", n_users, seed)
+    users = drawn.select("user_id")
     rated = ratings.join(F.broadcast(users), "user_id", "left_semi")
     cells = materialize(rated.select(*PAIR).distinct())
     movies = sample_keys(cells, "movie_id", n_movies, seed).select("movie_id", "draw_no")

@@ -27,28 +27,25 @@ def current_deliveries(feed: DataFrame) -> DataFrame:
     return winners.select(*PAIR, "winner.rating", "winner.rated_at", delivery_id)
 
 
-def _merge(
-    stored: DataFrame, incoming: DataFrame, keys: list[str], values: Column, replaces: Column
-) -> DataFrame:
-    """Upsert between two tables with unique keys. ``replaces`` compares ``new`` with ``old``."""
-    old, new = F.col("old"), F.col("new")
-    both = stored.select(*keys, values.alias("old")).join(
-        incoming.select(*keys, values.alias("new")), keys, "full"
-    )
-    outcome = F.when(old.isNull(), "inserted").when(replaces, "updated").otherwise("unchanged")
-    kept = F.when(old.isNull() | replaces, new).otherwise(old)
-    merged = both.select(*keys, kept.alias("kept"), outcome.alias("outcome"))
-    return merged.select(*keys, "kept.*", "outcome")
-
+def rating_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Those of a load's ``current_ratings`` that change the stored ones, with their ``outcome``.
 
-def merge_ratings(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """``current_ratings`` after a feed, with each pair's ``outcome``. An older rating loses."""
-    is_newer = F.col("new") > F.col("old")
-    merged = _merge(stored, current_ratings(feed), list(PAIR), _recency(), is_newer)
-    return merged.select(*PAIR, "rating", "rated_at", "outcome")
+    An older rating loses. ``stored`` may hold superseded rows too; only the load's pairs are kept
+    from it, before anything else is done.
+    """
+    touched = stored.join(winners.select(*PAIR), list(PAIR), "left_semi")
+    before = touched.groupBy(*PAIR).agg(F.max(_recency()).alias("old"))
+    outcome = F.when(F.isnull("old"), "inserted").when(_recency() > F.col("old"), "updated")
+    judged = winners.join(before, list(PAIR), "left").withColumn("outcome", outcome)
+    return judged.filter("outcome IS NOT NULL").drop("old")
 
 
 def merge_catalog(stored: DataFrame, release: DataFrame) -> DataFrame:
     """The catalogue after a release, with each movie's ``outcome``. No movie is deleted."""
-    differs = F.col("new") != F.col("old")
-    return _merge(stored, release, ["movie_id"], F.struct("title", "genres"), differs)
+    old, new, values = F.col("old"), F.col("new"), F.struct("title", "genres")
+    both = stored.select("movie_id", values.alias("old")).join(
+        release.select("movie_id", values.alias("new")), "movie_id", "full"
+    )
+    outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
+    merged = both.select("movie_id", F.coalesce(new, old).alias("kept"), outcome.alias("outcome"))
+    return merged.select("movie_id", "kept.*", "outcome")

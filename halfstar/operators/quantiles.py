@@ -14,36 +14,56 @@ def exact_quantiles(
 ) -> list[float]:
     """Linearly interpolated quantiles of the finite numbers in a column; none if it has none.
 
-    Each row counts ``copies`` times. Spark's ``percentile`` gathers all distinct values in one
-    task. This narrows in on the wanted ranks with counts in a fixed number of cells instead.
+    Each row counts ``copies`` times.
+    """
+    return [value for value, _ in counted_quantiles(rows, column, shares, copies)]
+
+
+def counted_quantiles(
+    rows: DataFrame,
+    column: str,
+    shares: Sequence[float],
+    copies: Column | None = None,
+    within: tuple[float, float] | None = None,
+) -> list[tuple[float, int]]:
+    """``exact_quantiles``, each with the number of values up to the nearest one at or below it.
+
+    Spark's ``percentile`` gathers all distinct values in one task. This narrows in on the wanted
+    ranks with counts in a fixed number of cells instead. A range that all values are known to lie
+    ``within`` saves a pass.
     """
     weight = F.lit(1) if copies is None else copies
     values = rows.select(F.col(column).cast("double").alias("x"), weight.alias("n"))
     values = values.filter(F.abs("x") < math.inf)
-    n, least, most = values.agg(F.sum("n"), F.min("x"), F.max("x")).first()
-    if not n:
-        return []
-    positions = [share * (n - 1) for share in shares]
+    least, most = within or values.agg(F.min("x"), F.max("x")).first()
+    cells = [] if least is None else _cells(values, least, most)
+    positions = [share * (sum(n for n, _, _ in cells) - 1) for share in shares if cells]
     ranks = {nearest(position) for position in positions for nearest in (math.floor, math.ceil)}
-    at = _values_at(values, ranks, least, most, below=0)
-    return [
-        at[math.floor(p)] + (p % 1) * (at[math.ceil(p)] - at[math.floor(p)]) for p in positions
-    ]
+    at, quantiles = _values_at(values, cells, ranks, below=0), []
+    for position in positions:
+        (lower, n_up_to), (upper, _) = at[math.floor(position)], at[math.ceil(position)]
+        quantiles.append((lower + (position % 1) * (upper - lower), n_up_to))
+    return quantiles
 
 
-def _values_at(
-    values: DataFrame, ranks: set[int], least: float, most: float, below: int
-) -> dict[int, float]:
-    """The values at ``ranks``, known to lie in a range that has ``below`` values under it."""
-    if least == most:
-        return dict.fromkeys(ranks, least)
-    cell = F.floor((F.col("x") - least) / (most - least) * CELLS)
+def _cells(values: DataFrame, least: float, most: float) -> list[tuple[int, float, float]]:
+    """The count, least and greatest value of each occupied cell of a range, in order."""
+    cell = F.floor((F.col("x") - least) / (most - least or 1) * CELLS)
     in_range = values.filter(F.col("x").between(least, most))
     cells = in_range.groupBy(cell).agg(F.sum("n"), F.min("x"), F.max("x")).collect()
+    return [row[1:] for row in sorted(cells)]
+
+
+def _values_at(
+    values: DataFrame, cells: list[tuple[int, float, float]], ranks: set[int], below: int
+) -> dict[int, tuple[float, int]]:
+    """The values at ``ranks`` and the counts up to them, in cells with ``below`` under them."""
     found = {}
-    for _, n, cell_least, cell_most in sorted(cells):
+    for n, least, most in cells:
         inside = {rank for rank in ranks if below <= rank < below + n}
-        if inside:
-            found |= _values_at(values, inside, cell_least, cell_most, below)
+        if least == most:
+            found |= dict.fromkeys(inside, (least, below + n))
+        elif inside:
+            found |= _values_at(values, _cells(values, least, most), inside, below)
         below += n
     return found

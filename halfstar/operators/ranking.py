@@ -1,10 +1,11 @@
-"""Top-k lists and whole-table numbering, without gathering a table in one task."""
+"""Top-k lists, whole-table numbering and running sums, without gathering a table in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.plans.joins import lookup
 from halfstar.plans.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -19,13 +20,14 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 
-def top_k_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:
+def top_k_per_group(rows: DataFrame, group: str | Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of every group, with their ``place``.
 
     For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark applies the limit
     before the shuffle too, so even the largest group receives only ``k`` rows from each task.
     """
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    keys = [group] if isinstance(group, str) else group
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).filter(F.col("place") <= k)
 
 
@@ -46,3 +48,33 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     offsets = ranges.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
     number = F.col("_offset") + F.col("_row") + start
     return ranges.join(F.broadcast(offsets), "_range").select(number.alias(name), *rows.columns)
+
+
+def with_earlier_sums(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, **values: Column
+) -> DataFrame:
+    """``rows`` with the sums of ``values`` over their keys' ``history`` before their ``time``.
+
+    Keys and time are integers that are not null, and each row's must occur in the history. The
+    history is reduced to one row per moment and sorted into ranges, so a long one spans many tasks.
+    A range gets what came before it from the last key of each earlier range, one row per partition.
+    """
+    moment, sums = [*keys, time], [F.sum(value).alias(name) for name, value in values.items()]
+    moments = materialize(history.groupBy(*moment).agg(*sums))
+    dealt = moments.repartitionByRange(*moment)
+    ranges = materialize(dealt.withColumn("_range", F.spark_partition_id()))
+
+    def before(name: str, partition: Sequence[str], order: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(order)
+        return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    totals = ranges.groupBy("_range", *keys).agg(*(F.sum(name).alias(name) for name in values))
+    whole = F.struct(*keys, *values)
+    first_and_last = F.array_distinct(F.array(F.min(whole), F.max(whole)))
+    ends = totals.groupBy("_range").agg(F.inline(first_and_last))
+    carried = F.struct(*(before(name, keys, "_range").alias(name) for name in values))
+    offsets = F.broadcast(ends.select("_range", *keys, carried.alias("_carried")))
+    earlier = ranges.join(offsets, ["_range", *keys], "left").withColumns(
+        {n: before(n, ["_range", *keys], time) + F.zeroifnull(F.col("_carried")[n]) for n in values}
+    )
+    return lookup(rows, earlier.select(*moment, *values), moment)

@@ -2,13 +2,15 @@
 
 import math
 from fractions import Fraction
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import on_scale
-from halfstar.operators.quantiles import exact_quantiles
-from halfstar.plans.joins import flag_known
+from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, on_scale
+from halfstar.operators.quantiles import counted_quantiles
+from halfstar.plans.concurrency import run_together
+from halfstar.plans.joins import flag_known, lookup
 from halfstar.plans.scratch import Scratch, materialize, save_scratch
 
 TRAIN, VALIDATION = "train", "validation"
@@ -16,26 +18,35 @@ HOLDOUT_SHARE = 0.1
 STRATUM_CUTS = (0, 0.25, 0.5, 0.75, 1)
 COPIES_PER_CHUNK = 4096
 COPIES_PER_TASK = 4_000_000
+# The last drawn ticket is looked for within this many standard deviations of its expected place.
+BAND_DEVIATIONS = 6.0
 
 
 def stratified_draw(
-    rows: DataFrame, by: str, share: float = HOLDOUT_SHARE, seed: int = 1
+    rows: DataFrame,
+    by: str,
+    share: float = HOLDOUT_SHARE,
+    seed: int = 1,
+    within: tuple[float, float] | None = None,
 ) -> DataFrame:
     """All rows, with their ``stratum`` and whether they are ``drawn``.
 
     Strata are the right-closed intervals between the distinct quartiles of column ``by``. Of a
     stratum's n rows, the ``ceil(n * share)`` with the lowest seeded hashes are drawn, so the draw
     depends on neither row order nor partitioning. Equal rows are numbered and drawn separately.
+    A range that ``by`` is known to lie ``within`` saves a pass.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")
-    groups = save_scratch(
-        rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")),
-        n_rows=F.sum("_copies"),
-        most_copies=F.max("_copies"),
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    groups, quartiles = run_together(
+        rows.sparkSession,
+        lambda: save_scratch(counted, n_rows=F.sum("_copies"), most_copies=F.max("_copies")),
+        lambda: counted_quantiles(rows, by, STRATUM_CUTS, within=within),
     )
-    cuts = sorted(set(exact_quantiles(groups.rows, by, STRATUM_CUTS, F.col("_copies"))))
-    stratum = sum(((F.col(by) > cut).cast("int") for cut in cuts[1:-1]), F.lit(1))
+    inner = sorted(dict(quartiles).items())[1:-1]
+    stratum = sum(((F.col(by) > cut).cast("int") for cut, _ in inner), F.lit(1))
+    ends = [0, *(n_up_to for _, n_up_to in inner), groups.measures["n_rows"] or 0]
     # The hash skips nulls, so it is told where they are.
     identity = [*rows.columns, *(F.col(column).isNull() for column in rows.columns)]
     per_group = {"stratum": stratum, "_hash": F.xxhash64(F.lit(seed), *identity)}
@@ -45,10 +56,16 @@ def stratified_draw(
             "_tiebreak": F.xxhash64(F.lit(~seed), *identity, "_copy"),
         }
     )
-    drawn = _is_drawn(tickets, groups.measures["n_rows"] or 1, Fraction(str(share)))
+    drawn = _is_drawn(tickets, [b - a for a, b in pairwise(ends)], Fraction(str(share)))
     return tickets.select(*rows.columns, "stratum", drawn.alias("drawn"))
 
 
+def draw_ratings(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
+    """The ``stratified_draw`` of the ratings on the scale, by their stars."""
+    scale = (LOWEST_RATING, HIGHEST_RATING)
+    return stratified_draw(ratings.filter(on_scale()), "rating", share, seed, scale)
+
+
 def _each_copy(groups: Scratch, per_group: dict[str, Column]) -> DataFrame:
     """Expand counted rows to numbered copies, spreading a much-repeated row over many tasks.
 
@@ -72,39 +89,53 @@ def _each_copy(groups: Scratch, per_group: dict[str, Column]) -> DataFrame:
     return listed.withColumn("_copy", F.explode("_numbers"))
 
 
-def _is_drawn(tickets: DataFrame, n_rows: int, share: Fraction) -> Column:
-    """Find each stratum's last drawn ticket, and test a row against it.
+def _is_drawn(tickets: DataFrame, sizes: list[int], share: Fraction) -> Column:
+    """Find each stratum's last drawn ticket, and test a row against it."""
+    deviations, cuts = BAND_DEVIATIONS, []
+    while share and not all(cuts := _last_tickets(tickets, sizes, share, deviations)):
+        deviations *= 8
+    last, tiebreak = F.lit(None), F.lit(None)
+    for cut in cuts:
+        in_stratum = F.col("stratum") == cut["stratum"]
+        last = F.when(in_stratum, cut["ticket"]).otherwise(last)
+        tiebreak = F.when(in_stratum, cut["tiebreak"]).otherwise(tiebreak)
+    ticket = F.col("_ticket")
+    in_quota = (ticket < last) | ((ticket == last) & (F.col("_tiebreak") <= tiebreak))
+    return F.coalesce(in_quota, F.lit(False))
 
-    Ranking a stratum would sort it in one task. Tickets are uniform, so about sqrt(n) buckets of
-    leading bits hold about sqrt(n) rows each: the bucket counts show which bucket the quota ends
-    in, and only that one is ranked.
+
+def _last_tickets(
+    tickets: DataFrame, sizes: list[int], share: Fraction, deviations: float
+) -> list[Row | None]:
+    """For each stratum, the ticket that fills its quota, or None if the band was too narrow.
+
+    Ranking a stratum would sort it in one task. Tickets are uniform, so the quota ends within a
+    band of about sqrt(n) tickets. One pass counts those below the band and ranks only those inside
+    it.
     """
-    bucket = F.shiftright("_ticket", 63 - math.ceil(math.log2(n_rows) / 2))
-    bucketed = tickets.select("stratum", bucket.alias("bucket"), "_ticket", "_tiebreak")
+
+    def edges(side: int) -> Column:
+        spreads = ((math.sqrt(n * share * (1 - share)) + 2) / max(n, 1) for n in sizes)
+        places = (round((share + side * deviations * spread) * 2**64) for spread in spreads)
+        bounds = (f"{min(max(place, 0), 2**64 - 1) - 2**63}L" for place in places)
+        return F.expr(f"element_at(array({', '.join(bounds)}), stratum)")
+
+    ticket = F.col("_ticket")
+    zone = F.when(ticket < edges(-1), -1).when(ticket > edges(1), 1).otherwise(0)
+    inside = (F.when(F.col("zone") == 0, F.col(f"_{n}")).alias(n) for n in ("ticket", "tiebreak"))
     stratum = Window.partitionBy("stratum")
-    quota = f"(CAST(size AS DECIMAL(19)) * {share.numerator} + {share.denominator - 1})"
-    last_buckets = (
-        bucketed.groupBy("stratum", "bucket")
+    scaled = f"(CAST(size AS DECIMAL(19)) * {share.numerator} + {share.denominator - 1})"
+    fills_quota = F.expr(f"zone = 0 AND place = {scaled} DIV {share.denominator}")
+    found = (
+        tickets.withColumn("zone", zone)
+        .groupBy("stratum", "zone", *inside)
         .count()
         .withColumn("size", F.sum("count").over(stratum))
-        .withColumn("before", F.sum("count").over(stratum.orderBy("bucket")) - F.col("count"))
-        .withColumn("wanted", F.expr(f"{quota} DIV {share.denominator} - before"))
-        .filter("wanted BETWEEN 1 AND count")
+        .withColumn("place", F.sum("count").over(stratum.orderBy("zone", "ticket", "tiebreak")))
+        .groupBy("stratum")
+        .agg(F.max(F.when(fills_quota, F.struct("stratum", "ticket", "tiebreak"))).alias("cut"))
     )
-    last_tickets = (
-        bucketed.join(F.broadcast(last_buckets), ["stratum", "bucket"])
-        .withColumn("place", F.row_number().over(stratum.orderBy("_ticket", "_tiebreak")))
-        .filter("place = wanted")
-        .select("stratum", "_ticket", "_tiebreak")
-    )
-    last, tiebreak = F.lit(None), F.lit(None)
-    for found in last_tickets.collect():
-        in_stratum = F.col("stratum") == found["stratum"]
-        last = F.when(in_stratum, found["_ticket"]).otherwise(last)
-        tiebreak = F.when(in_stratum, found["_tiebreak"]).otherwise(tiebreak)
-    ticket = F.col("_ticket")
-    in_quota = (ticket < last) | ((ticket == last) & (F.col("_tiebreak") <= tiebreak))
-    return F.coalesce(in_quota, F.lit(False))
+    return [row["cut"] for row in found.collect()]
 
 
 def describe_strata(draw: DataFrame, by: str) -> DataFrame:
@@ -123,7 +154,9 @@ def repair_cold_start(train: DataFrame, holdout: DataFrame) -> DataFrame:
     A holdout row moves to training if training lacks its user or its movie, because no model could
     predict it. Only the original training rows decide, so one pass is enough.
     """
-    return _assign(train, flag_cold(holdout, train))
+    split_name = F.when(F.col("is_cold"), TRAIN).otherwise(VALIDATION)
+    held_out = flag_cold(holdout, train).select(*train.columns, split_name, "is_cold")
+    return train.withColumns({"split_name": F.lit(TRAIN), "moved": F.lit(False)}).union(held_out)
 
 
 def flag_cold(holdout: DataFrame, train: DataFrame) -> DataFrame:
@@ -133,17 +166,19 @@ def flag_cold(holdout: DataFrame, train: DataFrame) -> DataFrame:
     return judged.select(*holdout.columns, F.expr("NOT (_known_movie AND _known_user) AS is_cold"))
 
 
-def _assign(train: DataFrame, flagged: DataFrame) -> DataFrame:
-    split_name = F.when(F.col("is_cold"), TRAIN).otherwise(VALIDATION)
-    held_out = flagged.select(*train.columns, split_name, "is_cold")
-    return train.withColumns({"split_name": F.lit(TRAIN), "moved": F.lit(False)}).union(held_out)
-
-
 def holdout_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
     """The ratings on the scale, with ``stratum``, ``drawn`` and the repaired ``split_name``.
 
-    Only the drawn rows pass through joins, and only once, however often the result is read.
+    One aggregate finds the few users and movies whose rows were all drawn, and only the drawn rows
+    are joined to them.
     """
-    draw = stratified_draw(ratings.filter(on_scale()), "rating", share, seed)
-    train = draw.filter("NOT drawn")
-    return _assign(train, materialize(flag_cold(draw.filter("drawn"), train))).drop("moved")
+    draw = draw_ratings(ratings, share, seed)
+    ids = draw.select(F.posexplode(F.array("user_id", "movie_id")).alias("kind", "id"), "drawn")
+    cold = materialize(ids.groupBy("kind", "id").agg(F.every("drawn").alias("cold")).filter("cold"))
+    held_out = draw.filter("drawn")
+    for kind, key in enumerate(("user_id", "movie_id")):
+        flags = cold.filter(F.col("kind") == kind).drop("kind").toDF(key, f"_cold_{key}")
+        held_out = lookup(held_out, flags, key)
+    split_name = F.when(F.expr("_cold_user_id OR _cold_movie_id"), TRAIN).otherwise(VALIDATION)
+    train = draw.filter("NOT drawn").withColumn("split_name", F.lit(TRAIN))
+    return train.union(held_out.select(*draw.columns, split_name))

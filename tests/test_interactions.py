@@ -1,15 +1,22 @@
 """Samples of the matrix, and the graph of who rated what."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import graph, matrix, neighbours
-from halfstar.queries import interactions
+from halfstar.operators import baskets, graph, matrix, neighbours
+from halfstar.queries import interactions, modelling
 from halfstar.sources.tables import PAIR, read_table
-from tests.support import assert_matches_sql, assert_rows, frame, pandas_table, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    pandas_table,
+    tuples,
+    validation_rows,
+)
 
 PAIR_SCHEMA = "user_id BIGINT, movie_id BIGINT"
 
@@ -105,12 +112,45 @@ def test_components_span_long_chains(spark):
     assert_rows(graph.components(frame(spark, chains, PAIR_SCHEMA)), flooded(chains))
 
 
-@pytest.mark.parametrize("users_per_shard", [300, 10**6])
-def test_neighbours_do_not_depend_on_the_tiling(spark, awkward, monkeypatch, users_per_shard):
-    monkeypatch.setattr(neighbours, "MOVIES_PER_STRIPE", 20)
-    monkeypatch.setattr(neighbours, "USERS_PER_SHARD", users_per_shard)
-    monkeypatch.setattr(neighbours, "BASKETS_PER_SALT", 2)
-    monkeypatch.setattr(neighbours, "ENTRIES_PER_STEP", 50)
+def neighbours_by_hand(pairs, more_than):
+    audiences = defaultdict(set)
+    for user, movie in pairs:
+        audiences[movie].add(user)
+    popular = {movie: users for movie, users in audiences.items() if len(users) > more_than}
+    for movie, users in popular.items():
+        scored = [
+            (other, len(users & theirs), len(users & theirs) / (len(users) * len(theirs)) ** 0.5)
+            for other, theirs in popular.items()
+            if other != movie and users & theirs
+        ]
+        scored.sort(key=lambda entry: (-round(entry[2], 9), entry[0]))
+        yield from ((movie, place, *entry) for place, entry in enumerate(scored[:10], 1))
+
+
+@pytest.fixture
+def small_tiles(monkeypatch):
+    sizes = {"MAX_TILE_WORK": 2000, "MOVIES_PER_BASKET": 50, "PRODUCTS_PER_STEP": 500}
+    for name, size in sizes.items():
+        monkeypatch.setattr(baskets, name, size)
+
+
+def test_neighbours_do_not_depend_on_the_tiling(spark, awkward, small_tiles):
     ratings = read_table(spark, awkward, "ratings").orderBy(F.rand(1))
-    sql = interactions.CO_RATED_NEIGHBOURS_SQL.replace("audience > 200", "audience > 5")
-    assert_matches_sql(neighbours.co_rated_neighbours(ratings, more_than=5), awkward, sql)
+    found = neighbours.co_rated_neighbours(ratings, more_than=5)
+    assert_rows(found, neighbours_by_hand(pairs_of(awkward), 5))
+
+
+def test_neighbour_predictions_do_not_depend_on_the_tiling(spark, awkward, out, small_tiles):
+    predictions = modelling.neighbour_model_predictions(spark, awkward, out.folder)
+    assert_matches_sql(predictions, awkward, modelling.NEIGHBOUR_MODEL_PREDICTIONS_SQL)
+    rows = validation_rows(awkward).merge(predictions.toPandas(), on=list(PAIR))
+    errors = (((rows.rating - rows[name]) ** 2).mean() ** 0.5 for name in ("base", "pred"))
+    assert_rows(out.current().read("validation_score"), [(len(rows), *errors)])
+
+
+def test_many_stripes_route_no_more_rows_than_cells_and_no_large_tile(spark, awkward, monkeypatch):
+    monkeypatch.setattr(baskets, "MAX_TILE_WORK", 1500)
+    cells = frame(spark, pairs_of(awkward), PAIR_SCHEMA).withColumn("value", F.lit(1))
+    tiles = baskets.route_baskets(cells, cells).groupBy("stripe", "shard").count().toPandas()
+    assert tiles.stripe.nunique() > 100 and tiles["count"].sum() <= cells.count()
+    assert tiles["count"].max() < 0.03 * cells.count()

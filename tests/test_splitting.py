@@ -49,6 +49,13 @@ def test_copies_of_one_row_are_drawn_separately(spark, monkeypatch, share, expec
     assert_rows(splitting.describe_strata(draw, "rating"), [(1, 3.0, 3.0, 1000, expected)])
 
 
+def test_a_band_that_misses_the_cut_is_widened(spark, small, monkeypatch):
+    ratings = read_table(spark, small, "ratings")
+    expected = tuples(splitting.draw_ratings(ratings))
+    monkeypatch.setattr(splitting, "BAND_DEVIATIONS", 0.01)
+    assert_rows(splitting.draw_ratings(ratings), expected)
+
+
 def test_draw_favours_no_part_of_the_table(spark):
     rows = spark.range(50_000).selectExpr("id", "double(id % 10) AS y")
     draw = splitting.stratified_draw(rows, "y").filter("drawn")

@@ -22,17 +22,17 @@ def yearly_backtest(ratings: DataFrame, movies: DataFrame, lam: float = PENALTY)
     # There are at most 9,999 years.
     years = F.broadcast(materialize(_history_by_year(sums)))
 
-    predicted = lookup(_replay(dated), _movie_models(sums, years, lam), ["movie_id", "test_year"])
+    periods = years.selectExpr("test_year AS rate_year", "period")
     return (
-        _user_moments(predicted)
+        _user_moments(_replay(dated.join(periods, "rate_year"), _movie_models(sums, years, lam)))
         .withColumn("b_u", F.zeroifnull(F.col("residual") / (F.col("n_u") + lam)))
-        .groupBy("test_year")
+        .groupBy(F.col("test_period").alias("period"))
         .agg(
             F.expr("sum(n_test) AS n_test"),
             F.expr("sum(if(n_u IS NULL, n_test, n_new)) AS n_cold"),
             F.expr("sqrt(abs(sum(ee - 2 * e * b_u + n_test * b_u * b_u)) / sum(n_test)) AS rmse"),
         )
-        .join(years, "test_year")
+        .join(years, "period")
         .filter("n_train IS NOT NULL")
         .selectExpr("test_year AS rate_year", "n_train", "n_test", "n_cold", "rmse")
     )
@@ -55,7 +55,7 @@ def _history_by_year(sums: DataFrame) -> DataFrame:
 
 
 def _movie_models(sums: DataFrame, years: DataFrame, lam: float) -> DataFrame:
-    """Per movie and ``test_year`` from its first on: ``mu + b_i`` as of then, and ``is_new``.
+    """Per movie: its ``first_period``, and in ``preds`` its ``mu + b_i`` for each from then on.
 
     A movie's running sums hold from one year in which it was rated until the next.
     """
@@ -76,34 +76,43 @@ def _movie_models(sums: DataFrame, years: DataFrame, lam: float) -> DataFrame:
         "zeroifnull(stars_before) + if(tested > period, stars, 0) AS stars",
     )
     b_i = F.try_divide(F.col("stars") - F.col("n") * F.col("mu"), F.col("n") + lam)
-    return known.join(years, "period").select(
-        "movie_id",
-        "test_year",
-        "weight",
-        (F.col("mu") + F.zeroifnull(b_i)).alias("pred"),
-        (F.col("n") == 0).alias("is_new"),
-    )
+    pred = (F.col("mu") + F.zeroifnull(b_i)).alias("pred")
+    preds = F.sort_array(F.collect_list(F.struct("period", pred)))["pred"].alias("preds")
+    per_movie = known.join(years, "period").groupBy("movie_id", "weight")
+    return per_movie.agg(F.min("period").alias("first_period"), preds)
 
 
-def _replay(dated: DataFrame) -> DataFrame:
-    """Each rating for its own ``test_year``, and for the later ones in which its user is tested."""
-    active = dated.select("user_id", "rate_year").distinct()
-    tests = active.groupBy("user_id").agg(F.collect_list("rate_year").alias("test_years"))
+def _replay(dated: DataFrame, models: DataFrame) -> DataFrame:
+    """Each rating's error ``e`` in its own period, and in the later ones that test its user.
+
+    A rating goes through both joins once, with an array, and is expanded only after the last.
+    """
+    rows = lookup(dated, models, "movie_id").selectExpr(
+        "user_id",
+        "rating",
+        "period",
+        "weight",
+        "period = first_period AS is_new",
+        "slice(preds, period - first_period + 1, size(preds)) AS preds",
+    )
+    active = dated.select("user_id", "period").distinct()
+    tests = active.groupBy("user_id").agg(F.collect_list("period").alias("test_periods"))
     return (
-        lookup(dated, tests, "user_id")
-        .withColumn("test_year", F.explode_outer("test_years"))
-        .filter("rate_year <= test_year")
+        lookup(rows, tests, "user_id")
+        .withColumn("test_period", F.explode_outer("test_periods"))
+        .filter("period <= test_period")
+        .withColumn("e", F.expr("rating - preds[test_period - period]"))
     )
 
 
 def _user_moments(predicted: DataFrame) -> DataFrame:
-    """Per user and test year, sums of the movie model's error ``e`` before that year and in it.
+    """Per user and test period, sums of the movie model's error ``e`` before that period and in it.
 
     The first give the user's effect and the second its squared error, with no further join.
     """
     return (
-        predicted.selectExpr("*", "rate_year = test_year AS tested", "rating - pred AS e")
-        .groupBy("user_id", "test_year")
+        predicted.selectExpr("*", "period = test_period AS tested")
+        .groupBy("user_id", "test_period")
         .agg(
             F.expr("sum(weight) FILTER (WHERE NOT tested) AS n_u"),
             F.expr("sum(weight * e) FILTER (WHERE NOT tested) AS residual"),

@@ -37,14 +37,18 @@ def star_sums(ratings: DataFrame, *keys: str) -> DataFrame:
     return groups.agg(F.count("*").alias("n_i"), F.sum("rating").alias("stars"))
 
 
-def weigh_by_genres(sums: DataFrame, movies: DataFrame | None) -> DataFrame:
-    """``star_sums`` times each movie's ``weight``, with its ``genres``. No catalogue, no weight."""
+def weigh_by_genres(sums: DataFrame, movies: DataFrame | None, per_genre: bool = True) -> DataFrame:
+    """``star_sums`` times each movie's ``weight``, with its ``genres``.
+
+    The weight is 1 without a catalogue, or if ratings are not to count ``per_genre``.
+    """
     if movies is None:
         listed = sums.withColumn("genres", F.lit(None).cast("string"))
     else:
         listed = sums.join(movies.select("movie_id", "genres"), "movie_id", "left")
     weighted = {name: F.col(name) * F.col("weight") for name in ("n_i", "stars")}
-    return listed.withColumn("weight", genre_weight()).withColumns(weighted)
+    weight = genre_weight() if per_genre else F.lit(1)
+    return listed.withColumn("weight", weight).withColumns(weighted)
 
 
 def overall_mean() -> Column:
@@ -132,9 +136,11 @@ class TrainingSet:
     n: int
 
     @classmethod
-    def of(cls, ratings: DataFrame, movies: DataFrame | None = None) -> Self:
-        """Take the sums in one pass. Without ``movies``, every rating counts once."""
-        weighted = weigh_by_genres(star_sums(ratings), movies)
+    def of(
+        cls, ratings: DataFrame, movies: DataFrame | None = None, per_genre: bool = True
+    ) -> Self:
+        """Take the sums in one pass. Without ``movies`` or ``per_genre``, a rating counts once."""
+        weighted = weigh_by_genres(star_sums(ratings), movies, per_genre)
         sums = save_scratch(weighted, mu=overall_mean(), n=total("n_i"))
         mu, n = sums.measures["mu"], sums.measures["n"]
         per_movie = sums.rows.select("movie_id", "genres", "weight", "n_i", residual_sum(mu))
@@ -192,22 +198,28 @@ class TrainingSet:
         )
 
 
-def plain_predictions(validation: DataFrame, model: EffectsModel, genres: DataFrame) -> DataFrame:
-    """One row per validation rating and genre, predicted with one, two and all three effects.
+def predict_by_genre(rows: DataFrame, model: EffectsModel, genres: DataFrame) -> DataFrame:
+    """``model.predict`` for each ``genre`` in a row's ``genres``, with its effect ``b_g`` added.
 
     A row gets the effect of its own genre only; a movie's genre effects are never combined.
     """
-    return (
-        model.predict(validation)
-        .select("*", each_genre())
-        .join(genres, "genre", "left")
-        .select(
-            "user_id",
-            "movie_id",
-            "genre",
-            "rating",
-            (number(model.mu) + F.col("b_i")).alias("pred_movie"),
-            F.col("pred").alias("pred_movie_user"),
-            (F.col("pred") + F.col("b_g")).alias("pred_movie_user_genre"),
-        )
+    expanded = model.predict(rows).select("*", each_genre())
+    return expanded.join(genres.select("genre", "b_g"), "genre", "left").withColumns(
+        {"pred": F.expr("pred + b_g"), "pred_fallback": F.expr("pred_fallback + zeroifnull(b_g)")}
     )
+
+
+def plain_methods(mu: float | None) -> dict[str, Column]:
+    """The predictions with one, two and all three effects, for rows of ``predict_by_genre``."""
+    return {
+        "pred_movie": number(mu) + F.col("b_i"),
+        "pred_movie_user": number(mu) + F.col("b_i") + F.col("b_u"),
+        "pred_movie_user_genre": F.col("pred"),
+    }
+
+
+def plain_predictions(validation: DataFrame, model: EffectsModel, genres: DataFrame) -> DataFrame:
+    """One row per validation rating and genre, with the ``plain_methods``."""
+    methods = plain_methods(model.mu)
+    predicted = predict_by_genre(validation, model, genres).withColumns(methods)
+    return predicted.select("user_id", "movie_id", "genre", "rating", *methods)

@@ -1,11 +1,14 @@
 """Each user's exact best unseen movies under a factor model, without scoring every pair.
 
 A movie scores ``b_i + p.q`` for a user with factors ``p``, which is at most ``b_i + |p| |q|``.
-Movies are taken in blocks of bounded size, the most promising first. A user is finished as soon as
-the last movie on their list beats that bound for all movies still to come, which for nearly
-everyone is after the first block or two. The search goes on until every user is finished.
+Movies are packed into blocks of bounded size, the most promising first, and blocks are searched in
+waves of growing size. A user is finished as soon as the last movie on their list beats that bound
+for all movies still to come, which for nearly everyone is after the first wave or two.
+
+Blocks are rows that meet groups of unfinished users in tasks. The ratings are read once.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,16 +20,20 @@ from halfstar.functions.ratings import on_scale
 from halfstar.models.effects import number
 from halfstar.models.factors import FactorModel
 from halfstar.operators.ranking import number_rows
-from halfstar.plans.joins import union_all
-from halfstar.plans.scratch import save_scratch
+from halfstar.plans.joins import lookup, union_all
+from halfstar.plans.scratch import materialize, save_scratch
 
-FIRST_BLOCK = 256
-LARGEST_BLOCK = 262_144
-BLOCK_GROWTH = 8
+FIRST_WAVE = 256
+WAVE_GROWTH = 8
+MOVIES_PER_BLOCK = 16_384
+USERS_PER_GROUP = 16_384
 SCORES_PER_STEP = 2_000_000
 # The bound is worked out for this many lengths of ``p``; a user takes the next greater one.
 NORM_STEPS = 32
 
+# A list is kept best first. ``loss`` is the negated score, so that plain sorting gives that order.
+_PICKS = "ARRAY<STRUCT<loss: DOUBLE, movie_id: BIGINT>>"
+
 
 def _norm() -> Column:
     return F.expr("sqrt(aggregate(factors, 0D, (squares, x) -> squares + x * x))").alias("norm")
@@ -42,34 +49,41 @@ def recommend_by_taste(model: FactorModel, ratings: DataFrame, k: int = 10) -> D
     promise = F.col("b_i") + F.col("norm") * number(users.measures["typical"])
     movies = model.effects.movies.select("movie_id", "b_i", "factors", _norm())
     movies = save_scratch(number_rows(movies, [promise.desc(), "movie_id"], "turn", start=0))
-
-    searching = users.rows.selectExpr(
-        "*", f"array_repeat(0L, {k}) AS picks", f"array_repeat(double('-inf'), {k}) AS scores"
-    )
-    finished, start, size = [], 0, FIRST_BLOCK
-    while True:
-        block = movies.rows.filter(F.col("turn").between(start, start + size - 1))
-        rest = movies.rows.filter(F.col("turn") >= start + size)
-        block = block.withColumn("slot", (F.col("turn") - start).cast("int"))
-        improved = _consider(searching, block, ratings.filter(on_scale()), model.rank, k)
-        done = F.col("scores")[k - 1] >= _best_possible(rest, users.measures["longest"] or 1.0)
+    turns = movies.rows.select("movie_id", "turn")
+    rated = lookup(ratings.filter(on_scale()), turns, "movie_id", "inner").select("user_id", "turn")
+
+    searching, n_searching = users.rows.withColumn("picks", F.array().cast(_PICKS)), users.count
+    finished = [searching.limit(0)]
+    for start, end in _waves(movies.count):
+        rated, in_wave = materialize(rated), F.col("turn").between(start, end - 1)
+        wave = movies.rows.filter(in_wave)
+        seen = rated.filter(in_wave)
+        improved = _consider(searching, n_searching, wave, range(start, end), seen, k)
+        rest = movies.rows.filter(F.col("turn") >= end)
+        worst = F.coalesce(-F.get("picks", k - 1)["loss"], F.lit(-math.inf))
+        done = worst >= _best_possible(rest, users.measures["longest"] or 1.0)
         state = save_scratch(improved.withColumn("done", done), n_done=F.count_if("done"))
-        finished.append(state.rows.filter("done"))
-        if state.measures["n_done"] == state.count:
-            break
+        finished.append(state.rows.filter("done").drop("done"))
         searching = state.rows.filter("NOT done").drop("done")
-        start, size = start + size, min(size * BLOCK_GROWTH, LARGEST_BLOCK)
+        if not (n_searching := state.count - state.measures["n_done"]):
+            break
+        rated = lookup(rated.filter(~in_wave), searching.select("user_id"), "user_id", "left_semi")
 
-    pred = number(model.effects.mu) + F.col("b_u") + F.col("score")
+    pred = number(model.effects.mu) + F.col("b_u") - F.col("pick.loss")
     return (
         union_all(finished)
-        .select("*", F.posexplode("scores").alias("index", "score"))
-        .filter("score > double('-inf')")
-        .select("user_id", F.expr("index + 1"), F.expr("picks[index]"), pred)
-        .toDF("user_id", "place", "movie_id", "pred")
+        .select("*", F.posexplode("picks").alias("index", "pick"))
+        .select("user_id", F.expr("index + 1 AS place"), "pick.movie_id", pred.alias("pred"))
     )
 
 
+def _waves(n_movies: int) -> Iterator[tuple[int, int]]:
+    start, size = 0, FIRST_WAVE
+    while start < n_movies:
+        yield start, min(start + size, n_movies)
+        start, size = start + size, size * WAVE_GROWTH
+
+
 def _best_possible(movies: DataFrame, longest: float) -> Column:
     """For a user's ``norm``, a score that none of ``movies`` can exceed."""
     step = longest / NORM_STEPS
@@ -78,47 +92,61 @@ def _best_possible(movies: DataFrame, longest: float) -> Column:
     return F.lit(np.array(found))[F.ceil(F.col("norm") / step).cast("int")]
 
 
-def _consider(users: DataFrame, block: DataFrame, rated: DataFrame, rank: int, k: int) -> DataFrame:
-    """Update each user's ``picks`` and ``scores`` with the movies of one block."""
-    table = block.toArrow().sort_by("slot")
-    movie_ids, effects = table["movie_id"].to_numpy(), table["b_i"].to_numpy()
-    factors = _matrix(table["factors"].combine_chunks(), rank)
-    users_per_step = max(1, SCORES_PER_STEP // (len(movie_ids) + k))
-
-    def improve(rows: pa.RecordBatch) -> pa.RecordBatch:
-        fresh = _matrix(rows["factors"], rank) @ factors.T + effects
-        viewers = np.repeat(np.arange(len(fresh)), rows["seen"].value_lengths().fill_null(0))
-        fresh[viewers, rows["seen"].flatten().to_numpy()] = -np.inf
-        scores = np.hstack([_matrix(rows["scores"], k), fresh])
-        picks = np.hstack([_matrix(rows["picks"], k), np.broadcast_to(movie_ids, fresh.shape)])
-        best = np.argpartition(scores, -k, axis=1)[:, -k:]
-        scores, picks = (np.take_along_axis(matrix, best, 1) for matrix in (scores, picks))
-        order = np.lexsort((picks, -scores))
-        rows = rows.drop_columns(["picks", "scores", "seen"])
-        for name, matrix in (("picks", picks), ("scores", scores)):
-            rows = rows.append_column(name, _lists(np.take_along_axis(matrix, order, 1)))
-        return rows
-
-    def improve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, users_per_step):
-                yield improve(batch.slice(first, users_per_step))
-
-    seen = (
-        rated.join(F.broadcast(block.select("movie_id", "slot")), "movie_id")
-        .groupBy("user_id")
-        .agg(F.collect_set("slot").alias("seen"))
+def _consider(
+    users: DataFrame, n_users: int, wave: DataFrame, turns: range, rated: DataFrame, k: int
+) -> DataFrame:
+    """Update each user's ``picks`` with the movies of one wave."""
+    n_groups = math.ceil(n_users / USERS_PER_GROUP)
+    n_blocks = math.ceil(len(turns) / MOVIES_PER_BLOCK)
+    block = F.expr(f"int((turn - {turns.start}) DIV {MOVIES_PER_BLOCK}) AS block")
+    slot = F.expr(f"int((turn - {turns.start}) % {MOVIES_PER_BLOCK})")
+    packed = F.sort_array(F.collect_list(F.struct("turn", "movie_id", "b_i", "factors", "norm")))
+    blocks = wave.groupBy(block).agg(packed.alias("movies"))
+    blocks = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    seen = rated.groupBy("user_id", block).agg(F.collect_set(slot).alias("seen"))
+    visits = (
+        users.withColumn("group", F.pmod(F.hash("user_id"), F.lit(max(n_groups, 1))))
+        .withColumn("to_beat", F.coalesce(-F.get("picks", k - 1)["loss"], F.lit(-math.inf)))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .drop("picks", "b_u")
+        .join(seen, ["user_id", "block"], "left")
     )
-    with_seen = users.join(seen, "user_id", "left")
-    return with_seen.mapInArrow(improve_all, users.schema.toNullable())
-
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    def search(visitors: pa.Table, movies: pa.Table) -> pa.Table:
+        return _search_block(visitors, movies["movies"][0].values, k)
+
+    # The work of a tile is far greater than its bytes, so tiles are not left to be merged by size.
+    tile, n_tasks = ("group", "block"), min(2 * max(n_groups, 1) * n_blocks, 100_000)
+    sides = (rows.repartition(n_tasks, *tile).groupBy(*tile) for rows in (visits, blocks))
+    found = next(sides).cogroup(next(sides)).applyInArrow(search, f"user_id BIGINT, found {_PICKS}")
+    per_user = found.groupBy("user_id").agg(F.flatten(F.collect_list("found")).alias("found"))
+    merged = F.slice(F.sort_array(F.concat("picks", "found")), 1, k)
+    improved = users.join(per_user, "user_id", "left")
+    return improved.withColumn("picks", F.coalesce(merged, "picks")).drop("found")
+
+
+def _search_block(users: pa.Table, movies: pa.StructArray, k: int) -> pa.Table:
+    """The ``k`` best unseen movies of a block, for the users whose list it could improve."""
+    movie_ids, effects, norms = (movies.field(n).to_numpy() for n in ("movie_id", "b_i", "norm"))
+    factors, k = _matrix(movies.field("factors")), min(k, len(movies))
+    bounds = effects.max() + norms.max() * users["norm"].to_numpy()
+    users = users.filter(bounds >= users["to_beat"].to_numpy())
+    losses, picks = [np.empty((0, k))], [np.empty((0, k), np.int64)]
+    for rows in filter(len, users.to_batches(max(SCORES_PER_STEP // len(movies), 1))):
+        loss = -(_matrix(rows["factors"]) @ factors.T + effects)
+        viewers = np.repeat(np.arange(len(rows)), rows["seen"].value_lengths().fill_null(0))
+        loss[viewers, rows["seen"].flatten().to_numpy()] = np.inf
+        best = np.argpartition(loss, k - 1, axis=1)[:, :k]
+        losses.append(np.take_along_axis(loss, best, 1))
+        picks.append(movie_ids[best])
+    losses, picks = np.vstack(losses), np.vstack(picks)
+    unseen = np.isfinite(losses)
+    entries = pa.StructArray.from_arrays([losses[unseen], picks[unseen]], ["loss", "movie_id"])
+    offsets = np.append(0, unseen.sum(axis=1).cumsum()).astype(np.int32)
+    found = pa.ListArray.from_arrays(offsets, entries)
+    return pa.table({"user_id": users["user_id"], "found": found})
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
     """Arrow lists of one length as the rows of a matrix."""
-    return vectors.flatten().to_numpy().reshape(-1, width)
-
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as Arrow lists."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -1,33 +1,26 @@
 """A ridge regression of ratings on genres, which can predict a movie that nobody has rated.
 
 All ratings of a genre combination have the same features, so the fit needs only one row per
-combination. With few genres its normal equations are solved directly; with many, iteratively.
+combination. The intercept has a closed form and is eliminated, which centres the features, and the
+remaining equations, one per genre, are solved by conjugate gradients.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.errors import check
 from halfstar.functions.genres import genre_list
-from halfstar.models.effects import PENALTY, star_sums
+from halfstar.functions.metrics import total
+from halfstar.models.effects import PENALTY, number, star_sums
 from halfstar.models.solver import conjugate_gradient
 from halfstar.operators.prepare import with_genres
-from halfstar.plans.scratch import materialize, save_scratch
+from halfstar.plans.joins import union_labelled
+from halfstar.plans.scratch import save_scratch
 
-MAX_DIRECT_TERMS = 512
-COMBINATIONS_PER_STEP = 4096
-# The intercept is a term of every row. No genre can have this name.
-_INTERCEPT = "|"
 
-
-def _terms() -> Column:
-    return F.array_append(F.array_distinct(genre_list()), _INTERCEPT).alias("terms")
+def _each_distinct_genre() -> Column:
+    return F.explode(F.array_distinct(genre_list())).alias("genre")
 
 
 @dataclass(frozen=True)
@@ -38,80 +31,53 @@ class GenreModel:
 
     def predict(self, movies: DataFrame) -> DataFrame:
         """``movie_id`` and ``pred`` for each movie. A genre that training lacked adds nothing."""
-        term = F.when(F.col("kind") == "intercept", _INTERCEPT).otherwise(F.col("genre"))
+        intercept = self.coefficients.filter("kind = 'intercept'").select("coefficient").scalar()
         return (
-            movies.select("movie_id", F.explode(_terms()).alias("term"))
-            .join(self.coefficients.withColumn("term", term), "term", "left")
+            movies.select("movie_id", _each_distinct_genre())
+            .join(self.coefficients.filter("kind = 'genre'"), "genre", "left")
             .groupBy("movie_id")
-            .agg(F.sum("coefficient").alias("pred"))
+            .agg(total("coefficient").alias("shift"))
+            .select("movie_id", (intercept + F.col("shift")).alias("pred"))
         )
 
 
-def fit_genres(ratings: DataFrame, movies: DataFrame, lam: float = PENALTY) -> GenreModel:
+def fit_genres(
+    ratings: DataFrame, movies: DataFrame, lam: float = PENALTY, tolerance: float = 2e-8
+) -> GenreModel:
     """Minimize the squared error plus ``lam`` times the squared genre coefficients."""
     if lam <= 0:
         raise ValueError("without a positive penalty the coefficients are not unique")
-    combinations = materialize(
-        with_genres(star_sums(ratings), movies)
-        .groupBy("genres")
-        .agg(F.expr("min(movie_id) AS id"), F.expr("sum(n_i) AS n"), F.expr("sum(stars) AS stars"))
-        .select("id", "n", "stars", _terms())
+    per_combination = with_genres(star_sums(ratings), movies).groupBy("genres")
+    combinations = save_scratch(
+        per_combination.agg(F.sum("n_i").alias("n"), F.sum("stars").alias("stars")),
+        n=total("n"),
+        mu=F.sum("stars") / F.sum("n"),
     )
-    design = combinations.select("id", "n", "stars", F.explode("terms").alias("term"))
-    penalty = F.when(F.col("term") == _INTERCEPT, 0.0).otherwise(lam)
-    equations = save_scratch(
-        design.groupBy("term")
-        .agg(F.sum("n").alias("n_rows"), F.sum("stars").alias("target"))
-        .withColumn("diagonal", F.col("n_rows") + penalty)
+    n, mu = combinations.measures["n"], number(combinations.measures["mu"])
+    design = combinations.rows.select("*", _each_distinct_genre())
+    n_rows = F.sum("n")
+    equations = design.groupBy("genre").agg(
+        n_rows.alias("n_rows"),
+        (F.sum("stars") - n_rows * mu).alias("target"),
+        (n_rows * (1 - n_rows / n) + lam).alias("diagonal"),
     )
-    if 0 < equations.count <= MAX_DIRECT_TERMS:
-        solved = _solve_directly(equations.rows, combinations)
-    else:
-        solved = _solve_iteratively(equations.rows, design)
 
-    is_intercept = F.col("term") == _INTERCEPT
-    return GenreModel(
-        solved.select(
-            F.when(is_intercept, "intercept").otherwise("genre").alias("kind"),
-            F.when(is_intercept, "").otherwise(F.col("term")).alias("genre"),
-            "n_rows",
-            F.col("x").alias("coefficient"),
+    def multiply(genres: DataFrame) -> DataFrame:
+        mean = genres.select(F.expr("sum(n_rows * p)") / n).scalar()
+        products = (
+            design.join(genres.select("genre", "p"), "genre", "left")
+            .groupBy("genres")
+            .agg(F.expr("sum(n * p) AS product"))
+            .select(_each_distinct_genre(), "product")
         )
+        # Centring takes the mean from every product, and the solver adds the diagonal itself.
+        own = F.col("n_rows") * mean + (F.col("diagonal") - lam) * F.col("p")
+        per_genre = products.union(genres.select("genre", -own)).groupBy("genre")
+        return per_genre.agg(F.sum("product").alias("q"))
+
+    solved = conjugate_gradient(equations, "genre", multiply, tolerance).rows
+    intercept = solved.groupBy(F.lit("").alias("genre")).agg(
+        F.lit(n).cast("long").alias("n_rows"), (mu - F.expr("sum(n_rows * x)") / n).alias("x")
     )
-
-
-def _solve_directly(equations: DataFrame, combinations: DataFrame) -> DataFrame:
-    """Tasks add up the term-by-term matrix; only that small matrix is collected."""
-    table = equations.toArrow()
-    terms, size = table["term"].combine_chunks(), table.num_rows
-
-    def partial_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = np.zeros((size, size))
-        for batch in batches:
-            for start in range(0, batch.num_rows, COMBINATIONS_PER_STEP):
-                rows = batch.slice(start, COMBINATIONS_PER_STEP)
-                features = np.zeros((rows.num_rows, size))
-                owners = np.repeat(np.arange(rows.num_rows), rows["terms"].value_lengths())
-                features[owners, pc.index_in(rows["terms"].flatten(), terms)] = 1
-                matrix += (features.T * rows["n"].to_numpy()) @ features
-        cells = np.flatnonzero(matrix)
-        yield pa.record_batch({"cell": cells, "n": matrix.flat[cells]})
-
-    parts = combinations.select("terms", "n").mapInArrow(partial_matrix, "cell BIGINT, n DOUBLE")
-    cells, sums = parts.groupBy("cell").sum("n").toArrow().columns
-    matrix = np.zeros((size, size))
-    matrix.flat[cells.to_numpy()] = sums.to_numpy()
-    np.fill_diagonal(matrix, table["diagonal"].to_numpy())
-    x = np.linalg.solve(matrix, table["target"].to_numpy())
-    return equations.sparkSession.createDataFrame(table.append_column("x", pa.array(x))).coalesce(1)
-
-
-def _solve_iteratively(equations: DataFrame, design: DataFrame) -> DataFrame:
-    def multiply(terms: DataFrame) -> DataFrame:
-        valued = design.join(terms.select("term", "p"), "term")
-        totals = valued.groupBy("id").agg(F.sum("p").alias("total"))
-        return valued.join(totals, "id").groupBy("term").agg(F.expr("sum(n * (total - p)) AS q"))
-
-    solution = conjugate_gradient(equations, "term", multiply, tolerance=1e-10, max_steps=1000)
-    check(solution.converged, f"the genre regression did not converge in {solution.steps} steps")
-    return solution.rows
+    terms = union_labelled("kind", intercept=intercept, genre=solved.select(*intercept.columns))
+    return GenreModel(terms.withColumnRenamed("x", "coefficient"))

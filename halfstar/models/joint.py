@@ -24,13 +24,13 @@ class JointFit:
     model: EffectsModel
     steps: int
     largest_gap: float
-    converged: bool
 
 
-def fit_jointly(
-    training: TrainingSet, lam: float = PENALTY, tolerance: float = 5e-4, max_steps: int = 500
-) -> JointFit:
-    """Minimize the weighted squared error plus ``lam`` times the sum of all squared effects."""
+def fit_jointly(training: TrainingSet, lam: float = PENALTY, tolerance: float = 5e-4) -> JointFit:
+    """Minimize the weighted squared error plus ``lam`` times the sum of all squared effects.
+
+    Returns only when every effect is within ``tolerance`` of its best value given the others.
+    """
     if lam <= 0:
         raise ValueError("without a positive penalty the joint minimum is not unique")
     rows = training.rows().select("user_id", "movie_id", "weight", "deviation")
@@ -53,9 +53,9 @@ def fit_jointly(
     equations = equations.select(
         "movie_id", "n_i", (F.col("n_i") + lam).alias("diagonal"), F.expr("s - absorbed AS target")
     )
-    solution = conjugate_gradient(equations, "movie_id", multiply, tolerance, max_steps)
+    solution = conjugate_gradient(equations, "movie_id", multiply, tolerance)
 
     movies = solution.rows.selectExpr("movie_id", "n_i", "x AS b_i")
     users = best_users(lookup(rows, movies, "movie_id"), F.col("deviation") - F.col("b_i"))
     model = EffectsModel(training.mu, training.n, lam, movies, users)
-    return JointFit(model, solution.steps, solution.largest_gap, solution.converged)
+    return JointFit(model, solution.steps, solution.largest_gap)

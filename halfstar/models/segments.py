@@ -6,9 +6,10 @@ when they rated little of it. Profiles are sparse, so stray genre labels cost al
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.errors import DataCheckError
@@ -20,17 +21,23 @@ from halfstar.plans.scratch import Scratch, materialize, save_scratch
 
 # Profiles that agree to this many decimals are the same profile.
 PROFILE_DECIMALS = 12
-MAX_ITERATIONS = 40
+# MLlib finds the centres to start from. Further steps follow until few users would still move.
+STARTING_ITERATIONS = 20
+MISPLACED_SHARE = 0.02
 MAX_RESTARTS = 20
 
 
 @dataclass(frozen=True)
 class Segmentation:
-    """Each user's ``segment``, each segment's size, and its mean profile, one row per genre."""
+    """Each user's ``segment``, each segment's size, and its mean profile, one row per genre.
+
+    ``misplaced_share`` of the users are nearer to another segment's mean than to their own.
+    """
 
     members: DataFrame
     sizes: DataFrame
     profiles: DataFrame
+    misplaced_share: float
 
 
 def segment_users(
@@ -43,21 +50,18 @@ def segment_users(
     genres = save_scratch(levels.selectExpr("genre", "code - 1 AS slot"))
     slots = materialize(labels.join(genres.rows, "genre", "left").select("movie_id", "slot"))
     profiles = save_scratch(_profiles(rated, slots, genres.count, lam))
-    users = _assign(profiles, k, seed)
+    users, misplaced_share = _assign(profiles, genres.count, k, seed)
 
     sizes = users.groupBy("segment").agg(F.count("*").alias("n_users"))
     means = (
-        users.select("segment", F.inline(F.arrays_zip("profile.indices", "profile.values")))
-        .toDF("segment", "slot", "value")
-        .groupBy("segment", "slot")
-        .agg(F.sum("value").alias("value"))
+        _segment_sums(users)
         .join(F.broadcast(sizes), "segment")
         .join(genres.rows, "slot")
         .selectExpr("segment", "genre", "value / n_users AS mean_preference")
     )
     n_movies = rated.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n_movies"))
     members = n_movies.join(users.select("user_id", "segment"), "user_id")
-    return Segmentation(members, sizes, means)
+    return Segmentation(members, sizes, means, misplaced_share)
 
 
 def _profiles(rated: DataFrame, slots: DataFrame, n_genres: int, lam: float) -> DataFrame:
@@ -94,25 +98,45 @@ def _with_vectors(table: Scratch) -> DataFrame:
     return table.rows.sparkSession.read.schema(schema).parquet(table.path)
 
 
-def _assign(profiles: Scratch, k: int, seed: int) -> DataFrame:
-    """Cluster the distinct profiles, weighted by their users. Restart if a cluster is empty."""
+def _segment_sums(users: DataFrame) -> DataFrame:
+    entries = users.select("segment", F.inline(F.arrays_zip("profile.indices", "profile.values")))
+    per_slot = entries.toDF("segment", "slot", "value").groupBy("segment", "slot")
+    return per_slot.agg(F.sum("value").alias("value"))
+
+
+def _assign(profiles: Scratch, n_genres: int, k: int, seed: int) -> tuple[DataFrame, float]:
+    """Users with their ``segment``, and the misplaced share. Restart if a segment is empty."""
     distinct = save_scratch(profiles.rows.groupBy("profile").count())
     k = min(k, distinct.count)
     if k < 2:
-        return profiles.rows.withColumn("segment", F.lit(1))
-    k_means = KMeans(k=k, featuresCol="profile", weightCol="count", maxIter=MAX_ITERATIONS)
+        return profiles.rows.withColumn("segment", F.lit(1)), 0.0
+    k_means = KMeans(k=k, featuresCol="profile", weightCol="count", maxIter=STARTING_ITERATIONS)
+    sizes = {f"size_{n}": F.count_if(F.col("segment") == n) for n in range(1, k + 1)}
     for restart in range(MAX_RESTARTS):
         start = "random" if restart else "k-means||"
         means = k_means.setInitMode(start).setSeed(seed + restart).fit(_with_vectors(distinct))
-        assigned = save_scratch(
-            means.transform(_with_vectors(profiles)).select(
-                "user_id",
-                F.unwrap_udt("profile").alias("profile"),
-                (F.col("prediction") + 1).alias("segment"),
-            ),
-            segments=F.collect_set("segment"),
-        )
-        if len(assigned.measures["segments"]) == k:
-            return assigned.rows
-        assigned.discard()
+        first = profiles.rows.withColumn("segment", _nearest(np.array(means.clusterCenters())))
+        users = save_scratch(first, **sizes)
+        while all(counts := [users.measures[name] for name in sizes]):
+            centres = np.zeros((k, n_genres))
+            for segment, slot, value in _segment_sums(users.rows).collect():
+                centres[segment - 1, slot] = value / counts[segment - 1]
+            step = users.rows.withColumn("before", F.col("segment"))
+            step = step.withColumn("segment", _nearest(centres))
+            moved = save_scratch(step, n_moved=F.expr("count_if(segment != before)"), **sizes)
+            if (share := moved.measures["n_moved"] / moved.count) <= MISPLACED_SHARE:
+                return users.rows, share
+            users.discard()
+            users = moved
     raise DataCheckError(f"k-means left a segment empty in all of {MAX_RESTARTS} attempts")
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number, from 1, of the centre that is nearest to a ``profile``."""
+
+    def distance_less_own_norm(centre: np.ndarray) -> Column:
+        terms = F.zip_with("profile.indices", "profile.values", lambda i, x: x * F.lit(centre)[i])
+        return float(centre @ centre) - 2 * F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+
+    options = (F.struct(distance_less_own_norm(c), F.lit(n)) for n, c in enumerate(centres, 1))
+    return F.least(*options)["col2"]

@@ -6,8 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.errors import check
 from halfstar.plans.scratch import save_scratch
 
+# A fit has stalled, from rounding or a faulty system, if this many steps bring no new best
+# residual.
+PATIENCE = 200
+
 
 @dataclass(frozen=True)
 class Solution:
@@ -16,7 +21,6 @@ class Solution:
     rows: DataFrame
     steps: int
     largest_gap: float
-    converged: bool
 
 
 def conjugate_gradient(
@@ -24,20 +28,20 @@ def conjugate_gradient(
     key: str,
     multiply: Callable[[DataFrame], DataFrame],
     tolerance: float,
-    max_steps: int,
 ) -> Solution:
     """Solve ``A x = target`` for a symmetric positive definite ``A`` that is never built.
 
     ``equations`` has one row per unknown, with its ``key``, the ``diagonal`` of ``A`` and the
     ``target``. ``multiply`` is given those rows with a vector ``p``, and returns ``key`` and ``q``,
-    the product of ``p`` with the part of ``A`` off that diagonal. The solution has converged when
-    no unknown, solved alone, would move by more than ``tolerance``.
+    the product of ``p`` with the part of ``A`` off that diagonal. The steps go on until no unknown,
+    solved alone, would move by more than ``tolerance``. A fit that stalls fails the data check.
     """
     stored = save_scratch(equations)
     state = stored.rows.selectExpr("*", "0D AS x", "target AS r", "target / diagonal AS p")
     size, gap = _residual(state)
-    steps = 0
-    while gap > tolerance and steps < max_steps:
+    steps, best = 0, (size, 0)
+    while not gap <= tolerance:
+        check(steps - best[1] < PATIENCE, f"the fit stalled at a gap of {gap} in step {steps}")
         product = state.join(multiply(state), key).withColumn("q", F.expr("q + diagonal * p"))
         before, stored = stored, save_scratch(product, curvature=F.expr("sum(p * q)"))
         before.discard()
@@ -49,7 +53,8 @@ def conjugate_gradient(
         direction = F.expr("r / diagonal") + size / size_before * F.col("p")
         state = state.withColumn("p", direction).drop("q")
         steps += 1
-    return Solution(state.drop("r", "p"), steps, gap, gap <= tolerance)
+        best = min(best, (size, steps))
+    return Solution(state.drop("r", "p"), steps, gap)
 
 
 def _residual(state: DataFrame) -> tuple[float, float]:

@@ -6,13 +6,16 @@ numbers of scans, joins and shuffles do not grow with the grid.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import comparable
-from halfstar.models.effects import TrainingSet
+from halfstar.models.effects import EffectsModel, TrainingSet
 from halfstar.plans.joins import cluster_by, lookup
+from halfstar.plans.scratch import materialize
 
 PENALTIES = tuple(step / 4 for step in range(41))
 MOVIE, MOVIE_USER = "movie", "movie_user"
@@ -55,11 +58,33 @@ def score_grid(rows: DataFrame, models: Sequence[str], penalties: Sequence[float
     )
 
 
-def _with_user_residuals(
-    training: TrainingSet, holdout: DataFrame, penalties: Sequence[float]
-) -> DataFrame:
-    users = user_residuals(cluster_by(training.rows(), "user_id"), ["user_id"], penalties)
-    return lookup(training.with_movie_sums(holdout), users, "user_id", "inner")
+@dataclass(frozen=True)
+class GridFit:
+    """The movie-and-user model at all ``penalties``. ``users`` are the ``user_residuals``."""
+
+    training: TrainingSet
+    penalties: Sequence[float]
+    users: DataFrame
+
+    @classmethod
+    def of(cls, training: TrainingSet, penalties: Sequence[float] = PENALTIES) -> Self:
+        """Fit in one pass over the ratings."""
+        rows = cluster_by(training.rows(), "user_id")
+        return cls(training, penalties, user_residuals(rows, ["user_id"], penalties))
+
+    def materialized(self) -> Self:
+        """The same fit, computed once. Nothing derived from it reads the ratings again."""
+        return replace(self, users=materialize(self.users))
+
+    def validation(self, holdout: DataFrame) -> DataFrame:
+        """The holdout ratings of known users and movies, with what ``score_grid`` needs."""
+        return lookup(self.training.with_movie_sums(holdout), self.users, "user_id", "inner")
+
+    def model(self, lam: float) -> EffectsModel:
+        """The model at one of the penalties."""
+        b_u = F.col("residuals")[self.penalties.index(lam)] / (F.col("n_u") + lam)
+        users, training = self.users.select("user_id", "n_u", b_u.alias("b_u")), self.training
+        return EffectsModel(training.mu, training.n, lam, training.movie_effects(lam), users)
 
 
 def sweep(
@@ -70,7 +95,7 @@ def sweep(
 ) -> DataFrame:
     """The ``score_grid`` of the validation rows. One penalty serves both effects."""
     if MOVIE_USER in models:
-        return score_grid(_with_user_residuals(training, holdout, penalties), models, penalties)
+        return score_grid(GridFit.of(training, penalties).validation(holdout), models, penalties)
     return score_grid(training.validation(holdout), models, penalties)
 
 
@@ -97,7 +122,8 @@ def sweep_two_penalties(
     """
     grid = _per_penalty("{lam}", penalties)
     products = (
-        _with_user_residuals(training, holdout, penalties)
+        GridFit.of(training, penalties)
+        .validation(holdout)
         .select("*", F.posexplode("residuals").alias("index", "r"))
         .withColumn("lam_movie", grid[F.col("index")])
         .withColumn("e", F.expr(_ERRORS[MOVIE].format(lam="lam_movie")))

@@ -5,11 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models import genre_regression
+from halfstar.errors import DataCheckError
+from halfstar.models import segments, solver
 from halfstar.models.bootstrap import rmse_intervals
 from halfstar.models.classifier import LikedModel, fit_liked
 from halfstar.models.effects import TrainingSet
-from halfstar.models.joint import fit_jointly
 from halfstar.models.segments import segment_users
 from halfstar.queries import modelling
 from halfstar.sources.tables import PAIR, read_table, read_tables
@@ -48,15 +48,14 @@ def test_each_joint_effect_is_the_best_given_the_others(spark, data_dir, out):
     assert out.current().details["converged"]
 
 
-def test_a_joint_fit_that_is_cut_short_says_so(spark, small):
-    fit = fit_jointly(TrainingSet.of(read_table(spark, small, "ratings")), max_steps=1)
-    assert (fit.converged, fit.steps) == (False, 1)
+def test_a_joint_fit_that_stalls_is_not_published(spark, small, out, monkeypatch):
+    monkeypatch.setattr(solver, "PATIENCE", 0)
+    with pytest.raises(DataCheckError, match="stalled"):
+        modelling.joint_penalized_effects(spark, small, out.folder)
+    assert out.latest() is None
 
 
-@pytest.mark.parametrize(("tables", "direct"), [("small", 512), ("awkward", 512), ("awkward", 0)])
-def test_genre_regression_equals_ridge_on_rows(spark, request, out, monkeypatch, tables, direct):
-    monkeypatch.setattr(genre_regression, "MAX_DIRECT_TERMS", direct)
-    data_dir = request.getfixturevalue(tables)
+def test_genre_regression_equals_ridge_on_rows(spark, data_dir, out):
     train = rated(data_dir)
     genres = sorted(set(train.labels.explode()))
     x = np.array([[1, *(genre in labels for genre in genres)] for labels in train.labels], float)
@@ -130,7 +129,12 @@ def test_classifier_stays_a_probability_when_all_is_liked(spark):
     assert all(0.99 < row.p_liked < 1 for row in fit_liked(ratings).predict(ratings).collect())
 
 
-def test_users_lie_nearest_to_their_own_segment(spark, data_dir, out):
+@pytest.mark.parametrize(("tables", "starting_iterations"), [("small", 20), ("awkward", 0)])
+def test_users_lie_nearest_to_their_own_segment(
+    spark, request, out, monkeypatch, tables, starting_iterations
+):
+    monkeypatch.setattr(segments, "STARTING_ITERATIONS", starting_iterations)
+    data_dir = request.getfixturevalue(tables)
     members = modelling.user_taste_clusters(spark, data_dir, out.folder).toPandas()
     members = members.set_index("user_id").sort_index()
     rows = rated(data_dir).explode("labels", ignore_index=True)
@@ -142,7 +146,9 @@ def test_users_lie_nearest_to_their_own_segment(spark, data_dir, out):
     assert list(centres.index) == [1, 2, 3, 4, 5, 6]
     assert members.n_movies.to_dict() == rows.groupby("user_id").movie_id.nunique().to_dict()
     distances = pd.DataFrame({n: ((profiles - c) ** 2).sum(axis=1) for n, c in centres.iterrows()})
-    assert (distances.idxmin(axis=1) == members.segment).mean() >= 0.95
+    misplaced = (distances.idxmin(axis=1) != members.segment).mean()
+    assert out.current().details["misplaced_share"] == pytest.approx(misplaced)
+    assert misplaced <= 0.02
 
     assert_rows(out.current().read("sizes"), members.segment.value_counts().items())
     for segment, genre, mean in tuples(out.current().read("profiles")):

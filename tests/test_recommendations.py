@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from halfstar.models import factor_search
+from halfstar.models.effects import TrainingSet
 from halfstar.models.factors import FactorModel
-from halfstar.models.recommend import first_unseen
-from halfstar.queries.recommendations import factor_recommendations
-from tests.support import assert_rows, frame, rated, tuples
+from halfstar.models.recommend import first_unseen, hit_rates
+from halfstar.queries.recommendations import factor_recommendations, liked_together_rules
+from halfstar.sources.tables import read_table
+from tests.support import assert_rows, frame, rated, tuples, write_tables
 
 N_MOVIES = 400
 SEEN = {
@@ -35,9 +37,13 @@ def test_lists_are_the_first_gaps_however_deep(spark, k):
     assert_rows(lists.select("user_id", "place", "movie_id"), expected)
 
 
-def test_taste_search_finds_the_exact_best_movies(spark, data_dir, out, monkeypatch):
-    monkeypatch.setattr(factor_search, "FIRST_BLOCK", 8)
-    monkeypatch.setattr(factor_search, "BLOCK_GROWTH", 3)
+def test_taste_search_finds_the_exact_best_movies(spark, data_dir, out, tmp_path, monkeypatch):
+    sizes = {"FIRST_WAVE": 8, "WAVE_GROWTH": 5, "MOVIES_PER_BLOCK": 30, "USERS_PER_GROUP": 400}
+    for name, size in sizes.items():
+        monkeypatch.setattr(factor_search, name, size)
+    history = tuples(read_table(spark, data_dir, "ratings"))
+    has_seen_all = [(-77, movie, 3.0, 0) for movie in {row[1] for row in history}]
+    data_dir = write_tables(tmp_path / "data", {"ratings": history + has_seen_all, "movies": []})
     rows, lists = tuples(factor_recommendations(spark, data_dir, out.folder)), {}
     for user, place, movie, pred in sorted(rows):
         lists.setdefault(user, {})[movie] = pred
@@ -51,4 +57,37 @@ def test_taste_search_finds_the_exact_best_movies(spark, data_dir, out, monkeypa
         unseen, found = scores.drop(seen[user]), lists.get(user, {})
         assert list(found.values()) == pytest.approx(unseen.nlargest(10).tolist())
         assert found == pytest.approx(unseen[list(found)].to_dict())
-    assert len({tuple(found) for found in lists.values()}) > 100
+    assert len({tuple(found) for found in lists.values()}) > 100 and -77 not in lists
+
+
+def test_hit_rates_of_a_case_worked_by_hand(spark):
+    # Movie m has m + 1 users and stars that fall with m, so the two rankings are opposites.
+    history = [(100 + n, m, 5 - m / 2, 0) for m in range(4) for n in range(m + 1)]
+    history += [(1, 3, 3.5, 0), (2, 3, 3.5, 0)]
+    liked = [(1, 0, 5.0, 0), (1, 1, 4.0, 0), (2, 0, 4.5, 0)]
+    ignored = [(2, 2, 3.5, 0), (2, 3, 5.0, 0), (9, 0, 5.0, 0)]
+    training = TrainingSet.of(frame(spark, history, "ratings"))
+    found = hit_rates(training, frame(spark, liked + ignored, "ratings"), k=1)
+    assert_rows(found, [("effect", 2, 2, 1.0, 0.75), ("popularity", 2, 0, 0.0, 0.0)])
+
+
+def rules_by_hand(likes, support):
+    fans = {movie: set(users) for movie, users in likes.groupby("movie_id").user_id}
+    fans = {movie: users for movie, users in fans.items() if len(users) >= support}
+    found = level = {(movie,): users for movie, users in fans.items()}
+    while level:
+        grown = {(*s, m): users & fans[m] for s, users in level.items() for m in fans if m > s[-1]}
+        level = {movies: users for movies, users in grown.items() if len(users) >= support}
+        found = found | level
+    for movies, users in found.items():
+        for movie in movies if len(movies) > 1 else ():
+            rest = tuple(other for other in movies if other != movie)
+            if (confidence := len(users) / len(found[rest])) >= 0.5:
+                lift = confidence * likes.user_id.nunique() / len(fans[movie])
+                yield "|".join(map(str, rest)), movie, len(users), confidence, lift
+
+
+def test_rules_equal_those_of_growing_sets_one_by_one(spark, medium):
+    expected = list(rules_by_hand(rated(medium).query("rating >= 4"), 20))
+    assert any("|" in rule[0] for rule in expected)
+    assert_rows(liked_together_rules(spark, medium), expected)

@@ -6,8 +6,11 @@ from collections.abc import Callable, Sequence
 
 from halfstar.jobs import study
 from halfstar.jobs.ingest import ingest_release
-from halfstar.jobs.snapshots import split_archives
+from halfstar.jobs.releases import Release, StoredRelease, TextRelease, ZippedRelease
+from halfstar.jobs.selection import PER_GENRE, WEIGHTINGS
+from halfstar.jobs.snapshots import split_release
 from halfstar.jobs.training import score_pairs
+from halfstar.models.sweeps import PENALTIES
 from halfstar.operators.splitting import HOLDOUT_SHARE
 from halfstar.queries import all_queries
 from halfstar.session import build_session
@@ -27,22 +30,31 @@ def _report(version: Version) -> None:
         print(f"{version.count(name):>15,} rows  {version.path}/{name}")
 
 
-def _predict(archives: str, out: str, share: float, seed: int) -> None:
-    """From zip files to the tuned model's predictions for the validation set."""
-    submission = study.predict_from_archives(archives, _store(out), share, seed)
-    _report(submission)
-    print("penalty {lam}, RMSE {rmse}".format(**submission.details))
+def _release(source: str, catalog: str | None, tables: bool) -> Release:
+    if catalog:
+        return TextRelease(source, catalog)
+    return StoredRelease(source.rstrip("/")) if tables else ZippedRelease(source)
 
 
-def _study(archives: str, out: str, share: float, seed: int) -> None:
+def _predict(source: str, catalog: str | None, tables: bool, out: str, **options) -> None:
+    """From a release to the tuned model's predictions for the validation set."""
+    release = _release(source, catalog, tables)
+    submissions = study.predict(release, _store(out), study.StudyOptions(**options))
+    for weighting, submission in submissions.items():
+        _report(submission)
+        print("{}: penalty {lam}, RMSE {rmse}".format(weighting, **submission.details))
+
+
+def _study(source: str, catalog: str | None, tables: bool, out: str, **options) -> None:
     """All that 'predict' does, and every report."""
-    for version in study.run_study(archives, _store(out), share, seed).values():
+    release = _release(source, catalog, tables)
+    for version in study.run_study(release, _store(out), study.StudyOptions(**options)).values():
         _report(version)
 
 
-def _split(archives: str, out: str, share: float, seed: int) -> None:
-    """From zip files to stored training and validation sets."""
-    _report(split_archives(archives, _store(out), share, seed))
+def _split(source: str, catalog: str | None, tables: bool, out: str, **options) -> None:
+    """From a release to stored training and validation sets."""
+    _report(split_release(_release(source, catalog, tables), _store(out), **options))
 
 
 def _ingest(rating_files: str, catalog_files: str, out: str) -> None:
@@ -52,10 +64,17 @@ def _ingest(rating_files: str, catalog_files: str, out: str) -> None:
     _report(ingest_release(*lines, store))
 
 
-def _score(model: str, pairs: str, out: str) -> None:
+def _score(model: str, pairs: str, out: str, movies: str | None) -> None:
     """Predict the user-movie pairs of a Parquet table with a stored model."""
     store = _store(out)
-    _report(score_pairs(store.spark.read.parquet(pairs), _store(model), store))
+    catalog = store.spark.read.parquet(movies) if movies else None
+    _report(score_pairs(store.spark.read.parquet(pairs), _store(model), store, catalog))
+
+
+def _expired(folder: str, keep: int) -> None:
+    """List the versions in an output folder that are no longer needed. Nothing is deleted."""
+    for path in _store(folder).expired(keep):
+        print(path)
 
 
 def _watch(rating_files: str, out: str, every: str | None) -> None:
@@ -98,11 +117,21 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     for name, run in {"predict": _predict, "study": _study, "split": _split}.items():
-        splitting = command(name, run, "archives", "out")
+        splitting = command(name, run, "source", "out")
+        form = splitting.add_mutually_exclusive_group()
+        form.add_argument("--catalog", help="catalogue files; the source is then rating text files")
+        form.add_argument("--tables", action="store_true", help="the source is Parquet, not zips")
         splitting.add_argument("--share", type=float, default=HOLDOUT_SHARE, help="share held out")
         splitting.add_argument("--seed", type=int, default=1, help="seed of the draw")
+        if run is not _split:
+            splitting.add_argument("--penalties", type=float, nargs="+", default=PENALTIES)
+            weightings = {"choices": WEIGHTINGS, "default": [PER_GENRE]}
+            splitting.add_argument("--weightings", nargs="+", **weightings)
     command("ingest", _ingest, "rating_files", "catalog_files", "out")
-    command("score", _score, "model", "pairs", "out")
+    score = command("score", _score, "model", "pairs", "out")
+    score.add_argument("--movies", help="Parquet catalogue, for a model with genre effects")
+    expired = command("expired", _expired, "folder")
+    expired.add_argument("--keep", type=int, default=1, help="how many versions stay readable")
     watch = command("watch", _watch, "rating_files", "out")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     query = command("query", _query, "name", "data_dir")

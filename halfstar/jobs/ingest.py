@@ -1,23 +1,38 @@
 """Loading text releases. A bad line never stops a job; it is quarantined with its origin."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from halfstar.errors import check
 from halfstar.operators.prepare import enrich
-from halfstar.plans.concurrency import run_together
+from halfstar.plans.scratch import scratch_scope
 from halfstar.sources import text
 from halfstar.sources.archives import unpack
 from halfstar.sources.store import Draft, Store, Version
 
+REJECTED = "rejected_rating_lines"
+
+
+def _write_judged(
+    draft: Draft, lines: DataFrame, name: str, complete: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Judge each line once. Write the ``complete`` ratings as ``name`` and quarantine the rest."""
+    seen, origin = Observation(), [*lines.columns, "reason"]
+    rows = complete(text.judge_ratings(lines.observe(seen, F.count("*").alias("n_lines"))))
+    columns = {name: rows.drop(*origin).columns, REJECTED: origin}
+    table_name = F.when(F.isnull("reason"), name).otherwise(REJECTED)
+    n_rows = sum(table.count for table in draft.write_divided(rows, table_name, columns))
+    # Spark reports nothing from a part of the plan that it found to be empty.
+    n_lines = seen.get["n_lines"] if n_rows else lines.count()
+    check(n_rows == n_lines, f"{n_lines} lines gave {n_rows} ratings and rejected lines")
+    draft.details.update(n_rating_lines=n_lines)
 
-def quarantine_ratings(draft: Draft, lines: DataFrame) -> int:
-    """Write ``rejected_rating_lines``, and return how many ratings the other lines must give."""
-    seen = Observation()
-    counted = lines.observe(seen, F.count("*").alias("n_lines"))
-    rejected = draft.write("rejected_rating_lines", text.rejected_ratings(counted))
-    draft.details.update(n_rating_lines=seen.get["n_lines"])
-    return seen.get["n_lines"] - rejected.count
+
+def quarantine_ratings(lines: DataFrame, out: Store) -> Version:
+    """Publish only the ``rejected_rating_lines``."""
+    return out.publish({REJECTED: text.rejected(text.judge_ratings(lines))})
 
 
 def write_catalog(draft: Draft, lines: DataFrame) -> DataFrame:
@@ -30,35 +45,28 @@ def write_catalog(draft: Draft, lines: DataFrame) -> DataFrame:
 def ingest_ratings(lines: DataFrame, out: Store) -> Version:
     """Publish typed ``ratings`` and ``rejected_rating_lines``, which add up to the input."""
     draft = out.draft()
-    ratings, expected = run_together(
-        out.spark,
-        lambda: draft.write("ratings", text.parse_ratings(lines)),
-        lambda: quarantine_ratings(draft, lines),
-    )
-    check(ratings.count == expected, f"{expected} good lines gave {ratings.count} ratings")
+    _write_judged(draft, lines, "ratings", lambda judged: judged)
     return draft.commit()
 
 
 def ingest_catalog(lines: DataFrame, out: Store) -> Version:
     """Publish every line with its fields: ``entries`` with an id, ``rejected_lines`` without."""
-    fields = text.catalog_fields(lines)
-    has_id = F.col("movie_id").isNotNull()
-    return out.publish({"entries": fields.filter(has_id), "rejected_lines": fields.filter(~has_id)})
+    draft, fields = out.draft(), text.catalog_fields(lines)
+    table_name = F.when(F.isnull("movie_id"), "rejected_lines").otherwise("entries")
+    columns = dict.fromkeys(("entries", "rejected_lines"), fields.columns)
+    draft.write_divided(fields, table_name, columns)
+    return draft.commit()
 
 
 def ingest_release(rating_lines: DataFrame, catalog_lines: DataFrame, out: Store) -> Version:
     """Publish the ``enriched`` ratings of a release, its ``movies`` and its rejected lines."""
     draft = out.draft()
-    movies, expected = run_together(
-        out.spark,
-        lambda: write_catalog(draft, catalog_lines),
-        lambda: quarantine_ratings(draft, rating_lines),
-    )
-    enriched = draft.write("enriched", enrich(text.parse_ratings(rating_lines), movies))
-    check(enriched.count == expected, f"{expected} good lines gave {enriched.count} enriched rows")
+    movies = write_catalog(draft, catalog_lines)
+    _write_judged(draft, rating_lines, "enriched", lambda judged: enrich(judged, movies))
     return draft.commit()
 
 
+@scratch_scope()
 def extract_archives(archives: DataFrame, out: Store) -> Version:
     """Publish the ``lines`` of all rating and catalogue members, and the ``damaged_archives``."""
     unpacked = unpack(archives)

@@ -4,27 +4,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.errors import check
+from halfstar.functions.metrics import total
 from halfstar.models.effects import (
     PENALTY,
     movie_effect,
-    overall_mean,
+    number,
     residual_sum,
     star_sums,
     weigh_by_genres,
 )
-from halfstar.operators.merging import current_ratings, merge_catalog, merge_ratings
+from halfstar.operators.merging import current_ratings, merge_catalog, rating_changes
+from halfstar.plans.scratch import materialize, save_scratch, scratch_scope
 from halfstar.sources import text
-from halfstar.sources.store import Store, Version
+from halfstar.sources.layers import LayeredTable, summed_by
+from halfstar.sources.store import Draft, Store, Version
+from halfstar.sources.tables import PAIR, RATING_SCHEMA
+
+
+def _latest_changes(rows: DataFrame) -> DataFrame:
+    last = F.max(F.struct("version", "rating", "rated_at", "was_new")).alias("last")
+    latest = rows.groupBy(*PAIR).agg(last).select(*PAIR, "last.*")
+    return latest.select(*rows.columns)
+
+
+# Each rating with the version that stored it, and whether its pair was new then.
+_RATINGS = LayeredTable(
+    "ratings", f"{RATING_SCHEMA}, version INT, was_new BOOLEAN", _latest_changes
+)
+# Sums of stars, unlike sums of residuals, stay valid when the overall mean moves.
+_MOVIE_SUMS = LayeredTable(
+    "movie_sums", "movie_id BIGINT, n_i BIGINT, stars DOUBLE, n_new BIGINT", summed_by("movie_id")
+)
+_DELIVERIES = LayeredTable("deliveries", "delivery_id BIGINT", lambda ids: ids)
 
 
 def store_current_ratings(history: DataFrame, table: Store) -> Version:
-    """Start a table ``ratings`` of each user's current rating of each movie."""
-    return table.publish({"ratings": current_ratings(history)})
+    """Start a table of each user's current rating of each movie."""
+    draft = table.draft()
+    stamp = {"version": F.lit(draft.number), "was_new": F.lit(True)}
+    _RATINGS.add(draft, None, current_ratings(history).withColumns(stamp))
+    return draft.commit()
 
 
+@scratch_scope()
 def upsert_ratings(feed: DataFrame, table: Store) -> Version:
-    """Merge new ratings into the table. Each row's ``outcome`` tells what this merge did to it."""
-    return table.publish({"ratings": merge_ratings(table.current().read("ratings"), feed)})
+    """Merge new ratings into the table. Only the rows that change are written."""
+    previous, draft = table.current(), table.draft()
+    stored = _RATINGS.parts(table.spark, previous)
+    changes = rating_changes(stored, materialize(current_ratings(feed)))
+    stamp = {"version": F.lit(draft.number), "was_new": F.col("outcome") == "inserted"}
+    _RATINGS.add(draft, previous, changes.withColumns(stamp).drop("outcome"))
+    return draft.commit()
+
+
+def read_ratings(version: Version) -> DataFrame:
+    """The current ratings. Each row's ``outcome`` tells what this version's merge did to it."""
+    outcome = (
+        F.when(F.col("version") != version.number, "unchanged")
+        .when(F.col("was_new"), "inserted")
+        .otherwise("updated")
+    )
+    ratings = _RATINGS.read(version.spark, version)
+    return ratings.withColumn("outcome", outcome).drop("version", "was_new")
 
 
 def store_catalog(movies: DataFrame, table: Store) -> Version:
@@ -47,38 +88,44 @@ def upsert_catalog(lines: DataFrame, table: Store, precedence: str = "line_id")
     return draft.commit()
 
 
-def _publish_sums(table: Store, sums: DataFrame, loads: list[str]) -> Version:
-    draft = table.draft()
-    written = draft.write("movie_sums", sums, mu=overall_mean())
-    return draft.commit(mu=written.measures["mu"], loads=loads)
+def add_movie_sums(
+    draft: Draft, previous: Version | None, ratings: DataFrame, movies: DataFrame, new: bool = True
+) -> None:
+    """Add ``ratings`` to each movie's weighted count and sum. Only the movies rated are written."""
+    sums = weigh_by_genres(star_sums(ratings), movies)
+    changes = sums.select("movie_id", "n_i", "stars", (F.col("n_i") * int(new)).alias("n_new"))
+    added = _MOVIE_SUMS.add(draft, previous, changes, n=total("n_i"), stars=total("stars"))
+    for name, amount in added.measures.items():
+        draft.details[name] = amount + (previous.details[name] if previous else 0)
 
 
 def store_movie_sums(history: DataFrame, movies: DataFrame, table: Store) -> Version:
-    """Start a table of each movie's weighted count and sum of stars.
-
-    Sums of stars, unlike sums of residuals, stay valid when the overall mean moves.
-    """
-    sums = weigh_by_genres(star_sums(history), movies)
-    return _publish_sums(table, sums.selectExpr("movie_id", "n_i", "stars", "0L AS n_new"), [])
-
-
-def add_to_movie_sums(load: DataFrame, load_id: str, movies: DataFrame, table: Store) -> Version:
-    """Add a load of ratings to the stored sums, unless ``load_id`` has been added before."""
-    stored = table.current()
-    if load_id in stored.details["loads"]:
-        return stored
-    added = weigh_by_genres(star_sums(load), movies)
-    sums = (
-        stored.read("movie_sums")
-        .unionByName(added.selectExpr("movie_id", "n_i", "stars", "n_i AS n_new"))
-        .groupBy("movie_id")
-        .agg(*(F.sum(name).alias(name) for name in ("n_i", "stars", "n_new")))
+    """Start a table of each movie's weighted count and sum of stars."""
+    draft = table.draft()
+    add_movie_sums(draft, None, history, movies, new=False)
+    return draft.commit()
+
+
+@scratch_scope()
+def add_deliveries_to_movie_sums(load: DataFrame, movies: DataFrame, table: Store) -> Version:
+    """Add a load to the stored sums. A ``delivery_id`` counts once, in however many loads."""
+    previous, draft = table.current(), table.draft()
+    applied = _DELIVERIES.parts(table.spark, previous)
+    fresh = save_scratch(
+        load.select("delivery_id", "movie_id", "rating").join(applied, "delivery_id", "left_anti")
     )
-    return _publish_sums(table, sums, [*stored.details["loads"], load_id])
+    if not fresh.count:
+        return previous
+    add_movie_sums(draft, previous, fresh.rows, movies)
+    _DELIVERIES.add(draft, previous, fresh.rows.select("delivery_id"))
+    return draft.commit()
 
 
-def effects_from_sums(stored: Version, lam: float = PENALTY) -> DataFrame:
-    """Per movie: ``n_i``, its part ``n_new`` from loads, and ``s`` and ``b_i`` at the new mean."""
-    sums = stored.read("movie_sums")
-    residuals = sums.select("movie_id", "n_i", "n_new", residual_sum(stored.details["mu"]))
+def read_movie_effects(table: Store, lam: float = PENALTY) -> DataFrame:
+    """Per movie: ``n_i``, its part ``n_new`` from loads, and the current ``mu``, ``s``, ``b_i``."""
+    version = table.latest()
+    totals = version.details if version else {}
+    mu = totals["stars"] / totals["n"] if totals.get("n") else None
+    sums = _MOVIE_SUMS.read(table.spark, version)
+    residuals = sums.select("movie_id", "n_i", "n_new", number(mu).alias("mu"), residual_sum(mu))
     return residuals.withColumn("b_i", movie_effect(lam))

@@ -10,6 +10,7 @@ from halfstar.models.effects import EffectsModel, TrainingSet
 from halfstar.operators import describe, histograms, quality
 from halfstar.operators.matrix import interaction_sample
 from halfstar.operators.prepare import tidy, title_lookup
+from halfstar.plans.concurrency import run_together
 from halfstar.plans.joins import union_labelled
 from halfstar.plans.scratch import materialize
 from halfstar.sources.store import TableSource, Version
@@ -43,13 +44,17 @@ def overview_tables(sets: RatingSets) -> dict[str, TableSource]:
 
 
 def exploration_tables(ratings: DataFrame, movies: DataFrame) -> dict[str, TableSource]:
-    """Rankings, distributions and a matrix sample. Nine of them share one per-movie profile."""
-    profile = materialize(describe.movie_profile(ratings, movies))
+    """Rankings, distributions and a matrix sample, nearly all from two shared profiles."""
+    profile, users = run_together(
+        ratings.sparkSession,
+        lambda: materialize(describe.movie_profile(ratings, movies)),
+        lambda: materialize(describe.user_profile(ratings, movies)),
+    )
     return {
-        "matrix_sample": lambda: interaction_sample(ratings),
-        "user_mean_histogram": lambda: histograms.user_mean_histogram(ratings, movies),
-        "user_activity_histogram": lambda: histograms.user_activity_histogram(ratings),
-        "movie_id_histogram": lambda: histograms.movie_id_histogram(ratings),
+        "matrix_sample": lambda: interaction_sample(ratings, users=users),
+        "user_mean_histogram": lambda: histograms.user_mean_histogram(users),
+        "user_activity_histogram": lambda: histograms.user_activity_histogram(users),
+        "movie_id_histogram": lambda: histograms.movie_id_histogram(profile),
         "movie_popularity_histogram": lambda: histograms.movie_popularity_histogram(profile),
         "title_average_histogram": lambda: histograms.title_average_histogram(profile),
         "genres": lambda: describe.genre_counts(profile),

@@ -1,11 +1,13 @@
 """Choosing the final rating model: fit the candidates, tune, compare, and predict validation."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.errors import check
+from halfstar.functions.genres import genre_weight
 from halfstar.functions.metrics import rmse
 from halfstar.jobs.snapshots import RatingSets
 from halfstar.models.effects import (
@@ -13,12 +15,11 @@ from halfstar.models.effects import (
     EffectsModel,
     TrainingSet,
     number,
-    plain_predictions,
+    plain_methods,
+    predict_by_genre,
 )
-from halfstar.models.sweeps import PENALTIES, best_penalty, sweep
+from halfstar.models.sweeps import MOVIE, MOVIE_USER, PENALTIES, GridFit, best_penalty, score_grid
 from halfstar.plans.concurrency import once, run_together
-from halfstar.plans.scratch import materialize
-from halfstar.sources.files import fingerprint
 from halfstar.sources.store import Draft, Store, Version
 
 # The names of the five models on the leaderboard, from the simplest to the final one.
@@ -28,31 +29,51 @@ USER_METHOD = "Movie + User Effects Model"
 GENRE_METHOD = "Movie + User + Genre Effects Model"
 FINAL_METHOD = "Regularized Movie + User Effect Model"
 
+# How often a rating counts in fitting and scoring: once for each genre of its movie, or once.
+PER_GENRE, PER_RATING = WEIGHTINGS = ("per_genre", "per_rating")
+
 
 class ModelSelection:
     """The stages of model selection, each published to its own folder under ``out``.
 
     Asking for a stage runs the stages it needs. A stage that was finished for the same input files
-    and penalties is reused, so a restart goes on where the last run stopped. ``training()`` and
-    ``validation()``, the rows that every model must predict, are computed when first needed.
+    and options is reused, so a restart goes on where the last run stopped. All stages together read
+    the training ratings three times: for the movies, for the users and for the genres.
     """
 
-    def __init__(self, sets: RatingSets, out: Store, penalties: Sequence[float] = PENALTIES):
-        self.sets, self.out, self.penalties = sets, out, penalties
-        self.training = once(lambda: TrainingSet.of(sets.train, sets.movies))
-        self.validation = once(lambda: materialize(self.training().validation(sets.holdout)))
-        self._inputs = f"{fingerprint(out.spark, *sets.paths)}; penalties {list(penalties)}"
+    def __init__(
+        self,
+        sets: RatingSets,
+        out: Store,
+        penalties: Sequence[float] = PENALTIES,
+        weighting: str = PER_GENRE,
+    ):
+        if weighting not in WEIGHTINGS or not penalties or min(penalties) < 0:
+            raise ValueError(f"need one of {WEIGHTINGS}, and penalties that are not negative")
+        self.sets, self.out, self.penalties = sets, out, sorted({float(lam) for lam in penalties})
+        per_genre = weighting == PER_GENRE
+        self.training = once(lambda: TrainingSet.of(sets.train, sets.movies, per_genre))
+        with_zero = list(dict.fromkeys([*self.penalties, 0.0]))
+        self._fit = once(lambda: GridFit.of(self.training(), with_zero).materialized())
+        self._inputs = f"{sets.state()}; {weighting}, penalties {self.penalties}"
+        self._stages: dict[str, Callable[[], Version]] = {}
+
+    def validation(self) -> DataFrame:
+        """The rows that every model must predict."""
+        return self._fit().validation(self.sets.holdout).drop("n_u", "residuals")
 
     def stage(self, name: str, build: Callable[[Draft], object]) -> Version:
-        """Reuse or build the stage in folder ``name``."""
-        return (self.out / name).reuse_or_build(self._inputs, build)
+        """Reuse or build the stage in folder ``name``. Concurrent callers share one run."""
+        run = partial((self.out / name).reuse_or_build, self._inputs, build)
+        return self._stages.setdefault(name, once(run))()
 
     def plain_models(self) -> Version:
         """The mean and the unshrunk ``movie_effects``, ``user_effects`` and ``genre_effects``."""
 
         def build(draft: Draft) -> None:
-            model = self.training().fit().save(draft)
-            draft.write("genre_effects", self.training().genre_effects(model))
+            model = self._fit().model(0.0)
+            genres = partial(draft.write, "genre_effects", self.training().genre_effects(model))
+            run_together(draft.spark, genres, partial(model.save, draft))
 
         return self.stage("plain_models", build)
 
@@ -60,7 +81,8 @@ class ModelSelection:
         """The validation ``scores`` of the movie and the movie-and-user model at every penalty."""
 
         def build(draft: Draft) -> None:
-            scores = sweep(self.training(), self.sets.holdout, penalties=self.penalties)
+            rows = self._fit().validation(self.sets.holdout)
+            scores = score_grid(rows, (MOVIE, MOVIE_USER), self.penalties)
             draft.details.update(best_penalty(draft.write("scores", scores).rows))
 
         return self.stage("sweeps", build)
@@ -69,7 +91,7 @@ class ModelSelection:
         """The movie-and-user model at its best penalty. Read it with ``EffectsModel.load``."""
 
         def build(draft: Draft) -> None:
-            self.training().fit(self.sweeps().details["lam"]).save(draft)
+            self._fit().model(self.sweeps().details["lam"]).save(draft)
 
         return self.stage("final_model", build)
 
@@ -77,20 +99,17 @@ class ModelSelection:
         """The ``leaderboard``: each stored model's ``lam``, ``rmse`` and ``meets_target``."""
 
         def build(draft: Draft) -> None:
-            stored, tuned, validation = run_together(
-                self.out.spark, self.plain_models, self.final_model, self.validation
-            )
+            stored, tuned = run_together(self.out.spark, self.plain_models, self.final_model)
             plain, final = EffectsModel.load(stored), EffectsModel.load(tuned)
-            by_genre = plain_predictions(validation, plain, stored.read("genre_effects"))
-            plain_methods = {
-                MEAN_METHOD: number(plain.mu),
-                MOVIE_METHOD: F.col("pred_movie"),
-                USER_METHOD: F.col("pred_movie_user"),
-                GENRE_METHOD: F.col("pred_movie_user_genre"),
-            }
-            others = _score(by_genre.withColumn("weight", F.lit(1)), plain_methods, plain.lam)
-            best = _score(final.predict(validation), {FINAL_METHOD: F.col("pred")}, final.lam)
-            written = draft.write("leaderboard", others.union(best), n_missing=F.sum("n_missing"))
+            rows = final.predict(self.validation()).withColumn("pred_final", F.col("pred"))
+            rows = predict_by_genre(rows.drop("b_i", "b_u"), plain, stored.read("genre_effects"))
+            names = (MEAN_METHOD, MOVIE_METHOD, USER_METHOD, GENRE_METHOD)
+            predictions = (number(plain.mu), *plain_methods(plain.mu).values())
+            methods = [(name, plain.lam, pred) for name, pred in zip(names, predictions)]
+            methods.append((FINAL_METHOD, final.lam, F.col("pred_final")))
+            # A rating's weight is shared among the rows of its genres.
+            scores = _score(rows, methods, F.col("weight") / genre_weight())
+            written = draft.write("leaderboard", scores, n_missing=F.sum("n_missing"))
             _check_complete(written.measures["n_missing"])
 
         return self.stage("leaderboard", build)
@@ -130,15 +149,15 @@ def _score_columns(details: Mapping[str, float | None]) -> list[Column]:
     return [number(details[name]).alias(name) for name in ("lam", "rmse")]
 
 
-def _score(rows: DataFrame, methods: Mapping[str, Column], lam: float) -> DataFrame:
+def _score(rows: DataFrame, methods: list[tuple[str, float, Column]], weight: Column) -> DataFrame:
     entries = [
         F.struct(
             F.lit(method).alias("method"),
             number(lam).alias("lam"),
-            rmse(F.col("rating") - pred, F.col("weight")).alias("rmse"),
+            rmse(F.col("rating") - pred, weight).alias("rmse"),
             F.count_if(pred.isNull()).alias("n_missing"),
         )
-        for method, pred in methods.items()
+        for method, lam, pred in methods
     ]
     scores = rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
     return scores.withColumn("meets_target", F.col("rmse") < RMSE_TARGET)

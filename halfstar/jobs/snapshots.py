@@ -2,49 +2,49 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.errors import check
-from halfstar.functions.ratings import on_scale
-from halfstar.jobs.ingest import quarantine_ratings, write_catalog
+from halfstar.jobs.releases import Release
 from halfstar.operators.prepare import enrich
 from halfstar.operators.splitting import HOLDOUT_SHARE, TRAIN, VALIDATION, flag_cold, holdout_split
-from halfstar.plans.concurrency import run_together
 from halfstar.plans.joins import union_labelled
-from halfstar.sources.archives import CATALOG_MEMBER, RATINGS_MEMBER, read_archives, unpack
+from halfstar.plans.scratch import scratch_scope
 from halfstar.sources.files import fingerprint
 from halfstar.sources.store import Draft, Store, Version
 from halfstar.sources.tables import RATING_COLUMNS, read_tables, table_path
-from halfstar.sources.text import parse_ratings
 
 SPLITS = (TRAIN, VALIDATION)
 
 
 @dataclass(frozen=True)
 class RatingSets:
-    """Training ratings, held-out ratings and their catalogue, and the paths they were read from."""
+    """Training ratings, held-out ratings and their catalogue.
+
+    ``state()`` gives a text that changes whenever their contents may have.
+    """
 
     train: DataFrame
     holdout: DataFrame
     movies: DataFrame
-    paths: tuple[str, ...]
+    state: Callable[[], str]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Self:
         """The sets supplied as tables in a data folder."""
         names = ("ratings", "holdout_ratings", "movies")
         paths = tuple(table_path(data_dir, name) for name in names)
-        return cls(*read_tables(spark, data_dir, *names), paths)
+        return cls(*read_tables(spark, data_dir, *names), partial(fingerprint, spark, *paths))
 
     @classmethod
     def from_split(cls, split: Version) -> Self:
-        """The sets that ``split_archives`` or ``split_tables`` published."""
+        """The sets that ``split_release`` published."""
         train, holdout = (split.read(name).select(*RATING_COLUMNS) for name in SPLITS)
-        paths = tuple(f"{split.path}/{name}" for name in (*SPLITS, "movies"))
-        return cls(train, holdout, split.read("movies"), paths)
+        return cls(train, holdout, split.read("movies"), lambda: split.details["inputs"])
 
     def by_name(self) -> dict[str, DataFrame]:
         """Both sets under their split names."""
@@ -66,48 +66,24 @@ def load_snapshot(snapshot: Version) -> DataFrame:
     return union_labelled("split_name", **{name: snapshot.read_checked(name) for name in SPLITS})
 
 
-def split_archives(
-    archives_path: str, out: Store, share: float = HOLDOUT_SHARE, seed: int = 1
+@scratch_scope()
+def split_release(
+    release: Release, out: Store, share: float = HOLDOUT_SHARE, seed: int = 1
 ) -> Version:
-    """Publish enriched ``train`` and ``validation`` sets, and their ``movies``, from zip files.
+    """Publish a release as enriched ``train`` and ``validation`` sets, and their ``movies``.
 
-    Damaged archives and bad lines are quarantined beside them. While the archives and settings stay
-    the same, running again returns the published split.
+    Whatever is unusable is quarantined beside them. The same ratings give the same sets from any
+    form of release. While its files and the settings stay the same, running again returns this
+    version.
     """
-    spark = out.spark
+    state, load = release.find(out.spark)
 
     def build(draft: Draft) -> None:
-        unpacked = unpack(read_archives(spark, archives_path))
-        rating_lines = unpacked.lines(RATINGS_MEMBER)
-        split, movies, expected, _ = run_together(
-            spark,
-            lambda: holdout_split(parse_ratings(rating_lines), share, seed),
-            lambda: write_catalog(draft, unpacked.lines(CATALOG_MEMBER)),
-            lambda: quarantine_ratings(draft, rating_lines),
-            lambda: draft.write("damaged_archives", unpacked.damaged()),
-        )
-        _write_split(draft, split, movies, expected)
-
-    inputs = f"{fingerprint(spark, archives_path)}; share {share}, seed {seed}"
-    return out.reuse_or_build(inputs, build)
+        loaded = load(draft)
+        split = holdout_split(loaded.ratings, share, seed)
+        _write_split(draft, split, loaded.movies, loaded.n_ratings)
 
-
-def split_tables(data_dir: str, out: Store, share: float = HOLDOUT_SHARE, seed: int = 1) -> Version:
-    """As ``split_archives``, but from the ``ratings`` and ``movies`` tables of a data folder."""
-    spark, names = out.spark, ("ratings", "movies")
-
-    def build(draft: Draft) -> None:
-        ratings, catalog = read_tables(spark, data_dir, *names)
-        split, movies, expected = run_together(
-            spark,
-            lambda: holdout_split(ratings, share, seed),
-            lambda: draft.write("movies", catalog).rows,
-            ratings.filter(on_scale()).count,
-        )
-        _write_split(draft, split, movies, expected)
-
-    source = fingerprint(spark, *(table_path(data_dir, name) for name in names))
-    return out.reuse_or_build(f"{source}; share {share}, seed {seed}", build)
+    return out.reuse_or_build(f"{state}; share {share}, seed {seed}", build)
 
 
 def _write_split(draft: Draft, split: DataFrame, movies: DataFrame, expected: int) -> None:

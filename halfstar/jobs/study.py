@@ -1,65 +1,94 @@
-"""End-to-end runs from zipped releases. Every stage has its own folder and survives a restart."""
+"""End-to-end runs from a release. Every stage has its own folder and survives a restart."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.jobs import reports
-from halfstar.jobs.selection import ModelSelection
-from halfstar.jobs.snapshots import RatingSets, split_archives
+from halfstar.jobs.releases import Release
+from halfstar.jobs.selection import PER_GENRE, ModelSelection
+from halfstar.jobs.snapshots import RatingSets, split_release
 from halfstar.models.effects import EffectsModel
+from halfstar.models.sweeps import PENALTIES
 from halfstar.operators.splitting import HOLDOUT_SHARE
 from halfstar.plans.concurrency import run_together
+from halfstar.plans.scratch import scratch_scope
 from halfstar.sources.store import Store, TableSource, Version
 
 
-def predict_from_archives(
-    archives_path: str, out: Store, share: float = HOLDOUT_SHARE, seed: int = 1
-) -> Version:
-    """Split, tidy, fit, tune and compare; return the submission of the final model."""
-    split = split_archives(archives_path, out / "split", share, seed)
-    selection = ModelSelection(RatingSets.from_split(split), out)
-    run_together(
+@dataclass(frozen=True)
+class StudyOptions:
+    """How to split, which penalties to try, and how often a rating counts in the models.
+
+    The models that count a rating once ``per_genre`` are stored beside the split, and those that
+    count it once ``per_rating`` in a subfolder of that name.
+    """
+
+    share: float = HOLDOUT_SHARE
+    seed: int = 1
+    penalties: Sequence[float] = PENALTIES
+    weightings: Sequence[str] = (PER_GENRE,)
+
+
+@scratch_scope()
+def predict(
+    release: Release, out: Store, options: StudyOptions = StudyOptions()
+) -> dict[str, Version]:
+    """Split, tidy, fit, tune and compare; return the final submission for each weighting."""
+    split = split_release(release, out / "split", options.share, options.seed)
+    sets = RatingSets.from_split(split)
+
+    def submit(weighting: str) -> Version:
+        selection = _selection(sets, out, options, weighting)
+        return run_together(out.spark, selection.submission, selection.leaderboard)[0]
+
+    _, *submissions = run_together(
         out.spark,
-        selection.leaderboard,
-        lambda: _report(selection, "tidy", lambda: reports.tidy_tables(selection.sets)),
+        partial(_report, split, out / "tidy", partial(reports.tidy_tables, sets)),
+        *(partial(submit, weighting) for weighting in options.weightings),
     )
-    return selection.submission()
+    return dict(zip(options.weightings, submissions))
 
 
+@scratch_scope()
 def run_study(
-    archives_path: str, out: Store, share: float = HOLDOUT_SHARE, seed: int = 1
+    release: Release, out: Store, options: StudyOptions = StudyOptions()
 ) -> dict[str, Version]:
-    """Everything ``predict_from_archives`` does, and all reports. Returns the stages by name."""
-    split = split_archives(archives_path, out / "split", share, seed)
+    """Everything ``predict`` does, and all reports. Returns the stages by their folders' names."""
+    split = split_release(release, out / "split", options.share, options.seed)
     sets = RatingSets.from_split(split)
-    selection = ModelSelection(sets, out)
 
     def describe() -> dict[str, Version]:
         tables = {
-            "tidy": lambda: reports.tidy_tables(sets),
-            "overview": lambda: reports.overview_tables(sets),
-            "exploration": lambda: reports.exploration_tables(sets.train, sets.movies),
+            "tidy": partial(reports.tidy_tables, sets),
+            "overview": partial(reports.overview_tables, sets),
+            "exploration": partial(reports.exploration_tables, sets.train, sets.movies),
         }
-        return {name: _report(selection, name, make) for name, make in tables.items()}
+        return {name: _report(split, out / name, make) for name, make in tables.items()}
+
+    def model(weighting: str) -> dict[str, Version]:
+        selection = _selection(sets, out, options, weighting)
 
-    def diagnose() -> Mapping[str, TableSource]:
-        plain = EffectsModel.load(selection.plain_models())
-        return reports.diagnostic_tables(sets, selection.training(), selection.validation(), plain)
+        def diagnose() -> Mapping[str, TableSource]:
+            plain, training = EffectsModel.load(selection.plain_models()), selection.training()
+            return reports.diagnostic_tables(sets, training, selection.validation(), plain)
 
-    def model() -> dict[str, Version]:
-        return {
+        stages = {
             "leaderboard": selection.leaderboard(),
             "plain_models": selection.plain_models(),
             "sweeps": selection.sweeps(),
             "final_model": selection.final_model(),
             "submission": selection.submission(),
-            "diagnostics": _report(selection, "diagnostics", diagnose),
+            "diagnostics": selection.stage("diagnostics", lambda d: d.write_all(diagnose())),
         }
+        prefix = "" if weighting == PER_GENRE else f"{weighting}/"
+        return {prefix + name: version for name, version in stages.items()}
 
-    descriptions, models = run_together(out.spark, describe, model)
-    return {"split": split} | descriptions | models
+    parts = run_together(out.spark, describe, *(partial(model, w) for w in options.weightings))
+    return {"split": split} | {name: version for part in parts for name, version in part.items()}
 
 
 def table_of_contents(stages: Mapping[str, Version]) -> DataFrame:
@@ -72,7 +101,12 @@ def table_of_contents(stages: Mapping[str, Version]) -> DataFrame:
     return stages["split"].spark.createDataFrame(pa.Table.from_pylist(entries))
 
 
-def _report(
-    selection: ModelSelection, name: str, tables: Callable[[], Mapping[str, TableSource]]
-) -> Version:
-    return selection.stage(name, lambda draft: draft.write_all(tables()))
+def _selection(
+    sets: RatingSets, out: Store, options: StudyOptions, weighting: str
+) -> ModelSelection:
+    folder = out if weighting == PER_GENRE else out / weighting
+    return ModelSelection(sets, folder, options.penalties, weighting)
+
+
+def _report(split: Version, out: Store, tables: Callable[[], Mapping[str, TableSource]]) -> Version:
+    return out.reuse_or_build(split.details["inputs"], lambda draft: draft.write_all(tables()))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.jobs import reports
 from halfstar.jobs.snapshots import RatingSets
 from halfstar.operators import describe, histograms, sketches
+from halfstar.plans.scratch import scratch_scope
 from halfstar.queries.common import binned, output, ratings_and_movies, statement
 from halfstar.sources.tables import read_table
 
@@ -38,6 +39,7 @@ GROUP BY split_name
 """)
 
 
+@scratch_scope()
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all descriptive tables of the history in one run; return its five rankings."""
     tables = reports.exploration_tables(*ratings_and_movies(spark, data_dir))
@@ -227,7 +229,8 @@ MOVIE_POPULARITY_HISTOGRAM_SQL = binned(
 
 def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users by their number of ratings, in 30 bins on a log scale."""
-    return histograms.user_activity_histogram(read_table(spark, data_dir, "ratings"))
+    counts = read_table(spark, data_dir, "ratings").groupBy("user_id").count()
+    return histograms.user_activity_histogram(counts.toDF("user_id", "n_rows"))
 
 
 USER_ACTIVITY_HISTOGRAM_SQL = binned(
@@ -253,7 +256,8 @@ FROM (
 
 def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users by their mean rating, in 30 bins."""
-    return histograms.user_mean_histogram(*ratings_and_movies(spark, data_dir))
+    users = describe.user_profile(*ratings_and_movies(spark, data_dir))
+    return histograms.user_mean_histogram(users)
 
 
 USER_MEAN_HISTOGRAM_SQL = binned(

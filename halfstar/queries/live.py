@@ -5,6 +5,7 @@ Given the same ``out_dir`` again, a job processes only what has arrived since.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.jobs.maintenance import read_movie_effects
 from halfstar.jobs.training import train_effects
 from halfstar.models.effects import EffectsModel
 from halfstar.queries.common import (
@@ -77,7 +78,7 @@ def stream_daily_genre_stats(
     sink = Sink(output(spark, out_dir, "daily-genres"))
     movies = read_table(spark, data_dir, "movies")
     statistics.keep_daily_genre_stats(_feed(spark, data_dir), movies, sink)
-    return sink.store.current().read("daily_genre_stats").drop("stars")
+    return statistics.read_daily_genre_stats(sink.store)
 
 
 STREAM_DAILY_GENRE_STATS_SQL = statement("""
@@ -93,7 +94,7 @@ def stream_most_rated_titles(
     sink = Sink(output(spark, out_dir, "chart"))
     movies = read_table(spark, data_dir, "movies")
     statistics.keep_most_rated_titles(_feed(spark, data_dir), movies, sink)
-    return sink.store.current().read("chart")
+    return statistics.read_chart(sink.store)
 
 
 STREAM_MOST_RATED_TITLES_SQL = statement("""
@@ -109,7 +110,7 @@ def stream_movie_effects(
     sink = Sink(output(spark, out_dir, "live-effects"))
     movies = read_table(spark, data_dir, "movies")
     statistics.keep_movie_effects(_feed(spark, data_dir), movies, sink)
-    return sink.store.current().read("movie_effects")
+    return read_movie_effects(sink.store).select("movie_id", "n_i", "mu", "b_i")
 
 
 STREAM_MOVIE_EFFECTS_SQL = statement(
@@ -126,7 +127,7 @@ def stream_error_monitor(
     stored = (out / "model").latest() or train_effects(history, movies, out / "model")
     sink = Sink(out / "monitor")
     statistics.monitor_errors(_feed(spark, data_dir), EffectsModel.load(stored), movies, sink)
-    return sink.store.current().read("daily_scores")
+    return statistics.read_daily_scores(sink.store)
 
 
 STREAM_ERROR_MONITOR_SQL = statement(
@@ -140,3 +141,31 @@ STREAM_ERROR_MONITOR_SQL = statement(
     """,
     SHRUNK_FIT,
 )
+
+
+def stream_fold_in_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Every user's effect from the history and the feed together, with movie effects fixed."""
+    out = output(spark, out_dir, "live-users")
+    history, movies = ratings_and_movies(spark, data_dir)
+    stored = (out / "model").latest() or train_effects(history, movies, out / "model")
+    model, sink = EffectsModel.load(stored), Sink(out / "users")
+    statistics.fold_in_users(_feed(spark, data_dir), model, movies, sink)
+    return statistics.read_folded_model(sink.store, model).users
+
+
+STREAM_FOLD_IN_USERS_SQL = statement(
+    """
+    SELECT user_id, count(*) AS n_u, count(delivery_id) AS n_new,
+           sum(rating - mean.mu - coalesce(b_i, 0)) / (count(*) + 5) AS b_u
+    FROM (FROM train UNION ALL FROM messages) LEFT JOIN movie_fit USING (movie_id), mean
+    GROUP BY user_id
+    """,
+    SHRUNK_FIT,
+    """messages AS (
+        FROM feed
+        WINDOW message AS (PARTITION BY user_id, movie_id, rating, rated_at)
+        QUALIFY delivery_id = min(delivery_id) OVER message
+    )""",
+)

@@ -6,8 +6,7 @@ from halfstar.jobs import ingest, maintenance
 from halfstar.jobs.snapshots import RatingSets, load_snapshot, store_snapshot
 from halfstar.plans.joins import union_labelled
 from halfstar.queries.common import output, statement
-from halfstar.sources.files import fingerprint
-from halfstar.sources.tables import read_table, read_tables, table_path
+from halfstar.sources.tables import read_table, read_tables
 
 JUDGED_RATING_LINES = r"""
 judged_lines AS (
@@ -34,9 +33,8 @@ def rejected_rating_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Quarantine each bad rating line with its file and the first rule it breaks."""
-    draft = output(spark, out_dir, "quarantine").draft()
-    ingest.quarantine_ratings(draft, read_table(spark, data_dir, "rating_lines"))
-    return draft.commit().read("rejected_rating_lines")
+    lines, out = read_table(spark, data_dir, "rating_lines"), output(spark, out_dir, "quarantine")
+    return ingest.quarantine_ratings(lines, out).read("rejected_rating_lines")
 
 
 REJECTED_RATING_LINES_SQL = statement(
@@ -100,7 +98,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     if table.latest() is None:
         maintenance.store_current_ratings(read_table(spark, data_dir, "ratings"), table)
     feed = read_table(spark, data_dir, "rating_feed")
-    return maintenance.upsert_ratings(feed, table).read("ratings")
+    return maintenance.read_ratings(maintenance.upsert_ratings(feed, table))
 
 
 UPSERT_RATINGS_SQL = statement("""
@@ -145,9 +143,8 @@ def refresh_movie_sums(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = output(spark, out_dir, "movie-sums")
     if table.latest() is None:
         maintenance.store_movie_sums(ratings, movies, table)
-    load_id = fingerprint(spark, table_path(data_dir, "rating_feed"))
-    refreshed = maintenance.add_to_movie_sums(feed, load_id, movies, table)
-    return maintenance.effects_from_sums(refreshed)
+    maintenance.add_deliveries_to_movie_sums(feed, movies, table)
+    return maintenance.read_movie_effects(table).drop("mu")
 
 
 REFRESH_MOVIE_SUMS_SQL = statement("""

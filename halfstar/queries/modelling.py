@@ -7,11 +7,13 @@ from halfstar.models import diagnostics
 from halfstar.models.bootstrap import rmse_intervals
 from halfstar.models.effects import PENALTY, EffectsModel, TrainingSet, plain_predictions
 from halfstar.models.factors import FactorModel
-from halfstar.plans.scratch import materialize
+from halfstar.models.replay import replay
+from halfstar.plans.scratch import materialize, scratch_scope
 from halfstar.queries.common import (
     PLAIN_FIT,
     SHRUNK_FIT,
     binned,
+    fitted_effects,
     output,
     ratings_and_movies,
     statement,
@@ -206,6 +208,94 @@ SCORE_WITH_SAVED_MODEL_SQL = statement(
 )
 
 
+def score_with_genre_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store movie, user and genre effects, then predict the holdout's pairs from them alone."""
+    out = output(spark, out_dir, "scoring")
+    ratings, pairs, movies = read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies")
+    jobs.train_genre_effects(ratings, movies, out / "model")
+    return jobs.score_pairs(pairs, out / "model", out / "scored", movies).read("predictions")
+
+
+SCORE_WITH_GENRE_MODEL_SQL = statement(
+    """
+    SELECT user_id, movie_id, genre, b_u IS NOT NULL AS known_user, b_i IS NOT NULL AS known_movie,
+           b_g IS NOT NULL AS known_genre, mean.mu + b_i + b_u + b_g AS pred,
+           mean.mu + coalesce(b_i, 0) + coalesce(b_u, 0) + coalesce(b_g, 0) AS pred_fallback
+    FROM (SELECT DISTINCT user_id, movie_id, genre FROM exploded WHERE split_name = 'validation')
+    LEFT JOIN movie_fit USING (movie_id) LEFT JOIN user_fit USING (user_id)
+    LEFT JOIN genre_fit USING (genre), mean
+    """,
+    PLAIN_FIT,
+    GENRE_FIT,
+)
+
+
+def neighbour_model_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store and return validation predictions corrected by the user's ratings of similar movies."""
+    ratings, holdout = read_tables(spark, data_dir, "ratings", "holdout_ratings")
+    out = output(spark, out_dir, "neighbour-model")
+    return jobs.score_with_neighbours(ratings, holdout, out).read("predictions")
+
+
+NEIGHBOUR_MODEL_PREDICTIONS_SQL = statement(
+    """
+    SELECT user_id, movie_id, count(similarity)::INT AS n_neighbours, base,
+           base + coalesce(sum(similarity * residual) / (sum(similarity) + 0.5), 0) AS pred
+    FROM wanted LEFT JOIN nearest USING (user_id, movie_id) GROUP BY user_id, movie_id, base
+    """,
+    fitted_effects("(SELECT 5::DOUBLE AS lam)", "(FROM tidy WHERE on_scale)"),
+    """cells AS (
+        SELECT split_name, user_id, movie_id, mu + b_i + b_u AS base, avg(rating) - base AS residual
+        FROM both_sets JOIN movie_fit USING (movie_id) JOIN user_fit USING (user_id)
+        WHERE rating BETWEEN 0.5 AND 5 GROUP BY 1, 2, 3, 4
+    ),
+    residuals AS (FROM cells WHERE split_name = 'train'),
+    wanted AS (SELECT user_id, movie_id, base FROM cells WHERE split_name = 'validation'),
+    similarities AS (
+        SELECT x.movie_id, y.movie_id AS neighbour_id,
+               sum(x.residual * y.residual)
+                   / (sqrt(sum(x.residual ^ 2) * sum(y.residual ^ 2)) + 100) AS similarity
+        FROM residuals AS x JOIN residuals AS y USING (user_id) WHERE x.movie_id <> y.movie_id
+        GROUP BY 1, 2 HAVING round(similarity, 9) > 0
+    ),
+    nearest AS (
+        SELECT w.user_id, w.movie_id, similarity, residual
+        FROM wanted AS w JOIN residuals AS r USING (user_id)
+        JOIN similarities AS s ON s.movie_id = w.movie_id AND s.neighbour_id = r.movie_id
+        QUALIFY row_number() OVER (
+            PARTITION BY w.user_id, w.movie_id ORDER BY round(similarity, 9) DESC, neighbour_id
+        ) <= 20
+    )""",
+)
+
+
+@scratch_scope()
+def replay_rating_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store and return a prediction of every rating from only the ratings before it."""
+    predictions = {"predictions": replay(read_table(spark, data_dir, "ratings"))}
+    return output(spark, out_dir, "replay").publish(predictions).read("predictions")
+
+
+_PAST = "ORDER BY rated_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP"
+REPLAY_RATING_HISTORY_SQL = f"""
+SELECT user_id, movie_id, rating, rated_at, n_i, count(rating) OVER own AS n_u, mu, pred_movie,
+       pred_movie + coalesce(sum(rating - pred_movie) OVER own, 0) / (n_u + 5) AS pred
+FROM (
+    SELECT *, count(rating) OVER movie AS n_i, coalesce(avg(rating) OVER ({_PAST}), 3.5) AS mu,
+           mu + (coalesce(sum(rating) OVER movie, 0) - n_i * mu) / (n_i + 5) AS pred_movie
+    FROM ratings WHERE rating BETWEEN 0.5 AND 5 AND rated_at IS NOT NULL
+    WINDOW movie AS (PARTITION BY movie_id {_PAST})
+)
+WINDOW own AS (PARTITION BY user_id {_PAST})
+"""
+
+
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around the validation RMSE of three shrunk models. Each rating counts once."""
     ratings, holdout = read_tables(spark, data_dir, "ratings", "holdout_ratings")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.ratings import on_scale
 from halfstar.jobs.snapshots import RatingSets
 from halfstar.operators import prepare, quality, splitting
 from halfstar.plans.joins import union_labelled
@@ -76,8 +75,8 @@ TITLE_LOOKUP_SQL = statement("SELECT DISTINCT movie_id, title FROM tidy")
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating stratum's range and size, and how many of its rows a draw of a tenth takes."""
-    rated = read_table(spark, data_dir, "ratings").filter(on_scale())
-    return splitting.describe_strata(splitting.stratified_draw(rated, "rating"), "rating")
+    draw = splitting.draw_ratings(read_table(spark, data_dir, "ratings"))
+    return splitting.describe_strata(draw, "rating")
 
 
 STRATIFIED_SPLIT_SQL = statement(

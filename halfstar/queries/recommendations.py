@@ -6,6 +6,8 @@ from halfstar.jobs.training import train_factors
 from halfstar.models import recommend
 from halfstar.models.factor_search import recommend_by_taste
 from halfstar.models.factors import FactorModel
+from halfstar.models.rules import liked_together
+from halfstar.plans.scratch import scratch_scope
 from halfstar.queries.common import SHRUNK_FIT, output, statement, training_set
 from halfstar.sources.tables import read_table
 
@@ -45,6 +47,7 @@ BEST_MOVIES_PER_GENRE_SQL = statement(
 )
 
 
+@scratch_scope()
 def recommend_unseen_movies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -89,6 +92,12 @@ RECOMMENDATION_HIT_RATE_SQL = statement(
 )
 
 
+def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules from a set of liked movies to one more, with their support, confidence and lift."""
+    return liked_together(read_table(spark, data_dir, "ratings"))
+
+
+@scratch_scope()
 def factor_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.jobs import study
+from halfstar.jobs import promotion, study
+from halfstar.jobs.releases import StoredRelease, ZippedRelease
 from halfstar.jobs.selection import (
     FINAL_METHOD,
     GENRE_METHOD,
@@ -15,12 +16,13 @@ from halfstar.jobs.selection import (
     read_leaderboard,
     read_submission,
 )
-from halfstar.jobs.snapshots import RatingSets, split_tables
+from halfstar.jobs.snapshots import RatingSets, split_release
 from halfstar.models import backtest, sweeps
 from halfstar.models.cross_validation import cross_validate
 from halfstar.models.effects import EffectsModel, TrainingSet
 from halfstar.plans.concurrency import run_together
 from halfstar.plans.joins import union_labelled
+from halfstar.plans.scratch import scratch_scope
 from halfstar.queries.common import (
     fitted_effects,
     output,
@@ -189,6 +191,7 @@ YEARLY_BACKTEST_SQL = statement(
 )
 
 
+@scratch_scope()
 def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit, store and score the five models, and compare each with the RMSE target."""
     return read_leaderboard(_selection(spark, data_dir, out_dir).leaderboard())
@@ -213,15 +216,17 @@ MODEL_LEADERBOARD_SQL = statement(
 )
 
 
+@scratch_scope()
 def leaderboard_on_own_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The leaderboard for a tenth held out of the history itself, when no holdout is supplied."""
     out = output(spark, out_dir, "models")
-    sets = RatingSets.from_split(split_tables(data_dir, out / "split"))
+    sets = RatingSets.from_split(split_release(StoredRelease(data_dir), out / "split"))
     return read_leaderboard(ModelSelection(sets, out).leaderboard())
 
 
+@scratch_scope()
 def publish_final_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -239,6 +244,7 @@ PUBLISH_FINAL_MODEL_SQL = statement(
 )
 
 
+@scratch_scope()
 def final_model_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -256,7 +262,39 @@ FINAL_MODEL_PREDICTIONS_SQL = statement(
 )
 
 
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Retune on the history merged with the feed, and serve that model only if it scores better."""
+    registry = promotion.ModelRegistry(output(spark, out_dir, "registry"))
+    return promotion.retrain_and_promote(data_dir, registry).read("comparison")
+
+
+_CONTEST = """
+merged AS (
+    SELECT user_id, movie_id, rating, unnest(genre_list) AS genre FROM (
+        FROM tidy_sets WHERE on_scale AND split_name <> 'validation'
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC
+        ) = 1
+    )
+),
+unseen AS (FROM validation ANTI JOIN merged USING (user_id, movie_id))"""
+_CONTESTANT = """
+SELECT '{}' AS model, n AS n_train, (SELECT count(*) FROM unseen) AS n_validation, mu,
+       if(rmse IS NULL, NULL, lam) AS lam, rmse
+FROM mean, tuned
+"""
+RETRAIN_AND_PROMOTE_SQL = """
+SELECT *, row_number() OVER (ORDER BY round(rmse, 9), model DESC) = 1 AS serving
+FROM (({}) UNION ALL ({}))
+""".format(
+    statement(_CONTESTANT.format("current"), _CONTEST, _swept("train", "unseen")),
+    statement(_CONTESTANT.format("candidate"), _CONTEST, _swept("merged", "unseen")),
+)
+
+
 def full_study_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every stage and report on the table of zipped releases, and list what was published."""
-    archives = table_path(data_dir, "release_archives")
+    archives = ZippedRelease(table_path(data_dir, "release_archives"))
     return study.table_of_contents(study.run_study(archives, output(spark, out_dir, "study")))

@@ -4,25 +4,31 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.operators.merging import current_deliveries
 from halfstar.operators.prepare import tidy
 from halfstar.sources import text
+from halfstar.sources.layers import LayeredTable
 from halfstar.sources.store import Draft, Store, Version
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import RATING_COLUMNS, RATING_SCHEMA
 from halfstar.streaming.sinks import Sink
 
-# A layer of current ratings is merged with the newer ones unless it is this many times their size.
-LAYER_RATIO = 2
+_CURRENT = LayeredTable("ratings", f"{RATING_SCHEMA}, delivery_id BIGINT", current_deliveries)
 
 
-def ingest_lines(lines: DataFrame, sink: Sink) -> list[StreamingQuery]:
-    """Append good lines to ``ratings`` and the others to ``rejected_rating_lines``."""
-    return [
-        sink.append(text.parse_ratings(lines), "ratings"),
-        sink.append(text.rejected_ratings(lines), "rejected_rating_lines"),
-    ]
+def ingest_lines(lines: DataFrame, sink: Sink) -> StreamingQuery:
+    """Judge each line once and append it to ``lines``, good and bad ones in separate folders."""
+    judged = text.judge_ratings(lines).withColumn("rejected", F.isnotnull("reason"))
+    return sink.append(judged, "lines", partition_by=["rejected"])
+
+
+def read_ingested(sink: Sink) -> tuple[DataFrame, DataFrame]:
+    """The typed ratings and the quarantined lines that ``ingest_lines`` has committed."""
+    lines = sink.read("lines")
+    ratings = lines.filter("NOT rejected").select(*RATING_COLUMNS)
+    return ratings, lines.filter("rejected").drop("rejected", *RATING_COLUMNS)
 
 
 def tidy_feed(feed: DataFrame, movies: DataFrame, sink: Sink) -> StreamingQuery:
@@ -41,42 +47,22 @@ def drop_redeliveries(feed: DataFrame, sink: Sink) -> StreamingQuery:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
 
-    messages = feed.select(*RATING_COLUMNS)
+    # The state compares bits, in which zero has two forms and NaN has many.
+    rating = F.nanvl(F.col("rating") + 0.0, F.lit(float("nan")))
+    messages = feed.select(*RATING_COLUMNS).withColumn("rating", rating)
     thinned = messages.mapInArrow(drop_local_copies, messages.schema)
     return sink.append(thinned.dropDuplicates(), "messages")
 
 
 def keep_current_ratings(feed: DataFrame, sink: Sink) -> StreamingQuery:
-    """Upsert deliveries into a table of current ratings. Read it with ``read_current_ratings``.
-
-    Rewriting the table for every micro-batch would cost as much as the table is large. A batch's
-    winners are stored as a layer on top instead, and merged only with layers of about their size.
-    A row is thus rewritten, and a reader meets layers, only a logarithmic number of times.
-    """
+    """Upsert deliveries into a layered table. Read it with ``read_current_ratings``."""
 
     def upsert(draft: Draft, batch: DataFrame, previous: Version | None) -> None:
-        layers = dict(previous.details["layers"]) if previous else {}
-        newest = draft.write("changes", current_deliveries(batch))
-        absorbed, size = [], newest.count
-        while layers and next(reversed(layers.values())) <= LAYER_RATIO * size:
-            layer, count = layers.popitem()
-            absorbed.append(layer)
-            size += count
-        if absorbed:
-            together = _read_layers(sink.store, absorbed).unionByName(newest.rows)
-            newest = draft.write("merged", current_deliveries(together))
-        layers[newest.path.removeprefix(f"{sink.store.folder}/")] = newest.count
-        draft.details.update(layers=layers)
+        _CURRENT.add(draft, previous, current_deliveries(batch))
 
     return sink.fold(feed, upsert)
 
 
 def read_current_ratings(store: Store) -> DataFrame:
     """Each user's current rating of each movie, and the ``delivery_id`` that brought it."""
-    layers = list(store.current().details["layers"])
-    rows = _read_layers(store, layers)
-    return current_deliveries(rows) if len(layers) > 1 else rows
-
-
-def _read_layers(store: Store, layers: list[str]) -> DataFrame:
-    return store.spark.read.parquet(*(f"{store.folder}/{layer}" for layer in layers))
+    return _CURRENT.read(store.spark, store.latest())

@@ -1,7 +1,7 @@
 """Where a streaming job writes, exactly once, and how often it looks for input."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -31,12 +31,14 @@ class Sink:
     store: Store
     every: str | None = None
 
-    def append(self, rows: DataFrame, name: str) -> StreamingQuery:
+    def append(
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()
+    ) -> StreamingQuery:
         """Append a stream to the Parquet table ``name``."""
         if not files.is_file(self.store.spark, self._schema_path(name)):
             files.write_text(self.store.spark, self._schema_path(name), rows.schema.json())
         writer = rows.writeStream.format("parquet").option("path", f"{self.store.folder}/{name}")
-        return self._start(writer, name)
+        return self._start(writer.partitionBy(*partition_by), name)
 
     def read(self, name: str, streaming: bool = False) -> DataFrame:
         """The committed rows, if any yet, of a table written by ``append``."""
@@ -48,7 +50,7 @@ class Sink:
     def replace(
         self, totals: DataFrame, write: Callable[[Draft, DataFrame], None]
     ) -> StreamingQuery:
-        """After each micro-batch, publish what ``write`` makes of a whole streaming aggregate."""
+        """After each micro-batch, publish what ``write`` makes of a small streaming aggregate."""
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             draft = self.store.draft()

@@ -12,7 +12,9 @@ BYTES_PER_BATCH = 64 << 30
 
 
 def _reader(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
-    return spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    # By default Spark skips a file that is a week older than the newest, and forgets having read
+    # it.
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
 
 
 def read_feed(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -30,5 +32,9 @@ def read_arriving_lines(
     line_end: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """``file_name`` and ``line_text`` of the text files in a folder."""
+    """``file_name`` and ``line_text`` of the text files in a folder.
+
+    A file is read once, when it appears. While its name begins with ``_`` or ``.`` it counts as
+    still being uploaded, and is read after it has been renamed.
+    """
     return load_lines(_reader(spark, bytes_per_batch), folder, line_end)

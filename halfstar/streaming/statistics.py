@@ -1,5 +1,7 @@
 """Live statistics and models. None has a watermark: a late rating still counts where it belongs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,70 +9,115 @@ from pyspark.sql.streaming import StreamingQuery
 from halfstar.functions.metrics import rmse, total
 from halfstar.functions.ratings import on_scale
 from halfstar.functions.times import LATEST_SECOND, utc_date
-from halfstar.models.effects import (
-    PENALTY,
-    RMSE_TARGET,
-    EffectsModel,
-    movie_effect,
-    number,
-    overall_mean,
-    residual_sum,
-    star_sums,
-    weigh_by_genres,
-)
+from halfstar.jobs.maintenance import add_movie_sums
+from halfstar.models.effects import RMSE_TARGET, EffectsModel, number
 from halfstar.operators.describe import genre_totals, most_rated
 from halfstar.operators.prepare import with_genre_weight, with_title
-from halfstar.sources.store import Draft, Version
+from halfstar.plans.joins import lookup
+from halfstar.sources.layers import LayeredTable, summed_by
+from halfstar.sources.store import Draft, Store, Version
+from halfstar.streaming.ratings import drop_redeliveries
 from halfstar.streaming.sinks import Sink
 
+_GENRE_DAYS = LayeredTable(
+    "daily_genre_stats",
+    "rate_date DATE, genre STRING, n_ratings BIGINT, stars DOUBLE",
+    summed_by("rate_date", "genre"),
+)
+_TITLE_COUNTS = LayeredTable("title_counts", "title STRING, n_rows BIGINT", summed_by("title"))
+_USER_SUMS = LayeredTable(
+    "user_sums", "user_id BIGINT, n_u BIGINT, n_new BIGINT, residual DOUBLE", summed_by("user_id")
+)
+_CHART = "place INT, title STRING, n_ratings BIGINT"
+_DAILY_SCORES = (
+    "received_date DATE, n_rows BIGINT, n_cold BIGINT, rmse DOUBLE, meets_target BOOLEAN"
+)
+
 
 def keep_daily_genre_stats(feed: DataFrame, movies: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep ``daily_genre_stats``: each genre's count and mean per day of rating, from 1970 on."""
+    """Keep each genre's count and sum per day of rating, from 1970 on."""
 
     def add(draft: Draft, batch: DataFrame, previous: Version | None) -> None:
-        days = genre_totals(batch, movies, "rate_date")
-        if previous:
-            days = (
-                days.unionByName(previous.read("daily_genre_stats").drop("mean_rating"))
-                .groupBy("rate_date", "genre")
-                .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("stars").alias("stars"))
-            )
-        draft.write("daily_genre_stats", days.selectExpr("*", "stars / n_ratings AS mean_rating"))
+        _GENRE_DAYS.add(draft, previous, genre_totals(batch, movies, "rate_date"))
 
     dated = feed.filter(F.col("rated_at").between(0, LATEST_SECOND))
     return sink.fold(dated.withColumn("rate_date", utc_date(F.col("rated_at"))), add)
 
 
+def read_daily_genre_stats(store: Store) -> DataFrame:
+    """``n_ratings`` and ``mean_rating`` per ``rate_date`` and ``genre``."""
+    days = _GENRE_DAYS.read(store.spark, store.latest())
+    return days.selectExpr("rate_date", "genre", "n_ratings", "stars / n_ratings AS mean_rating")
+
+
 def keep_most_rated_titles(
     feed: DataFrame, movies: DataFrame, sink: Sink, k: int = 20
 ) -> StreamingQuery:
-    """Keep a ``chart`` of the ``k`` most-rated titles.
+    """Keep a ``chart`` of the ``k`` most-rated titles, under the titles they had on delivery.
 
-    The state is a count per movie. Titles are attached afterwards, so a corrected catalogue applies
-    to past deliveries too.
+    Counts only rise, so the new chart follows from the old one and the titles in the batch.
     """
 
-    def redraw(draft: Draft, counts: DataFrame) -> None:
-        stored = draft.write("movie_counts", counts).rows
-        draft.write("chart", most_rated(with_title(stored, movies), "title", k))
+    def redraw(draft: Draft, batch: DataFrame, previous: Version | None) -> None:
+        per_movie = with_title(batch.groupBy("movie_id").agg(F.count("*").alias("n_rows")), movies)
+        counts = _TITLE_COUNTS.merge(per_movie.drop("movie_id"))
+        counts = _TITLE_COUNTS.add(draft, previous, counts).rows
+        if previous:
+            earlier = _TITLE_COUNTS.parts(draft.spark, previous)
+            if previous.details["k"] >= k:
+                contenders = counts.select("title").union(previous.read("chart").select("title"))
+                same = F.expr("title <=> contender")
+                earlier = earlier.join(contenders.toDF("contender"), same, "left_semi")
+            counts = counts.unionByName(earlier)
+        draft.write("chart", most_rated(counts, "title", k))
+        draft.details.update(k=k)
+
+    return sink.fold(feed, redraw)
 
-    return sink.replace(feed.groupBy("movie_id").agg(F.count("*").alias("n_rows")), redraw)
 
+def read_chart(store: Store) -> DataFrame:
+    """The current chart of ``keep_most_rated_titles``."""
+    return store.read_latest("chart", _CHART)
 
-def keep_movie_effects(
-    feed: DataFrame, movies: DataFrame, sink: Sink, lam: float = PENALTY
-) -> StreamingQuery:
-    """Keep ``movie_effects``. The state is each movie's count and sum, which hold for any mean."""
 
-    def refit(draft: Draft, sums: DataFrame) -> None:
-        stored = draft.write("movie_sums", weigh_by_genres(sums, movies), mu=overall_mean())
-        mu = stored.measures["mu"]
-        effects = stored.rows.select("*", residual_sum(mu)).select(
-            "movie_id", "n_i", number(mu).alias("mu"), movie_effect(lam).alias("b_i")
+def keep_movie_effects(feed: DataFrame, movies: DataFrame, sink: Sink) -> StreamingQuery:
+    """Keep the sums from which ``maintenance.read_movie_effects`` derives the mean and effects."""
+
+    def add(draft: Draft, batch: DataFrame, previous: Version | None) -> None:
+        add_movie_sums(draft, previous, batch, movies)
+
+    return sink.fold(feed, add)
+
+
+def fold_in_users(
+    feed: DataFrame, model: EffectsModel, movies: DataFrame, sink: Sink
+) -> list[StreamingQuery]:
+    """Keep each user's sum of what a fixed model's mean and movie effects leave of their ratings.
+
+    Redeliveries are dropped by a first stream, and a second one adds up its committed messages.
+    """
+
+    def add(draft: Draft, batch: DataFrame, previous: Version | None) -> None:
+        rows = with_genre_weight(lookup(batch, model.movies, "movie_id"), movies)
+        residual = F.col("rating") - number(model.mu) - F.zeroifnull("b_i")
+        sums = rows.groupBy("user_id").agg(
+            F.sum("weight").alias("n_u"),
+            F.sum("weight").alias("n_new"),
+            F.sum(F.col("weight") * residual).alias("residual"),
         )
-        draft.write("movie_effects", effects)
+        _USER_SUMS.add(draft, previous, sums)
+
+    messages = drop_redeliveries(feed.filter(on_scale()), sink)
+    return [messages, sink.fold(sink.read("messages", streaming=True), add)]
 
-    return sink.replace(star_sums(feed), refit)
+
+def read_folded_model(store: Store, model: EffectsModel) -> EffectsModel:
+    """The model with user effects that include the feed, whose part of ``n_u`` is ``n_new``."""
+    shrunk_count = F.col("n_u") + model.lam
+    trained = model.users.select("user_id", "n_u", F.lit(0), F.col("b_u") * shrunk_count)
+    sums = _USER_SUMS.merge(_USER_SUMS.parts(store.spark, store.latest()).union(trained))
+    users = sums.withColumn("b_u", F.col("residual") / shrunk_count).drop("residual")
+    return replace(model, users=users)
 
 
 def monitor_errors(
@@ -101,3 +148,8 @@ def monitor_errors(
         .withColumn("meets_target", F.col("rmse") < target)
     )
     return [scoring, sink.replace(days, lambda draft, scores: draft.write("daily_scores", scores))]
+
+
+def read_daily_scores(store: Store) -> DataFrame:
+    """The current scores of ``monitor_errors``."""
+    return store.read_latest("daily_scores", _DAILY_SCORES)

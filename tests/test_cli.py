@@ -6,6 +6,7 @@ from halfstar.cli import main
 from halfstar.jobs.training import train_effects
 from halfstar.queries import all_queries
 from halfstar.sources.tables import read_tables, table_path
+from halfstar.streaming.ratings import read_ingested
 from halfstar.streaming.sinks import Sink
 from tests.support import assert_rows
 
@@ -42,7 +43,13 @@ def test_ingest_and_watch_load_text_files(out, tmp_path):
     main(["ingest", str(drops), str(catalog), (out / "batch").folder])
     assert_rows((out / "batch").current().read("enriched"), [(1, 2, 3.0, 4, "A (1999)", "x")])
     main(["watch", str(drops), (out / "live").folder])
-    assert_rows(Sink(out / "live").read("ratings"), [(1, 2, 3.0, 4)])
+    assert_rows(read_ingested(Sink(out / "live"))[0], [(1, 2, 3.0, 4)])
+
+    main(["split", (out / "batch").folder, (out / "split").folder, "--tables"])
+    assert (out / "split").current().count("train") == 1
+    options = ["--catalog", str(catalog), "--penalties", "2", "--weightings", "per_rating"]
+    main(["predict", str(drops), (out / "study").folder, *options])
+    assert (out / "study/per_rating/submission").current().details["lam"] == 2
 
 
 def test_score_uses_a_stored_model(spark, small, out):
@@ -51,3 +58,9 @@ def test_score_uses_a_stored_model(spark, small, out):
     main(["score", model.folder, table_path(small, "holdout_ratings"), scored.folder])
     predictions = scored.current().read("predictions")
     assert predictions.count() > 0 == predictions.filter("pred_fallback IS NULL").count()
+
+
+def test_expired_lists_old_versions_and_deletes_none(out, capsys):
+    versions = [out.draft().commit() for _ in range(3)]
+    main(["expired", out.folder, "--keep", "2"])
+    assert capsys.readouterr().out.split() == [versions[0].path] and out.version(1) == versions[0]

@@ -4,19 +4,26 @@ The release files written here, with their broken lines, are made up for the tes
 """
 
 import math
+import os
+import shutil
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.errors import DataCheckError
 from halfstar.jobs import ingest, maintenance, selection, study
+from halfstar.jobs.promotion import ModelRegistry
+from halfstar.jobs.releases import StoredRelease, TextRelease, ZippedRelease
 from halfstar.jobs.selection import ModelSelection, read_leaderboard, read_submission
-from halfstar.jobs.snapshots import RatingSets, load_snapshot, split_archives
+from halfstar.jobs.snapshots import RatingSets, load_snapshot, split_release
+from halfstar.jobs.training import score_pairs, train_genre_effects
 from halfstar.models.effects import EffectsModel, TrainingSet
 from halfstar.queries import loading, preparation, tuning
 from halfstar.sources.store import Draft
-from halfstar.sources.tables import RATING_COLUMNS, read_tables
+from halfstar.sources.tables import RATING_COLUMNS, read_tables, table_path
 from halfstar.sources.text import read_lines
 from tests.support import (
     assert_matches_sql,
@@ -86,16 +93,16 @@ def test_split_pools_archives_and_follows_new_uploads(out, tmp_path):
     (uploads / "b.zip").write_bytes(zipped(("movies.dat", "1::A (1999)::x")))
     (uploads / "c.zip").write_bytes(b"not a zip file")
 
-    split = split_archives(str(uploads), out)
+    split = split_release(ZippedRelease(str(uploads)), out)
     stored = load_snapshot(split)
     enriched = [(*row, *(("A (1999)", "x") if row[1] else (None, None))) for row in rows]
     assert_rows(stored.drop("split_name", "drawn"), enriched)
     assert stored.filter("drawn").count() == split.count("validation") == math.ceil(95 / 10)
     assert (split.count("damaged_archives"), split.count("rejected_rating_lines")) == (1, 1)
 
-    assert split_archives(str(uploads), out).number == split.number
+    assert split_release(ZippedRelease(str(uploads)), out).number == split.number
     (uploads / "d.zip").write_bytes(zipped(("ratings.dat", lines)))
-    assert load_snapshot(split_archives(str(uploads), out)).count() == 190
+    assert load_snapshot(split_release(ZippedRelease(str(uploads)), out)).count() == 190
 
 
 def test_predictions_from_archives_survive_a_stop(small, out, tmp_path, monkeypatch):
@@ -103,14 +110,15 @@ def test_predictions_from_archives_survive_a_stop(small, out, tmp_path, monkeypa
     uploads.mkdir()
     for row in pandas_table(small, "release_archives").itertuples():
         (uploads / f"{row.archive_id}.zip").write_bytes(row.zip_bytes)
+    release = ZippedRelease(str(uploads))
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(selection, "best_penalty", stop)
-        study.predict_from_archives(str(uploads), out)
+        study.predict(release, out)
     assert (out / "sweeps").latest() is None
-    submission = study.predict_from_archives(str(uploads), out)
+    submission = study.predict(release, out)["per_genre"]
 
-    stages = study.run_study(str(uploads), out)
+    stages = study.run_study(release, out)
     assert {name for name, version in stages.items() if version.number != 1} == {"sweeps"}
     assert set(stages) == {path.name for path in Path(out.folder).iterdir()}
 
@@ -125,7 +133,7 @@ def test_predictions_from_archives_survive_a_stop(small, out, tmp_path, monkeypa
 
     monkeypatch.setattr(TrainingSet, "of", stop)
     monkeypatch.setattr(Draft, "write", stop)
-    assert study.run_study(str(uploads), out) == stages
+    assert study.run_study(release, out) == stages
 
 
 def test_models_are_compared_on_a_split_of_the_history(spark, awkward, out, tmp_path):
@@ -151,8 +159,10 @@ def test_a_stop_while_publishing_leaves_the_earlier_model(spark, small, out, mon
 
 
 def test_a_missing_prediction_is_not_published(spark, small, out, monkeypatch):
-    complete = TrainingSet.user_effects
-    monkeypatch.setattr(TrainingSet, "user_effects", lambda *args: complete(*args).limit(5))
+    save = EffectsModel.save
+    monkeypatch.setattr(
+        EffectsModel, "save", lambda fit, draft: save(replace(fit, users=fit.users.limit(5)), draft)
+    )
     models = ModelSelection(RatingSets.from_folder(spark, small), out, [2.0])
     for stage in ("submission", "leaderboard"):
         with pytest.raises(DataCheckError, match="missing"):
@@ -173,11 +183,101 @@ def test_a_catalogue_with_repeated_ids_is_not_published(spark, out):
     assert out.current().number == 1
 
 
-def test_movie_sums_do_not_depend_on_how_loads_are_cut_or_repeated(spark, awkward, out):
-    ratings, feed, movies = read_tables(spark, awkward, "ratings", "rating_feed", "movies")
-    maintenance.store_movie_sums(ratings, movies, out)
-    for part in (2, 0, 2, 1, 0):
-        load = feed.filter(F.pmod("delivery_id", F.lit(3)) == part)
-        stored = maintenance.add_to_movie_sums(load, f"load {part}", movies, out)
-    effects = maintenance.effects_from_sums(stored)
-    assert_matches_sql(effects, awkward, loading.REFRESH_MOVIE_SUMS_SQL)
+def test_movie_sums_follow_added_touched_and_repeated_files(spark, awkward, out, tmp_path):
+    data_dir, feed = tmp_path / "data", pq.read_table(table_path(awkward, "rating_feed"))
+    folder = Path(table_path(str(data_dir), "rating_feed"))
+    folder.mkdir(parents=True)
+    for table in ("ratings", "holdout_ratings", "movies"):
+        shutil.copy(table_path(awkward, table), data_dir)
+
+    def assert_fresh_fit(tables):
+        effects = loading.refresh_movie_sums(spark, str(data_dir), out.folder)
+        assert_matches_sql(effects, str(tables), loading.REFRESH_MOVIE_SUMS_SQL)
+
+    pq.write_table(feed[:300], folder / "a.parquet")
+    assert_fresh_fit(data_dir)
+    pq.write_table(feed[300:], folder / "b.parquet")
+    assert_fresh_fit(awkward)
+    os.utime(folder / "a.parquet")
+    pq.write_table(feed[100:400], folder / "sent again.parquet")
+    assert_fresh_fit(awkward)
+
+
+def test_a_load_of_one_rating_writes_one_row(spark, awkward, out):
+    [history] = read_tables(spark, awkward, "ratings")
+    n_before = maintenance.read_ratings(maintenance.store_current_ratings(history, out)).count()
+    version = maintenance.upsert_ratings(frame(spark, [(9001, 9001, 2.0, 5)], "ratings"), out)
+    assert sum(map(version.count, version.tables)) == 1
+    ratings = maintenance.read_ratings(version)
+    assert_rows(ratings.filter("outcome != 'unchanged'"), [(9001, 9001, 2.0, 5, "updated")])
+    assert ratings.count() == n_before
+
+
+def test_catalogue_lines_are_divided_by_whether_they_have_an_id(spark, out):
+    lines = [(1, "f", "7::A::x"), (2, "f", "id::title"), (3, "g", ""), (4, "g", "08")]
+    stored = ingest.ingest_catalog(frame(spark, lines, "catalog_lines"), out)
+    entries = [(*lines[0], "7", 7, "A", "x"), (*lines[3], "08", 8, "", "")]
+    rejected = [(*lines[1], "id", None, "title", ""), (*lines[2], "", None, "", "")]
+    assert_rows(stored.read("entries"), entries)
+    assert_rows(stored.read("rejected_lines"), rejected)
+
+
+def test_text_tables_and_archives_give_the_same_predictions(spark, small, out, tmp_path):
+    members = {
+        name: "\n".join(pandas_table(small, table).line_text)
+        for name, table in {"ratings.dat": "rating_lines", "movies.dat": "catalog_lines"}.items()
+    }
+    for name, content in members.items():
+        (tmp_path / name).write_text(content)
+    (tmp_path / "all.zip").write_bytes(zipped(*members.items()))
+    files = [str(tmp_path / name) for name in members]
+    ingest.ingest_release(*(read_lines(spark, path) for path in files), out / "ingested")
+    releases = {
+        "text": TextRelease(*files),
+        "tables": StoredRelease((out / "ingested").folder),
+        "zipped": ZippedRelease(str(tmp_path / "all.zip")),
+    }
+    options = study.StudyOptions(share=0.2, penalties=[7, 3], weightings=["per_rating"])
+    first, *others = (
+        read_submission(study.predict(release, out / name, options)["per_rating"])
+        for name, release in releases.items()
+    )
+    for other in others:
+        assert_rows(other, tuples(first))
+
+    sets = RatingSets.from_split((out / "text" / "split").current())
+    folder = as_data_folder(replace(sets, movies=sets.movies.limit(0)), tmp_path / "sets")
+    sql = tuning.FINAL_MODEL_PREDICTIONS_SQL.replace("range(41)", "(VALUES (12), (28))")
+    assert_matches_sql(first.drop("rated_at"), folder, sql)
+
+
+def test_a_genre_model_is_not_scored_without_its_catalogue(spark, small, out):
+    ratings, movies = read_tables(spark, small, "ratings", "movies")
+    train_genre_effects(ratings, movies, out / "model")
+    with pytest.raises(ValueError, match="catalogue"):
+        score_pairs(ratings, out / "model", out / "scored")
+
+
+def test_a_better_candidate_is_promoted_once_when_finished(spark, out, tmp_path, monkeypatch):
+    history = [(user, movie, 3.0, 1) for user in range(6) for movie in range(3) if user or movie]
+    tables = {
+        "ratings": history,
+        "rating_feed": [(user, user, 0, 5.0, 2, None) for user in range(1, 6)],
+        "holdout_ratings": [(0, 0, 5.0, 3)],
+        "movies": [],
+    }
+    data_dir, registry = write_tables(tmp_path / "data", tables), ModelRegistry(out)
+    serve = ModelRegistry.serve
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(ModelRegistry, "serve", lambda *a: serve(*a) if a[1] == "current" else stop())
+        tuning.retrain_and_promote(spark, data_dir, out.folder)
+    assert registry.serving() == (out / "current").current()
+
+    for _ in range(2):
+        comparison = tuning.retrain_and_promote(spark, data_dir, out.folder)
+        assert_matches_sql(comparison, data_dir, tuning.RETRAIN_AND_PROMOTE_SQL)
+        assert registry.serving() == (out / "candidate").current()
+        assert (out / "serving").current().number == 2
+    pair = frame(spark, tables["holdout_ratings"], "ratings")
+    served = score_pairs(pair, out, out / "scored").read("predictions").first().pred
+    assert served > registry.load("current").predict(pair).first().pred == 3.0

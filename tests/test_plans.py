@@ -15,6 +15,7 @@ from halfstar.sources.tables import read_table, read_tables
 from halfstar.streaming.ratings import tidy_feed
 from halfstar.streaming.sinks import Sink
 from halfstar.streaming.sources import read_feed
+from tests.support import write_tables
 
 N_ROWS = 60_000
 
@@ -24,6 +25,45 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def rows_scanned(spark, action) -> int:
+    """The number of rows that all jobs of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        store, nothing = context.statusStore(), spark._jvm.java.util.ArrayList()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = store.stageList(nothing, False, False, no_quantiles, nothing).take(300)
+        return {(s := stages.apply(n)).stageId(): s.inputRecords() for n in range(stages.size())}
+
+    last_before = max(so_far(), default=-1)
+    action()
+    return sum(n_rows for stage, n_rows in so_far().items() if stage > last_before)
+
+
+@pytest.fixture(scope="module")
+def dense(tmp_path_factory) -> str:
+    """A data folder whose ratings far outnumber its users and movies."""
+    ratings = [(n % 100, n % 97, 0.5 + n % 10 / 2, n) for n in range(N_ROWS)]
+    tables = {"ratings": ratings, "holdout_ratings": ratings[:50], "movies": []}
+    return write_tables(tmp_path_factory.mktemp("dense"), tables)
+
+
+@pytest.mark.parametrize(
+    ("query", "n_passes"),
+    [
+        # The ratings twice, once for their stars alone, and their grouped copy four times.
+        (preparation.holdout_split, 6),
+        (tuning.model_leaderboard, 3),
+        (tuning.yearly_backtest, 3),
+        (exploration.exploration_report, 4),
+    ],
+)
+def test_the_ratings_are_read_only_a_few_times(spark, dense, query, n_passes):
+    n_scanned = rows_scanned(spark, lambda: query(spark, dense).toArrow())
+    assert N_ROWS <= n_scanned < (n_passes + 0.5) * N_ROWS
+
+
 @pytest.fixture
 def skewed(spark, configure):
     """Rows of which a third have one key, in a session scaled down to behave like a cluster."""

@@ -1,6 +1,7 @@
 """The streaming jobs must end in the same tables however the feed is cut, ordered or replayed."""
 
 import inspect
+import os
 import shutil
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from halfstar.sources.tables import read_table, table_path
 from halfstar.streaming import ratings, statistics
 from halfstar.streaming.sinks import Sink
 from halfstar.streaming.sources import read_arriving_lines, read_feed
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, write_tables
 
 JOBS = [name for name, _ in inspect.getmembers(live) if name.startswith("stream_")]
 
@@ -44,8 +45,11 @@ def test_restart_with_a_replayed_batch_and_new_files(spark, awkward, out, tmp_pa
         shutil.copy(table_path(awkward, table), data_dir)
     feed = Path(table_path(data_dir, "rating_feed"))
 
+    feed.mkdir()
+    before_any_file = job(spark, data_dir, out.folder)
+    assert before_any_file.isEmpty() or name == "stream_fold_in_users"
     deliver(awkward, feed, range(1), 3)
-    job(spark, data_dir, out.folder)
+    assert job(spark, data_dir, out.folder).dtypes == before_any_file.dtypes
     forget_last_commit(out.folder)
     deliver(awkward, feed, range(1, 3), 3)
     sql = getattr(live, f"{name.upper()}_SQL")
@@ -57,8 +61,11 @@ def test_current_ratings_keep_few_layers_over_many_batches(spark, awkward, out,
     feed = read_feed(spark, str(tmp_path / "feed"), bytes_per_batch=1)
     ratings.keep_current_ratings(feed, Sink(out))
 
-    layers = [len(out.version(number).details["layers"]) for number in range(1, 13)]
+    layers = [len(out.version(number).details["layers"]["ratings"]) for number in range(1, 13)]
     assert 1 < max(layers) <= 4
+    assert len(out.expired()) >= 8
+    for path in out.expired():
+        shutil.rmtree(path)
     assert_matches_sql(ratings.read_current_ratings(out), awkward, live.STREAM_CURRENT_RATINGS_SQL)
 
 
@@ -87,6 +94,26 @@ def test_text_files_are_loaded_once_as_they_arrive(spark, out, tmp_path):
     (folder / "b.dat").write_text("5::6::0.5::NA")
     ratings.ingest_lines(read_arriving_lines(spark, str(folder)), sink)
 
-    assert_rows(sink.read("ratings"), [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (5, 6, 0.5, None)])
-    rejected = [(f"file:{folder}/a.dat", "broken", "field_count")]
-    assert_rows(sink.read("rejected_rating_lines"), rejected)
+    accepted, rejected = ratings.read_ingested(sink)
+    assert_rows(accepted, [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (5, 6, 0.5, None)])
+    assert_rows(rejected, [(f"file:{folder}/a.dat", "broken", "field_count")])
+
+
+@pytest.mark.parametrize("job", [live.stream_movie_effects, live.stream_most_rated_titles])
+def test_one_delivery_writes_one_row_beside_the_chart(spark, awkward, out, tmp_path, job):
+    shutil.copy(table_path(awkward, "movies"), tmp_path)
+    feed = Path(table_path(str(tmp_path), "rating_feed"))
+    deliver(awkward, feed, range(1), 1)
+    job(spark, str(tmp_path), out.folder)
+    pq.write_table(arrow_table([(-1, 1, 1, 3.0, 0, None)], "rating_feed"), feed / "old.parquet")
+    os.utime(feed / "old.parquet", (1e9, 1e9))
+    job(spark, str(tmp_path), out.folder)
+    version = out.version(2)
+    assert sum(version.count(name) for name in version.tables if name != "chart") == 1
+
+
+def test_both_zeros_are_one_message(spark, out, tmp_path):
+    feed = [(1, 1, 1, 0.0, 5, None), (2, 1, 1, -0.0, 5, None), (3, 1, 1, None, 5, None)]
+    data_dir = write_tables(tmp_path / "data", {"rating_feed": feed})
+    messages = live.stream_drop_redeliveries(spark, data_dir, out.folder)
+    assert_rows(messages, [(1, 1, 0.0, 5), (1, 1, None, 5)])

@@ -1,6 +1,7 @@
 """From raw documents to a plan of packed training sequences.
 
-Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return rows of ``documents``.
+Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return rows of
+``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -9,10 +9,3 @@ docstring says otherwise:
 - texts are processed whole, however long. A task holds a few megabytes of text at a time, or one
   document if that is longer, and needs a small multiple of that as memory.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks get this package's code with their closures, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

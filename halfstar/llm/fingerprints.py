@@ -4,9 +4,9 @@ Each paragraph is hashed to a wide vector, and a fingerprint is the sum of these
 2^16 (Bellare and Micciancio, 1997; Lewi and others, 2019). It does not depend on the order of the
 paragraphs, and inserting or deleting one needs only that paragraph.
 
-Half of the lanes are uniform and make collisions infeasible. The others hold a random sign times the
-root of the paragraph's length, so their cosine estimates the share of text that two documents have
-in common, with a standard error of 1/16 at most.
+Half of the lanes are uniform and make collisions infeasible. The others hold a random sign times
+the root of the paragraph's length, so their cosine estimates the share of text that two documents
+have in common, with a standard error of 1/16 at most.
 """
 
 import hashlib
@@ -65,7 +65,8 @@ def _update(fingerprinted: Column | str, paragraphs: Column | str, sign: int) ->
 
 def _paragraph_vectors(paragraphs: tuple[bytes, ...]) -> np.ndarray:
     n_uniform = UNIFORM_LANES * LANE.itemsize
-    stream = b"".join(hashlib.shake_128(p).digest(n_uniform + SIGNED_LANES // 8) for p in paragraphs)
+    n_bytes = n_uniform + SIGNED_LANES // 8
+    stream = b"".join(hashlib.shake_128(paragraph).digest(n_bytes) for paragraph in paragraphs)
     random = np.frombuffer(stream, np.uint8).reshape(len(paragraphs), -1)
     weights = np.rint(np.sqrt([len(paragraph) for paragraph in paragraphs])).astype(LANE)
     signs = np.unpackbits(random[:, n_uniform:], axis=1).astype(LANE) * 2 - 1

@@ -3,10 +3,11 @@
 Documents with equal sets are represented by one of them. Representatives that share one of their
 ``signatures`` form a bucket, and candidates from the buckets are verified on their whole sets.
 
-Buckets are never expanded to all pairs. Each first compares its most typical member with the others,
-which connects a group of near copies of any size. Buckets whose members are still in several groups
-go on with further pivots from outside their largest group, ever more at a time, and skip pairs that
-are already connected. Every pair is thus verified, ruled out by a bound, or connected anyway.
+Buckets are never expanded to all pairs. Each first compares its most typical member with the
+others, which connects a group of near copies of any size. Buckets whose members are still in
+several groups go on with further pivots from outside their largest group, ever more at a time, and
+skip pairs that are already connected. Every pair is thus verified, ruled out by a bound, or
+connected anyway.
 """
 
 from collections.abc import Iterator
@@ -72,15 +73,17 @@ class JaccardJoin:
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and which documents have each set.
 
-        The first table has ``left_id``, ``right_id`` and ``similarity`` for pairs of sets, each named
-        by its smallest ``doc_id``. The second gives every ``doc_id`` that name as ``set_id``. Links
-        grow with the square of a group of near copies, so prefer ``components`` where it will do.
+        The first table has ``left_id``, ``right_id`` and ``similarity`` for pairs of sets, each
+        named by its smallest ``doc_id``. The second gives every ``doc_id`` that name as ``set_id``.
+        Links grow with the square of a group of near copies, so prefer ``components`` where it will
+        do.
         """
         with workspace(docs.sparkSession):
             documents, sets = self._sets(docs, DocumentKey.of(docs))
             found, _ = self._search(sets, skip_connected=False)
             names = documents.filter("key = first.key").select("key", "doc_id").distinct()
-            named = lookup(lookup(found, names.toDF("a", "a_id"), "a"), names.toDF("b", "b_id"), "b")
+            named = lookup(found, names.toDF("a", "a_id"), "a")
+            named = lookup(named, names.toDF("b", "b_id"), "b")
             pairs = named.selectExpr(
                 "least(a_id, b_id) AS left_id",
                 "if(a_id <=> least(a_id, b_id), b_id, a_id) AS right_id",
@@ -102,7 +105,8 @@ class JaccardJoin:
         """Every row with the ``first`` document and the size of its component."""
         documents, sets = self._sets(docs, key)
         _, roots = self._search(sets, skip_connected=True)
-        rooted = materialize(_with_root(documents.withColumn("set", F.col("first.key")), roots, "set"))
+        documents = documents.withColumn("set", F.col("first.key"))
+        rooted = materialize(_with_root(documents, roots, "set"))
         groups = rooted.groupBy("root").agg(
             F.min("first").alias("first"), F.count("*").alias("component_size")
         )
@@ -118,7 +122,8 @@ class JaccardJoin:
         profiles = shingles.profiles(texts, self.width).withColumn("digest", identity)
         profiles = save_scratch(profiles, n_tokens=F.sum("size"))
         firsts = profiles.rows.groupBy("digest").agg(F.min(id_order("key")).alias("first"))
-        documents = materialize(profiles.rows.join(materialize(firsts), "digest", "left").drop("digest"))
+        with_first = profiles.rows.join(materialize(firsts), "digest", "left")
+        documents = materialize(with_first.drop("digest"))
 
         representatives = documents.filter("key = first.key").select("key", "size").distinct()
         tokens = shingles.shared_tokens(texts, self.width, profiles.measures["n_tokens"] or 0)
@@ -149,12 +154,12 @@ class JaccardJoin:
             before, members = members, _with_outside_pivots(remaining, roots, n_pivots)
             before.discard()
             remaining = members.rows.filter("NOT is_pivot")
-            pivots = members.rows.filter("is_pivot").select("signature", F.struct("*").alias("pivot"))
+            pivots = members.rows.filter("is_pivot").selectExpr("signature", "struct(*) AS pivot")
             candidates = members.rows.join(pivots, "signature").filter("root != pivot.root")
         return union_all(found), roots
 
     def _with_typical_pivots(self, postings: DataFrame) -> DataFrame:
-        """The members of shared buckets that could link with the smallest, each with its ``pivot``."""
+        """The members of shared buckets that could link with the smallest, with their ``pivot``."""
         buckets = postings.groupBy("signature").agg(
             F.count("*").alias("n_members"), F.min("size").alias("least_size")
         )

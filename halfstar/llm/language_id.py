@@ -1,4 +1,4 @@
-"""Language identification: a text is in the language whose ``ppm`` model codes it in fewest bits."""
+"""Language identification: a text's language is the one whose ``ppm`` code for it is shortest."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -57,7 +57,8 @@ class LanguageModel:
         levels = by_language.applyInArrow(grow, f"lang STRING, depth BIGINT, {_LEVEL}").toArrow()
         trees: dict[str, list[ppm.Level]] = {}
         for row in levels.sort_by([("lang", "ascending"), ("depth", "ascending")]).to_batches(1):
-            contexts, grams, *weights = (row[name].flatten().to_numpy() for name in ppm.Level._fields)
+            parts = (row[name].flatten().to_numpy() for name in ppm.Level._fields)
+            contexts, grams, *weights = parts
             level = ppm.Level(contexts.view(np.uint64), grams.view(np.uint64), *weights)
             trees.setdefault(row["lang"][0].as_py(), []).append(level)
         return cls(order, trees)

@@ -27,7 +27,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """The maximal runs that ``remove_repeated_lines`` deletes, and where each occurred first.
 
     Returns ``doc_id``, ``position`` and ``n_lines``, and ``source_id`` and ``source_position``.
-    Positions count a document's non-blank lines from 0. Runs may overlap, but none contains another.
+    Positions count a document's non-blank lines from 0. Runs may overlap, but none contains
+    another.
     """
     with workspace(docs.sparkSession):
         runs = _runs(docs, DocumentKey.of(docs), min_lines)
@@ -144,7 +145,8 @@ def suffix_ranks(lines: DataFrame) -> tuple[DataFrame, int]:
         with scratch_scope():
             ahead = F.when(F.col("length") > step, F.lead("rank", step).over(in_document))
             halves = ranked.rows.withColumn("back", ahead.otherwise(0))
-            doubled = _rank_by(materialize(halves.withColumnRenamed("rank", "front")), "front", "back")
+            halves = materialize(halves.withColumnRenamed("rank", "front"))
+            doubled = _rank_by(halves, "front", "back")
             if doubled.measures["n_ranks"] == ranked.measures["n_ranks"]:
                 break
             ranked.discard()

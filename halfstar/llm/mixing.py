@@ -4,9 +4,9 @@ A source with the share p of all tokens gets a weight in proportion to p^exponen
 keeps the corpus as it is, and 0 weighs all sources alike. It is lowered, by bisection, until the
 weights reach a target entropy or the smallest source would be repeated too often.
 
-A source's budget is then filled epoch by epoch. Its documents are hashed into small blocks, and each
-epoch walks through the blocks in a permutation of its own. Only the blocks' token counts are ever
-put in order, shelf by shelf, so no source is sorted or summed in one task.
+A source's budget is then filled epoch by epoch. Its documents are hashed into small blocks, and
+each epoch walks through the blocks in a permutation of its own. Only the blocks' token counts are
+ever put in order, shelf by shelf, so no source is sorted or summed in one task.
 """
 
 import math
@@ -61,7 +61,7 @@ class TemperatureMix:
 
     def __post_init__(self) -> None:
         if not 0 <= self.target_entropy <= 1 or self.max_epochs <= 0 or self.docs_per_block < 1:
-            raise ValueError("target_entropy must be 0 to 1, max_epochs and docs_per_block positive")
+            raise ValueError("need a target_entropy from 0 to 1, and positive limits")
 
     def apply(self, docs: DataFrame, n_tokens: Column) -> Mixture:
         """Mix ``docs`` by their ``source``, where each row has ``n_tokens``.
@@ -69,7 +69,8 @@ class TemperatureMix:
         A row is drawn whole if it starts within the budget, so a source overshoots by less than one
         document. A null source is a source like any other. Rows without tokens are never drawn, and
         repeated rows count and are drawn separately. The result depends only on ``seed`` and on the
-        rows' source, ``doc_id`` and size. Raises ``ValueError`` if the budget alone breaks the limit.
+        rows' source, ``doc_id`` and size. Raises ``ValueError`` if the budget alone breaks the
+        limit.
         """
         size = n_tokens.cast("long")
         with workspace(docs.sparkSession):
@@ -125,7 +126,7 @@ class TemperatureMix:
         return F.xxhash64(F.lit(self.seed), "doc_id", size)
 
     def _visits(self, sizes: DataFrame, sources: DataFrame) -> DataFrame:
-        """For each ``source`` and ``block``, the ``epoch`` and token ``start`` of its ``visits``."""
+        """Per ``source`` and ``block``, the ``epoch`` and token ``start`` of its ``visits``."""
         block = F.pmod(self._lot(F.col("n_tokens")), F.col("plan.n_blocks")).alias("block")
         n_epochs = F.expr("(plan.budget + plan.n_tokens - 1) DIV plan.n_tokens").cast("int")
         blocks = materialize(
@@ -158,7 +159,8 @@ class TemperatureMix:
         own_size, plan, block, skip, visit = map(F.col, names)
         size_name, plan_name, block_name, skip_name, visit_name = names
 
-        rows = attach_stored(docs.withColumn(size_name, size), sources, plan_name, source=F.col("source"))
+        rows = docs.withColumn(size_name, size)
+        rows = attach_stored(rows, sources, plan_name, source=F.col("source"))
         number = F.pmod(self._lot(own_size), plan["n_blocks"]).alias("block")
         # The generator keeps the filter from counting each text's tokens a second time.
         home = F.explode(F.when(own_size > 0, F.array(F.struct("source", number))))

@@ -72,7 +72,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, shard_size: int = 1
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """For each ``sequence_id``: its ``ids``, their ``length``, and each piece's document and offset."""
+    """Per ``sequence_id``: ``ids``, their ``length``, and each piece's document and offset."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     gathered = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))

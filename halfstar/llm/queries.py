@@ -59,7 +59,7 @@ WITH split AS (
 ),
 words AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
@@ -73,7 +73,8 @@ edged AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256,
        count(*) FILTER (opens) AS n_repeats
 FROM documents LEFT JOIN edged USING (doc_id) GROUP BY doc_id
 """
@@ -135,7 +136,8 @@ pairs AS (
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ),
 copies AS (
-    SELECT *, count(next_line) OVER (PARTITION BY line, next_line ORDER BY doc_id, place) > 1 AS late
+    SELECT *,
+           count(next_line) OVER (PARTITION BY line, next_line ORDER BY doc_id, place) > 1 AS late
     FROM pairs
 ),
 judged AS (
@@ -144,7 +146,8 @@ judged AS (
     FROM copies
 )
 SELECT doc_id, count(removed) AS n_lines, count(*) FILTER (removed) AS n_removed,
-       coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NOT true), '') AS kept_text
+       coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NOT true), '')
+           AS kept_text
 FROM lines LEFT JOIN judged USING (doc_id, place) GROUP BY doc_id
 """
 

@@ -33,7 +33,8 @@ _POSTINGS = "token BIGINT, keys ARRAY<BIGINT>, is_complete BOOLEAN"
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct tokens of each text in a row, and how many each text has.
 
-    A-Z count as lower case. A text of fewer than ``width`` words is one shingle, unless it has none.
+    A-Z count as lower case. A text of fewer than ``width`` words is one shingle, unless it has
+    none.
     """
     words = texts.lower().words()
     padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], width), 0)
@@ -58,7 +59,8 @@ def shared_tokens(texts: DataFrame, width: int, n_tokens: int) -> DataFrame:
     """
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(math.ceil(n_tokens / TOKENS_PER_BUCKET), n_partitions)
-    # Salting depends on what is sent together, so a retried task must see its rows in the same order.
+    # Salting depends on what is sent together, so a retried task must see its rows in the same
+    # order.
     ordered = texts.select("key", "text").sortWithinPartitions("key")
     blocks = run_kernel(ordered, partial(_deal_tokens, width=width, n_buckets=n_buckets), _BLOCK)
     buckets = blocks.repartition("bucket").sortWithinPartitions("bucket")
@@ -83,16 +85,19 @@ def _deal_tokens(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int)
     def postings() -> Iterator[np.ndarray]:
         for batch in arrays.text_slices(batches):
             tokens, sizes = shingle_sets(Texts.of(batch["text"]), width)
-            yield np.column_stack([tokens.view(np.int64), np.repeat(batch["key"].to_numpy(), sizes)])
+            keys = np.repeat(batch["key"].to_numpy(), sizes)
+            yield np.column_stack([tokens.view(np.int64), keys])
 
     for parts in arrays.gather(postings(), TOKENS_PER_SEND):
         tokens, keys = np.ascontiguousarray(np.concatenate(parts).T)
         buckets = tokens % n_buckets
         by_token = tokens.argsort()
         starts, counts = arrays.runs(tokens[by_token])
-        # Two postings at least go away together, so that either bucket can tell the token is shared.
+        # Two postings at least go away together, so that either bucket can tell the token is
+        # shared.
         hot = counts >= POSTINGS_AT_HOME + 2
-        away = by_token[arrays.ranges(starts[hot] + POSTINGS_AT_HOME, counts[hot] - POSTINGS_AT_HOME)]
+        surplus = arrays.ranges(starts[hot] + POSTINGS_AT_HOME, counts[hot] - POSTINGS_AT_HOME)
+        away = by_token[surplus]
         buckets[away] = arrays.scramble(tokens[away] + keys[:1]).view(np.int64) % n_buckets
 
         order = buckets.astype(np.min_scalar_type(n_buckets)).argsort(kind="stable")
@@ -106,7 +111,7 @@ def _sieve(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[tuple]
     for batch in arrays.whole_groups(batches, "bucket"):
         for first, n_blocks in zip(*arrays.runs(batch["bucket"].to_numpy())):
             blocks = batch.slice(first, n_blocks)
-            tokens, keys = (Texts.of(blocks[name]).data.view(np.int64) for name in ("tokens", "keys"))
+            tokens, keys = (Texts.of(blocks[n]).data.view(np.int64) for n in ("tokens", "keys"))
             order = tokens.argsort()
             starts, counts = arrays.runs(tokens[order])
             starts, counts = starts[counts > 1], counts[counts > 1]

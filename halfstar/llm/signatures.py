@@ -42,8 +42,8 @@ class PrefixScheme:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For arranged sets in a row: signatures, their sets, and their reach.
 
-        A set has ``sizes[i]`` tokens, of which the ``counts[i]`` that also occur elsewhere are given.
-        The reach is the largest overlap with a partner that shares no earlier signature.
+        A set has ``sizes[i]`` tokens, of which the ``counts[i]`` that also occur elsewhere are
+        given. The reach is the largest overlap with a partner that shares no earlier signature.
 
         A pair meets at the number of cells of its smaller set, so a set also signs for the numbers
         that its smaller partners may have.

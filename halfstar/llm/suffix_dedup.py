@@ -71,7 +71,8 @@ def _repeats(texts: DataFrame, length: int, sort: MergeSort) -> DataFrame:
     splitters = sort.splitters(_sample(texts, length, sort.sampling_step))
     scanned = sort.scan(texts, source, splitters, partial(_read_intervals, length=length), _SPAN)
     found = save_scratch(scanned, n_open=F.count("suffix"))
-    settled, undecided = found.rows.filter("suffix IS NULL"), found.rows.filter("suffix IS NOT NULL")
+    settled = found.rows.filter("suffix IS NULL")
+    undecided = found.rows.filter("suffix IS NOT NULL")
     if not found.measures["n_open"]:
         return settled
 

@@ -131,7 +131,7 @@ class MergeSort:
     def splitters(self, sample: DataFrame) -> list[bytes]:
         """Evenly spaced values of the ``suffix`` column of a sample."""
         with scratch_scope():
-            stored = save_scratch(sample.select("suffix", F.monotonically_increasing_id().alias("n")))
+            stored = save_scratch(sample.selectExpr("suffix", "monotonically_increasing_id() AS n"))
             step = max(self.run_size // self.sampling_step, math.ceil(stored.count / MAX_RANGES))
             if stored.count < step:
                 return []
@@ -174,7 +174,11 @@ def _route(run: Run, origin: int, stride: int) -> tuple:
 
 
 def _sort_runs(
-    batches: Iterator[pa.RecordBatch], source: SuffixSource, bounds: Broadcast, size: int, stride: int
+    batches: Iterator[pa.RecordBatch],
+    source: SuffixSource,
+    bounds: Broadcast,
+    size: int,
+    stride: int,
 ) -> Iterator[tuple]:
     origin = TaskContext.get().partitionId()
     for tables in arrays.gather(source(batches), size):

@@ -25,8 +25,8 @@ class Encoder:
     """A ``tokenizers`` tokenizer, sent to each worker once. It adds no special tokens.
 
     With ``by_word``, each distinct word is tokenized once and a worker remembers up to
-    ``CACHED_WORDS`` of them, which is several times faster. That gives the same ids if the tokenizer
-    splits at white space and drops it.
+    ``CACHED_WORDS`` of them, which is several times faster. That gives the same ids if the
+    tokenizer splits at white space and drops it.
     """
 
     shared: Broadcast

@@ -1,11 +1,11 @@
 """Filtering web captures by a block list as it stood when each page was fetched.
 
-The list is a log of dated entries. They become validity intervals, each lasting until the next entry
-for the same rule, and an as-of join finds the interval that holds a capture's fetch time.
+The list is a log of dated entries. They become validity intervals, each lasting until the next
+entry for the same rule, and an as-of join finds the interval that holds a capture's fetch time.
 
-That join has two steps, both equi-joins in which Spark can split a hot host. A rule's history is cut
-into pages of a few days. The rule's directory, with one time for each page, names the page that was
-current at the fetch, and only that page's intervals are looked at.
+That join has two steps, both equi-joins in which Spark can split a hot host. A rule's history is
+cut into pages of a few days. The rule's directory, with one time for each page, names the page that
+was current at the fetch, and only that page's intervals are looked at.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,10 +29,11 @@ _RULE = ["host", "path"]
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each rule blocked or allowed, from a log of list entries.
 
-    An entry has a ``pattern`` (a host, perhaps with a path), an ``action`` (block, allow or remove),
-    a ``category``, and the timestamps ``listed_at`` and ``expires_at``; the last may be null. It
-    holds until it expires or the next entry for its pattern. Entries without a host, a date or a
-    known action are ignored. Of entries with one date, block beats allow and allow beats remove.
+    An entry has a ``pattern`` (a host, perhaps with a path), an ``action`` (block, allow or
+    remove), a ``category``, and the timestamps ``listed_at`` and ``expires_at``; the last may be
+    null. It holds until it expires or the next entry for its pattern. Entries without a host, a
+    date or a known action are ignored. Of entries with one date, block beats allow and allow beats
+    remove.
 
     Returns ``host``, ``path``, ``action``, ``category``, ``valid_from``, ``valid_to`` (exclusive,
     null while open) and ``page``, the time of the first entry in the same few days.
@@ -49,11 +50,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     next_page = F.lead("page").over(Window.partitionBy(*_RULE).orderBy("page"))
     pages = changes.groupBy(*_RULE, "period").agg(F.min("listed_at").alias("page"))
-    next_on_page = F.lead("listed_at").over(Window.partitionBy(*_RULE, "period").orderBy("listed_at"))
+    on_page = Window.partitionBy(*_RULE, "period").orderBy("listed_at")
+    next_on_page = F.lead("listed_at").over(on_page)
+    valid_from = F.col("listed_at").alias("valid_from")
     valid_to = F.least(F.coalesce(next_on_page, "next_page"), "expires_at").alias("valid_to")
     return (
         changes.join(pages.withColumn("next_page", next_page), [*_RULE, "period"])
-        .select(*_RULE, "action", "category", F.col("listed_at").alias("valid_from"), valid_to, "page")
+        .select(*_RULE, "action", "category", valid_from, valid_to, "page")
         .filter((F.col("action") != REMOVE) & F.expr("valid_to IS NULL OR valid_from < valid_to"))
     )
 
@@ -62,9 +65,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge each capture's ``url`` by the ``entries`` that were in force at its ``fetched_at``.
 
     A rule covers its host with all subdomains, in any letter case, and its path with all below it.
-    The rule with the longest host, then the longest path, decides, so an allow can make an exception
-    to a wider block. Adds ``blocked`` and the deciding ``rule``, ``category`` and ``listed_at``, which
-    are null if no rule was in force. A capture without a URL or a time matches no rule.
+    The rule with the longest host, then the longest path, decides, so an allow can make an
+    exception to a wider block. Adds ``blocked`` and the deciding ``rule``, ``category`` and
+    ``listed_at``, which are null if no rule was in force. A capture without a URL or a time matches
+    no rule.
     """
     verdict = spare_name(captures, "verdict")
     with workspace(captures.sparkSession):
@@ -83,7 +87,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         deciding = F.max_by(finding, F.struct(F.length("host"), F.length("path"))).alias("deciding")
         verdicts = active.groupBy("url", "fetched_at").agg(deciding)
         verdicts = save_scratch(verdicts.select("url", "fetched_at", "deciding.*")).keep().rows
-    judged = attach_stored(captures, verdicts, verdict, url=F.col("url"), fetched_at=F.col("fetched_at"))
+    fetch = {"url": F.col("url"), "fetched_at": F.col("fetched_at")}
+    judged = attach_stored(captures, verdicts, verdict, **fetch)
     judged = judged.withColumn("blocked", F.col(verdict)["action"].eqNullSafe(BLOCK))
     return unpack(judged, verdict, ["rule", "category", "listed_at"])
 

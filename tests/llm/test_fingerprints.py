@@ -21,7 +21,8 @@ def fingerprint_by_hand(text):
     lanes = [0] * 512
     for paragraph in filter(None, (text or "").encode().split(b"\n")):
         stream, weight = hashlib.shake_128(paragraph).digest(544), round(len(paragraph) ** 0.5)
-        signs = [weight if bit == "1" else -weight for bit in f"{int.from_bytes(stream[512:]):0256b}"]
+        bits = f"{int.from_bytes(stream[512:]):0256b}"
+        signs = [weight if bit == "1" else -weight for bit in bits]
         lanes = [a + b for a, b in zip(lanes, [*struct.unpack("<256H", stream[:512]), *signs])]
     return struct.pack("<512H", *(lane % 65_536 for lane in lanes))
 
@@ -53,5 +54,6 @@ def test_likeness_estimates_the_share_of_common_text(spark):
     rows = [(n / 20, "\n".join(own), "\n".join(own[:n] + other[n:])) for n in range(21)]
     rows += [(1.0, None, ""), (0.0, "", "text")]
     pairs = frame(spark, rows, "share DOUBLE, a STRING, b STRING")
-    for share, estimate in tuples(pairs.select("share", likeness(fingerprint("a"), fingerprint("b")))):
+    estimates = pairs.select("share", likeness(fingerprint("a"), fingerprint("b")))
+    for share, estimate in tuples(estimates):
         assert 0 <= estimate <= 1 and abs(estimate - share) <= 0.2 * (share < 1)

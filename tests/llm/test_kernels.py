@@ -42,7 +42,8 @@ def test_words_and_their_hashes(values):
 
     everything = np.ones(len(expected), bool)
     assert strings_of(words.joined(everything, False)) == [" ".join(words_of(v)) for v in values]
-    assert strings_of(words.joined(everything, True)) == [(v or "").strip(" \t\n\r") for v in values]
+    trimmed = [(value or "").strip(" \t\n\r") for value in values]
+    assert strings_of(words.joined(everything, True)) == trimmed
 
 
 @relaxed

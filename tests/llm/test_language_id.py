@@ -45,7 +45,8 @@ def test_code_lengths_are_exact(order):
     tree = list(ppm.grow_tree(Texts.of(pa.array(training)), order))
     for text in (b"abracadabra", b"bad crab", "zèbre\0".encode()):
         grams = ppm.grams_of(Texts.of(pa.array([text])), order)
-        assert ppm.code_lengths(tree, grams).sum() == pytest.approx(bits_by_hand(training, text, order))
+        expected = bits_by_hand(training, text, order)
+        assert ppm.code_lengths(tree, grams).sum() == pytest.approx(expected)
         for history in grams >> 8 << 8:
             bits = ppm.code_lengths(tree, history + np.arange(256, dtype=np.uint64))
             assert np.exp2(-bits).sum() == pytest.approx(1)
@@ -55,7 +56,7 @@ def test_held_out_accuracy(spark, medium):
     predicted = queries.language_id(spark, medium).filter("held_out")
     judged = predicted.join(queries.read_documents(spark, medium), "doc_id")
     n_docs, n_right, lowest, highest = judged.agg(
-        F.count("*"), F.count_if(F.col("lang") == F.col("lang_pred")), F.min("score"), F.max("score")
+        F.count("*"), F.expr("count_if(lang = lang_pred)"), F.min("score"), F.max("score")
     ).first()
     assert n_docs > 200 and n_right >= 0.98 * n_docs and 0 <= lowest <= highest <= 1
 
@@ -86,7 +87,8 @@ def test_unusual_rows(spark):
 
 def test_a_tie_goes_to_the_first_name(spark):
     model = LanguageModel.fit(frame(spark, [("same", "y"), ("same", "x")], LABELLED))
-    assert_rows(model.predict(documents(spark, [(1, "same")])).select("lang_pred", "score"), [("x", 0.5)])
+    predicted = model.predict(documents(spark, [(1, "same")]))
+    assert_rows(predicted.select("lang_pred", "score"), [("x", 0.5)])
 
 
 def test_nothing_to_learn_and_nothing_to_predict(spark):

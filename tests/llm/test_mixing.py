@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -68,7 +69,7 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitioning(corpus):
 def test_no_python_runs_on_executors(corpus):
     rows = TemperatureMix().apply(corpus, F.col("n")).rows
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
 def test_a_budget_beyond_the_limit_is_refused(corpus):
@@ -78,7 +79,7 @@ def test_a_budget_beyond_the_limit_is_refused(corpus):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_one_source_of_unusual_rows_is_drawn_whole(spark, rows):
-    docs = with_clashing_columns(documents(spark, rows)).withColumn("source", F.lit(None).cast("string"))
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "string(NULL) AS source")
     budget = 2 * sum(len(words_of(text)) for _, text in rows)
     drawn = TemperatureMix(budget=budget).apply(docs, word_count()).documents
     assert drawn.columns == docs.columns

@@ -33,7 +33,8 @@ def pieces_by_hand(rows, capacity, path=None):
 def sequence_lengths(packed):
     """The length of each sequence, after checking that its pieces leave no gap."""
     ends = defaultdict(int)
-    for sequence, offset, length in sorted(tuples(packed.select("sequence_id", "offset", "length"))):
+    places = packed.select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(tuples(places)):
         assert offset == ends[sequence]
         ends[sequence] += length
     return list(ends.values())
@@ -66,7 +67,8 @@ def test_supplied_documents_are_packed_tightly(spark, medium):
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_unusual_tables_survive_the_round_trip(spark, monkeypatch, rows):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
-    rows = rows and [*rows, (11, "ΟΔΟΣ İ e ́ it's<|endoftext|>"), (12, "a " * 499), (13, "a " * 500)]
+    awkward = "ΟΔΟΣ İ e ́ it's<|endoftext|>"
+    rows = rows and [*rows, (11, awkward), (12, "a " * 499), (13, "a " * 500)]
     docs = with_clashing_columns(documents(spark, rows))
     pieces = packing.token_pieces(docs, queries.word_encoder(spark), capacity=500)
     packed = packing.pack(pieces, capacity=500, shard_size=300)

@@ -1,6 +1,7 @@
 """The ready-made corpus queries against SQL, and the pipeline stage by stage."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from halfstar.llm import queries
@@ -27,7 +28,7 @@ def test_query_matches_its_statement(spark, medium, query, sql):
 def test_every_stage_acts_on_what_the_one_before_kept(spark, small, tmp_path):
     folder = str(tmp_path)
     docs = queries.read_documents(spark, small)
-    docs = docs.selectExpr("doc_id", "text", "lang", "if(doc_id % 9 > 1, 'web', source) AS source", "n_chars")
+    docs = docs.withColumn("source", F.expr("if(doc_id % 9 > 1, 'web', source)"))
     junk = spark.sql("VALUES (-1L, '12 34', 'en', 'web', 5L), (-2L, NULL, NULL, NULL, NULL)")
     docs.union(junk).write.parquet(f"{folder}/documents.parquet")
 

@@ -7,7 +7,9 @@ from halfstar.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from tests.llm.corpora import with_clashing_columns, without_clashing_columns
 from tests.support import assert_rows, frame
 
-ENTRIES = "pattern STRING, action STRING, category STRING, listed_at TIMESTAMP, expires_at TIMESTAMP"
+ENTRIES = (
+    "pattern STRING, action STRING, category STRING, listed_at TIMESTAMP, expires_at TIMESTAMP"
+)
 CAPTURES = "url STRING, fetched_at TIMESTAMP"
 
 
@@ -20,12 +22,14 @@ def replay(entries, host, path, time):
     for pattern in {entry[0] for entry in entries}:
         site, _, folder = pattern.partition("/")
         past = [entry for entry in entries if entry[0] == pattern and entry[3] <= time]
-        if past and f".{host}".endswith(f".{site}") and f"{path}/".startswith(folder and f"{folder}/"):
+        covers = f".{host}".endswith(f".{site}") and f"{path}/".startswith(folder and f"{folder}/")
+        if past and covers:
             _, action, category, listed, expires = max(
                 past, key=lambda e: (e[3], ACTIONS.index(e[1]), e[4] or day(9999), e[2])
             )
             if action != "remove" and time < (expires or day(9999)):
-                active.append((len(site), len(folder), action == "block", pattern, category, listed))
+                verdict = action == "block", pattern, category, listed
+                active.append((len(site), len(folder), *verdict))
     return max(active)[2:] if active else (False, None, None, None)
 
 
@@ -72,7 +76,8 @@ def test_entries_become_intervals(spark):
 
 
 def test_unusual_captures(spark):
-    entries = with_clashing_columns(frame(spark, [("a.example", "block", "s", day(0), None)], ENTRIES))
+    entry = ("a.example", "block", "spam", day(0), None)
+    entries = with_clashing_columns(frame(spark, [entry], ENTRIES))
     expected = [
         (None, day(1), False),
         ("", day(1), False),

@@ -15,7 +15,13 @@ from pyspark.sql.types import StructType
 
 from halfstar.plans.scratch import scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    # A step's shuffle files go as soon as its table is stored, so disk has to hold only the largest
+    # step and not the sum of all.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches live outside the heap, once in the executor and once in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # Takes a task's Arrow batches and yields the columns of its result, some rows at a time.
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
@@ -23,17 +29,16 @@ Kernel = Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
-    """A scratch scope in which each step's shuffle files go as soon as its table is stored.
-
-    Disk then has to hold the largest step, and not the sum of all steps.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """A scratch scope, with session settings that keep its steps' disk and memory low."""
+    before = {name: spark.conf.get(name) for name in _WORKSPACE_SETTINGS}
     try:
+        for name, value in _WORKSPACE_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope():
             yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -107,6 +112,17 @@ def unpack(rows: DataFrame, name: str, fields: Sequence[str] | None = None) -> D
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def deal_groups(rows: DataFrame, number: str) -> DataFrame:
+    """Bring the rows of each consecutively numbered group together, in order of ``number``.
+
+    Groups go to the partitions in turn. Hashing so few and large groups would load some partitions
+    several times as much as others.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = (F.col(number) % n_partitions).cast("int")
+    return rows.repartitionById(n_partitions, turn).sortWithinPartitions(number)
+
+
 def run_kernel(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """The rows that ``kernel`` makes of each partition."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
@@ -114,6 +130,7 @@ def run_kernel(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in kernel(batches):
             yield pa.record_batch(list(columns), names=layout.names).cast(layout)
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = _name_of(kernel)
     return rows.mapInArrow(run, schema)

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
-from halfstar.llm.frames import run_kernel
+from halfstar.llm.frames import deal_groups, run_kernel
 from halfstar.llm.texts import Texts, gram_hashes
 from halfstar.plans.joins import lookup
 from halfstar.plans.scratch import materialize
 
-TOKENS_PER_BUCKET = TOKENS_PER_SEND = 1 << 20
+TOKENS_PER_BUCKET = TOKENS_PER_SEND = 1 << 19
 # Of one token's postings in a send, this many go to its own bucket and the rest to a salted one.
 POSTINGS_AT_HOME = 8
 
@@ -53,7 +53,7 @@ def profiles(texts: DataFrame, width: int) -> DataFrame:
 
 
 def shared_tokens(texts: DataFrame, width: int, n_tokens: int) -> DataFrame:
-    """``key``, ``token`` and ``frequency`` wherever a token is in more than one row's set.
+    """``key``, ``token`` and ``frequency`` wherever a token is in several documents' sets.
 
     ``n_tokens`` is the total size of all sets.
     """
@@ -63,8 +63,8 @@ def shared_tokens(texts: DataFrame, width: int, n_tokens: int) -> DataFrame:
     # order.
     ordered = texts.select("key", "text").sortWithinPartitions("key")
     blocks = run_kernel(ordered, partial(_deal_tokens, width=width, n_buckets=n_buckets), _BLOCK)
-    buckets = blocks.repartition("bucket").sortWithinPartitions("bucket")
-    postings = materialize(run_kernel(buckets, partial(_sieve, n_buckets=n_buckets), _POSTINGS))
+    sieve = partial(_sieve, n_buckets=n_buckets)
+    postings = materialize(run_kernel(deal_groups(blocks, "bucket"), sieve, _POSTINGS))
 
     complete = postings.filter("is_complete").withColumn("frequency", F.size("keys").cast("long"))
     scattered = postings.filter("NOT is_complete")
@@ -83,7 +83,8 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
 
 def _deal_tokens(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[tuple]:
     def postings() -> Iterator[np.ndarray]:
-        for batch in arrays.text_slices(batches):
+        for rows in arrays.text_slices(batches):
+            batch = rows.take(arrays.runs(rows["key"].to_numpy())[0])
             tokens, sizes = shingle_sets(Texts.of(batch["text"]), width)
             keys = np.repeat(batch["key"].to_numpy(), sizes)
             yield np.column_stack([tokens.view(np.int64), keys])

@@ -47,6 +47,9 @@ class DocumentKey:
 
     It is ``doc_id`` where that is never null or repeated. In any other table it is a 64-bit hash of
     id and text, so that only rows equal in both share a key.
+
+    Findings grow with the corpus and are far smaller stored than in memory, so they are never
+    broadcast: they meet the documents in the same merge join at every size.
     """
 
     column: Column
@@ -66,7 +69,7 @@ class DocumentKey:
 
     def attach(self, docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
         """``docs`` with their row of ``findings``, matched by ``key``, as the struct ``name``."""
-        packed = findings.select(F.struct("*").alias(name))
+        packed = findings.select(F.struct("*").alias(name)).hint("merge")
         return docs.join(packed, _same(self.column, F.col(name)["key"]), "left")
 
     def choose(self, docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ class DocumentKey:
         name = spare_name(docs, "key")
         if not self.is_unique:
             docs = docs.withColumn(name, self.column).dropDuplicates([name]).drop(name)
-        keys = chosen.select(F.col("key").alias(name))
+        keys = chosen.select(F.col("key").alias(name)).hint("merge")
         return docs.join(keys, _same(self.column, F.col(name)), "left_semi")
 
 

@@ -3,7 +3,8 @@
 1. Equal lines get one id. A line that occurs once ends every match, so only the stretches of
    repeated lines between such lines are indexed.
 2. Prefix doubling ranks the suffixes of all stretches by their first 1, 2, 4, ... lines, until a
-   step tells no more suffixes apart (Manber and Myers, 1993). Equal suffixes share a rank.
+   step tells no more suffixes apart (Manber and Myers, 1993). A rank is the number of smaller
+   suffixes, so a stretch that has been read to its end keeps its ranks and leaves the loop.
 3. The ranks of all steps give the common prefix of neighbours in the array, one bit at a time.
 4. Neighbours with a long enough common prefix form an interval. Its suffixes all start with the
    same run, of which the earliest stays and the others are deleted.
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.frames import DocumentKey, id_order, spare_name, unpack, workspace
 from halfstar.llm.texts import WORD_PATTERN
-from halfstar.operators.ranking import number_rows
-from halfstar.plans.joins import lookup
+from halfstar.operators.ranking import with_earlier_sums
+from halfstar.plans.joins import lookup, union_all
 from halfstar.plans.scratch import Scratch, materialize, save_scratch, scratch_scope
 
 RANKS_PER_BLOCK = 1 << 16
@@ -107,9 +108,10 @@ def _runs(docs: DataFrame, key: DocumentKey, min_lines: int) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, key: DocumentKey, min_lines: int) -> DataFrame:
-    """The lines in stretches of ``min_lines`` or more repeated lines, with a 128-bit ``line_id``.
+    """The lines in stretches of ``min_lines`` or more repeated lines, each with its ``line_id``.
 
-    ``length`` is the number of lines from each to the end of its stretch.
+    ``length`` is the number of lines from each to the end of its stretch, and ``extent`` that of
+    the whole stretch. Lines are told apart by 128 bits of their SHA-256.
     """
     ids = F.transform(
         F.filter(_lines(), _is_filled), lambda line: F.unhex(F.left(F.sha2(line, 256), F.lit(32)))
@@ -117,74 +119,83 @@ def _stretches(docs: DataFrame, key: DocumentKey, min_lines: int) -> DataFrame:
     documents = docs.select(key.column.alias("key"), "doc_id", ids.alias("ids"))
     if not key.is_unique:
         documents = documents.distinct()
-    numbered = F.posexplode_outer("ids").alias("position", "line_id")
+    numbered = F.posexplode_outer("ids").alias("position", "digest")
     lines = materialize(documents.select("key", "doc_id", numbered).filter("position IS NOT NULL"))
-    repeated = materialize(lines.groupBy("line_id").count().filter("count > 1"))
+    repeated = lines.groupBy("digest").count().filter("count > 1")
+    repeated = materialize(repeated.selectExpr("digest", "monotonically_increasing_id() line_id"))
     stretch = F.col("position") - F.row_number().over(Window.partitionBy("key").orderBy("position"))
     whole = Window.partitionBy("key", "stretch")
     return materialize(
-        lines.join(repeated, "line_id", "left_semi")
+        lines.join(repeated, "digest")
+        .drop("digest")
         .withColumn("stretch", stretch)
         .withColumn("length", F.max("position").over(whole) - F.col("position") + 1)
-        .withColumn("n_lines", F.count("*").over(whole))
-        .filter(F.col("n_lines") >= min_lines)
-        .drop("stretch", "n_lines")
+        .withColumn("extent", F.count("*").over(whole))
+        .filter(F.col("extent") >= min_lines)
+        .drop("stretch")
     )
 
 
 def suffix_ranks(lines: DataFrame) -> tuple[DataFrame, int]:
     """Rank the suffix of ``length`` lines that starts at each ``key`` and ``position``.
 
-    Adds its dense ``rank`` from 1, and ``ranks``, whose entry j is the rank of its first 2^j lines.
-    Also returns the number of those entries.
+    Adds its ``rank``, the number of smaller suffixes, and ``ranks``, whose entry j is the rank of
+    its first 2^j lines. Also returns the largest number of such entries.
     """
-    unranked = lines.withColumn("ranks", F.array().cast("ARRAY<BIGINT>"))
-    ranked, n_levels = _rank_by(unranked, "line_id"), 1
+    unranked = lines.withColumns({"rank": F.lit(0), "ranks": F.array().cast("ARRAY<BIGINT>")})
+    ranked, finished, step = _refine(unranked.withColumnRenamed("line_id", "ahead")), [], 1
     in_document = Window.partitionBy("key").orderBy("position")
-    while (step := 1 << n_levels - 1) < (ranked.measures["longest"] or 0):
-        with scratch_scope():
-            ahead = F.when(F.col("length") > step, F.lead("rank", step).over(in_document))
-            halves = ranked.rows.withColumn("back", ahead.otherwise(0))
-            halves = materialize(halves.withColumnRenamed("rank", "front"))
-            doubled = _rank_by(halves, "front", "back")
-            if doubled.measures["n_ranks"] == ranked.measures["n_ranks"]:
-                break
-            ranked.discard()
-            ranked, n_levels = doubled.keep(), n_levels + 1
-    return ranked.rows, n_levels
-
-
-def _rank_by(suffixes: DataFrame, *names: str) -> Scratch:
-    """Replace the stored columns ``names`` by their dense rank. Only distinct values are sorted."""
+    while step < (ranked.measures["longest"] or 0) and (step == 1 or ranked.measures["n_moved"]):
+        finished.append(ranked.rows.filter(F.col("extent") < step))
+        ahead = F.when(F.col("length") > step, F.lead("rank", step).over(in_document))
+        active = ranked.rows.filter(F.col("extent") >= step)
+        ranked, step = _refine(active.withColumn("ahead", ahead.otherwise(-1))), 2 * step
+    return union_all([*finished, ranked.rows]).drop("extent", "moved"), step.bit_length()
+
+
+def _refine(suffixes: DataFrame) -> Scratch:
+    """Order the suffixes of each ``rank`` by what lies ``ahead``."""
     with scratch_scope():
-        ranks = materialize(number_rows(suffixes.select(*names).distinct(), names, "rank"))
-        ranked = suffixes.join(ranks, list(names), "left").drop(*names)
-        ranked = ranked.withColumn("ranks", F.array_append("ranks", F.col("rank")))
-        return save_scratch(ranked, n_ranks=F.max("rank"), longest=F.max("length")).keep()
+        stored = materialize(suffixes.drop("moved"))
+        ranked = (
+            with_earlier_sums(stored, stored, ["rank"], "ahead", moved=F.lit(1))
+            .withColumn("rank", F.col("rank") + F.col("moved"))
+            .withColumn("ranks", F.array_append("ranks", F.col("rank")))
+            .drop("ahead")
+        )
+        n_moved = F.count_if(F.col("moved") > 0)
+        return save_scratch(ranked, n_moved=n_moved, longest=F.max("length")).keep()
 
 
 def suffix_array(suffixes: DataFrame, n_levels: int) -> DataFrame:
     """One row per ``rank``: its ``length``, its earliest occurrence ``source``, its ``count``, and
-    the number of lines ``shared`` with the rank before it."""
+    the number of lines ``shared`` with the suffix before it."""
     entries = materialize(
-        suffixes.groupBy("rank").agg(
+        suffixes.groupBy("rank", "length").agg(
             F.min(id_order("key", "position")).alias("source"),
-            F.max("length").alias("length"),
             F.count("*").alias("count"),
+            F.min("ranks").alias("ranks"),
         )
     )
-    before = entries.selectExpr("rank + 1 AS rank", "source AS other", "length AS other_length")
-    pairs = entries.join(before, "rank", "left").withColumn("shared", F.lit(0))
-    room = F.least("length", F.coalesce("other_length", F.lit(0))) - F.col("shared")
-    ranks = suffixes.select("key", "position", "ranks")
-    for level in reversed(range(n_levels)):
+    before = entries.selectExpr("rank + count AS rank", "source AS other", "ranks AS other_ranks")
+    n_equal = "size(filter(zip_with(ranks, other_ranks, (a, b) -> a = b), same -> same))"
+    highest_bit = F.expr(f"if(other IS NULL, 0, shiftleft(1, {n_equal}) DIV 2)").cast("int")
+    pairs = entries.join(before, "rank", "left").withColumn("shared", highest_bit)
+    pairs = materialize(pairs.drop("ranks", "other_ranks"))
+
+    # The neighbours' own ranks gave the highest bit. A pair takes part only in the lower ones.
+    descending = pairs.limit(0)
+    for level in reversed(range(n_levels - 1)):
+        descending = descending.union(pairs.filter(F.col("shared") == 2 << level))
+        ranks = suffixes.filter(F.col("length") >= 1 << level)
+        ranks = ranks.select("key", "position", F.col("ranks")[level])
         for side in ("source", "other"):
             at = {"key": F.col(side)["key"], "position": F.col(side)["position"] + F.col("shared")}
-            pairs = pairs.withColumns(at).join(ranks, list(at), "left")
-            pairs = pairs.withColumn(f"{side}_rank", F.get("ranks", level)).drop("ranks")
-        agree = (room >= 1 << level) & (F.col("source_rank") == F.col("other_rank"))
-        pairs = pairs.withColumn("shared", F.col("shared") + F.when(agree, 1 << level).otherwise(0))
-    return pairs.select(*entries.columns, "shared")
+            named = ranks.toDF(*at, f"{side}_rank")
+            descending = descending.withColumns(at).join(named, list(at), "left")
+        bit = F.when(F.col("source_rank") == F.col("other_rank"), 1 << level).otherwise(0)
+        descending = descending.withColumn("shared", F.col("shared") + bit).select(*pairs.columns)
+    return pairs.filter("shared < 2").union(descending).drop("other")
 
 
 def _intervals(array: DataFrame, min_lines: int) -> DataFrame:

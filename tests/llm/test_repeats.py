@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import groupby, takewhile
+from itertools import accumulate, groupby, takewhile
 
 import pytest
 
@@ -130,18 +130,18 @@ def test_repeated_lines(spark, monkeypatch, min_lines):
 def test_suffix_array_has_all_suffixes_in_order_with_their_common_prefixes(spark):
     strings = ["mississippi", "missis", "sip", "aaaaaaaaaaa", "sip", "abababab"]
     lines = [
-        (key, key, at, symbol, len(string) - at)
+        (key, key, at, ord(symbol), len(string) - at, len(string))
         for key, string in enumerate(strings)
         for at, symbol in enumerate(string)
     ]
-    schema = "key BIGINT, doc_id BIGINT, position INT, line_id STRING, length INT"
+    schema = "key BIGINT, doc_id BIGINT, position INT, line_id BIGINT, length INT, extent INT"
     array = line_dedup.suffix_array(*line_dedup.suffix_ranks(frame(spark, lines, schema)))
 
     counts = Counter(string[at:] for string in strings for at in range(len(string)))
     ordered = sorted(counts)
     expected = [
         (rank, len(b), counts[b], len(list(takewhile(bool, map(str.__eq__, a, b)))))
-        for rank, (a, b) in enumerate(zip(["", *ordered], ordered), 1)
+        for rank, a, b in zip([0, *accumulate(map(counts.get, ordered))], ["", *ordered], ordered)
     ]
     assert_rows(array.select("rank", "length", "count", "shared"), expected)
 

@@ -7,5 +7,5 @@ docstring says otherwise:
 - every input row, repeated or not, gives one output row, and an empty table gives an empty result;
 - other columns are carried along, except that a result column replaces one of the same name;
 - texts are processed whole, however long. A task holds a few megabytes of text at a time, or one
-  document if that is longer, and needs a small multiple of that as memory.
+  document if that is longer, and needs up to about twenty times that as memory.
 """

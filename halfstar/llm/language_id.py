@@ -116,19 +116,30 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
 def _classify(batches: Iterator[pa.RecordBatch], trees: Broadcast, order: int) -> Iterator[tuple]:
     forest = [[ppm.Level(*level) for level in tree] for tree in trees.value.values()]
     names = pa.array([*trees.value, UNDETERMINED])
-    for batch in arrays.text_slices(batches, 2 * arrays.SLICE_BYTES):
+    for batch in arrays.text_slices(batches):
         texts = Texts.of(batch["text"]).lower()
         winners = np.full(len(batch), len(forest))
         scores, rates = np.zeros(len(batch)), np.full(len(batch), np.nan)
         filled = np.flatnonzero(texts.sizes)
         if forest and len(filled):
-            coded = pa.array(ppm.grams_of(texts, order)).dictionary_encode()
-            grams, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-            each, starts = places[coded.indices.to_numpy()], texts.offsets[filled]
-            costs = (ppm.code_lengths(tree, grams) for tree in forest)
-            bits = np.array([np.add.reduceat(cost[each], starts) for cost in costs])
+            bits = _code_lengths(forest, texts, order)[:, filled]
             fewest = bits.min(axis=0)
             winners[filled] = bits.argmin(axis=0)
             scores[filled] = 1 / np.exp2(fewest - bits).sum(axis=0)
             rates[filled] = fewest / texts.sizes[filled]
         yield names.take(winners), scores, pa.array(rates, from_pandas=True)
+
+
+def _code_lengths(forest: list[list[ppm.Level]], texts: Texts, order: int) -> np.ndarray:
+    """The bits of every text under every tree. Each distinct gram is looked up once."""
+    bits = np.zeros((len(forest), len(texts.sizes)))
+    for start, part in texts.stretches(arrays.STRETCH_BYTES, order):
+        coded = pa.array(ppm.grams_of(part, order)).dictionary_encode()
+        grams, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        each, filled = places[coded.indices.to_numpy()], np.flatnonzero(part.sizes)
+        for total, tree in zip(bits, forest):
+            costs = ppm.code_lengths(tree, grams)[each]
+            # The overlap is only history here; the part before has coded it.
+            costs[: order if start else 0] = 0
+            total[filled] += np.add.reduceat(costs, part.offsets[filled])
+    return bits

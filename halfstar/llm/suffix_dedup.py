@@ -104,20 +104,21 @@ def _anchored_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
     """Each anchor's ``suffix``, and the bytes ``before`` it back to its first window's start."""
     core = min(CORE_BYTES, length)
     for batch in arrays.text_slices(batches):
-        texts, keys = Texts.of(batch["text"]), batch["key"].to_numpy()
-        hashes = (texts.octets() << 8 * max(8 - core, 0)) * arrays.GOLDEN
-        found = winnow(hashes, texts.offsets, length, core)
-        for first in range(0, len(found.rows), SUFFIXES_AT_ONCE):
-            part = slice(first, first + SUFFIXES_AT_ONCE)
-            rows, at = found.rows[part], found.positions[part]
-            yield pa.table(
-                {
-                    "suffix": pa.array(texts.excerpts(at, at + found.after[part]), pa.binary()),
-                    "before": pa.array(texts.excerpts(at - found.before[part], at), pa.binary()),
-                    "key": keys[rows],
-                    "position": (at - texts.offsets[rows]).astype(np.int32),
-                }
-            )
+        whole, keys = Texts.of(batch["text"]), batch["key"].to_numpy()
+        for start, texts in whole.stretches(arrays.STRETCH_BYTES, length - 1):
+            hashes = (texts.octets() << 8 * max(8 - core, 0)) * arrays.GOLDEN
+            found = winnow(hashes, texts.offsets, length, core)
+            for first in range(0, len(found.rows), SUFFIXES_AT_ONCE):
+                part = slice(first, first + SUFFIXES_AT_ONCE)
+                rows, at = found.rows[part], found.positions[part]
+                yield pa.table(
+                    {
+                        "suffix": texts.excerpts(at, at + found.after[part]),
+                        "before": texts.excerpts(at - found.before[part], at),
+                        "key": keys[rows],
+                        "position": (start + at - whole.offsets[rows]).astype(np.int32),
+                    }
+                )
 
 
 def _read_intervals(sorted_range: SortedRange, length: int) -> Iterator[tuple]:

@@ -3,6 +3,7 @@
 A word is a maximal stretch of bytes other than the space and the controls from tab to return.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -40,6 +41,15 @@ class Texts:
         """The texts as a binary column."""
         return binary_column(self.data, self.sizes)
 
+    def stretches(self, size: int, overlap: int) -> Iterator[tuple[int, "Texts"]]:
+        """The data in overlapping parts, each with its start. Texts outside a part are empty in it.
+
+        This bounds the memory of work that needs several numbers for every byte.
+        """
+        for start in range(0, len(self.data), size):
+            data = self.data[start : start + size + overlap]
+            yield start, Texts(data, np.clip(self.offsets - start, 0, len(data)))
+
     def is_space(self) -> np.ndarray:
         """Which bytes separate words."""
         return (self.data == SPACE) | (self.data - np.uint8(0x09) <= 0x0D - 0x09)

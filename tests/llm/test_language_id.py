@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import ppm, queries
+from halfstar.llm import arrays, ppm, queries
 from halfstar.llm.language_id import LanguageModel
 from halfstar.llm.texts import Texts
 from tests.llm.corpora import documents, prose, with_clashing_columns, without_clashing_columns
@@ -52,6 +52,15 @@ def test_code_lengths_are_exact(order):
             assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
+def test_a_text_costs_the_same_however_it_is_cut_into_stretches(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "STRETCH_BYTES", 5)
+    training, texts = "a cab and a crab", ["a", "bad cab, bad crab", "crabs and cabs"]
+    model = LanguageModel.fit(frame(spark, [(training, "x")], LABELLED), order=3)
+    predicted = model.predict(documents(spark, list(enumerate(texts)), n_partitions=1))
+    expected = [(t, bits_by_hand([training.encode()], t.encode(), 3) / len(t)) for t in texts]
+    assert_rows(predicted.select("text", "bits_per_byte"), expected)
+
+
 def test_held_out_accuracy(spark, medium):
     predicted = queries.language_id(spark, medium).filter("held_out")
     judged = predicted.join(queries.read_documents(spark, medium), "doc_id")

@@ -6,7 +6,7 @@ from itertools import accumulate, groupby, takewhile
 
 import pytest
 
-from halfstar.llm import line_dedup
+from halfstar.llm import arrays, line_dedup
 from halfstar.llm.line_dedup import remove_repeated_lines, repeated_runs
 from halfstar.llm.substring_dedup import remove_repeated_passages
 from halfstar.llm.suffix_dedup import remove_repeated_bytes
@@ -92,7 +92,8 @@ def test_kept_words_keep_their_spacing(spark):
         (5, MergeSort(run_size=4000, fan_out=8)),
     ],
 )
-def test_repeated_bytes(spark, length, sort):
+def test_repeated_bytes(spark, monkeypatch, length, sort):
+    monkeypatch.setattr(arrays, "STRETCH_BYTES", 777)
     rows = entangled_rows()
     cleaned = remove_repeated_bytes(documents(spark, rows), length, sort)
     assert_rows(cleaned, without_repeated_bytes(rows, length))

@@ -37,6 +37,7 @@ class Mixture:
     has the input rows, once for each epoch in which they are drawn, with that ``epoch`` (from 0),
     the ``position`` of their first token in their source's stream, and ``progress``, which is that
     position as a share of the budget. Reading in order of progress keeps the mix even throughout.
+    ``documents`` are the same rows without those three columns.
     """
 
     exponent: float
@@ -49,18 +50,20 @@ class Mixture:
 class TemperatureMix:
     """Draws ``budget`` tokens, by default as many as the corpus has.
 
-    ``target_entropy`` is a share of the entropy of equal weights. No source is read for more than
+    ``target_entropy`` is a share of the entropy of equal weights. By default the target lies
+    halfway between that and the corpus's own entropy. No source is read for more than
     ``max_epochs``, and that limit wins if both cannot be met.
     """
 
-    target_entropy: float = 0.95
+    target_entropy: float | None = None
     max_epochs: float = 4.0
     budget: int | None = None
     seed: int = 1
     docs_per_block: int = 64
 
     def __post_init__(self) -> None:
-        if not 0 <= self.target_entropy <= 1 or self.max_epochs <= 0 or self.docs_per_block < 1:
+        positive = self.max_epochs > 0 and self.docs_per_block > 0
+        if not (positive and 0 <= (self.target_entropy or 0) <= 1):
             raise ValueError("need a target_entropy from 0 to 1, and positive limits")
 
     def apply(self, docs: DataFrame, n_tokens: Column) -> Mixture:
@@ -80,7 +83,8 @@ class TemperatureMix:
                 F.sum("n_tokens").alias("n_tokens"),
                 F.ceil(F.count("*") / self.docs_per_block).alias("n_blocks"),
             )
-            totals = save_scratch(totals, n_tokens=F.sum("n_tokens"))
+            mean_log = F.expr("sum(n_tokens * log(n_tokens)) / sum(n_tokens)")
+            totals = save_scratch(totals, n_tokens=F.sum("n_tokens"), mean_log=mean_log)
             exponent, sources = self._weigh(totals)
             sources = save_scratch(sources).keep().rows
             visits = save_scratch(self._visits(sizes, sources)).keep().rows
@@ -89,6 +93,14 @@ class TemperatureMix:
         rows = drawn.withColumns(added).drop(name)
         return Mixture(exponent, sources.drop("n_blocks"), rows, drawn.drop(name))
 
+    def _goal(self, totals: Scratch) -> float:
+        """The entropy to reach, in nats."""
+        if not totals.count:
+            return 0.0
+        most = math.log(totals.count)
+        own = math.log(totals.measures["n_tokens"]) - totals.measures["mean_log"]
+        return (own + most) / 2 if self.target_entropy is None else self.target_entropy * most
+
     def _weigh(self, totals: Scratch) -> tuple[float, DataFrame]:
         """The exponent, and the sources with their ``weight`` and ``budget``."""
         available = totals.measures["n_tokens"] or 1
@@ -96,7 +108,7 @@ class TemperatureMix:
         if totals.count and budget > self.max_epochs * available:
             raise ValueError(f"{budget} tokens are over {self.max_epochs} epochs of {available}")
         share = F.col("n_tokens") / available
-        goal = self.target_entropy * math.log(max(totals.count, 1)) - 1e-12
+        goal = self._goal(totals) - 1e-12
 
         def over_limit(point: Row) -> bool:
             return point["most_per_token"] * budget > self.max_epochs * (1 + 1e-12)

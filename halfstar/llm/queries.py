@@ -153,7 +153,7 @@ FROM lines LEFT JOIN judged USING (doc_id, place) GROUP BY doc_id
 
 
 def temperature_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents drawn, epoch by epoch, for a mix of sources with 95% of the most entropy."""
+    """The documents drawn, epoch by epoch, for a mix halfway to equal weights in entropy."""
     docs = read_documents(spark, data_dir)
     sizes = materialize(docs.select("doc_id", "source", word_count().alias("n_tokens")))
     mixture = TemperatureMix().apply(sizes, F.col("n_tokens"))

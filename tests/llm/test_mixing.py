@@ -30,14 +30,17 @@ def corpus(spark):
     return frame(spark, rows, "doc_id BIGINT, source STRING, n BIGINT")
 
 
-@pytest.mark.parametrize("entropy, max_epochs", [(0.8, 100), (0.99, 3), (0.1, 4), (1, 1000)])
+@pytest.mark.parametrize(
+    "entropy, max_epochs", [(0.8, 100), (0.99, 3), (0.1, 4), (1, 1000), (None, 100)]
+)
 def test_the_exponent_stops_at_the_entropy_or_the_repetition_limit(corpus, entropy, max_epochs):
     mixture = TemperatureMix(entropy, max_epochs).apply(corpus, F.col("n"))
     tokens, found = map(np.array, zip(*tuples(mixture.sources.select("n_tokens", "weight"))))
     shares, exponents = tokens / tokens.sum(), np.linspace(1, 0, 100_001)
     weights = shares ** exponents[:, None]
     weights /= weights.sum(axis=1, keepdims=True)
-    reached = -(weights * np.log(weights)).sum(axis=1) >= entropy * math.log(4) - 1e-12
+    evenness = -(weights * np.log(weights)).sum(axis=1) / math.log(4)
+    reached = evenness >= (entropy or (evenness[0] + 1) / 2) - 1e-12
     first = np.argmax(reached | ((weights / shares).max(axis=1) > max_epochs))
     assert mixture.exponent == pytest.approx(exponents[first], abs=2e-5)
     assert found == pytest.approx(weights[first], abs=1e-4) and max(found / shares) <= max_epochs

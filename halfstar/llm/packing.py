@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from halfstar.errors import check
 from halfstar.llm import arrays
 from halfstar.llm.frames import attach_stored, run_kernel, spare_name, unpack, workspace
-from halfstar.llm.tokens import Encoder
+from halfstar.llm.tokens import TOKEN, Encoder
 from halfstar.plans.scratch import save_scratch
 
 SEQUENCE_LENGTH = 2048
-TOKEN = np.dtype("<u4")
 
 _PIECE = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
@@ -107,7 +106,7 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 def _cut_pieces(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int, end_id: int
 ) -> Iterator[tuple]:
-    for batch in arrays.text_slices(batches, 8 * arrays.SLICE_BYTES):
+    for batch in arrays.text_slices(batches, 2 * arrays.SLICE_BYTES):
         ids, counts = encoder.encode(batch["text"])
         ids, counts = np.insert(ids.astype(TOKEN), np.cumsum(counts), end_id), counts + 1
         n_pieces = -(-counts // capacity)

@@ -1,7 +1,9 @@
 """Turning texts into token ids with a ready-made tokenizer."""
 
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 from typing import Self
 
@@ -14,9 +16,12 @@ from tokenizers import Tokenizer
 
 from halfstar.llm import arrays
 
+TOKEN = np.dtype("<u4")
+# About 130 MB for each worker.
 CACHED_WORDS = 1_000_000
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 64
 
+_DIVIDER = " ~ "
 _PROBE = " Two  words,\tthen 12 more\r\nwon't\x0b fit: é ?"
 
 
@@ -39,33 +44,56 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if by_word:
-            whole, apart = _encode(tokenizer, [_PROBE]), _encode(tokenizer, _PROBE.split())
-            if whole.flatten() != apart.flatten():
+            if b"".join(_encode(tokenizer, _PROBE.split())) != next(_encode(tokenizer, [_PROBE])):
                 raise ValueError(f"{path} gives other ids for a text than for its words")
-        return cls(spark.sparkContext.broadcast({"tokenizer": tokenizer}), by_word)
+        return cls(spark.sparkContext.broadcast((tokenizer, {})), by_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each. A null text has none."""
-        state, texts = self.shared.value, texts.cast(pa.string()).fill_null("")
+        # A worker keeps its copy of a broadcast between tasks, and with it the words seen so far.
+        (tokenizer, cache), texts = self.shared.value, texts.cast(pa.string()).fill_null("")
         if not self.by_word:
-            ids = _encode(state["tokenizer"], texts.to_pylist())
-            return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+            return _unpacked(list(_encode(tokenizer, texts.to_pylist())))
 
-        # A worker keeps its copy of a broadcast between tasks, and with it the words seen so far.
-        known, known_ids = state.get("cache") or (texts[:0], _encode(state["tokenizer"], []))
         words = pc.ascii_split_whitespace(texts)
-        coded = pa.concat_arrays([known, words.flatten()]).dictionary_encode()
-        new_ids = _encode(state["tokenizer"], coded.dictionary[len(known) :].to_numpy(False))
-        vocabulary_ids = pa.concat_arrays([known_ids, new_ids])
-        state["cache"] = coded.dictionary[:CACHED_WORDS], vocabulary_ids[:CACHED_WORDS]
-        ids = vocabulary_ids.take(coded.indices[len(known) :])
-        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[words.offsets.to_numpy()])
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_numpy(False).tolist()
+        packed = list(map(cache.get, distinct))
+        missing = [index for index, ids in enumerate(packed) if ids is None]
+        for index, ids in zip(missing, _encode_words(tokenizer, (distinct[i] for i in missing))):
+            packed[index] = ids
+            if len(cache) < CACHED_WORDS:
+                cache[distinct[index]] = ids
+
+        (ids, counts), chosen = _unpacked(packed), coded.indices.to_numpy()
+        starts, counts = arrays.offsets_of(counts)[chosen], counts[chosen]
+        per_text = np.diff(arrays.offsets_of(counts)[words.offsets.to_numpy()])
+        return ids[arrays.ranges(starts, counts)], per_text
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str] | np.ndarray) -> pa.ListArray:
-    parts = [pa.array([], pa.list_(pa.uint32()))]
+def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> Iterator[bytes]:
+    """Each text's ids, packed as unsigned 32-bit integers."""
     for chunk in batched(texts, TEXTS_AT_ONCE):
-        ids = [e.ids for e in tokenizer.encode_batch_fast(chunk, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        parts.append(arrays.list_column(flat, np.fromiter(map(len, ids), np.int64)))
-    return pa.concat_arrays(parts)
+        for encoding in tokenizer.encode_batch_fast(chunk, add_special_tokens=False):
+            yield array("I", encoding.ids).tobytes()
+
+
+def _encode_words(tokenizer: Tokenizer, words: Iterable[bytes]) -> Iterator[bytes]:
+    """``_encode`` for words, many in one call with a divider after each.
+
+    Where the divider's id is not found exactly once per word, the words are encoded one by one.
+    """
+    divider, _ = _unpacked(list(_encode(tokenizer, [_DIVIDER])))
+    for chunk in batched(map(bytes.decode, words), TEXTS_AT_ONCE):
+        [packed] = _encode(tokenizer, [_DIVIDER.join([*chunk, ""])])
+        ends = np.flatnonzero(np.frombuffer(packed, np.uintc) == divider.sum()) * TOKEN.itemsize
+        if len(divider) == 1 and len(ends) == len(chunk):
+            starts = [0, *(ends + TOKEN.itemsize).tolist()]
+            yield from (packed[start:end] for start, end in zip(starts, ends.tolist()))
+        else:
+            yield from _encode(tokenizer, chunk)
+
+
+def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed))
+    return np.frombuffer(b"".join(packed), np.uintc), sizes // TOKEN.itemsize

@@ -67,7 +67,7 @@ def test_supplied_documents_are_packed_tightly(spark, medium):
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_unusual_tables_survive_the_round_trip(spark, monkeypatch, rows):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
-    awkward = "ΟΔΟΣ İ e ́ it's<|endoftext|>"
+    awkward = "ΟΔΟΣ İ e ́ it's<|endoftext|> ~ x~"
     rows = rows and [*rows, (11, awkward), (12, "a " * 499), (13, "a " * 500)]
     docs = with_clashing_columns(documents(spark, rows))
     pieces = packing.token_pieces(docs, queries.word_encoder(spark), capacity=500)

@@ -129,12 +129,7 @@ def test_classifier_stays_a_probability_when_all_is_liked(spark):
     assert all(0.99 < row.p_liked < 1 for row in fit_liked(ratings).predict(ratings).collect())
 
 
-@pytest.mark.parametrize(("tables", "starting_iterations"), [("small", 20), ("awkward", 0)])
-def test_users_lie_nearest_to_their_own_segment(
-    spark, request, out, monkeypatch, tables, starting_iterations
-):
-    monkeypatch.setattr(segments, "STARTING_ITERATIONS", starting_iterations)
-    data_dir = request.getfixturevalue(tables)
+def test_users_lie_nearest_to_their_own_segment(spark, data_dir, out):
     members = modelling.user_taste_clusters(spark, data_dir, out.folder).toPandas()
     members = members.set_index("user_id").sort_index()
     rows = rated(data_dir).explode("labels", ignore_index=True)
@@ -155,6 +150,11 @@ def test_users_lie_nearest_to_their_own_segment(
         assert mean == pytest.approx(centres.loc[segment, genre], abs=1e-9)
 
 
+def test_clustering_goes_on_from_a_poor_start(spark, awkward, out, monkeypatch):
+    monkeypatch.setattr(segments, "STARTING_ITERATIONS", 0)
+    test_users_lie_nearest_to_their_own_segment(spark, awkward, out)
+
+
 def test_six_distinct_profiles_fill_six_segments(spark):
     movies = frame(spark, [(1, None, "a"), (2, None, "b")], "movies")
     stars = [3.0] * 200 + [3.001, 3.002, 3.003, 3.004, 5.0]

@@ -3,20 +3,21 @@
 The list is a log of dated entries. They become validity intervals, each lasting until the next
 entry for the same rule, and an as-of join finds the interval that holds a capture's fetch time.
 
-That join has two steps, both equi-joins in which Spark can split a hot host. A rule's history is
-cut into pages of a few days. The rule's directory, with one time for each page, names the page that
-was current at the fetch, and only that page's intervals are looked at.
+Both rest on one running count: how many entries a rule has had by a given moment. It is taken over
+sorted ranges of time, so a host with most of the captures or a very long history spans many tasks.
+That count names the interval, and the as-of join becomes an equi-join with one match per row.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import attach_stored, spare_name, unpack, workspace
-from halfstar.plans.scratch import materialize, save_scratch
+from halfstar.operators.ranking import with_earlier_sums
+from halfstar.plans.joins import lookup
+from halfstar.plans.scratch import Scratch, materialize, save_scratch
 
 # Of entries for one rule with the same date, the one that comes last here holds.
 REMOVE, ALLOW, BLOCK = ACTIONS = ("remove", "allow", "block")
-PAGE_SECONDS = 7 * 24 * 3600
 
 # An optional scheme and user, the host, an optional port, and the path.
 _URL = (
@@ -35,30 +36,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     date or a known action are ignored. Of entries with one date, block beats allow and allow beats
     remove.
 
-    Returns ``host``, ``path``, ``action``, ``category``, ``valid_from``, ``valid_to`` (exclusive,
-    null while open) and ``page``, the time of the first entry in the same few days.
+    Returns ``host``, ``path``, ``action``, ``category``, ``valid_from`` and ``valid_to``, which is
+    exclusive and null while open.
     """
-    host, segments = _host_and_segments(F.col("pattern"))
-    strength = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
-    terms = F.struct(strength, F.isnull("expires_at"), "expires_at", "action", "category")
-    changes = materialize(
-        entries.filter(F.isnotnull("listed_at") & (strength > 0) & (host != ""))
-        .groupBy(host.alias("host"), F.array_join(segments, "/").alias("path"), "listed_at")
-        .agg(F.max(terms).alias("terms"))
-        .select(*_RULE, "listed_at", "terms.action", "terms.category", "terms.expires_at")
-        .withColumn("period", F.floor(F.unix_seconds("listed_at") / PAGE_SECONDS))
-    )
-    next_page = F.lead("page").over(Window.partitionBy(*_RULE).orderBy("page"))
-    pages = changes.groupBy(*_RULE, "period").agg(F.min("listed_at").alias("page"))
-    on_page = Window.partitionBy(*_RULE, "period").orderBy("listed_at")
-    next_on_page = F.lead("listed_at").over(on_page)
-    valid_from = F.col("listed_at").alias("valid_from")
-    valid_to = F.least(F.coalesce(next_on_page, "next_page"), "expires_at").alias("valid_to")
-    return (
-        changes.join(pages.withColumn("next_page", next_page), [*_RULE, "period"])
-        .select(*_RULE, "action", "category", valid_from, valid_to, "page")
-        .filter((F.col("action") != REMOVE) & F.expr("valid_to IS NULL OR valid_from < valid_to"))
-    )
+    _, history = _rules_and_history(entries)
+    in_force = history.filter(_holds_at(F.col("valid_from")))
+    return in_force.select(*_RULE, "action", "category", "valid_from", "valid_to")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -72,14 +55,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     verdict = spare_name(captures, "verdict")
     with workspace(captures.sparkSession):
-        intervals = save_scratch(
-            validity_intervals(entries),
-            n_labels=F.max(F.size(F.split("host", r"\."))),
-            n_segments=F.max(F.size(F.split("path", "/"))),
-        )
-        depths = {name: depth or 1 for name, depth in intervals.measures.items()}
+        rules, history = _rules_and_history(entries)
+        depths = {name: depth or 1 for name, depth in rules.measures.items()}
         fetches = captures.select("url", "fetched_at").dropna().distinct()
-        active = _as_of(_with_covering_rules(fetches, **depths), intervals.rows)
+        listed = _with_covering_rules(fetches, **depths).join(rules.rows, _RULE).drop(*_RULE)
+        active = _as_of(listed, materialize(history))
         rule = F.concat_ws("/", "host", F.nullif(F.col("path"), F.lit("")))
         finding = F.struct(
             "action", rule.alias("rule"), "category", F.col("valid_from").alias("listed_at")
@@ -98,6 +78,37 @@ def _host_and_segments(url: Column) -> tuple[Column, Column]:
     return host, F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
 
 
+def _rules_and_history(entries: DataFrame) -> tuple[Scratch, DataFrame]:
+    """Each rule with a ``rule_id``, and its intervals, numbered by ``version`` from 0."""
+    host, segments = _host_and_segments(F.col("pattern"))
+    strength = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
+    terms = F.struct(strength, F.isnull("expires_at"), "expires_at", "action", "category")
+    changes = materialize(
+        entries.filter(F.isnotnull("listed_at") & (strength > 0) & (host != ""))
+        .groupBy(host.alias("host"), F.array_join(segments, "/").alias("path"), "listed_at")
+        .agg(F.max(terms).alias("terms"))
+        .select(*_RULE, "listed_at", "terms.action", "terms.category", "terms.expires_at")
+        .withColumnRenamed("listed_at", "valid_from")
+    )
+    rules = save_scratch(
+        changes.select(*_RULE).distinct().withColumn("rule_id", F.monotonically_increasing_id()),
+        n_labels=F.max(F.size(F.split("host", r"\."))),
+        n_segments=F.max(F.size(F.split("path", "/"))),
+    )
+    changes = changes.join(rules.rows, _RULE, "left")
+    changes = materialize(changes.withColumn("moment", 2 * F.unix_micros("valid_from")))
+    numbered = with_earlier_sums(changes, changes, ["rule_id"], "moment", version=F.lit(1))
+    numbered = materialize(numbered)
+    successors = numbered.selectExpr("rule_id", "version - 1 AS version", "valid_from AS replaced")
+    history = lookup(numbered, successors, ["rule_id", "version"])
+    return rules, history.withColumn("valid_to", F.least("replaced", "expires_at"))
+
+
+def _holds_at(time: Column) -> Column:
+    """Whether an interval that has begun by ``time`` blocks or allows then."""
+    return (F.col("action") != REMOVE) & (F.isnull("valid_to") | (time < F.col("valid_to")))
+
+
 def _with_covering_rules(fetches: DataFrame, n_labels: int, n_segments: int) -> DataFrame:
     """Each fetch with every ``host`` and ``path`` that would cover it, as deep as any rule goes."""
     host, segments = _host_and_segments(F.col("url"))
@@ -114,11 +125,12 @@ def _with_covering_rules(fetches: DataFrame, n_labels: int, n_segments: int) ->
     return covered.select(*fetches.columns, "host", F.explode(paths).alias("path"))
 
 
-def _as_of(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
+def _as_of(fetches: DataFrame, history: DataFrame) -> DataFrame:
     """Each pair of a fetch and a rule with the rule's interval that holds ``fetched_at``."""
-    directories = materialize(intervals.groupBy(*_RULE).agg(F.collect_set("page").alias("pages")))
-    time = F.col("fetched_at")
-    current = F.array_max(F.filter("pages", lambda page: page <= time))
-    paged = fetches.join(directories, _RULE).withColumn("page", current).drop("pages")
-    held = (F.col("valid_from") <= time) & (F.isnull("valid_to") | (time < F.col("valid_to")))
-    return materialize(paged).join(intervals, [*_RULE, "page"]).filter(held)
+    # Entries have even moments and fetches odd ones, so an entry applies from its own instant.
+    fetches = materialize(fetches.withColumn("moment", 2 * F.unix_micros("fetched_at") + 1))
+    timeline = fetches.select("rule_id", "moment").union(history.select("rule_id", "moment"))
+    is_entry = (F.col("moment") % 2 == 0).cast("int")
+    counted = with_earlier_sums(fetches, timeline, ["rule_id"], "moment", n_entries=is_entry)
+    current = counted.selectExpr("url", "fetched_at", "rule_id", "n_entries - 1 AS version")
+    return lookup(current, history, ["rule_id", "version"]).filter(_holds_at(F.col("fetched_at")))

@@ -64,7 +64,7 @@ def test_entries_become_intervals(spark):
         ("a.example", "block", "undated", None, None),
         (None, "block", "no pattern", day(0), None),
     ]
-    intervals = validity_intervals(frame(spark, entries * 2, ENTRIES)).drop("page")
+    intervals = validity_intervals(frame(spark, entries * 2, ENTRIES))
     assert_rows(
         intervals,
         [

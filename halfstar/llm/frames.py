@@ -140,12 +140,16 @@ def run_kernel(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
 
 
 def kernel_column(kernel: Kernel, schema: str, **inputs: Column | str) -> Column:
-    """The struct that ``kernel`` makes of each row's ``inputs``. Only they are sent to Python."""
+    """The struct that ``kernel`` makes of each row's ``inputs``.
+
+    Only the inputs are sent to Python, and several such columns of a table share one worker.
+    """
     layout, names = to_arrow_schema(StructType.fromDDL(schema)), list(inputs)
 
-    def run(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in kernel(pa.record_batch(chunk.flatten(), names=names) for chunk in chunks):
-            yield pa.record_batch(list(columns), names=layout.names).cast(layout).to_struct_array()
+    def run(rows: pa.Array) -> pa.Array:
+        results = kernel(iter([pa.record_batch(rows.flatten(), names=names)]))
+        parts = (pa.record_batch(list(columns), names=layout.names) for columns in results)
+        return pa.concat_arrays([part.cast(layout).to_struct_array() for part in parts])
 
     run.__name__ = _name_of(kernel)
     fields = [F.col(value) if isinstance(value, str) else value for value in inputs.values()]

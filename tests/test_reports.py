@@ -35,7 +35,10 @@ def test_side_tables_of_the_overview_report(spark, awkward, out):
     exploration.data_overview_report(spark, awkward, out.folder)
     for name, sql in {
         "preview": preparation.PREVIEW_SPLITS_SQL,
-        "shapes": preparation.COMPARE_TABLE_SHAPES_SQL,
+        "shapes": f"""
+            SELECT * EXCLUDE (table_b) FROM ({preparation.COMPARE_TABLE_SHAPES_SQL})
+            WHERE table_b = 'holdout_ratings'
+        """,
         "missing_titles": preparation.MISSING_VALUE_AUDIT_SQL,
     }.items():
         assert_matches_sql(out.current().read(name), awkward, sql)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
 from halfstar.llm.anchors import neighbour_prefixes, spread
-from halfstar.llm.frames import run_kernel
+from halfstar.llm.frames import deal_groups, run_kernel
 from halfstar.llm.loser_tree import merge_runs
 from halfstar.operators.ranking import number_rows
 from halfstar.plans.scratch import save_scratch, scratch_scope
@@ -155,15 +155,13 @@ class MergeSort:
         first, *later = (ways**level for level in reversed(range(n_exchanges)))
         bounds = rows.sparkSession.sparkContext.broadcast(np.array(splitters, dtype=object))
 
-        def exchange(pieces: DataFrame) -> DataFrame:
-            return pieces.repartition("target").sortWithinPartitions("target")
-
         sort = partial(_sort_runs, source=source, bounds=bounds, size=self.run_size, stride=first)
         pieces = run_kernel(rows, sort, _PIECE)
         for stride in later:
-            pieces = run_kernel(exchange(pieces), partial(_merge_and_cut, stride=stride), _PIECE)
+            pass_on = partial(_merge_and_cut, stride=stride)
+            pieces = run_kernel(deal_groups(pieces, "target"), pass_on, _PIECE)
         finish = partial(_merge_ranges, bounds=bounds, visit=visit)
-        return run_kernel(exchange(pieces), finish, schema)
+        return run_kernel(deal_groups(pieces, "target"), finish, schema)
 
 
 def _route(run: Run, origin: int, stride: int) -> tuple:

@@ -11,6 +11,7 @@ The regression takes many passes. It runs on outcome counts per cell of a fine g
 features, whose size stops growing with the data, instead of on the ratings.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -85,8 +86,13 @@ class LikedModel:
         return cls(*numbers, *map(version.read, _TABLES))
 
 
-def fit_liked(ratings: DataFrame, lam: float = PENALTY) -> LikedModel:
-    """Fit the classifier. ``lam`` shrinks the effects that are its features."""
+def fit_liked(
+    ratings: DataFrame, lam: float = PENALTY, cell_widths: Mapping[str, float] = FEATURES
+) -> LikedModel:
+    """Fit the classifier. ``lam`` shrinks the effects that are its features.
+
+    For the fit, all rows are pooled in cells of these widths. Predictions use unrounded features.
+    """
     pairs = save_scratch(
         ratings.filter(on_scale())
         .groupBy(*PAIR)
@@ -105,7 +111,7 @@ def fit_liked(ratings: DataFrame, lam: float = PENALTY) -> LikedModel:
 
     liked_rows = pairs.measures["liked_rows"]
     if 0 < liked_rows < 1:
-        intercept, weights = _regress(examples)
+        intercept, weights = _regress(examples, FEATURES | dict(cell_widths))
     else:
         intercept, weights = CERTAIN_LOG_ODDS if liked_rows else -CERTAIN_LOG_ODDS, {}
     return LikedModel(
@@ -138,9 +144,9 @@ def _explain_by(kind: str, pairs: DataFrame, lam: float) -> tuple[DataFrame, Dat
     return totals.selectExpr(key, "n", "n_liked", *whole), featured.withColumns(unexplained)
 
 
-def _regress(examples: DataFrame) -> tuple[float, dict[str, float]]:
+def _regress(examples: DataFrame, widths: Mapping[str, float]) -> tuple[float, dict[str, float]]:
     """The intercept, and the weight of each feature."""
-    centres = [(F.rint(F.col(name) / step) * step).alias(name) for name, step in FEATURES.items()]
+    centres = [(F.rint(F.col(name) / step) * step).alias(name) for name, step in widths.items()]
     cells = examples.groupBy(*centres).agg(
         F.expr("sum(n_liked / n) AS likes"), F.expr("sum(1 - n_liked / n) AS others")
     )

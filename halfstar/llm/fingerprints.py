@@ -24,7 +24,7 @@ from halfstar.llm.frames import kernel_column
 LANE = np.dtype("<u2")
 UNIFORM_LANES = SIGNED_LANES = 256
 LANES = UNIFORM_LANES + SIGNED_LANES
-VECTORS_AT_ONCE = 4096
+VECTORS_AT_ONCE, ROWS_AT_ONCE = 4096, 256
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -58,6 +58,17 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return kernel_column(_likenesses, "value DOUBLE", first=first, second=second)["value"]
 
 
+def compare(text: Column | str, *others: Column | str) -> Column:
+    """Fingerprint a text and its variants in one step, and tell how alike they are.
+
+    A struct with the ``fingerprints`` of all of them, and the ``likenesses`` of the others to the
+    first.
+    """
+    inputs = {f"other_{number}": other for number, other in enumerate(others)}
+    schema = "fingerprints ARRAY<BINARY>, likenesses ARRAY<DOUBLE>"
+    return kernel_column(_comparisons, schema, text=text, **inputs)
+
+
 def _update(fingerprinted: Column | str, paragraphs: Column | str, sign: int) -> Column:
     inputs = {"before": fingerprinted, "text": paragraphs, "sign": F.lit(sign)}
     return kernel_column(_updates, "value BINARY", **inputs)["value"]
@@ -109,11 +120,27 @@ def _updates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield (_column(_vectors(batch["before"]) + signs * _sums(batch["text"])),)
 
 
+def _likeness(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    a, b = (vectors[..., UNIFORM_LANES:].view("<i2").astype(float) for vectors in (first, second))
+    norms = np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+    cosines = np.clip(np.vecdot(a, b) / np.maximum(norms, 1), 0, 1)
+    return np.where((first == second).all(axis=-1), 1.0, cosines)
+
+
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from arrays.cut_by_weight(batch, np.ones(len(batch), int), ROWS_AT_ONCE)
+
+
 def _likenesses(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for whole in batches:
-        for batch in arrays.cut_by_weight(whole, np.ones(len(whole), int), VECTORS_AT_ONCE):
-            first, second = _vectors(batch["first"]), _vectors(batch["second"])
-            a, b = (v[:, UNIFORM_LANES:].view("<i2").astype(float) for v in (first, second))
-            norms = np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
-            cosines = np.clip(np.vecdot(a, b) / np.maximum(norms, 1), 0, 1)
-            yield (np.where((first == second).all(axis=1), 1.0, cosines),)
+    for batch in _few_rows(batches):
+        yield (_likeness(_vectors(batch["first"]), _vectors(batch["second"])),)
+
+
+def _comparisons(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in _few_rows(batches):
+        vectors = np.stack([_sums(texts) for texts in batch.columns], axis=1)
+        counts = np.full(len(batch), batch.num_columns)
+        fingerprints = arrays.list_column(_column(vectors.reshape(-1, LANES)), counts)
+        likenesses = _likeness(vectors[:, :1], vectors[:, 1:])
+        yield fingerprints, arrays.list_column(likenesses.ravel(), counts - 1)

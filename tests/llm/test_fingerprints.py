@@ -6,7 +6,14 @@ import struct
 
 import pytest
 
-from halfstar.llm.fingerprints import delete, fingerprint, fingerprint_documents, insert, likeness
+from halfstar.llm.fingerprints import (
+    compare,
+    delete,
+    fingerprint,
+    fingerprint_documents,
+    insert,
+    likeness,
+)
 from tests.llm.corpora import (
     documents,
     odd_rows,
@@ -57,3 +64,9 @@ def test_likeness_estimates_the_share_of_common_text(spark):
     estimates = pairs.select("share", likeness(fingerprint("a"), fingerprint("b")))
     for share, estimate in tuples(estimates):
         assert 0 <= estimate <= 1 and abs(estimate - share) <= 0.2 * (share < 1)
+
+    for a, b, estimate, found in tuples(
+        pairs.select("a", "b", likeness(fingerprint("a"), fingerprint("b")), compare("a", "b", "a"))
+    ):
+        assert found["fingerprints"] == [fingerprint_by_hand(text) for text in (a, b, a)]
+        assert found["likenesses"] == [estimate, 1.0]

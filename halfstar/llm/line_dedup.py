@@ -143,14 +143,16 @@ def suffix_ranks(lines: DataFrame) -> tuple[DataFrame, int]:
     its first 2^j lines. Also returns the largest number of such entries.
     """
     unranked = lines.withColumns({"rank": F.lit(0), "ranks": F.array().cast("ARRAY<BIGINT>")})
-    ranked, finished, step = _refine(unranked.withColumnRenamed("line_id", "ahead")), [], 1
     in_document = Window.partitionBy("key").orderBy("position")
-    while step < (ranked.measures["longest"] or 0) and (step == 1 or ranked.measures["n_moved"]):
-        finished.append(ranked.rows.filter(F.col("extent") < step))
-        ahead = F.when(F.col("length") > step, F.lead("rank", step).over(in_document))
-        active = ranked.rows.filter(F.col("extent") >= step)
-        ranked, step = _refine(active.withColumn("ahead", ahead.otherwise(-1))), 2 * step
-    return union_all([*finished, ranked.rows]).drop("extent", "moved"), step.bit_length()
+    with scratch_scope():
+        ranked, finished, step = _refine(unranked.withColumnRenamed("line_id", "ahead")), [], 1
+        while step < ranked.measures["longest"] and (step == 1 or ranked.measures["n_moved"]):
+            finished.append(ranked.rows.filter(F.col("extent") < step))
+            ahead = F.when(F.col("length") > step, F.lead("rank", step).over(in_document))
+            active = ranked.rows.filter(F.col("extent") >= step)
+            ranked, step = _refine(active.withColumn("ahead", ahead.otherwise(-1))), 2 * step
+        suffixes = union_all([*finished, ranked.rows]).drop("extent", "moved")
+        return save_scratch(suffixes).keep().rows, step.bit_length()
 
 
 def _refine(suffixes: DataFrame) -> Scratch:
@@ -163,8 +165,8 @@ def _refine(suffixes: DataFrame) -> Scratch:
             .withColumn("ranks", F.array_append("ranks", F.col("rank")))
             .drop("ahead")
         )
-        n_moved = F.count_if(F.col("moved") > 0)
-        return save_scratch(ranked, n_moved=n_moved, longest=F.max("length")).keep()
+        n_moved, longest = F.count_if(F.col("moved") > 0), F.zeroifnull(F.max("length"))
+        return save_scratch(ranked, n_moved=n_moved, longest=longest).keep()
 
 
 def suffix_array(suffixes: DataFrame, n_levels: int) -> DataFrame:
@@ -188,13 +190,14 @@ def suffix_array(suffixes: DataFrame, n_levels: int) -> DataFrame:
     for level in reversed(range(n_levels - 1)):
         descending = descending.union(pairs.filter(F.col("shared") == 2 << level))
         ranks = suffixes.filter(F.col("length") >= 1 << level)
-        ranks = ranks.select("key", "position", F.col("ranks")[level])
+        ranks = ranks.select("key", "position", F.col("ranks")[level]).hint("merge")
         for side in ("source", "other"):
             at = {"key": F.col(side)["key"], "position": F.col(side)["position"] + F.col("shared")}
             named = ranks.toDF(*at, f"{side}_rank")
             descending = descending.withColumns(at).join(named, list(at), "left")
         bit = F.when(F.col("source_rank") == F.col("other_rank"), 1 << level).otherwise(0)
-        descending = descending.withColumn("shared", F.col("shared") + bit).select(*pairs.columns)
+        descending = descending.withColumn("shared", F.col("shared") + bit)
+        descending = materialize(descending.select(*pairs.columns))
     return pairs.filter("shared < 2").union(descending).drop("other")
 
 

@@ -5,7 +5,7 @@
 2. Prefix doubling ranks the suffixes of all stretches by their first 1, 2, 4, ... lines, until a
    step tells no more suffixes apart (Manber and Myers, 1993). A rank is the number of smaller
    suffixes, so a stretch that has been read to its end keeps its ranks and leaves the loop.
-3. The ranks of all steps give the common prefix of neighbours in the array, one bit at a time.
+3. The ranks of the steps give the common prefix of neighbours in the array, from coarse to fine.
 4. Neighbours with a long enough common prefix form an interval. Its suffixes all start with the
    same run, of which the earliest stays and the others are deleted.
 
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.frames import DocumentKey, id_order, spare_name, unpack, workspace
 from halfstar.llm.texts import WORD_PATTERN
-from halfstar.operators.ranking import with_earlier_sums
 from halfstar.plans.joins import lookup, union_all
 from halfstar.plans.scratch import Scratch, materialize, save_scratch, scratch_scope
 
+# Running sums and maxima over ranks go block by block, so no task sees more than this many.
 RANKS_PER_BLOCK = 1 << 16
+# A common prefix is measured in pieces that get this many doubling steps shorter each time.
+LEVELS_PER_PROBE = 5
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -143,30 +145,42 @@ def suffix_ranks(lines: DataFrame) -> tuple[DataFrame, int]:
     its first 2^j lines. Also returns the largest number of such entries.
     """
     unranked = lines.withColumns({"rank": F.lit(0), "ranks": F.array().cast("ARRAY<BIGINT>")})
-    in_document = Window.partitionBy("key").orderBy("position")
     with scratch_scope():
-        ranked, finished, step = _refine(unranked.withColumnRenamed("line_id", "ahead")), [], 1
+        ranked, finished, step = _refine(unranked.withColumnRenamed("line_id", "ahead"), 1), [], 1
         while step < ranked.measures["longest"] and (step == 1 or ranked.measures["n_moved"]):
             finished.append(ranked.rows.filter(F.col("extent") < step))
-            ahead = F.when(F.col("length") > step, F.lead("rank", step).over(in_document))
-            active = ranked.rows.filter(F.col("extent") >= step)
-            ranked, step = _refine(active.withColumn("ahead", ahead.otherwise(-1))), 2 * step
-        suffixes = union_all([*finished, ranked.rows]).drop("extent", "moved")
+            active, step = ranked.rows.filter(F.col("extent") >= step), 2 * step
+            ranked = _refine(active.drop("moved"), step)
+        suffixes = union_all([*finished, ranked.rows]).drop("extent", "moved", "ahead")
         return save_scratch(suffixes).keep().rows, step.bit_length()
 
 
-def _refine(suffixes: DataFrame) -> Scratch:
-    """Order the suffixes of each ``rank`` by what lies ``ahead``."""
-    with scratch_scope():
-        stored = materialize(suffixes.drop("moved"))
-        ranked = (
-            with_earlier_sums(stored, stored, ["rank"], "ahead", moved=F.lit(1))
-            .withColumn("rank", F.col("rank") + F.col("moved"))
-            .withColumn("ranks", F.array_append("ranks", F.col("rank")))
-            .drop("ahead")
-        )
-        n_moved, longest = F.count_if(F.col("moved") > 0), F.zeroifnull(F.max("length"))
-        return save_scratch(ranked, n_moved=n_moved, longest=longest).keep()
+def _refine(suffixes: DataFrame, depth: int) -> Scratch:
+    """Order the suffixes of each ``rank`` by what lies ``ahead``, which ranks them by their first
+    ``depth`` lines. ``ahead`` then becomes the new rank that many lines further on."""
+
+    def smaller(*within: str, by: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(by)) - F.col("count")
+
+    block = F.expr(f"ahead DIV {RANKS_PER_BLOCK} AS block")
+    blocks = suffixes.groupBy("rank", block).count()
+    blocks = blocks.select("rank", "block", smaller("rank", by="block").alias("below"))
+    moved = F.col("below") + smaller("rank", "block", by="ahead")
+    moves = (
+        suffixes.groupBy("rank", block, "ahead")
+        .count()
+        .join(blocks.hint("merge"), ["rank", "block"])
+        .select("rank", "ahead", moved.alias("moved"))
+    )
+    further = F.lead("rank", depth).over(Window.partitionBy("key").orderBy("position"))
+    ranked = (
+        lookup(suffixes, moves.hint("merge"), ["rank", "ahead"])
+        .withColumn("rank", F.col("rank") + F.col("moved"))
+        .withColumn("ranks", F.array_append("ranks", F.col("rank")))
+        .withColumn("ahead", F.when(F.col("length") > depth, further).otherwise(-1))
+    )
+    n_moved, longest = F.count_if(F.col("moved") > 0), F.zeroifnull(F.max("length"))
+    return save_scratch(ranked, n_moved=n_moved, longest=longest)
 
 
 def suffix_array(suffixes: DataFrame, n_levels: int) -> DataFrame:
@@ -185,20 +199,26 @@ def suffix_array(suffixes: DataFrame, n_levels: int) -> DataFrame:
     pairs = entries.join(before, "rank", "left").withColumn("shared", highest_bit)
     pairs = materialize(pairs.drop("ranks", "other_ranks"))
 
-    # The neighbours' own ranks gave the highest bit. A pair takes part only in the lower ones.
-    descending = pairs.limit(0)
-    for level in reversed(range(n_levels - 1)):
-        descending = descending.union(pairs.filter(F.col("shared") == 2 << level))
-        ranks = suffixes.filter(F.col("length") >= 1 << level)
-        ranks = ranks.select("key", "position", F.col("ranks")[level]).hint("merge")
-        for side in ("source", "other"):
-            at = {"key": F.col(side)["key"], "position": F.col(side)["position"] + F.col("shared")}
-            named = ranks.toDF(*at, f"{side}_rank")
-            descending = descending.withColumns(at).join(named, list(at), "left")
-        bit = F.when(F.col("source_rank") == F.col("other_rank"), 1 << level).otherwise(0)
-        descending = descending.withColumn("shared", F.col("shared") + bit)
-        descending = materialize(descending.select(*pairs.columns))
-    return pairs.filter("shared < 2").union(descending).drop("other")
+    # The neighbours' own ranks gave the highest bit of the length, which settles 0 and 1.
+    longer = pairs.filter("shared > 1")
+    for level in reversed(range(0, n_levels - 1, LEVELS_PER_PROBE)):
+        longer = _lengthen(longer, suffixes, level)
+    return pairs.filter("shared <= 1").unionByName(longer).drop("other")
+
+
+def _lengthen(pairs: DataFrame, suffixes: DataFrame, level: int) -> DataFrame:
+    """Add to ``shared`` the pieces of 2^level lines that follow it alike in both suffixes."""
+    piece = 1 << level
+    ranks = suffixes.filter(F.col("length") >= piece)
+    ranks = ranks.select("key", "position", F.col("ranks")[level]).hint("merge")
+    reach = F.least("shared", F.lit(piece << LEVELS_PER_PROBE))
+    offsets = F.sequence("shared", F.col("shared") + reach - 1, F.lit(piece))
+    probes = pairs.withColumn("offset", F.explode(offsets))
+    for side in ("source", "other"):
+        at = {"key": F.col(side)["key"], "position": F.col(side)["position"] + F.col("offset")}
+        probes = probes.withColumns(at).join(ranks.toDF(*at, f"{side}_rank"), list(at), "left")
+    differing = probes.filter("(source_rank = other_rank) IS NOT true")
+    return differing.groupBy(*pairs.drop("shared").columns).agg(F.min("offset").alias("shared"))
 
 
 def _intervals(array: DataFrame, min_lines: int) -> DataFrame:

@@ -128,7 +128,9 @@ def test_repeated_lines(spark, monkeypatch, min_lines):
     assert_rows(cleaned, without_later_runs(rows, min_lines))
 
 
-def test_suffix_array_has_all_suffixes_in_order_with_their_common_prefixes(spark):
+def test_suffix_array_has_all_suffixes_in_order_with_their_common_prefixes(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LEVELS_PER_PROBE", 2)
+    monkeypatch.setattr(line_dedup, "RANKS_PER_BLOCK", 8)
     strings = ["mississippi", "missis", "sip", "aaaaaaaaaaa", "sip", "abababab"]
     lines = [
         (key, key, at, ord(symbol), len(string) - at, len(string))

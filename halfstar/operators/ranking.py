@@ -60,8 +60,7 @@ def with_earlier_sums(
     A range gets what came before it from the last key of each earlier range, one row per partition.
     """
     moment, sums = [*keys, time], [F.sum(value).alias(name) for name, value in values.items()]
-    moments = materialize(history.groupBy(*moment).agg(*sums))
-    dealt = moments.repartitionByRange(*moment)
+    dealt = history.groupBy(*moment).agg(*sums).repartitionByRange(*moment)
     ranges = materialize(dealt.withColumn("_range", F.spark_partition_id()))
 
     def before(name: str, partition: Sequence[str], order: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.frames import attach_stored, spare_name, unpack, workspace
 from halfstar.operators.ranking import with_earlier_sums
-from halfstar.plans.joins import lookup
+from halfstar.plans.joins import keep_known, lookup, union_all
 from halfstar.plans.scratch import Scratch, materialize, save_scratch
 
 # Of entries for one rule with the same date, the one that comes last here holds.
@@ -25,6 +25,7 @@ _URL = (
     r"(\[[^\]/]*\]|[^/?#:\s]*)(?::[0-9]*)?(/[^?#\s]*)?"
 )
 _RULE = ["host", "path"]
+_RULE_ID = ["rule_high", "rule_low"]
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     Returns ``host``, ``path``, ``action``, ``category``, ``valid_from`` and ``valid_to``, which is
     exclusive and null while open.
     """
-    _, history = _rules_and_history(entries)
+    history = _intervals(_with_versions(_changes(entries).rows))
     in_force = history.filter(_holds_at(F.col("valid_from")))
     return in_force.select(*_RULE, "action", "category", "valid_from", "valid_to")
 
@@ -55,11 +56,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     verdict = spare_name(captures, "verdict")
     with workspace(captures.sparkSession):
-        rules, history = _rules_and_history(entries)
-        depths = {name: depth or 1 for name, depth in rules.measures.items()}
-        fetches = captures.select("url", "fetched_at").dropna().distinct()
-        listed = _with_covering_rules(fetches, **depths).join(rules.rows, _RULE).drop(*_RULE)
-        active = _as_of(listed, materialize(history))
+        changes = _changes(entries)
+        depths = {name: depth or 1 for name, depth in changes.measures.items()}
+        fetches = _with_covering_rules(captures.select("url", "fetched_at").dropna(), **depths)
+        active = _as_of(_with_rule_id(fetches).drop(*_RULE), changes.rows)
         rule = F.concat_ws("/", "host", F.nullif(F.col("path"), F.lit("")))
         finding = F.struct(
             "action", rule.alias("rule"), "category", F.col("valid_from").alias("listed_at")
@@ -78,30 +78,45 @@ def _host_and_segments(url: Column) -> tuple[Column, Column]:
     return host, F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
 
 
-def _rules_and_history(entries: DataFrame) -> tuple[Scratch, DataFrame]:
-    """Each rule with a ``rule_id``, and its intervals, numbered by ``version`` from 0."""
+def _with_rule_id(rows: DataFrame) -> DataFrame:
+    """Name each ``host`` and ``path`` by a 128-bit hash."""
+    return rows.withColumns({half: F.xxhash64(F.lit(half), *_RULE) for half in _RULE_ID})
+
+
+def _changes(entries: DataFrame) -> Scratch:
+    """The entry that holds for each rule and date, and how deep the hosts and paths go."""
     host, segments = _host_and_segments(F.col("pattern"))
     strength = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
     terms = F.struct(strength, F.isnull("expires_at"), "expires_at", "action", "category")
-    changes = materialize(
+    changes = (
         entries.filter(F.isnotnull("listed_at") & (strength > 0) & (host != ""))
         .groupBy(host.alias("host"), F.array_join(segments, "/").alias("path"), "listed_at")
         .agg(F.max(terms).alias("terms"))
         .select(*_RULE, "listed_at", "terms.action", "terms.category", "terms.expires_at")
         .withColumnRenamed("listed_at", "valid_from")
+        .withColumn("moment", 2 * F.unix_micros("valid_from"))
     )
-    rules = save_scratch(
-        changes.select(*_RULE).distinct().withColumn("rule_id", F.monotonically_increasing_id()),
+    return save_scratch(
+        _with_rule_id(changes),
         n_labels=F.max(F.size(F.split("host", r"\."))),
         n_segments=F.max(F.size(F.split("path", "/"))),
     )
-    changes = changes.join(rules.rows, _RULE, "left")
-    changes = materialize(changes.withColumn("moment", 2 * F.unix_micros("valid_from")))
-    numbered = with_earlier_sums(changes, changes, ["rule_id"], "moment", version=F.lit(1))
-    numbered = materialize(numbered)
-    successors = numbered.selectExpr("rule_id", "version - 1 AS version", "valid_from AS replaced")
-    history = lookup(numbered, successors, ["rule_id", "version"])
-    return rules, history.withColumn("valid_to", F.least("replaced", "expires_at"))
+
+
+def _with_versions(events: DataFrame) -> DataFrame:
+    """Add ``version``, the number of the rule's entries before each event's ``moment``.
+
+    Entries have even moments and fetches odd ones, so an entry applies from its own instant.
+    """
+    is_entry = (F.col("moment") % 2 == 0).cast("int")
+    return materialize(with_earlier_sums(events, events, _RULE_ID, "moment", version=is_entry))
+
+
+def _intervals(changes: DataFrame) -> DataFrame:
+    """Close each version at its expiry or at the start of the next."""
+    successors = changes.selectExpr(*_RULE_ID, "version - 1 AS version", "valid_from AS replaced")
+    closed = lookup(changes, successors, [*_RULE_ID, "version"])
+    return closed.withColumn("valid_to", F.least("replaced", "expires_at"))
 
 
 def _holds_at(time: Column) -> Column:
@@ -125,12 +140,11 @@ def _with_covering_rules(fetches: DataFrame, n_labels: int, n_segments: int) ->
     return covered.select(*fetches.columns, "host", F.explode(paths).alias("path"))
 
 
-def _as_of(fetches: DataFrame, history: DataFrame) -> DataFrame:
+def _as_of(fetches: DataFrame, changes: DataFrame) -> DataFrame:
     """Each pair of a fetch and a rule with the rule's interval that holds ``fetched_at``."""
-    # Entries have even moments and fetches odd ones, so an entry applies from its own instant.
-    fetches = materialize(fetches.withColumn("moment", 2 * F.unix_micros("fetched_at") + 1))
-    timeline = fetches.select("rule_id", "moment").union(history.select("rule_id", "moment"))
-    is_entry = (F.col("moment") % 2 == 0).cast("int")
-    counted = with_earlier_sums(fetches, timeline, ["rule_id"], "moment", n_entries=is_entry)
-    current = counted.selectExpr("url", "fetched_at", "rule_id", "n_entries - 1 AS version")
-    return lookup(current, history, ["rule_id", "version"]).filter(_holds_at(F.col("fetched_at")))
+    listed = keep_known(fetches, changes, *_RULE_ID)
+    listed = materialize(listed.withColumn("moment", 2 * F.unix_micros("fetched_at") + 1))
+    events = _with_versions(union_all([changes, listed]))
+    intervals = _intervals(events.filter("url IS NULL").select(*changes.columns, "version"))
+    current = events.filter("url IS NOT NULL").selectExpr(*fetches.columns, "version - 1 version")
+    return lookup(current, intervals, [*_RULE_ID, "version"]).filter(_holds_at(F.col("fetched_at")))

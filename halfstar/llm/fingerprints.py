@@ -4,9 +4,10 @@ Each paragraph is hashed to a wide vector, and a fingerprint is the sum of these
 2^16 (Bellare and Micciancio, 1997; Lewi and others, 2019). It does not depend on the order of the
 paragraphs, and inserting or deleting one needs only that paragraph.
 
-Half of the lanes are uniform and make collisions infeasible. The others hold a random sign times
-the root of the paragraph's length, so their cosine estimates the share of text that two documents
-have in common, with a standard error of 1/16 at most.
+Half of the lanes are uniform and make collisions infeasible. The others sketch the paragraph's
+wording: each of its distinct word shingles adds a random sign to one lane (Charikar, Chen and
+Farach-Colton, 2002). Their cosine estimates the share of text that two documents have in common,
+also where a paragraph was edited, with a standard error of about 1/16.
 """
 
 import hashlib
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
 from halfstar.llm.frames import kernel_column
+from halfstar.llm.shingles import shingle_sets
+from halfstar.llm.texts import Texts
 
 LANE = np.dtype("<u2")
 UNIFORM_LANES = SIGNED_LANES = 256
 LANES = UNIFORM_LANES + SIGNED_LANES
+SHINGLE_WORDS = 3
 VECTORS_AT_ONCE, ROWS_AT_ONCE = 4096, 256
 
 
@@ -75,13 +79,15 @@ def _update(fingerprinted: Column | str, paragraphs: Column | str, sign: int) ->
 
 
 def _paragraph_vectors(paragraphs: tuple[bytes, ...]) -> np.ndarray:
-    n_uniform = UNIFORM_LANES * LANE.itemsize
-    n_bytes = n_uniform + SIGNED_LANES // 8
+    n_bytes = UNIFORM_LANES * LANE.itemsize
     stream = b"".join(hashlib.shake_128(paragraph).digest(n_bytes) for paragraph in paragraphs)
-    random = np.frombuffer(stream, np.uint8).reshape(len(paragraphs), -1)
-    weights = np.rint(np.sqrt([len(paragraph) for paragraph in paragraphs])).astype(LANE)
-    signs = np.unpackbits(random[:, n_uniform:], axis=1).astype(LANE) * 2 - 1
-    return np.hstack([random[:, :n_uniform].view(LANE), signs * weights[:, None]])
+    vectors = np.zeros((len(paragraphs), LANES), LANE)
+    vectors[:, :UNIFORM_LANES] = np.frombuffer(stream, LANE).reshape(len(paragraphs), -1)
+    tokens, counts = shingle_sets(Texts.of(pa.array(paragraphs, pa.large_binary())), SHINGLE_WORDS)
+    lanes = UNIFORM_LANES + (tokens % SIGNED_LANES).view(np.int64)
+    signs = (tokens >> 63).astype(LANE) * 2 - 1
+    np.add.at(vectors.reshape(-1), arrays.owners(counts) * LANES + lanes, signs)
+    return vectors
 
 
 def _sums(texts: pa.Array) -> np.ndarray:

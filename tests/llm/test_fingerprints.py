@@ -1,9 +1,10 @@
 """The algebra of paragraph fingerprints, and their likeness."""
 
-import hashlib
 import random
 import struct
+from hashlib import shake_128
 
+import pyarrow as pa
 import pytest
 
 from halfstar.llm.fingerprints import (
@@ -14,6 +15,8 @@ from halfstar.llm.fingerprints import (
     insert,
     likeness,
 )
+from halfstar.llm.shingles import shingle_sets
+from halfstar.llm.texts import Texts
 from tests.llm.corpora import (
     documents,
     odd_rows,
@@ -27,10 +30,10 @@ from tests.support import assert_rows, frame, tuples
 def fingerprint_by_hand(text):
     lanes = [0] * 512
     for paragraph in filter(None, (text or "").encode().split(b"\n")):
-        stream, weight = hashlib.shake_128(paragraph).digest(544), round(len(paragraph) ** 0.5)
-        bits = f"{int.from_bytes(stream[512:]):0256b}"
-        signs = [weight if bit == "1" else -weight for bit in bits]
-        lanes = [a + b for a, b in zip(lanes, [*struct.unpack("<256H", stream[:512]), *signs])]
+        for lane, value in enumerate(struct.unpack("<256H", shake_128(paragraph).digest(512))):
+            lanes[lane] += value
+        for token in shingle_sets(Texts.of(pa.array([paragraph])), 3)[0].tolist():
+            lanes[256 + token % 256] += 1 if token >> 63 else -1
     return struct.pack("<512H", *(lane % 65_536 for lane in lanes))
 
 
@@ -55,10 +58,11 @@ def test_insertions_and_deletions_equal_hashing_anew(spark):
     assert set(tuples(edits.select(grown.alias("grown"), shrunk.alias("shrunk")))) == {(True, True)}
 
 
-def test_likeness_estimates_the_share_of_common_text(spark):
+@pytest.mark.parametrize("gap", ["\n", " "], ids=["many paragraphs", "one paragraph"])
+def test_likeness_estimates_the_share_of_common_text(spark, gap):
     rng = random.Random(4)
     own, other = ([prose(rng, 30) for _ in range(20)] for _ in range(2))
-    rows = [(n / 20, "\n".join(own), "\n".join(own[:n] + other[n:])) for n in range(21)]
+    rows = [(n / 20, gap.join(own), gap.join(own[:n] + other[n:])) for n in range(21)]
     rows += [(1.0, None, ""), (0.0, "", "text")]
     pairs = frame(spark, rows, "share DOUBLE, a STRING, b STRING")
     estimates = pairs.select("share", likeness(fingerprint("a"), fingerprint("b")))

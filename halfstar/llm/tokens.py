@@ -1,9 +1,9 @@
 """Turning texts into token ids with a ready-made tokenizer."""
 
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
 from pathlib import Path
 from typing import Self
 
@@ -15,11 +15,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from halfstar.llm import arrays
+from halfstar.llm.texts import Texts
+from halfstar.llm.word_cache import WordCache
 
 TOKEN = np.dtype("<u4")
-# About 130 MB for each worker.
-CACHED_WORDS = 1_000_000
-TEXTS_AT_ONCE = 64
+# At most 120 MB for each worker.
+CACHED_WORDS = 2_000_000
+WORDS_PER_TEXT = 64
 
 _DIVIDER = " ~ "
 _PROBE = " Two  words,\tthen 12 more\r\nwon't\x0b fit: é ?"
@@ -44,56 +46,56 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if by_word:
-            if b"".join(_encode(tokenizer, _PROBE.split())) != next(_encode(tokenizer, [_PROBE])):
+            whole, *words = _encode(tokenizer, [_PROBE, *_PROBE.split()]).to_pylist()
+            if b"".join(words) != whole:
                 raise ValueError(f"{path} gives other ids for a text than for its words")
         return cls(spark.sparkContext.broadcast((tokenizer, {})), by_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each. A null text has none."""
         # A worker keeps its copy of a broadcast between tasks, and with it the words seen so far.
-        (tokenizer, cache), texts = self.shared.value, texts.cast(pa.string()).fill_null("")
+        (tokenizer, memory), texts = self.shared.value, texts.cast(pa.string()).fill_null("")
         if not self.by_word:
-            return _unpacked(list(_encode(tokenizer, texts.to_pylist())))
+            ids, offsets = _unpacked(_encode(tokenizer, texts.to_pylist()))
+            return ids, np.diff(offsets)
 
+        if not memory:
+            memory["words"] = WordCache(CACHED_WORDS)
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary()).to_numpy(False).tolist()
-        packed = list(map(cache.get, distinct))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(missing, _encode_words(tokenizer, (distinct[i] for i in missing))):
-            packed[index] = ids
-            if len(cache) < CACHED_WORDS:
-                cache[distinct[index]] = ids
+        packed = memory["words"].ids_of(coded.dictionary, partial(_encode_words, tokenizer))
+        ids, offsets = _unpacked(packed.take(coded.indices))
+        return ids, np.diff(offsets[words.offsets.to_numpy()])
 
-        (ids, counts), chosen = _unpacked(packed), coded.indices.to_numpy()
-        starts, counts = arrays.offsets_of(counts)[chosen], counts[chosen]
-        per_text = np.diff(arrays.offsets_of(counts)[words.offsets.to_numpy()])
-        return ids[arrays.ranges(starts, counts)], per_text
 
-
-def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> Iterator[bytes]:
+def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.Array:
     """Each text's ids, packed as unsigned 32-bit integers."""
-    for chunk in batched(texts, TEXTS_AT_ONCE):
-        for encoding in tokenizer.encode_batch_fast(chunk, add_special_tokens=False):
-            yield array("I", encoding.ids).tobytes()
+    # A batch of one skips the offsets and, unlike a longer one, stays on the task's own core.
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+    return pa.array([array("I", one.ids).tobytes() for [one] in encodings], pa.large_binary())
 
 
-def _encode_words(tokenizer: Tokenizer, words: Iterable[bytes]) -> Iterator[bytes]:
-    """``_encode`` for words, many in one call with a divider after each.
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """``_encode`` for words, many in one text with a divider after each.
 
     Where the divider's id is not found exactly once per word, the words are encoded one by one.
     """
-    divider, _ = _unpacked(list(_encode(tokenizer, [_DIVIDER])))
-    for chunk in batched(map(bytes.decode, words), TEXTS_AT_ONCE):
-        [packed] = _encode(tokenizer, [_DIVIDER.join([*chunk, ""])])
-        ends = np.flatnonzero(np.frombuffer(packed, np.uintc) == divider.sum()) * TOKEN.itemsize
-        if len(divider) == 1 and len(ends) == len(chunk):
-            starts = [0, *(ends + TOKEN.itemsize).tolist()]
-            yield from (packed[start:end] for start, end in zip(starts, ends.tolist()))
-        else:
-            yield from _encode(tokenizer, chunk)
-
-
-def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-    return np.frombuffer(b"".join(packed), np.uintc), sizes // TOKEN.itemsize
+    divider, _ = _unpacked(_encode(tokenizer, [_DIVIDER]))
+    if len(divider) != 1:
+        return _encode(tokenizer, words.to_pylist())
+    _, sizes = arrays.runs(np.arange(len(words)) // WORDS_PER_TEXT)
+    joined = pc.binary_join(arrays.list_column(words, sizes), _DIVIDER).to_pylist()
+    ids, offsets = _unpacked(_encode(tokenizer, (text + _DIVIDER for text in joined)))
+    ends = np.flatnonzero(ids == divider)
+    parts = arrays.binary_column(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+    firsts = ends.searchsorted(offsets)
+    unclear = np.repeat(np.diff(firsts) != sizes, sizes)
+    packed = parts.take(pa.array(arrays.ranges(firsts[:-1], sizes), mask=unclear))
+    one_by_one = _encode(tokenizer, words.filter(unclear).to_pylist())
+    return pc.replace_with_mask(packed, unclear, one_by_one)
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and where those of each value start, followed by their total."""
+    values = Texts.of(packed)
+    return values.data.view(np.uintc), values.offsets // TOKEN.itemsize

@@ -8,11 +8,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from halfstar.errors import DataCheckError
 from halfstar.llm import packing, queries, tokens
+from halfstar.llm.word_cache import WordCache
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns, without_clashing_columns
 from tests.support import assert_rows, frame, tuples
 
@@ -82,6 +84,32 @@ def test_unusual_tables_survive_the_round_trip(spark, monkeypatch, rows):
     assert_rows(packed.select("doc_id", "ids"), unpacked)
 
 
+@pytest.mark.parametrize("n_cached", [1, 7, 10_000])
+def test_a_crowded_or_full_cache_changes_no_id(spark, monkeypatch, n_cached):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", n_cached)
+    encoder, tokenizer = queries.word_encoder(spark), Tokenizer.from_file(tokenizer_path())
+    rng = random.Random(n_cached)
+    symbols = [*"abAB~'s1.é語\0\u0301\xa0\t\n    ", "<|endoftext|>", "long" * 20]
+    for n_texts in [*range(12), 300, 300]:
+        texts = ["".join(rng.choices(symbols, k=rng.randrange(30))) for _ in range(n_texts)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        ids, counts = encoder.encode(pa.array([*texts, None], pa.string()))
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == [*map(len, expected), 0]
+
+
+def test_remembered_words_are_not_encoded_again():
+    cache, asked = WordCache(10_000), []
+
+    def doubled(words):
+        asked.extend(words.to_pylist())
+        return pa.array([2 * word for word in words.to_pylist()], pa.string())
+
+    for words in (["a", "bc"], ["bc", "", "d"], ["d", "a"]):
+        found = cache.ids_of(pa.array(words), doubled)
+        assert found.to_pylist() == [2 * word.encode() for word in words]
+    assert asked == ["a", "bc", "d"]
+
+
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts(spark):
     path, rows = tokenizer_path("byte_bpe_50k.json"), [(1, "Two  words\n"), (2, None)]
     with pytest.raises(ValueError):

@@ -26,7 +26,7 @@ RANKS_PER_BLOCK = 1 << 16
 LEVELS_PER_PROBE = 5
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """The maximal runs that ``remove_repeated_lines`` deletes, and where each occurred first.
 
     Returns ``doc_id``, ``position`` and ``n_lines``, and ``source_id`` and ``source_position``.
@@ -38,9 +38,10 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         return save_scratch(runs.drop("key")).keep().rows
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete every line within ``min_lines`` consecutive lines that also start at an earlier place.
 
+    By default that is every later copy of a line, whatever its length and its neighbours.
     Earlier means a smaller ``doc_id``, null last, or higher up in the same document. Lines end at
     line feeds and are compared exactly. Blank lines stay, and neither match nor interrupt a run.
     Adds ``n_lines`` (non-blank), ``n_removed`` and ``kept_text``, which is empty for a null text.

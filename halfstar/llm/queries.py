@@ -121,7 +121,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of two or more lines that occurred earlier."""
+    """Each document's text without the non-blank lines that occurred earlier."""
     cleaned = remove_repeated_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed", "kept_text")
 
@@ -131,19 +131,10 @@ WITH lines AS (
     SELECT doc_id, generate_subscripts(parts, 1) AS place, unnest(parts) AS line
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
 ),
-pairs AS (
-    SELECT *, lead(line) OVER (PARTITION BY doc_id ORDER BY place) AS next_line
-    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-),
-copies AS (
-    SELECT *,
-           count(next_line) OVER (PARTITION BY line, next_line ORDER BY doc_id, place) > 1 AS late
-    FROM pairs
-),
 judged AS (
     SELECT doc_id, place,
-           bool_or(late) OVER (PARTITION BY doc_id ORDER BY place ROWS 1 PRECEDING) AS removed
-    FROM copies
+           row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1 AS removed
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 )
 SELECT doc_id, count(removed) AS n_lines, count(*) FILTER (removed) AS n_removed,
        coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NOT true), '')

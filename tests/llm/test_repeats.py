@@ -128,6 +128,13 @@ def test_repeated_lines(spark, monkeypatch, min_lines):
     assert_rows(cleaned, without_later_runs(rows, min_lines))
 
 
+def test_a_repeated_line_goes_whatever_its_neighbours(spark):
+    rows = [(1, "a\nfooter\nb"), (2, "c\nfooter\n\nd\nc"), (3, "footer")]
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    expected = [(1, 0, "a\nfooter\nb"), (2, 2, "c\n\nd"), (3, 1, "")]
+    assert_rows(cleaned.select("doc_id", "n_removed", "kept_text"), expected)
+
+
 def test_suffix_array_has_all_suffixes_in_order_with_their_common_prefixes(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "LEVELS_PER_PROBE", 2)
     monkeypatch.setattr(line_dedup, "RANKS_PER_BLOCK", 8)
@@ -151,7 +158,8 @@ def test_suffix_array_has_all_suffixes_in_order_with_their_common_prefixes(spark
 
 def test_runs_are_maximal_and_name_their_source(spark):
     rows = [(5, "x\na\nb\nc\nd\ne\ny"), (9, "p\nq\na\nb\n\nc\nd\ne\nr"), (2, "c\nunrelated")]
-    assert tuples(repeated_runs(documents(spark, rows))) == [(9, 2, 5, 5, 1)]
+    assert tuples(repeated_runs(documents(spark, rows), min_lines=2)) == [(9, 2, 5, 5, 1)]
+    assert_rows(repeated_runs(documents(spark, rows)), [(5, 3, 1, 2, 0), (9, 2, 5, 5, 1)])
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
@@ -160,9 +168,10 @@ def test_runs_are_maximal_and_name_their_source(spark):
     [
         (lambda d: remove_repeated_passages(d, keep_spacing=False), without_repeated_words, 35),
         (remove_repeated_bytes, without_repeated_bytes, 200),
-        (remove_repeated_lines, without_later_runs, 2),
+        (remove_repeated_lines, without_later_runs, 1),
+        (lambda d: remove_repeated_lines(d, min_lines=2), without_later_runs, 2),
     ],
-    ids=["words", "bytes", "lines"],
+    ids=["words", "bytes", "lines", "pairs_of_lines"],
 )
 def test_unusual_tables(spark, rows, operator, brute_force, size):
     cleaned = operator(with_clashing_columns(documents(spark, rows)))

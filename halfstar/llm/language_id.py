@@ -8,13 +8,15 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.errors import check
 from halfstar.llm import arrays, ppm
 from halfstar.llm.frames import kernel_column, spare_name, unpack
 from halfstar.llm.texts import Texts
+from halfstar.plans.joins import union_all
+from halfstar.plans.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 PASSAGE_BYTES = 1024
@@ -53,8 +55,9 @@ class LanguageModel:
             lang = pa.repeat(passages["lang"][0], order + 1)
             return pa.table({"lang": lang, "depth": np.arange(order + 1), **columns})
 
-        by_language = _sample(labelled, sample_bytes).groupBy("lang")
-        levels = by_language.applyInArrow(grow, f"lang STRING, depth BIGINT, {_LEVEL}").toArrow()
+        with scratch_scope():
+            samples = _sample(labelled, sample_bytes).groupBy("lang")
+            levels = samples.applyInArrow(grow, f"lang STRING, depth BIGINT, {_LEVEL}").toArrow()
         trees: dict[str, list[ppm.Level]] = {}
         for row in levels.sort_by([("lang", "ascending"), ("depth", "ascending")]).to_batches(1):
             parts = (row[name].flatten().to_numpy() for name in ppm.Level._fields)
@@ -102,15 +105,35 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     check(len(supply) <= capacity, f"{sample_bytes} bytes are too few for so many languages")
     quota = capacity // max(len(supply), 1)
 
-    # Twice the quota is drawn before the shuffle, which leaves room for chance and for copies.
-    rates = F.create_map(*(F.lit(x) for lang, n in supply for x in (lang, 2 * quota / n)))
-    rate = rates.cast("MAP<STRING, DOUBLE>")[F.col("lang")]
+    # Twice the quota is drawn before the shuffle. Copies or chance can still leave a language
+    # short, so it is drawn again at a higher rate until it has its quota or all its passages.
+    rates, settled = {lang: 2 * quota / n for lang, n in supply}, []
+    while rates or not settled:
+        drawn = materialize(_draw(texts, rates))
+        counts = dict(drawn.groupBy("lang").count().collect())
+        rates = {
+            lang: rate * 2 * quota / counts.get(lang, 1)
+            for lang, rate in rates.items()
+            if rate < 1 and counts.get(lang, 0) < quota
+        }
+        settled.append(drawn.filter(~F.col("lang").isin(list(rates))))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(_lot(), "passage"))
+    return union_all(settled).withColumn("place", place).filter(F.col("place") <= quota)
+
+
+def _draw(texts: DataFrame, rates: dict[str, float]) -> DataFrame:
+    """The distinct passages of the languages in ``rates`` whose lot is at most their rate."""
+    by_language = F.create_map(*(F.lit(x) for pair in rates.items() for x in pair))
+    rate = by_language.cast("MAP<STRING, DOUBLE>")[F.col("lang")]
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(PASSAGE_BYTES))
-    passages = F.transform(starts, lambda start: F.substring("text", start, PASSAGE_BYTES))
-    draw = F.xxhash64("passage") / 2.0**64 + 0.5
-    drawn = texts.select("lang", F.explode(passages).alias("passage")).filter(draw < rate)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "passage"))
-    return drawn.distinct().withColumn("place", place).filter(F.col("place") <= quota)
+    pieces = F.transform(starts, lambda start: F.substring("text", start, PASSAGE_BYTES))
+    passages = texts.filter(rate.isNotNull()).select("lang", F.explode(pieces).alias("passage"))
+    return passages.filter(_lot() <= rate).distinct()
+
+
+def _lot() -> Column:
+    """A number from 0 to 1 that all copies of a ``passage`` share."""
+    return F.xxhash64("passage") / 2.0**64 + 0.5
 
 
 def _classify(batches: Iterator[pa.RecordBatch], trees: Broadcast, order: int) -> Iterator[tuple]:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays, ppm, queries
-from halfstar.llm.language_id import LanguageModel
+from halfstar.llm.language_id import PASSAGE_BYTES, LanguageModel
 from halfstar.llm.texts import Texts
 from tests.llm.corpora import documents, prose, with_clashing_columns, without_clashing_columns
 from tests.support import assert_rows, frame, tuples
@@ -111,3 +111,19 @@ def test_the_sample_is_bounded(spark):
     trees = LanguageModel.fit(labelled, sample_bytes=40_960).trees
     learned = {lang: round(np.exp2(tree[0].log_counts).sum()) for lang, tree in trees.items()}
     assert learned["small"] == 4 and 15_000 < learned["big"] <= 20_480
+
+
+def test_copies_do_not_shrink_the_sample(spark):
+    rng, quota = random.Random(2), 10
+    passages = [rng.randbytes(PASSAGE_BYTES // 2).hex() for _ in range(120)]
+    distinct = [*zip(passages, ["copied", "plain"] * 60), ("tiny", "only_copies")]
+    copies = [distinct[0], distinct[-1]] * 3000
+
+    def fit(rows):
+        labelled = frame(spark, rows, LABELLED)
+        return LanguageModel.fit(labelled, sample_bytes=3 * quota * PASSAGE_BYTES).trees
+
+    trees, full = fit(distinct + copies), quota * PASSAGE_BYTES
+    learned = {lang: round(np.exp2(tree[0].log_counts).sum()) for lang, tree in trees.items()}
+    assert learned == {"copied": full, "plain": full, "only_copies": 4}
+    np.testing.assert_equal(trees, fit(distinct))

@@ -1,7 +1,7 @@
 """Preparing a text corpus for language-model training: filter, deduplicate, mix and pack.
 
-Operators take a DataFrame of documents with ``doc_id`` (BIGINT) and ``text``. Unless an operator's
-docstring says otherwise:
+Operators take a DataFrame of documents with ``doc_id`` (BIGINT) and ``text``, or of embeddings with
+``vec_id`` (BIGINT) and ``embedding``. Unless an operator's docstring says otherwise:
 
 - a null text counts as an empty one, and nulls in other columns are carried along;
 - every input row, repeated or not, gives one output row, and an empty table gives an empty result;

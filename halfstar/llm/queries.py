@@ -1,7 +1,7 @@
 """Ready-made corpus queries over a data folder. Each is a function of ``(spark, data_dir)``.
 
-They apply one operator with its default settings to all ``documents``, and report digests in place
-of the texts and token ids that the operator returns.
+They apply one operator with its default settings to all ``documents`` or all ``embeddings``, and
+report digests in place of the texts, token ids and proofs that the operator returns.
 """
 
 import os
@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import packing
+from halfstar.llm.clustering import KMeans
+from halfstar.llm.embedding_dedup import EmbeddingDedup
 from halfstar.llm.exact_dedup import exact_duplicates
 from halfstar.llm.jaccard_join import JaccardJoin
 from halfstar.llm.language_id import LanguageModel
 from halfstar.llm.line_dedup import remove_repeated_lines
+from halfstar.llm.merkle import MerkleManifest, proof_digest
 from halfstar.llm.mixing import TemperatureMix, word_count
 from halfstar.llm.substring_dedup import remove_repeated_passages
 from halfstar.llm.suffix_dedup import remove_repeated_bytes
@@ -30,6 +33,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(table_path(data_dir, "documents"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``embeddings`` table of a data folder: ``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def word_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> Encoder:
     """The word tokenizer in ``tokenizer_dir``, by default in the folder ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
@@ -149,3 +157,106 @@ def temperature_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = materialize(docs.select("doc_id", "source", word_count().alias("n_tokens")))
     mixture = TemperatureMix().apply(sizes, F.col("n_tokens"))
     return mixture.rows.withColumn("exponent", F.lit(mixture.exponent))
+
+
+def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's cluster of eight, after ten rounds of exact k-means."""
+    embeddings = read_embeddings(spark, data_dir).select("vec_id", "embedding")
+    model = KMeans().fit(embeddings)
+    assigned = model.assign(embeddings).join(F.broadcast(model.clusters(spark)), "cluster", "left")
+    return assigned.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", model.inertia(), "centroid_sha256"
+    )
+
+
+_NEAREST_CENTROIDS = """
+nearest_{n} AS MATERIALIZED (
+    SELECT vector, vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM components JOIN centroids_{n} USING (place) GROUP BY vector, vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vector ORDER BY distance, cluster) = 1
+)"""
+_MOVED_CENTROIDS = """
+centroids_{next} AS MATERIALIZED (
+    SELECT cluster, place, coalesce((s - (s % n + n) % n) // n, c)::BIGINT AS c
+    FROM centroids_{n} LEFT JOIN (
+        SELECT cluster, place, sum(x) AS s, count(*) AS n
+        FROM components JOIN nearest_{n} USING (vector) GROUP BY cluster, place
+    ) USING (cluster, place)
+)"""
+_LLOYD_ROUND = f"{_NEAREST_CENTROIDS}, {_MOVED_CENTROIDS},"
+
+CLUSTERS_AFTER_TEN_ROUNDS_SQL = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY sha256('3:' || vec_id), embedding) - 1 AS vector, *
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+components AS MATERIALIZED (
+    SELECT vector, vec_id, generate_subscripts(embedding, 1) AS place,
+           floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM vectors
+),
+centroids_0 AS (SELECT vector::INT AS cluster, place, x AS c FROM components WHERE vector < 8),
+{"".join(_LLOYD_ROUND.format(n=n, next=n + 1) for n in range(10))}
+{_NEAREST_CENTROIDS.format(n=10)}
+SELECT vec_id, cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM nearest_10 JOIN (
+    SELECT cluster, sha256(string_agg(c::TEXT, ',' ORDER BY place)) AS centroid_sha256
+    FROM centroids_10 GROUP BY cluster
+) USING (cluster)
+"""
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's group of near copies within its label, at a cosine of 0.98."""
+    found = EmbeddingDedup().search(read_embeddings(spark, data_dir))
+    return found.rows.withColumn("measured_recall", F.lit(found.recall).cast("double"))
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf, its language's subroot, the root and a digest of its proof."""
+    proofs = MerkleManifest.of(read_documents(spark, data_dir)).proofs()
+    return proofs.withColumn("proof_sha256", proof_digest()).drop("proof")
+
+
+_LEAF = """sha256(array_to_string([
+    coalesce(strlen(field) || ':' || field, '-')
+    FOR field IN [doc_id::TEXT, source, lang, n_chars::TEXT, text]
+], ''))"""
+# The binary trees over ``{name}_feet``, and for each foot its tree's top and its siblings.
+_BINARY_TREES = """
+{name}_nodes AS (
+    SELECT tree, 0 AS level, place, digest, count(*) OVER (PARTITION BY tree) AS width
+    FROM {name}_feet
+    UNION ALL
+    SELECT tree, level + 1, place // 2, sha256(string_agg(digest, '' ORDER BY place)),
+           (width + 1) // 2
+    FROM {name}_nodes WHERE width > 1 GROUP BY tree, level, place // 2, width
+),
+{name}_proofs AS (
+    SELECT path.tree, path.place, top,
+           coalesce(string_agg(sibling.digest, '' ORDER BY path.level), '') AS siblings
+    FROM (
+        SELECT tree, foot.place, node.digest AS top, unnest(range(node.level + 1)) AS level
+        FROM {name}_feet AS foot JOIN {name}_nodes AS node USING (tree) WHERE width = 1
+    ) AS path
+    LEFT JOIN {name}_nodes AS sibling ON sibling.tree = path.tree AND sibling.level = path.level
+        AND sibling.place = xor(path.place >> path.level, 1)
+    GROUP BY ALL
+)"""
+
+LEAVES_WITH_ROOTS_AND_PROOFS_SQL = f"""
+WITH RECURSIVE language_feet AS MATERIALIZED (
+    SELECT doc_id, {_LEAF} AS digest, dense_rank() OVER (ORDER BY lang NULLS FIRST) - 1 AS tree,
+           row_number() OVER (PARTITION BY lang ORDER BY doc_id NULLS FIRST, digest) - 1 AS place
+    FROM documents
+),
+{_BINARY_TREES.format(name="language")},
+corpus_feet AS (SELECT 0 AS tree, tree AS place, digest FROM language_nodes WHERE width = 1),
+{_BINARY_TREES.format(name="corpus")}
+SELECT doc_id, digest AS leaf, below.top AS subroot, above.top AS root,
+       sha256(below.siblings || above.siblings) AS proof_sha256
+FROM language_feet JOIN language_proofs AS below USING (tree, place)
+JOIN corpus_proofs AS above ON above.place = below.tree
+"""

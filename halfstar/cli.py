@@ -80,7 +80,7 @@ def _expired(folder: str, keep: int) -> None:
 def _watch(rating_files: str, out: str, every: str | None) -> None:
     """Load the rating files that have arrived in a folder since the last run."""
     sink = Sink(_store(out), every)
-    ingest_lines(read_arriving_lines(sink.store.spark, rating_files), sink)
+    ingest_lines(read_arriving_lines(sink, rating_files), sink)
     if every:
         sink.store.spark.streams.awaitAnyTermination()
 

@@ -1,6 +1,7 @@
 """The three forms in which ratings and their catalogue can be handed to a study."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from halfstar.plans.concurrency import run_together
 from halfstar.plans.scratch import save_scratch
 from halfstar.sources import archives, text
 from halfstar.sources.files import fingerprint
+from halfstar.sources.listing import list_files
 from halfstar.sources.store import Draft, Store
 from halfstar.sources.tables import SCHEMAS, table_path
-from halfstar.sources.uploads import list_files
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,7 @@ class ZippedRelease:
             state, found = fingerprint(spark, self.path), archives.read_archives(spark, self.path)
         else:
             listing = list_files(spark, self.path)
-            state = f"{listing.count} files, checksum {listing.measures['checksum']}"
-            found = archives.as_archives(listing.rows)
+            state, found = listing.state, archives.as_archives(listing)
 
         def load(draft: Draft) -> Loaded:
             unpacked = archives.unpack(found)
@@ -76,11 +76,14 @@ class TextRelease:
     def find(self, spark: SparkSession) -> tuple[str, Loader]:
         """Bad lines are quarantined with their file names."""
         paths = (self.rating_files, self.catalog_files)
+        listings = run_together(spark, *(partial(list_files, spark, path) for path in paths))
 
         def load(draft: Draft) -> Loaded:
-            return _load_lines(draft, *(text.read_lines(spark, p, self.line_end) for p in paths))
+            visible = (text.visible_lines(spark.read, path, self.line_end) for path in paths)
+            lines = map(partial(text.with_hidden_lines, line_end=self.line_end), visible, listings)
+            return _load_lines(draft, *lines)
 
-        return fingerprint(spark, *paths), load
+        return "; ".join(listing.state for listing in listings), load
 
 
 @dataclass(frozen=True)

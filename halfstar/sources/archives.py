@@ -1,13 +1,15 @@
 """Zipped releases.
 
-Spark has no zip reader, so Python inflates each archive, once, and does no more than that: it hands
-on blocks of whole lines, which are spread over the cluster before they are split and parsed. One
-huge archive therefore occupies a single task only while it is being inflated.
+Spark has no zip reader, so Python inflates each member, once, and does no more than that. Large
+archives are cut into parts of whole members, and the parts are dealt over tasks by size. A task
+hands on blocks of whole lines, which are spread over the cluster before they are split and parsed.
+One huge member therefore occupies a single task only while it is being inflated.
 """
 
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched
 from typing import BinaryIO
@@ -17,15 +19,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.plans.joins import lookup
+from halfstar.plans.dealing import deal_by_size
+from halfstar.plans.joins import lookup, union_all
 from halfstar.plans.scratch import save_scratch
+from halfstar.sources.listing import Listing, list_files
 from halfstar.sources.tables import SCHEMAS
-from halfstar.sources.uploads import READ_BYTES, StorageError, line_blocks, list_files, open_file
+from halfstar.sources.uploads import OPENING_BYTES, READ_BYTES, StorageError, line_blocks, open_file
 
 RATINGS_MEMBER, CATALOG_MEMBER = "ratings.dat", "movies.dat"
+# Sizes before inflating. Members are gathered into parts, and parts into tasks, of about this much.
+PART_BYTES, TASK_BYTES = 4 << 20, 64 << 20
+# Each part reads its archive's whole directory, in which a member costs about as much as this.
+DIRECTORY_ENTRY_BYTES = 1024
 BLOCKS_PER_BATCH = 256
 BYTE_ORDER_MARK = "\ufeff"
 
+# The members of an archive from number ``first`` up to ``end``. Without those, it is all of them.
+_PART = pa.schema(
+    {
+        "archive_id": pa.int64(),
+        "file_name": pa.string(),
+        "length": pa.int64(),
+        "first": pa.int64(),
+        "end": pa.int64(),
+    }
+)
 # A block of lines, or the ``damage`` that was found in an archive.
 _BLOCK = pa.schema(
     {
@@ -46,20 +64,37 @@ def is_archive_table(path: str) -> bool:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``archive_id`` and ``file_name`` of every file under ``path``, of any name and size.
+    """``archive_id``, ``file_name`` and ``length`` of every file under ``path``, of any name.
 
     A path that ends in ``.parquet`` is read as a table of such rows with their ``zip_bytes``, which
     is the better way to keep many small archives.
     """
     if is_archive_table(path):
         return spark.read.schema(SCHEMAS["release_archives"]).parquet(path)
-    return as_archives(list_files(spark, path).rows)
+    return as_archives(list_files(spark, path))
+
 
+def as_archives(listing: Listing) -> DataFrame:
+    """The files of a listing as archives."""
+    return listing.files.select(F.xxhash64("file_name").alias("archive_id"), "file_name", "length")
 
-def as_archives(listing: DataFrame) -> DataFrame:
-    """The files of an ``uploads.list_files`` listing as archives, dealt over all cores."""
-    named = listing.select(F.xxhash64("file_name").alias("archive_id"), "file_name")
-    return named.repartition(listing.sparkSession.sparkContext.defaultParallelism, "archive_id")
+
+def dealt_parts(archives: DataFrame) -> DataFrame:
+    """The parts of archive files, in partitions of about equal size.
+
+    A small archive is one part, without being opened. A large member is a part of its own.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            parts = [row | part for part in _cut_into_parts(row["file_name"], row["length"])]
+            yield pa.RecordBatch.from_pylist(parts or [row], _PART)
+
+    is_large, spark = F.col("length") > PART_BYTES, archives.sparkSession
+    large = archives.filter(is_large).repartition(spark.sparkContext.defaultParallelism)
+    parts = union_all([archives.filter(~is_large), large.mapInArrow(cut, from_arrow_schema(_PART))])
+    weighed = parts.withColumn("cost", F.col("length") + OPENING_BYTES)
+    return deal_by_size(weighed, "cost", TASK_BYTES)
 
 
 @dataclass(frozen=True)
@@ -87,7 +122,7 @@ class Unpacked:
 
     def damaged(self) -> DataFrame:
         """The archives that could not be unpacked as a whole, with the ``damage`` found."""
-        return self.reports.select("archive_id", "file_name", "damage")
+        return self.reports.groupBy("archive_id", "file_name").agg(F.min("damage").alias("damage"))
 
 
 def unpack(
@@ -95,9 +130,10 @@ def unpack(
 ) -> Unpacked:
     """Inflate the UTF-8 members called one of ``base_names`` in any folder of an archive.
 
-    An archive is its ``zip_bytes`` if the table has them, and is otherwise read from ``file_name``
-    as a seekable stream. Every member is read to its checksum. If damage shows after some lines
-    have been handed on, those lines are withdrawn, so a damaged archive gives none at all.
+    An archive is its ``zip_bytes`` if the table has them, and is inflated where its row lies.
+    Otherwise its parts are read from ``file_name``, each as a seekable stream. Every member is read
+    to its checksum. If damage shows in any part, the lines of all parts are withdrawn, so a damaged
+    archive gives none at all.
     """
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +146,8 @@ def unpack(
         for chunk in batched(blocks, BLOCKS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(chunk, _BLOCK)
 
-    inflated = archives.mapInArrow(inflate, from_arrow_schema(_BLOCK)).hint("rebalance")
+    parts = archives if "zip_bytes" in archives.columns else dealt_parts(archives)
+    inflated = parts.mapInArrow(inflate, from_arrow_schema(_BLOCK)).hint("rebalance")
     stored = save_scratch(inflated, n_voided=F.count_if("voids_blocks"))
     blocks, reports = stored.rows.filter("damage IS NULL"), stored.rows.filter("damage IS NOT NULL")
     if stored.measures["n_voided"]:
@@ -118,23 +155,49 @@ def unpack(
     return Unpacked(blocks, reports)
 
 
+def _cut_into_parts(file_name: str, length: int) -> list[dict]:
+    """Runs of an archive's members. If its directory is damaged there are none."""
+    with open_file(file_name) as file, _noting_damage() as damage:
+        sizes = [min(member.compress_size, length) for member in zipfile.ZipFile(file).infolist()]
+    if damage:
+        return []
+    parts, limit = [], max(PART_BYTES, len(sizes) * DIRECTORY_ENTRY_BYTES)
+    for number, size in enumerate(sizes):
+        if not parts or parts[-1]["length"] + size > limit:
+            parts.append({"first": number, "length": 0})
+        parts[-1].update(end=number + 1, length=parts[-1]["length"] + size)
+    return parts
+
+
 def _blocks_or_damage(row: dict, base_names: Sequence[str]) -> Iterator[dict]:
-    in_table, has_blocks = "zip_bytes" in row, False
-    with io.BytesIO(row["zip_bytes"]) if in_table else open_file(row["file_name"]) as file:
-        try:
-            for block in _blocks(file, base_names):
-                has_blocks = True
-                yield block
-        except (MemoryError, StorageError):
-            raise
-        except Exception as error:
-            # Each codec has errors of its own. Those that a retry might cure were raised above.
-            yield {"damage": f"{type(error).__name__}: {error}", "voids_blocks": has_blocks}
-
-
-def _blocks(file: BinaryIO, base_names: Sequence[str]) -> Iterator[dict]:
+    members = slice(row.get("first"), row.get("end"))
+    # Other parts of the archive may have handed on blocks, even if this one has not.
+    has_blocks = members.stop is not None
+    file = io.BytesIO(row["zip_bytes"]) if "zip_bytes" in row else open_file(row["file_name"])
+    with file, _noting_damage() as damage:
+        for block in _blocks(file, members, base_names):
+            has_blocks = True
+            yield block
+    if damage:
+        yield {"damage": damage[0], "voids_blocks": has_blocks}
+
+
+@contextmanager
+def _noting_damage() -> Iterator[list[str]]:
+    """Describe an error in the list instead of raising it, unless a retry might cure it."""
+    damage = []
+    try:
+        yield damage
+    except (MemoryError, StorageError):
+        raise
+    except Exception as error:
+        # Each codec has errors of its own.
+        damage.append(f"{type(error).__name__}: {error}")
+
+
+def _blocks(file: BinaryIO, members: slice, base_names: Sequence[str]) -> Iterator[dict]:
     with zipfile.ZipFile(file) as archive:
-        for member in archive.infolist():
+        for member in archive.infolist()[members]:
             name = member.filename
             with archive.open(member) as stream:
                 if name.rpartition("/")[2] in base_names and archive.getinfo(name) is member:

@@ -1,15 +1,10 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
-import hashlib
-import re
 import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-# What Hadoop and Spark write beside data: success markers, checksums and unfinished output.
-BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$|/(_temporary|_spark_metadata)/")
-
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
@@ -76,47 +71,12 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def hidden_files(spark: SparkSession, path: str) -> dict[str, str]:
-    """The data files under ``path`` that Spark's readers skip, as their own or a folder's name
-    begins with ``_`` or ``.``. Maps each URI to its length and time. Other names stay in the JVM.
-    """
-    file_system, top = resolve(spark, path)
-    found = {}
-
-    def glob(suffix: str):
-        return file_system.globStatus(top.suffix(suffix)) or []
-
-    def add_all(entry) -> None:
-        outside = entry.getPath().getParent().toUri().toASCIIString().rstrip("/")
-        pending = [entry]
-        while pending:
-            status = pending.pop()
-            uri = status.getPath().toUri().toASCIIString()
-            if BOOKKEEPING.search(uri.removeprefix(outside) + "/" * status.isDirectory()):
-                continue
-            if status.isDirectory():
-                pending.extend(file_system.listStatus(status.getPath()))
-            else:
-                found[uri] = f"{status.getLen()} bytes at {status.getModificationTime()}"
-
-    if top.getName().startswith(("_", ".")) and file_system.isFile(top):
-        add_all(file_system.getFileStatus(top))
-    level = ""
-    while len(glob(f"{level}/*")):
-        for entry in glob(f"{level}/[_.]*"):
-            add_all(entry)
-        level += "/[^_.]*"
-    return found
-
-
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A text that changes when a file under ``paths`` is added, removed or rewritten.
+    """A text that changes when a file of the tables at ``paths`` is added, removed or rewritten.
 
-    Only the listing is read, not the contents.
+    Only the listing is read, not the contents. It covers the files that Spark's readers see.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     n_files, checksum = listing.agg(F.count("*"), digest).first()
-    hidden = sorted(entry for path in paths for entry in hidden_files(spark, path).items())
-    hidden_checksum = hashlib.blake2b(repr(hidden).encode(), digest_size=8).hexdigest()
-    return f"{n_files + len(hidden)} files, checksums {checksum} and {hidden_checksum}"
+    return f"{n_files} files, checksum {checksum}"

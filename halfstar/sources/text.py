@@ -5,17 +5,18 @@ come from text files, from archives or from a table. Its other columns say where
 and stay with rejected lines.
 """
 
-import io
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.fields import fixed_fields, rating_fault, rating_fields, whole_number
-from halfstar.sources.files import hidden_files
-from halfstar.sources.uploads import line_blocks, locate
+from halfstar.plans.concurrency import run_together
+from halfstar.plans.scratch import save_scratch
+from halfstar.sources import splits
+from halfstar.sources.files import qualified
+from halfstar.sources.listing import Listing, list_files
 
 _RATING_TYPES = {"user_id": "long", "movie_id": "long", "rating": "double", "rated_at": "long"}
 
@@ -26,35 +27,39 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     Lines end at LF, CRLF or CR unless ``line_end`` says otherwise. A byte-order mark that opens a
     file is not part of its first line. Large files are read in splits.
     """
-    lines, hidden = load_lines(spark.read, path, line_end), list(hidden_files(spark, path))
-    return lines.union(_read_hidden(spark, hidden, line_end)) if hidden else lines
-
-
-def _read_hidden(spark: SparkSession, uris: list[str], line_end: str | None) -> DataFrame:
-    """The lines of files that Spark refuses for their names. Tasks open them directly."""
+    visible, listing = run_together(
+        spark, partial(visible_lines, spark.read, path, line_end), partial(list_files, spark, path)
+    )
+    return with_hidden_lines(visible, listing, line_end)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            file_system, path = locate(uri)
-            stream, newline = file_system.open_input_stream(path), "" if line_end else None
-            with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline) as text:
-                for _, block in line_blocks(text, line_end or "\n"):
-                    lines = block.split(line_end or "\n")
-                    yield pa.record_batch({"file_name": [uri], "lines": [lines]})
 
-    files = spark.createDataFrame(pa.table({"uri": uris}))
-    blocks = files.mapInArrow(read, "file_name STRING, lines ARRAY<STRING>").hint("rebalance")
-    return blocks.select("file_name", F.explode("lines").alias("line_text"))
+def with_hidden_lines(visible: DataFrame, listing: Listing, line_end: str | None) -> DataFrame:
+    """Complete the ``visible_lines`` of a path by those of the hidden files in its listing."""
+    if not listing.n_hidden:
+        return visible
+    spark, hidden = visible.sparkSession, save_scratch(listing.files.filter("hidden"))
+    reader = spark.read.option("listing", qualified(spark, hidden.path))
+    return visible.union(hidden_lines(spark, reader, line_end))
 
 
-def load_lines(
+def visible_lines(
     reader: DataFrameReader | DataStreamReader, path: str, line_end: str | None = None
 ) -> DataFrame:
-    """``read_lines`` through a given batch or stream reader."""
+    """The lines that Spark's own reader finds: those of files not named ``_*`` or ``.*``."""
     text = reader.schema("line_text STRING").text(path, lineSep=line_end, recursiveFileLookup=True)
     return text.select(F.col("_metadata.file_path").alias("file_name"), "line_text")
 
 
+def hidden_lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, line_end: str | None
+) -> DataFrame:
+    """The lines of the other files, through a reader that tells ``HiddenTextSource`` where."""
+    spark.dataSource.register(splits.HiddenTextSource)
+    source = reader.format(splits.FORMAT)
+    lines = source.load(split_bytes=splits.SPLIT_BYTES, line_end=line_end or "")
+    return lines.select("file_name", F.col("line").cast("string").alias("line_text"))
+
+
 def judge_ratings(lines: DataFrame) -> DataFrame:
     """One row per line: the four typed values if it is good, else its columns and a ``reason``."""
     # Catalyst would copy a plain column's expression into every rule of a later filter. It does

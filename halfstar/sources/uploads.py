@@ -1,4 +1,4 @@
-"""Listing and opening raw files on executors, where Spark's own readers would pass them over.
+"""Opening raw files on executors, where Spark's own readers would pass them over.
 
 Spark hides files whose names begin with ``_`` or ``.``, skips empty ones, and loads a binary file
 only up to 2 GB. These functions go through ``pyarrow.fs``, which reaches local and mounted folders,
@@ -8,21 +8,15 @@ HDFS, S3, Google Cloud Storage and Azure.
 import io
 import re
 from collections.abc import Iterator
-from itertools import batched
 from typing import BinaryIO, TextIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
-from halfstar.plans.scratch import Scratch, save_scratch
-from halfstar.sources.files import BOOKKEEPING, qualified
+from pyarrow.fs import FileSystem
 
 READ_BYTES = 1 << 20
+# Opening a file takes about as long as working through this much of it.
+OPENING_BYTES = 1 << 16
 BLOCK_CHARACTERS = 16_384
-NAMES_PER_BATCH = 10_000
 
 
 class StorageError(Exception):
@@ -69,32 +63,6 @@ def open_file(uri: str) -> BinaryIO:
     return io.BufferedReader(_Reader(file_system.open_input_file(path)), READ_BYTES)
 
 
-def list_files(spark: SparkSession, path: str) -> Scratch:
-    """The URI ``file_name``, ``length`` and ``modified`` time of every file under ``path``.
-
-    Only the markers and checksums that Hadoop writes are left out. The measure ``checksum`` changes
-    when a file is added, removed or rewritten.
-    """
-    top = qualified(spark, path).rstrip("/")
-
-    def walk(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = locate(top)
-        itself = file_system.get_file_info(root)
-        below = FileSelector(root, recursive=True)
-        entries = [itself] if itself.is_file else file_system.get_file_info(below)
-        files = (
-            {"file_name": top + quote(inside), "length": entry.size, "modified": entry.mtime_ns}
-            for entry in entries
-            if entry.is_file and not BOOKKEEPING.search(inside := entry.path.removeprefix(root))
-        )
-        for chunk in batched(files, NAMES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(chunk)
-
-    one_task = spark.range(1, numPartitions=1)
-    listing = one_task.mapInArrow(walk, "file_name STRING, length BIGINT, modified BIGINT")
-    return save_scratch(listing, checksum=F.bit_xor(F.xxhash64(*listing.columns)))
-
-
 def line_blocks(stream: TextIO, line_end: str = "\n") -> Iterator[tuple[int, str]]:
     """Blocks of whole lines, each with its first line's number and without its last line end."""
     line_no, rest = 1, ""

@@ -1,11 +1,15 @@
 """Folders into which deliveries or text files keep arriving, read as streams."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from halfstar.sources.files import is_file
+from halfstar.sources.files import is_file, qualified
+from halfstar.sources.listing import roots
 from halfstar.sources.tables import SCHEMAS
-from halfstar.sources.text import load_lines
+from halfstar.sources.text import hidden_lines, visible_lines
+from halfstar.streaming.sinks import Sink
 
 # A backlog is worked off in micro-batches of about this size, each committed on its own.
 BYTES_PER_BATCH = 64 << 30
@@ -27,14 +31,19 @@ def read_feed(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_B
 
 
 def read_arriving_lines(
-    spark: SparkSession,
-    folder: str,
-    line_end: str | None = None,
-    bytes_per_batch: int = BYTES_PER_BATCH,
+    sink: Sink, folder: str, line_end: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """``file_name`` and ``line_text`` of the text files in a folder.
+    """``text.read_lines`` as a stream into ``sink``, which also keeps track of the hidden files.
 
-    A file is read once, when it appears. While its name begins with ``_`` or ``.`` it counts as
-    still being uploaded, and is read after it has been renamed.
+    A file is read once, when it appears, whatever its name. Upload it under ``_temporary/``, or
+    with the suffix ``._COPYING_`` as Hadoop does, and rename it when it is whole.
     """
-    return load_lines(_reader(spark, bytes_per_batch), folder, line_end)
+    spark = sink.store.spark
+    # Without this, a job that is to catch up and stop would end after one micro-batch.
+    spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
+    watcher = spark.readStream.options(
+        roots=json.dumps(roots(spark, folder)),
+        journal=qualified(spark, f"{sink.store.folder}/_hidden_files"),
+    )
+    visible = visible_lines(_reader(spark, bytes_per_batch), folder, line_end)
+    return visible.union(hidden_lines(spark, watcher, line_end))

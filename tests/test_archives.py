@@ -9,7 +9,7 @@ import pytest
 
 from halfstar.queries.loading import archive_member_lines
 from halfstar.sources import archives, uploads
-from halfstar.sources.files import fingerprint
+from halfstar.sources.listing import list_files
 from halfstar.sources.text import read_lines
 from tests.support import assert_rows, frame, pandas_table, zipped
 
@@ -110,7 +110,7 @@ def test_text_files_of_any_name_are_read_and_fingerprinted(spark, tmp_path):
     for name in names:
         content = f"{name}\r\n\nend".encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
-        states.add(fingerprint(spark, str(tmp_path)))
+        states.add(list_files(spark, str(tmp_path)).state)
     lines = read_lines(spark, str(tmp_path)).select("line_text")
     assert_rows(lines, [(line,) for name in names for line in (name, "", "end")])
     assert len(states) == len(names) and read_lines(spark, str(tmp_path / "_b.dat")).count() == 3

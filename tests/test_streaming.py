@@ -89,10 +89,10 @@ def test_text_files_are_loaded_once_as_they_arrive(spark, out, tmp_path):
     folder.mkdir()
     # Made-up lines, one of them broken on purpose.
     (folder / "a.dat").write_text("1::2::3::4\n1::2::3::4\nbroken\n")
-    ratings.ingest_lines(read_arriving_lines(spark, str(folder)), sink)
+    ratings.ingest_lines(read_arriving_lines(sink, str(folder)), sink)
     forget_last_commit(out.folder)
     (folder / "b.dat").write_text("5::6::0.5::NA")
-    ratings.ingest_lines(read_arriving_lines(spark, str(folder)), sink)
+    ratings.ingest_lines(read_arriving_lines(sink, str(folder)), sink)
 
     accepted, rejected = ratings.read_ingested(sink)
     assert_rows(accepted, [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (5, 6, 0.5, None)])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.errors import check
 from halfstar.functions.metrics import total
+from halfstar.jobs.deliveries import admit
 from halfstar.models.effects import (
     PENALTY,
     movie_effect,
@@ -14,7 +15,7 @@ from halfstar.models.effects import (
     weigh_by_genres,
 )
 from halfstar.operators.merging import current_ratings, merge_catalog, rating_changes
-from halfstar.plans.scratch import materialize, save_scratch, scratch_scope
+from halfstar.plans.scratch import materialize, scratch_scope
 from halfstar.sources import text
 from halfstar.sources.layers import LayeredTable, summed_by
 from halfstar.sources.store import Draft, Store, Version
@@ -29,13 +30,12 @@ def _latest_changes(rows: DataFrame) -> DataFrame:
 
 # Each rating with the version that stored it, and whether its pair was new then.
 _RATINGS = LayeredTable(
-    "ratings", f"{RATING_SCHEMA}, version INT, was_new BOOLEAN", _latest_changes
+    "ratings", f"{RATING_SCHEMA}, version INT, was_new BOOLEAN", _latest_changes, PAIR
 )
 # Sums of stars, unlike sums of residuals, stay valid when the overall mean moves.
 _MOVIE_SUMS = LayeredTable(
     "movie_sums", "movie_id BIGINT, n_i BIGINT, stars DOUBLE, n_new BIGINT", summed_by("movie_id")
 )
-_DELIVERIES = LayeredTable("deliveries", "delivery_id BIGINT", lambda ids: ids)
 
 
 def store_current_ratings(history: DataFrame, table: Store) -> Version:
@@ -48,17 +48,20 @@ def store_current_ratings(history: DataFrame, table: Store) -> Version:
 
 @scratch_scope()
 def upsert_ratings(feed: DataFrame, table: Store) -> Version:
-    """Merge new ratings into the table. Only the rows that change are written."""
+    """Merge new ratings into the table. Only their pairs are read, and only changes written."""
     previous, draft = table.current(), table.draft()
-    stored = _RATINGS.parts(table.spark, previous)
-    changes = rating_changes(stored, materialize(current_ratings(feed)))
+    winners = materialize(current_ratings(feed))
+    changes = rating_changes(_RATINGS.matching(table.spark, previous, winners), winners)
     stamp = {"version": F.lit(draft.number), "was_new": F.col("outcome") == "inserted"}
     _RATINGS.add(draft, previous, changes.withColumns(stamp).drop("outcome"))
     return draft.commit()
 
 
 def read_ratings(version: Version) -> DataFrame:
-    """The current ratings. Each row's ``outcome`` tells what this version's merge did to it."""
+    """The current ratings. Each row's ``outcome`` tells what this version's merge did to it.
+
+    After a load has been merged a second time, every row is therefore ``unchanged``.
+    """
     outcome = (
         F.when(F.col("version") != version.number, "unchanged")
         .when(F.col("was_new"), "inserted")
@@ -108,16 +111,12 @@ def store_movie_sums(history: DataFrame, movies: DataFrame, table: Store) -> Ver
 
 @scratch_scope()
 def add_deliveries_to_movie_sums(load: DataFrame, movies: DataFrame, table: Store) -> Version:
-    """Add a load to the stored sums. A ``delivery_id`` counts once, in however many loads."""
+    """Add a load to the stored sums. A ``delivery_id`` counts once, however often it comes."""
     previous, draft = table.current(), table.draft()
-    applied = _DELIVERIES.parts(table.spark, previous)
-    fresh = save_scratch(
-        load.select("delivery_id", "movie_id", "rating").join(applied, "delivery_id", "left_anti")
-    )
+    fresh = admit(load.select("delivery_id", "movie_id", "rating"), draft, previous)
     if not fresh.count:
         return previous
     add_movie_sums(draft, previous, fresh.rows, movies)
-    _DELIVERIES.add(draft, previous, fresh.rows.select("delivery_id"))
     return draft.commit()
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import on_scale
+from halfstar.operators.ranking import running_maxima
+from halfstar.plans.joins import lookup, union_all
 from halfstar.sources.tables import PAIR
 
 
@@ -30,16 +32,37 @@ def current_deliveries(feed: DataFrame) -> DataFrame:
 def rating_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Those of a load's ``current_ratings`` that change the stored ones, with their ``outcome``.
 
-    An older rating loses. ``stored`` may hold superseded rows too; only the load's pairs are kept
-    from it, before anything else is done.
+    An older rating loses. ``stored`` need hold only the load's pairs, superseded rows or not.
     """
-    touched = stored.join(winners.select(*PAIR), list(PAIR), "left_semi")
-    before = touched.groupBy(*PAIR).agg(F.max(_recency()).alias("old"))
+    before = stored.groupBy(*PAIR).agg(F.max(_recency()).alias("old"))
     outcome = F.when(F.isnull("old"), "inserted").when(_recency() > F.col("old"), "updated")
     judged = winners.join(before, list(PAIR), "left").withColumn("outcome", outcome)
     return judged.filter("outcome IS NOT NULL").drop("old")
 
 
+def ratings_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Each request with what ``history`` holds for its user and movie, as of its ``rated_at``.
+
+    ``n_stored`` counts the pair's rows of any time. ``stored_rating`` and ``stored_at`` are from
+    the most recent of them that is not later than the request, and are null if there is none. A
+    request without a time takes the most recent of all. A much-rated, much-requested pair costs the
+    sum of its rows and requests, not their product.
+    """
+    stored = history.select(
+        *PAIR, F.coalesce("rated_at", F.lit(-(2**63))).alias("_time"), _recency().alias("_latest")
+    )
+    asked = requests.withColumn("_time", F.coalesce("rated_at", F.lit(2**63 - 1)))
+    moments = union_all([stored, asked.select(*PAIR, "_time")])
+    latest = running_maxima(moments, PAIR, "_time", _latest=F.col("_latest"))
+    counts = history.groupBy(*PAIR).agg(F.count("*").alias("_count"))
+    return lookup(lookup(asked, latest, [*PAIR, "_time"]), counts, PAIR).select(
+        *requests.columns,
+        F.zeroifnull("_count").alias("n_stored"),
+        F.col("_latest.rating").alias("stored_rating"),
+        F.col("_latest.rated_at").alias("stored_at"),
+    )
+
+
 def merge_catalog(stored: DataFrame, release: DataFrame) -> DataFrame:
     """The catalogue after a release, with each movie's ``outcome``. No movie is deleted."""
     old, new, values = F.col("old"), F.col("new"), F.struct("title", "genres")

@@ -1,6 +1,6 @@
-"""Top-k lists, whole-table numbering and running sums, without gathering a table in one task."""
+"""Top-k lists, whole-table numbering and running totals, without gathering a table in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,25 +55,60 @@ def with_earlier_sums(
 ) -> DataFrame:
     """``rows`` with the sums of ``values`` over their keys' ``history`` before their ``time``.
 
-    Keys and time are integers that are not null, and each row's must occur in the history. The
-    history is reduced to one row per moment and sorted into ranges, so a long one spans many tasks.
-    A range gets what came before it from the last key of each earlier range, one row per partition.
+    Keys and time are integers that are not null, and each row's must occur in the history.
     """
-    moment, sums = [*keys, time], [F.sum(value).alias(name) for name, value in values.items()]
-    dealt = history.groupBy(*moment).agg(*sums).repartitionByRange(*moment)
+    earlier = _running(history, keys, time, values, F.sum, _plus, until=-1)
+    return lookup(rows, earlier, [*keys, time])
+
+
+def running_sums(history: DataFrame, keys: Sequence[str], time: str, **values: Column) -> DataFrame:
+    """For each distinct ``keys`` and ``time``, the sums of ``values`` up to and at that time."""
+    return _running(history, keys, time, values, F.sum, _plus, until=Window.currentRow)
+
+
+def running_maxima(
+    history: DataFrame, keys: Sequence[str], time: str, **values: Column
+) -> DataFrame:
+    """For each distinct ``keys`` and ``time``, the greatest ``values`` up to and at that time."""
+    return _running(history, keys, time, values, F.max, F.greatest, until=Window.currentRow)
+
+
+def _plus(a: Column, b: Column) -> Column:
+    return F.zeroifnull(a) + F.zeroifnull(b)
+
+
+def _running(
+    history: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+    until: int,
+) -> DataFrame:
+    """Each moment's ``aggregate`` over its keys' moments, up to the one ``until`` places from it.
+
+    The history is reduced to one row per moment and sorted into ranges, so a long one spans many
+    tasks. A range gets what came before it from the last key of each earlier range, one row per
+    partition, and has to ``combine`` that with its own. Keys must not be null.
+    """
+    moment = [*keys, time]
+    reduced = history.groupBy(*moment).agg(*(aggregate(v).alias(n) for n, v in values.items()))
+    dealt = reduced.repartitionByRange(*moment)
     ranges = materialize(dealt.withColumn("_range", F.spark_partition_id()))
 
-    def before(name: str, partition: Sequence[str], order: str) -> Column:
+    def so_far(name: str, partition: Sequence[str], order: str, last: int) -> Column:
         window = Window.partitionBy(*partition).orderBy(order)
-        return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+        return aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, last))
 
-    totals = ranges.groupBy("_range", *keys).agg(*(F.sum(name).alias(name) for name in values))
+    totals = ranges.groupBy("_range", *keys).agg(*(aggregate(name).alias(name) for name in values))
     whole = F.struct(*keys, *values)
     first_and_last = F.array_distinct(F.array(F.min(whole), F.max(whole)))
     ends = totals.groupBy("_range").agg(F.inline(first_and_last))
-    carried = F.struct(*(before(name, keys, "_range").alias(name) for name in values))
+    carried = F.struct(*(so_far(name, keys, "_range", -1).alias(name) for name in values))
     offsets = F.broadcast(ends.select("_range", *keys, carried.alias("_carried")))
-    earlier = ranges.join(offsets, ["_range", *keys], "left").withColumns(
-        {n: before(n, ["_range", *keys], time) + F.zeroifnull(F.col("_carried")[n]) for n in values}
+    results = (
+        combine(so_far(name, ["_range", *keys], time, until), F.col("_carried")[name]).alias(name)
+        for name in values
     )
-    return lookup(rows, earlier.select(*moment, *values), moment)
+    return ranges.join(offsets, ["_range", *keys], "left").select(*moment, *results)

@@ -2,16 +2,19 @@
 
 A change is written as a layer on top of the earlier ones, and is merged only with layers of about
 its own size. A row is thus rewritten, and a reader meets layers, only a logarithmic number of
-times. Each version's manifest lists the layers that make up the table.
+times. Each version's manifest lists the layers that make up the table. The layers of a table with
+a key are sorted and indexed by it, so that finding a key opens at most a file in each.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.sources.parquet import Written, no_rows
+from halfstar.sources.sorted_files import SortedFiles
 from halfstar.sources.store import LAYERS, Draft, Version
 
 # A layer is merged with the newer ones unless it is this many times their size.
@@ -20,18 +23,23 @@ LAYER_RATIO = 2
 
 @dataclass(frozen=True)
 class LayeredTable:
-    """A table with a DDL ``schema``. ``merge`` reduces rows of any layers to one row per key."""
+    """A table with a DDL ``schema``. ``merge`` reduces rows of any layers to one row per key.
+
+    Name the ``key`` columns if rows are to be looked up by them.
+    """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
+    key: Sequence[str] = ()
 
     def add(
         self, draft: Draft, previous: Version | None, changes: DataFrame, **measures: Column
     ) -> Written:
         """Put ``changes``, one row per key, on top of the table in the ``previous`` version."""
         layers, folder = self._layers(previous), _folder_of(draft.path)
-        top = written = draft.write(f"{self.name}_changes", changes, **measures)
+        write = partial(draft.write_sorted, key=self.key) if self.key else draft.write
+        top = written = write(f"{self.name}_changes", changes, **measures)
         absorbed, size = [], written.count
         while layers and next(reversed(layers.values())) <= LAYER_RATIO * size:
             layer, count = layers.popitem()
@@ -39,14 +47,19 @@ class LayeredTable:
             size += count
         if absorbed:
             together = self._read(draft.spark, folder, absorbed).unionByName(written.rows)
-            top = draft.write(f"{self.name}_merged", self.merge(together))
+            top = write(f"{self.name}_merged", self.merge(together))
         if top.count:
             layers[top.path.removeprefix(f"{folder}/")] = top.count
         draft.details.setdefault(LAYERS, {})[self.name] = layers
         return written
 
-    def parts(self, spark: SparkSession, version: Version | None) -> DataFrame:
-        """The rows of all layers, not yet merged. Filter them by key to read a part cheaply."""
+    def matching(self, spark: SparkSession, version: Version | None, keys: DataFrame) -> DataFrame:
+        """The ``parts`` whose key occurs in ``keys``, from only the files that may hold one."""
+        folders = [f"{_folder_of(version.path)}/{layer}" for layer in self._layers(version)]
+        return SortedFiles(spark, folders, self.schema, self.key).matching(keys)
+
+    def parts(self, spark: SparkSession, version: Version | Draft | None) -> DataFrame:
+        """The rows of all layers, not yet merged."""
         layers = self._layers(version)
         if not layers:
             return no_rows(spark, self.schema)
@@ -57,7 +70,7 @@ class LayeredTable:
         rows = self.parts(spark, version)
         return self.merge(rows) if len(self._layers(version)) > 1 else rows
 
-    def _layers(self, version: Version | None) -> dict[str, int]:
+    def _layers(self, version: Version | Draft | None) -> dict[str, int]:
         return dict(version.details.get(LAYERS, {}).get(self.name, {})) if version else {}
 
     def _read(self, spark: SparkSession, folder: str, layers: Iterable[str]) -> DataFrame:

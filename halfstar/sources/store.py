@@ -22,12 +22,15 @@ from halfstar.errors import check
 from halfstar.plans.concurrency import run_together
 from halfstar.sources import files
 from halfstar.sources.parquet import Written, no_rows, write_divided, write_measured
+from halfstar.sources.sorted_files import SortedFiles, write_sorted
 
 MANIFEST = "_manifest.json"
 # Holds a recent version's number, from which the newest is found without listing the folder.
 HINT = "_recent"
 # The detail under which a manifest lists, by table, the layers that it takes from any version.
 LAYERS = "layers"
+# The detail under which a manifest gives the key of each table that can be read by key.
+SORT_KEYS = "sort_keys"
 
 # A table, or a function that makes it, for tables that run Spark jobs while being planned.
 TableSource = DataFrame | Callable[[], DataFrame]
@@ -52,6 +55,12 @@ class Version:
         schema = StructType.fromJson(self.tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
+    def sorted_files(self, name: str) -> SortedFiles:
+        """A table written by ``Draft.write_sorted``, for reading by key."""
+        schema = StructType.fromJson(self.tables[name]["schema"]).toDDL()
+        key = self.details[SORT_KEYS][name]
+        return SortedFiles(self.spark, [f"{self.path}/{name}"], schema, key)
+
     def read_checked(self, name: str) -> DataFrame:
         """A table, after checking that its files still have the recorded schema and row count."""
         found = self.spark.read.parquet(f"{self.path}/{name}")
@@ -76,6 +85,19 @@ class Draft:
         self.written[name] = write_measured(rows, f"{self.path}/{name}", **measures)
         return self.written[name]
 
+    def write_sorted(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        filters: bool = True,
+        **measures: Column,
+    ) -> Written:
+        """Write one table so that it can be read by key, as ``sorted_files.write_sorted`` does."""
+        self.written[name] = write_sorted(rows, f"{self.path}/{name}", key, filters, **measures)
+        self.details.setdefault(SORT_KEYS, {})[name] = list(key)
+        return self.written[name]
+
     def write_all(self, tables: Mapping[str, TableSource]) -> list[Written]:
         """Write independent tables concurrently."""
         return run_together(self.spark, *(partial(self.write, *table) for table in tables.items()))

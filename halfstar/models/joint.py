@@ -3,18 +3,21 @@
 Fitting movies first and users second credits a movie for the generosity of its audience. The joint
 minimum does not. Given the movie effects, each user's best effect has a closed form, so users are
 eliminated and the remaining equations, one per movie, are solved by conjugate gradients. That takes
-about half as many passes as alternating between movies and users.
+about half as many passes as alternating between movies and users. The ratings lie still in blocks;
+a step moves only effects and their partial sums.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import PENALTY, EffectsModel, TrainingSet
 from halfstar.models.solver import conjugate_gradient
-from halfstar.plans.joins import cluster_by, lookup
+from halfstar.plans.blocks import BlockedTable, blocked
 from halfstar.plans.scratch import materialize
+from halfstar.sources.tables import PAIR
 
 
 @dataclass(frozen=True)
@@ -34,28 +37,33 @@ def fit_jointly(training: TrainingSet, lam: float = PENALTY, tolerance: float =
     if lam <= 0:
         raise ValueError("without a positive penalty the joint minimum is not unique")
     rows = training.rows().select("user_id", "movie_id", "weight", "deviation")
-    rows = materialize(cluster_by(rows, "user_id"))
+    with blocked(rows, PAIR) as ratings:
+        alone = _absorbed(ratings, _best_users(ratings, F.col("deviation"), lam))
+        equations = training.movies.join(alone, "movie_id").selectExpr(
+            "movie_id", "n_i", f"n_i + {lam}D AS diagonal", "s - absorbed AS target"
+        )
+        step = partial(multiply, ratings, lam)
+        solution = conjugate_gradient(equations, "movie_id", step, tolerance)
+        movies = solution.rows.selectExpr("movie_id", "n_i", "x AS b_i")
+        rated = ratings.lookup(movies.drop("n_i"), "movie_id")
+        users = materialize(_best_users(rated, F.col("deviation") - F.col("b_i"), lam))
+    model = EffectsModel(training.mu, training.n, lam, movies, users)
+    return JointFit(model, solution.steps, solution.largest_gap)
 
-    def best_users(source: DataFrame, value: Column) -> DataFrame:
-        n_u = F.sum("weight")
-        b_u = F.sum(F.col("weight") * value) / (n_u + lam)
-        return source.groupBy("user_id").agg(n_u.alias("n_u"), b_u.alias("b_u"))
 
-    def absorbed_by(users: DataFrame) -> DataFrame:
-        per_movie = lookup(rows, users, "user_id").groupBy("movie_id")
-        return per_movie.agg(F.expr("sum(weight * b_u) AS absorbed"))
+def multiply(ratings: BlockedTable, lam: float, movies: DataFrame) -> DataFrame:
+    """One step's product: ``q`` is minus what the users would absorb of the movie effects ``p``."""
+    rated = ratings.lookup(movies.select("movie_id", "p"), "movie_id")
+    absorbed = _absorbed(ratings, _best_users(rated, F.col("p"), lam))
+    return absorbed.selectExpr("movie_id", "-absorbed AS q")
 
-    def multiply(movies: DataFrame) -> DataFrame:
-        users = best_users(lookup(rows, movies.select("movie_id", "p"), "movie_id"), F.col("p"))
-        return absorbed_by(users).selectExpr("movie_id", "-absorbed AS q")
 
-    equations = training.movies.join(absorbed_by(best_users(rows, F.col("deviation"))), "movie_id")
-    equations = equations.select(
-        "movie_id", "n_i", (F.col("n_i") + lam).alias("diagonal"), F.expr("s - absorbed AS target")
-    )
-    solution = conjugate_gradient(equations, "movie_id", multiply, tolerance)
+def _best_users(ratings: BlockedTable, value: Column, lam: float) -> DataFrame:
+    n_u = F.sum("weight")
+    b_u = F.sum(F.col("weight") * value) / (n_u + lam)
+    return ratings.rows.groupBy("user_id").agg(n_u.alias("n_u"), b_u.alias("b_u"))
 
-    movies = solution.rows.selectExpr("movie_id", "n_i", "x AS b_i")
-    users = best_users(lookup(rows, movies, "movie_id"), F.col("deviation") - F.col("b_i"))
-    model = EffectsModel(training.mu, training.n, lam, movies, users)
-    return JointFit(model, solution.steps, solution.largest_gap)
+
+def _absorbed(ratings: BlockedTable, users: DataFrame) -> DataFrame:
+    per_movie = ratings.lookup(users, "user_id").rows.groupBy("movie_id")
+    return per_movie.agg(F.expr("sum(weight * b_u) AS absorbed"))

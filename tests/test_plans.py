@@ -27,6 +27,15 @@ def plan_of(rows: DataFrame, capsys) -> str:
 
 def rows_scanned(spark, action) -> int:
     """The number of rows that all jobs of an action read from files."""
+    return _stage_total(spark, action, "inputRecords")
+
+
+def rows_shuffled(spark, action) -> int:
+    """The number of rows that all jobs of an action write to shuffles."""
+    return _stage_total(spark, action, "shuffleWriteRecords")
+
+
+def _stage_total(spark, action, metric: str) -> int:
     context = spark.sparkContext._jsc.sc()
 
     def so_far() -> dict[int, int]:
@@ -34,7 +43,7 @@ def rows_scanned(spark, action) -> int:
         store, nothing = context.statusStore(), spark._jvm.java.util.ArrayList()
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         stages = store.stageList(nothing, False, False, no_quantiles, nothing).take(300)
-        return {(s := stages.apply(n)).stageId(): s.inputRecords() for n in range(stages.size())}
+        return {s.stageId(): getattr(s, metric)() for s in map(stages.apply, range(stages.size()))}
 
     last_before = max(so_far(), default=-1)
     action()

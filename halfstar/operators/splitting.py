@@ -1,6 +1,7 @@
 """An exact, repeatable, stratified holdout in which no user or movie is new to training."""
 
 import math
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
@@ -28,42 +29,90 @@ def stratified_draw(
     share: float = HOLDOUT_SHARE,
     seed: int = 1,
     within: tuple[float, float] | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """All rows, with their ``stratum`` and whether they are ``drawn``.
 
     Strata are the right-closed intervals between the distinct quartiles of column ``by``. Of a
-    stratum's n rows, the ``ceil(n * share)`` with the lowest seeded hashes are drawn, so the draw
-    depends on neither row order nor partitioning. Equal rows are numbered and drawn separately.
-    A range that ``by`` is known to lie ``within`` saves a pass.
+    stratum's n rows, the ``ceil(n * share)`` with the lowest tickets are drawn, so the draw depends
+    on neither row order nor partitioning; see ``ticketed``, also for ``row_id``. A range that
+    ``by`` is known to lie ``within`` saves a pass.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     groups, quartiles = run_together(
         rows.sparkSession,
-        lambda: save_scratch(counted, n_rows=F.sum("_copies"), most_copies=F.max("_copies")),
+        lambda: count_copies(rows),
         lambda: counted_quantiles(rows, by, STRATUM_CUTS, within=within),
     )
+    cuts, sizes = strata(quartiles)
+    tickets = ticketed(groups, seed, row_id, stratum=stratum_of(by, cuts))
+    drawn = _is_drawn(tickets, sizes, Fraction(str(share)))
+    return tickets.select(*rows.columns, "stratum", drawn.alias("drawn"))
+
+
+def draw_ratings(
+    ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1, row_id: str | None = None
+) -> DataFrame:
+    """The ``stratified_draw`` of the ratings on the scale, by their stars."""
+    scale = (LOWEST_RATING, HIGHEST_RATING)
+    return stratified_draw(ratings.filter(on_scale()), "rating", share, seed, scale, row_id)
+
+
+def strata(quartiles: list[tuple[float, int]]) -> tuple[list[float], list[int]]:
+    """The values that divide the strata, and their sizes, from ``counted_quantiles``."""
     inner = sorted(dict(quartiles).items())[1:-1]
-    stratum = sum(((F.col(by) > cut).cast("int") for cut, _ in inner), F.lit(1))
-    ends = [0, *(n_up_to for _, n_up_to in inner), groups.measures["n_rows"] or 0]
+    ends = [0, *(n_up_to for _, n_up_to in inner), quartiles[-1][1] if quartiles else 0]
+    return [cut for cut, _ in inner], [b - a for a, b in pairwise(ends)]
+
+
+def stratum_of(by: str, cuts: Sequence[float]) -> Column:
+    """The number, from 1, of the right-closed interval between ``cuts`` that ``by`` lies in."""
+    return sum(((F.col(by) > cut).cast("int") for cut in cuts), F.lit(1))
+
+
+def count_copies(rows: DataFrame) -> Scratch:
+    """The distinct rows with their numbers of copies, ready to be ``ticketed``."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return save_scratch(counted, n_rows=F.sum("_copies"), most_copies=F.max("_copies"))
+
+
+def ticketed(groups: Scratch, seed: int, row_id: str | None, **per_group: Column) -> DataFrame:
+    """Every copy of every row with two seeded hashes, ``_ticket`` and ``_tiebreak``.
+
+    Equal rows are numbered and get tickets of their own. A row that is null in the column
+    ``row_id`` gets the tickets that it would get without that column.
+    """
+    columns = groups.rows.drop("_copies").columns
     # The hash skips nulls, so it is told where they are.
-    identity = [*rows.columns, *(F.col(column).isNull() for column in rows.columns)]
-    per_group = {"stratum": stratum, "_hash": F.xxhash64(F.lit(seed), *identity)}
-    tickets = _each_copy(groups, per_group).withColumns(
+    identity = [*columns, *(F.isnull(column) for column in columns if column != row_id)]
+    copies = _each_copy(groups, {**per_group, "_hash": F.xxhash64(F.lit(seed), *identity)})
+    return copies.withColumns(
         {
             "_ticket": F.xxhash64("_hash", "_copy"),
             "_tiebreak": F.xxhash64(F.lit(~seed), *identity, "_copy"),
         }
     )
-    drawn = _is_drawn(tickets, [b - a for a, b in pairwise(ends)], Fraction(str(share)))
-    return tickets.select(*rows.columns, "stratum", drawn.alias("drawn"))
 
 
-def draw_ratings(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
-    """The ``stratified_draw`` of the ratings on the scale, by their stars."""
-    scale = (LOWEST_RATING, HIGHEST_RATING)
-    return stratified_draw(ratings.filter(on_scale()), "rating", share, seed, scale)
+def band_edge(sizes: Sequence[int], share: Fraction, deviations: float) -> Column:
+    """The ticket so many standard deviations above the expected last one of a row's ``stratum``."""
+    spreads = ((math.sqrt(n * share * (1 - share)) + 2) / max(n, 1) for n in sizes)
+    places = (round((share + deviations * spread) * 2**64) for spread in spreads)
+    bounds = (f"{min(max(place, 0), 2**64 - 1) - 2**63}L" for place in places)
+    return F.expr(f"element_at(array({', '.join(bounds)}), stratum)")
+
+
+def up_to_last_ticket(stratum: Column, last_tickets: Iterable[Row | dict]) -> Column:
+    """Whether a row's tickets are at most the ``ticket`` and ``tiebreak`` of its ``stratum``."""
+    last, tiebreak = F.lit(None), F.lit(None)
+    for cut in last_tickets:
+        in_stratum = stratum == cut["stratum"]
+        last = F.when(in_stratum, cut["ticket"]).otherwise(last)
+        tiebreak = F.when(in_stratum, cut["tiebreak"]).otherwise(tiebreak)
+    ticket = F.col("_ticket")
+    in_quota = (ticket < last) | ((ticket == last) & (F.col("_tiebreak") <= tiebreak))
+    return F.coalesce(in_quota, F.lit(False))
 
 
 def _each_copy(groups: Scratch, per_group: dict[str, Column]) -> DataFrame:
@@ -94,14 +143,7 @@ def _is_drawn(tickets: DataFrame, sizes: list[int], share: Fraction) -> Column:
     deviations, cuts = BAND_DEVIATIONS, []
     while share and not all(cuts := _last_tickets(tickets, sizes, share, deviations)):
         deviations *= 8
-    last, tiebreak = F.lit(None), F.lit(None)
-    for cut in cuts:
-        in_stratum = F.col("stratum") == cut["stratum"]
-        last = F.when(in_stratum, cut["ticket"]).otherwise(last)
-        tiebreak = F.when(in_stratum, cut["tiebreak"]).otherwise(tiebreak)
-    ticket = F.col("_ticket")
-    in_quota = (ticket < last) | ((ticket == last) & (F.col("_tiebreak") <= tiebreak))
-    return F.coalesce(in_quota, F.lit(False))
+    return up_to_last_ticket(F.col("stratum"), cuts)
 
 
 def _last_tickets(
@@ -113,15 +155,8 @@ def _last_tickets(
     band of about sqrt(n) tickets. One pass counts those below the band and ranks only those inside
     it.
     """
-
-    def edges(side: int) -> Column:
-        spreads = ((math.sqrt(n * share * (1 - share)) + 2) / max(n, 1) for n in sizes)
-        places = (round((share + side * deviations * spread) * 2**64) for spread in spreads)
-        bounds = (f"{min(max(place, 0), 2**64 - 1) - 2**63}L" for place in places)
-        return F.expr(f"element_at(array({', '.join(bounds)}), stratum)")
-
-    ticket = F.col("_ticket")
-    zone = F.when(ticket < edges(-1), -1).when(ticket > edges(1), 1).otherwise(0)
+    low, high = (band_edge(sizes, share, side * deviations) for side in (-1, 1))
+    zone = F.when(F.col("_ticket") < low, -1).when(F.col("_ticket") > high, 1).otherwise(0)
     inside = (F.when(F.col("zone") == 0, F.col(f"_{n}")).alias(n) for n in ("ticket", "tiebreak"))
     stratum = Window.partitionBy("stratum")
     scaled = f"(CAST(size AS DECIMAL(19)) * {share.numerator} + {share.denominator - 1})"
@@ -166,13 +201,19 @@ def flag_cold(holdout: DataFrame, train: DataFrame) -> DataFrame:
     return judged.select(*holdout.columns, F.expr("NOT (_known_movie AND _known_user) AS is_cold"))
 
 
-def holdout_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
-    """The ratings on the scale, with ``stratum``, ``drawn`` and the repaired ``split_name``.
+def holdout_split(
+    ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1, row_id: str | None = None
+) -> DataFrame:
+    """The ratings on the scale, with ``stratum``, ``drawn`` and the repaired ``split_name``."""
+    return name_splits(draw_ratings(ratings, share, seed, row_id))
+
+
+def name_splits(draw: DataFrame) -> DataFrame:
+    """The rows with their ``split_name``: validation if ``drawn``, unless that leaves them cold.
 
     One aggregate finds the few users and movies whose rows were all drawn, and only the drawn rows
     are joined to them.
     """
-    draw = draw_ratings(ratings, share, seed)
     ids = draw.select(F.posexplode(F.array("user_id", "movie_id")).alias("kind", "id"), "drawn")
     cold = materialize(ids.groupBy("kind", "id").agg(F.every("drawn").alias("cold")).filter("cold"))
     held_out = draw.filter("drawn")

@@ -341,3 +341,11 @@ def user_taste_clusters(
     """Each user's segment among six, by taste in genres. Sizes and mean profiles are stored."""
     out = output(spark, out_dir, "segments")
     return jobs.train_segments(*ratings_and_movies(spark, data_dir), out).read("members")
+
+
+def blended_model_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each validation pair's rating by the additive model, two models of taste, and their blend."""
+    tables = read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies")
+    return jobs.train_blend(*tables, output(spark, out_dir, "blend")).read("predictions")

@@ -19,9 +19,20 @@ from halfstar.queries import (
     preparation,
     recommendations,
     tuning,
+    upkeep,
 )
 
-AREAS = (loading, preparation, exploration, interactions, modelling, tuning, recommendations, live)
+AREAS = (
+    loading,
+    upkeep,
+    preparation,
+    exploration,
+    interactions,
+    modelling,
+    tuning,
+    recommendations,
+    live,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -93,7 +93,7 @@ def drop_exact_duplicates(docs: DataFrame, chunker: Chunker = Chunker()) -> Data
 
 
 def _groups(docs: DataFrame, key: DocumentKey, chunker: Chunker) -> DataFrame:
-    texts = docs.select(key.column.alias("key"), "doc_id", "text")
+    texts = key.texts(docs, "doc_id")
     with workspace(docs.sparkSession):
         recipes = _verified_recipes(texts, chunker)
         recipes = save_scratch(recipes.withColumn("row", F.monotonically_increasing_id())).keep()

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.plans.scratch import scratch_scope
+from halfstar.operators.ranking import number_rows
+from halfstar.plans.scratch import materialize, scratch_scope
 
 _WORKSPACE_SETTINGS = {
     # A step's shuffle files go as soon as its table is stored, so disk has to hold only the largest
@@ -45,40 +46,60 @@ def workspace(spark: SparkSession) -> Iterator[None]:
 class DocumentKey:
     """A BIGINT by which findings get back to their document.
 
-    It is ``doc_id`` where that is never null or repeated. In any other table it is a 64-bit hash of
-    id and text, so that only rows equal in both share a key.
+    Two rows share a key only if they are equal in id and text, in a table of any size. Where
+    ``doc_id`` is never null or repeated, it serves as it is. In any other table, the distinct pairs
+    of an id and a text's SHA-256 are numbered in order, and each reading joins those ``numbers``.
 
     Findings grow with the corpus and are far smaller stored than in memory, so they are never
     broadcast: they meet the documents in the same merge join at every size.
     """
 
-    column: Column
-    is_unique: bool
+    numbers: DataFrame | None
 
     @classmethod
     def of(cls, docs: DataFrame) -> Self:
-        """The key of ``docs``. Only their ids are read."""
+        """The key of ``docs``."""
         n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
         if n_rows == n_ids:
-            return cls(F.col("doc_id").cast("long"), True)
-        return cls(F.xxhash64("doc_id", F.coalesce("text", F.lit(""))), False)
+            return cls(None)
+        identities = docs.withColumns(_identity()).select(*_identity()).distinct()
+        return cls(materialize(number_rows(materialize(identities), identities.columns, "key")))
 
-    def texts(self, docs: DataFrame) -> DataFrame:
-        """``key`` and ``text`` of every document."""
-        return docs.select(self.column.alias("key"), "text")
+    @property
+    def is_unique(self) -> bool:
+        """Whether it is known that no two rows share a key."""
+        return self.numbers is None
+
+    def texts(self, docs: DataFrame, *others: str) -> DataFrame:
+        """``key``, any ``others`` columns and ``text`` of every document."""
+        keyed, name = self._keyed(docs)
+        return keyed.select(F.col(name).alias("key"), *others, "text")
 
     def attach(self, docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
         """``docs`` with their row of ``findings``, matched by ``key``, as the struct ``name``."""
-        packed = findings.select(F.struct("*").alias(name)).hint("merge")
-        return docs.join(packed, _same(self.column, F.col(name)["key"]), "left")
+        (keyed, key), packed = self._keyed(docs), findings.select(F.struct("*").alias(name))
+        match = _same(F.col(key), F.col(name)["key"])
+        return keyed.join(packed.hint("merge"), match, "left").drop(key)
 
     def choose(self, docs: DataFrame, chosen: DataFrame) -> DataFrame:
         """One row of ``docs`` for each ``key`` in ``chosen``."""
-        name = spare_name(docs, "key")
-        if not self.is_unique:
-            docs = docs.withColumn(name, self.column).dropDuplicates([name]).drop(name)
+        keyed, key = self._keyed(docs)
+        name = spare_name(keyed, "chosen")
+        once = keyed if self.is_unique else keyed.dropDuplicates([key])
         keys = chosen.select(F.col("key").alias(name)).hint("merge")
-        return docs.join(keys, _same(self.column, F.col(name)), "left_semi")
+        return once.join(keys, _same(F.col(key), F.col(name)), "left_semi").drop(key)
+
+    def _keyed(self, docs: DataFrame) -> tuple[DataFrame, str]:
+        """``docs`` with their key in a column of its own, and that column's name."""
+        name = spare_name(docs, "key")
+        if self.is_unique:
+            return docs.withColumn(name, F.col("doc_id").cast("long")), name
+        numbered = attach_stored(docs, self.numbers, name, **_identity())
+        return numbered.withColumn(name, F.col(name)["key"]), name
+
+
+def _identity() -> dict[str, Column]:
+    return {"doc_id": F.col("doc_id"), "text": F.sha2(F.coalesce("text", F.lit("")), 256)}
 
 
 def _same(left: Column, right: Column) -> Column:

@@ -117,7 +117,7 @@ class JaccardJoin:
 
         Only tokens that occur elsewhere are listed, as no other can add to an overlap.
         """
-        texts = docs.select(key.column.alias("key"), "doc_id", "text")
+        texts = key.texts(docs, "doc_id")
         identity = F.when(F.col("size") > 0, F.col("digest")).otherwise(F.unhex(F.hex("key")))
         profiles = shingles.profiles(texts, self.width).withColumn("digest", identity)
         profiles = save_scratch(profiles, n_tokens=F.sum("size"))

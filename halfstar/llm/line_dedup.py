@@ -119,7 +119,7 @@ def _stretches(docs: DataFrame, key: DocumentKey, min_lines: int) -> DataFrame:
     ids = F.transform(
         F.filter(_lines(), _is_filled), lambda line: F.unhex(F.left(F.sha2(line, 256), F.lit(32)))
     )
-    documents = docs.select(key.column.alias("key"), "doc_id", ids.alias("ids"))
+    documents = key.texts(docs, "doc_id").select("key", "doc_id", ids.alias("ids"))
     if not key.is_unique:
         documents = documents.distinct()
     numbered = F.posexplode_outer("ids").alias("position", "digest")

@@ -6,6 +6,8 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.models.effects import TrainingSet
+from halfstar.models.neighbourhood import Neighbourhood
 from halfstar.operators import baskets, graph, matrix, neighbours
 from halfstar.queries import interactions, modelling
 from halfstar.sources.tables import PAIR, read_table
@@ -17,6 +19,7 @@ from tests.support import (
     tuples,
     validation_rows,
 )
+from tests.test_plans import rows_shuffled
 
 PAIR_SCHEMA = "user_id BIGINT, movie_id BIGINT"
 
@@ -154,3 +157,20 @@ def test_many_stripes_route_no_more_rows_than_cells_and_no_large_tile(spark, awk
     tiles = baskets.route_baskets(cells, cells).groupBy("stripe", "shard").count().toPandas()
     assert tiles.stripe.nunique() > 100 and tiles["count"].sum() <= cells.count()
     assert tiles["count"].max() < 0.03 * cells.count()
+
+
+def test_sharded_movies_stay_packed(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "MAX_TILE_WORK", 5000)
+    ratings = spark.range(40 * 200).selectExpr(
+        "id % 40 AS user_id", "id DIV 40 AS movie_id", "1D + pmod(hash(id), 5) AS rating"
+    )
+    cells = ratings.withColumnRenamed("rating", "value")
+    assert_rows(baskets.route_baskets(cells, cells).select("n_ranges").distinct(), [(2,)])
+
+    # As rows, the two shards of each movie would hand on 80,000 sums, ten for each rating.
+    model, wanted = TrainingSet.of(ratings).fit(5).materialized(), ratings.filter("user_id = 1")
+    for find in (
+        lambda: neighbours.co_rated_neighbours(ratings, more_than=0).collect(),
+        lambda: Neighbourhood(k=5).predict(model, ratings, wanted).collect(),
+    ):
+        assert rows_shuffled(spark, find) < 5 * ratings.count()

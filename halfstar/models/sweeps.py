@@ -19,6 +19,9 @@ from halfstar.plans.scratch import materialize
 
 PENALTIES = tuple(step / 4 for step in range(41))
 MOVIE, MOVIE_USER = "movie", "movie_user"
+# Spark generates no code for an aggregate of over 100 fields, so a row meets a larger grid in
+# batches. This many penalties leave room for both models.
+PENALTIES_PER_BATCH = 41
 
 # Each model's error on a row, at the penalty ``lam`` that stands at ``index`` in the grid.
 _ERRORS = {
@@ -33,27 +36,45 @@ def _per_penalty(template: str, penalties: Sequence[float]) -> Column:
     return F.expr(f"array({', '.join(terms)})")
 
 
+def _grid_sums(
+    rows: DataFrame, keys: Sequence[str], terms: Mapping[str, str], penalties: Sequence[float]
+) -> DataFrame:
+    """Per ``keys``: the total weight ``n``, and each term's weighted sums at all penalties."""
+    if len(penalties) <= PENALTIES_PER_BATCH:
+        sums = (_per_penalty(f"sum(weight * ({t}))", penalties).alias(n) for n, t in terms.items())
+        return rows.groupBy(*keys).agg(F.sum("weight").alias("n"), *sums)
+
+    def of_batch(term: str) -> str:
+        indices = (f"least(_batch + {n}, {len(penalties) - 1})" for n in range(PENALTIES_PER_BATCH))
+        filled = (term.format(index=index, lam=f"_grid[{index}]") for index in indices)
+        return f"array({', '.join(f'sum(weight * ({text}))' for text in filled)})"
+
+    def joined(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("_batch", name)))[name]
+        return F.slice(F.flatten(in_order), 1, len(penalties)).alias(name)
+
+    batch = F.explode(F.lit(list(range(0, len(penalties), PENALTIES_PER_BATCH))))
+    batches = rows.withColumn("_batch", batch).withColumn("_grid", _per_penalty("{lam}", penalties))
+    sums = (F.expr(of_batch(term)).alias(name) for name, term in terms.items())
+    parts = batches.groupBy(*keys, "_batch").agg(F.sum("weight").alias("n"), *sums)
+    return parts.groupBy(*keys).agg(F.max("n").alias("n"), *map(joined, terms))
+
+
 def user_residuals(rows: DataFrame, keys: Sequence[str], penalties: Sequence[float]) -> DataFrame:
     """Per ``keys``: ``n_u``, and in ``residuals`` what the movie effects leave at each penalty."""
-    sums = _per_penalty(f"sum(weight * ({_ERRORS[MOVIE]}))", penalties)
-    return rows.groupBy(*keys).agg(F.sum("weight").alias("n_u"), sums.alias("residuals"))
+    sums = _grid_sums(rows, keys, {"residuals": _ERRORS[MOVIE]}, penalties)
+    return sums.withColumnRenamed("n", "n_u")
 
 
 def score_grid(rows: DataFrame, models: Sequence[str], penalties: Sequence[float]) -> DataFrame:
     """The ``rmse`` per ``model`` and ``lam``. The lowest penalty to score best ``is_best``."""
-    curves = [
-        F.struct(
-            F.lit(model).alias("model"),
-            _per_penalty(f"sum(weight * pow({_ERRORS[model]}, 2))", penalties).alias("squares"),
-        )
-        for model in models
-    ]
+    squares = _grid_sums(rows, [], {name: f"pow({_ERRORS[name]}, 2)" for name in models}, penalties)
+    curves = (F.struct(F.lit(name).alias("model"), F.col(name).alias("squares")) for name in models)
     place = F.row_number().over(Window.partitionBy("model").orderBy(comparable("rmse"), "lam"))
     return (
-        rows.agg(F.sum("weight").alias("n"), F.array(*curves).alias("curves"))
-        .select("n", F.inline("curves"))
+        squares.select("n", F.inline(F.array(*curves)))
         .select("*", F.posexplode(_per_penalty("{lam}", penalties)).alias("index", "lam"))
-        .select("model", "lam", F.expr("sqrt(squares[index] / n)").alias("rmse"))
+        .select("model", "lam", F.expr("sqrt(get(squares, index) / n)").alias("rmse"))
         .withColumn("is_best", (place == 1) & F.col("rmse").isNotNull())
     )
 

@@ -15,7 +15,7 @@ from halfstar.sources.tables import read_table, read_tables
 from halfstar.streaming.ratings import tidy_feed
 from halfstar.streaming.sinks import Sink
 from halfstar.streaming.sources import read_feed
-from tests.support import write_tables
+from tests.support import assert_rows, tuples, write_tables
 
 N_ROWS = 60_000
 
@@ -120,6 +120,18 @@ def test_a_sweep_does_not_grow_with_its_grid(spark, small, capsys):
     assert short == long
 
 
+def test_a_large_grid_is_scored_alike_and_in_generated_code(spark, small, capsys):
+    ratings, holdout = read_tables(spark, small, "ratings", "holdout_ratings")
+    training, grid = TrainingSet.of(ratings), [step / 10 for step in range(120)]
+    parts = (sweep(training, holdout, penalties=grid[n::3]).drop("is_best") for n in range(3))
+    whole = sweep(training, holdout, penalties=grid).drop("is_best")
+    assert_rows(whole, [row for part in parts for row in tuples(part)])
+    final_plan = plan_of(whole, capsys).partition("== Initial Plan ==")[0]
+    assert not re.search(r"- HashAggregate", final_plan) and "HashAggregate" in final_plan
+    unscored = sweep(training, holdout.limit(0), penalties=grid)
+    assert unscored.filter("rmse IS NULL").count() == 240
+
+
 def test_scans_read_only_what_is_needed(spark, small, capsys):
     plan = plan_of(modelling.user_effects(spark, small), capsys)
     assert "GreaterThanOrEqual(rating,0.5)" in plan

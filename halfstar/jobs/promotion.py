@@ -54,6 +54,10 @@ def retrain_and_promote(data_dir: str, registry: ModelRegistry) -> Version:
     Both are scored on the holdout ratings whose user and movie the history has, but whose pair
     neither training set has. The candidate must be strictly better. Returns the stored
     ``comparison``. Finished stages are reused while the input files stay the same.
+
+    The feed is all deliveries so far, and each run judges it anew against the history alone. A
+    model promoted by an earlier run is not scored again, since later deliveries may have superseded
+    its ratings: if the new candidate loses, the history's model serves again.
     """
     out, spark = registry.store, registry.store.spark
     history, feed, holdout, movies = read_tables(spark, data_dir, *_INPUTS)

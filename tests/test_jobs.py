@@ -281,3 +281,15 @@ def test_a_better_candidate_is_promoted_once_when_finished(spark, out, tmp_path,
     pair = frame(spark, tables["holdout_ratings"], "ratings")
     served = score_pairs(pair, out, out / "scored").read("predictions").first().pred
     assert served > registry.load("current").predict(pair).first().pred == 3.0
+
+
+def test_a_later_feed_whose_candidate_loses_brings_the_history_back(spark, out, tmp_path):
+    history = [(user, movie, 3.0, 1) for user in range(6) for movie in range(3) if user or movie]
+    tables = {"ratings": history, "holdout_ratings": [(0, 0, 5.0, 3)], "movies": []}
+    feed, served = [], []
+    for time, stars in enumerate([5.0, 1.0], 2):
+        feed += [(10 * time + user, user, 0, stars, time, None) for user in range(1, 6)]
+        data_dir = write_tables(tmp_path / "data", tables | {"rating_feed": feed})
+        tuning.retrain_and_promote(spark, data_dir, out.folder)
+        served.append(ModelRegistry(out).serving())
+    assert served == [(out / "candidate").version(1), (out / "current").version(2)]

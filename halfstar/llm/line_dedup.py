@@ -6,22 +6,23 @@
    step tells no more suffixes apart (Manber and Myers, 1993). A rank is the number of smaller
    suffixes, so a stretch that has been read to its end keeps its ranks and leaves the loop.
 3. The ranks of the steps give the common prefix of neighbours in the array, from coarse to fine.
-4. Neighbours with a long enough common prefix form an interval. Its suffixes all start with the
-   same run, of which the earliest stays and the others are deleted.
+4. Those common prefixes form nested intervals, which give each suffix its longest match with an
+   earlier one. The matches that no other contains are the maximal runs, and they are deleted.
 
-No step groups the occurrences of a line or a run in one task. Everything runs inside the JVM.
+No step groups the occurrences of a line or a run in one task.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import DocumentKey, id_order, spare_name, unpack, workspace
+from halfstar.llm.previous_factors import previous_factors
 from halfstar.llm.texts import WORD_PATTERN
 from halfstar.plans.joins import lookup, union_all
 from halfstar.plans.scratch import Scratch, materialize, save_scratch, scratch_scope
 
-# Running sums and maxima over ranks go block by block, so no task sees more than this many.
-RANKS_PER_BLOCK = 1 << 16
 # A common prefix is measured in pieces that get this many doubling steps shorter each time.
 LEVELS_PER_PROBE = 5
 
@@ -29,43 +30,61 @@ LEVELS_PER_PROBE = 5
 def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """The maximal runs that ``remove_repeated_lines`` deletes, and where each occurred first.
 
-    Returns ``doc_id``, ``position`` and ``n_lines``, and ``source_id`` and ``source_position``.
-    Positions count a document's non-blank lines from 0. Runs may overlap, but none contains
-    another.
+    A run is maximal if it also starts at an earlier place, and would not if it had one more line at
+    either end. Returns ``doc_id``, ``position`` and ``n_lines``, and ``source_id`` and
+    ``source_position``. Positions count a document's non-blank lines from 0. Runs may overlap.
     """
     with workspace(docs.sparkSession):
-        runs = _runs(docs, DocumentKey.of(docs), min_lines)
-        return save_scratch(runs.drop("key")).keep().rows
+        runs, array = _runs(docs, DocumentKey.of(docs), min_lines)
+        origins, traced = array.withColumnRenamed("rank", "origin"), []
+        is_first = F.col("n_matched") < F.col("n_lines")
+        while True:
+            step = save_scratch(lookup(runs, origins, "origin"), n_first=F.count_if(is_first))
+            traced.append(step.rows.filter(is_first))
+            if step.measures["n_first"] == step.count:
+                break
+            further = step.rows.filter(~is_first).withColumn("origin", F.col("partner"))
+            runs = further.select(*runs.columns)
+        sources = "source.doc_id AS source_id", "source.position AS source_position"
+        found = union_all(traced).selectExpr("doc_id", "position", "n_lines", *sources)
+        return save_scratch(found).keep().rows
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
-    """Delete every line within ``min_lines`` consecutive lines that also start at an earlier place.
+    """Delete every run of ``min_lines`` or more lines that also starts at an earlier place.
 
     By default that is every later copy of a line, whatever its length and its neighbours.
-    Earlier means a smaller ``doc_id``, null last, or higher up in the same document. Lines end at
-    line feeds and are compared exactly. Blank lines stay, and neither match nor interrupt a run.
-    Adds ``n_lines`` (non-blank), ``n_removed`` and ``kept_text``, which is empty for a null text.
-    Repeated rows are one document, and all get its result.
+    Earlier means a smaller ``doc_id``, null last, or higher up in the same document. Different
+    texts with one id go by their SHA-256. Lines end at line feeds and are compared exactly. Blank
+    lines stay, and neither match nor interrupt a run. Adds ``n_lines`` (non-blank), ``n_removed``,
+    ``kept_text``, which is empty for a null text, and ``n_runs`` and ``longest_run`` of the
+    document's ``repeated_runs``. Repeated rows are one document, and all get its result.
     """
     key, found = DocumentKey.of(docs), spare_name(docs, "found")
     with workspace(docs.sparkSession):
-        runs = _runs(docs, key, min_lines)
-        positions = F.sequence("position", F.col("position") + F.col("n_lines") - 1)
-        deleted = runs.groupBy("key").agg(F.flatten(F.collect_list(positions)).alias("positions"))
+        runs, _ = _runs(docs, key, min_lines)
+        positions = F.expr("sequence(greatest(position, covered), position + n_lines - 1)")
+        deleted = runs.groupBy("key").agg(
+            F.flatten(F.collect_list(positions)).alias("positions"),
+            F.count("*").alias("n_runs"),
+            F.max("n_lines").cast("long").alias("longest_run"),
+        )
         docs = key.attach(docs, save_scratch(deleted).keep().rows, found)
 
     part = F.col(found)
-    positions = F.array_distinct(F.coalesce(part["positions"], F.array().cast("ARRAY<INT>")))
-    docs = _let(docs, found, lines=_lines(), positions=positions)
+    summary = {name: F.zeroifnull(part[name]) for name in ("n_runs", "longest_run")}
+    positions = F.coalesce(part["positions"], F.array().cast("ARRAY<INT>"))
+    docs = _let(docs, found, lines=_lines(), positions=positions, **summary)
     numbers = F.sequence(F.lit(0), F.size(part["lines"]) - 1)
     filled = F.filter(numbers, lambda number: _is_filled(part["lines"][number]))
-    docs = _let(docs, found, lines=part["lines"], positions=part["positions"], filled=filled)
+    docs = _let(docs, found, lines=part["lines"], positions=positions, filled=filled, **summary)
     gone = F.transform(part["positions"], lambda position: part["filled"][position])
     kept = F.transform(F.array_except(numbers, gone), lambda number: part["lines"][number])
     result = F.struct(
         F.size(part["filled"]).cast("long").alias("n_lines"),
         F.size(part["positions"]).cast("long").alias("n_removed"),
         F.array_join(kept, "\n").alias("kept_text"),
+        *(value.alias(name) for name, value in summary.items()),
     )
     return unpack(docs.withColumn(found, result), found)
 
@@ -84,30 +103,31 @@ def _is_filled(line: Column) -> Column:
     return line.rlike(WORD_PATTERN)
 
 
-def _runs(docs: DataFrame, key: DocumentKey, min_lines: int) -> DataFrame:
+def _runs(docs: DataFrame, key: DocumentKey, min_lines: int) -> tuple[DataFrame, DataFrame]:
+    """The maximal runs, and the suffix array with each entry's ``previous_factors``.
+
+    A run has the rank ``origin`` of an earlier suffix that starts with it, and the position up to
+    which the runs above it have ``covered`` its document.
+    """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
     suffixes, n_levels = suffix_ranks(_stretches(docs, key, min_lines))
-    array = materialize(suffix_array(suffixes, n_levels))
-    intervals = materialize(_intervals(array, min_lines))
-    copies = lookup(suffixes, intervals, "rank", "inner").filter(
-        "key != source.key OR position != source.position"
+    array = save_scratch(suffix_array(suffixes, n_levels), n_ranks=F.sum("count"))
+    factors = previous_factors(array.rows, array.measures["n_ranks"] or 0)
+    # Every occurrence of a suffix but the first matches that one in full.
+    is_first = "key = source.key AND position = source.position"
+    matches = lookup(suffixes, factors.hint("merge"), "rank").selectExpr(
+        "key",
+        "doc_id",
+        "position",
+        f"if({is_first}, n_matched, length) AS n_lines",
+        f"if({is_first}, partner, rank) AS origin",
     )
     end = F.col("position") + F.col("n_lines")
     above = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    reaches_further = end > F.coalesce(F.max(end).over(above), F.lit(0))
-    return (
-        copies.withColumn("is_maximal", reaches_further)
-        .filter("is_maximal")
-        .selectExpr(
-            "key",
-            "doc_id",
-            "position",
-            "n_lines",
-            "source.doc_id AS source_id",
-            "source.position AS source_position",
-        )
-    )
+    long_enough = matches.filter(F.col("n_lines") >= min_lines)
+    runs = long_enough.withColumn("covered", F.zeroifnull(F.max(end).over(above)))
+    return runs.filter(end > F.col("covered")), factors
 
 
 def _stretches(docs: DataFrame, key: DocumentKey, min_lines: int) -> DataFrame:
@@ -146,24 +166,26 @@ def suffix_ranks(lines: DataFrame) -> tuple[DataFrame, int]:
     its first 2^j lines. Also returns the largest number of such entries.
     """
     unranked = lines.withColumns({"rank": F.lit(0), "ranks": F.array().cast("ARRAY<BIGINT>")})
+    # Running sums over ranks go block by block. A block has as many ranks as there are blocks.
+    width, finished, step = math.isqrt(lines.count()) + 1, [], 1
     with scratch_scope():
-        ranked, finished, step = _refine(unranked.withColumnRenamed("line_id", "ahead"), 1), [], 1
+        ranked = _refine(unranked.withColumnRenamed("line_id", "ahead"), step, width)
         while step < ranked.measures["longest"] and (step == 1 or ranked.measures["n_moved"]):
             finished.append(ranked.rows.filter(F.col("extent") < step))
             active, step = ranked.rows.filter(F.col("extent") >= step), 2 * step
-            ranked = _refine(active.drop("moved"), step)
+            ranked = _refine(active.drop("moved"), step, width)
         suffixes = union_all([*finished, ranked.rows]).drop("extent", "moved", "ahead")
         return save_scratch(suffixes).keep().rows, step.bit_length()
 
 
-def _refine(suffixes: DataFrame, depth: int) -> Scratch:
+def _refine(suffixes: DataFrame, depth: int, block_width: int) -> Scratch:
     """Order the suffixes of each ``rank`` by what lies ``ahead``, which ranks them by their first
     ``depth`` lines. ``ahead`` then becomes the new rank that many lines further on."""
 
     def smaller(*within: str, by: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*within).orderBy(by)) - F.col("count")
 
-    block = F.expr(f"ahead DIV {RANKS_PER_BLOCK} AS block")
+    block = F.expr(f"ahead DIV {block_width} AS block")
     blocks = suffixes.groupBy("rank", block).count()
     blocks = blocks.select("rank", "block", smaller("rank", by="block").alias("below"))
     moved = F.col("below") + smaller("rank", "block", by="ahead")
@@ -220,31 +242,3 @@ def _lengthen(pairs: DataFrame, suffixes: DataFrame, level: int) -> DataFrame:
         probes = probes.withColumns(at).join(ranks.toDF(*at, f"{side}_rank"), list(at), "left")
     differing = probes.filter("(source_rank = other_rank) IS NOT true")
     return differing.groupBy(*pairs.drop("shared").columns).agg(F.min("offset").alias("shared"))
-
-
-def _intervals(array: DataFrame, min_lines: int) -> DataFrame:
-    """For each ``rank`` in an interval of several suffixes: the interval's earliest occurrence
-    ``source``, and the ``n_lines`` that all its suffixes share.
-
-    An interval is named by its first rank. That is passed on within blocks of ranks, and from block
-    to block through a table with one row for each.
-    """
-    opens = F.col("shared") < min_lines
-    blocks = array.withColumns(
-        {"block": F.expr(f"rank DIV {RANKS_PER_BLOCK}"), "opener": F.when(opens, F.col("rank"))}
-    )
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.groupBy("block").agg(F.max(F.max("opener")).over(earlier).alias("carried"))
-    so_far = F.max("opener").over(Window.partitionBy("block").orderBy("rank"))
-    named = materialize(
-        blocks.join(carried, "block")
-        .withColumn("interval", F.coalesce(so_far, "carried"))
-        .filter(F.col("length") >= min_lines)
-    )
-    intervals = named.groupBy("interval").agg(
-        F.min("source").alias("source"),
-        F.min(F.when(opens, F.col("length")).otherwise(F.col("shared"))).alias("n_lines"),
-        F.sum("count").alias("count"),
-    )
-    repeated = intervals.filter("count > 1").drop("count")
-    return lookup(named.select("rank", "interval"), repeated, "interval", "inner").drop("interval")

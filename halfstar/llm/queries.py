@@ -129,9 +129,9 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the non-blank lines that occurred earlier."""
+    """Each document's text without the maximal runs of lines that occurred earlier."""
     cleaned = remove_repeated_lines(read_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_lines", "n_removed", "kept_text")
+    return cleaned.select("doc_id", "n_lines", "n_removed", "kept_text", "n_runs", "longest_run")
 
 
 LINES_WITHOUT_LATER_RUNS_SQL = r"""
@@ -139,15 +139,25 @@ WITH lines AS (
     SELECT doc_id, generate_subscripts(parts, 1) AS place, unnest(parts) AS line
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
 ),
-judged AS (
-    SELECT doc_id, place,
-           row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1 AS removed
+filled AS (
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY place) AS n
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+),
+matches AS (
+    SELECT a.doc_id, a.n, b.doc_id AS other, a.n - b.n AS shift,
+           a.n - row_number() OVER (PARTITION BY a.doc_id, other, shift ORDER BY a.n) AS run
+    FROM filled AS a JOIN filled AS b ON a.line = b.line AND (b.doc_id, b.n) < (a.doc_id, a.n)
+),
+reaches AS (
+    SELECT doc_id, n, max(last) AS last
+    FROM (SELECT *, max(n) OVER (PARTITION BY doc_id, other, shift, run) AS last FROM matches)
+    GROUP BY doc_id, n
 )
-SELECT doc_id, count(removed) AS n_lines, count(*) FILTER (removed) AS n_removed,
-       coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NOT true), '')
-           AS kept_text
-FROM lines LEFT JOIN judged USING (doc_id, place) GROUP BY doc_id
+SELECT doc_id, count(n) AS n_lines, count(last) AS n_removed,
+       coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (last IS NULL), '') AS kept_text,
+       count(DISTINCT last) AS n_runs, coalesce(max(last - n + 1), 0) AS longest_run
+FROM lines LEFT JOIN filled USING (doc_id, place, line) LEFT JOIN reaches USING (doc_id, n)
+GROUP BY doc_id
 """
 
 

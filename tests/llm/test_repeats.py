@@ -1,12 +1,13 @@
 """Removing repeated words, bytes and lines, against brute force."""
 
+import hashlib
 import random
 from collections import Counter
 from itertools import accumulate, groupby, takewhile
 
 import pytest
 
-from halfstar.llm import arrays, line_dedup
+from halfstar.llm import arrays, line_dedup, previous_factors
 from halfstar.llm.line_dedup import remove_repeated_lines, repeated_runs
 from halfstar.llm.substring_dedup import remove_repeated_passages
 from halfstar.llm.suffix_dedup import remove_repeated_bytes
@@ -99,9 +100,32 @@ def test_repeated_bytes(spark, monkeypatch, length, sort):
     assert_rows(cleaned, without_repeated_bytes(rows, length))
 
 
+def in_order(rows):
+    def order(row):
+        return row[0] is None, row[0] or 0, hashlib.sha256((row[1] or "").encode()).digest()
+
+    return sorted(set(rows), key=order)
+
+
+def maximal_runs(rows, min_lines):
+    """For each distinct row, its runs with the place where each occurred first."""
+    firsts, runs = {}, {}
+    for row in in_order(rows):
+        lines, covered = tuple(filter(words_of, (row[1] or "").split("\n"))), 0
+        runs[row] = []
+        for start in range(len(lines)):
+            prefixes = [lines[start:end] for end in range(start + min_lines, len(lines) + 1)]
+            longest = max((run for run in prefixes if run in firsts), key=len, default=())
+            if longest and start + len(longest) > covered:
+                runs[row].append((row[0], start, len(longest), *firsts[longest]))
+                covered = start + len(longest)
+            firsts.update({run: (row[0], start) for run in prefixes if run not in firsts})
+    return runs
+
+
 def without_later_runs(rows, min_lines):
-    seen, results = set(), {}
-    for row in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
+    seen, results, runs = set(), {}, maximal_runs(rows, min_lines)
+    for row in in_order(rows):
         lines = (row[1] or "").split("\n")
         filled, gone = [n for n, line in enumerate(lines) if words_of(line)], set()
         for start in range(len(filled) - min_lines + 1):
@@ -110,13 +134,14 @@ def without_later_runs(rows, min_lines):
             gone.update(numbers if run in seen else ())
             seen.add(run)
         kept = "\n".join(line for n, line in enumerate(lines) if n not in gone)
-        results[row] = (*row, len(filled), len(gone), kept)
+        lengths = [run[2] for run in runs[row]]
+        results[row] = (*row, len(filled), len(gone), kept, len(lengths), max(lengths, default=0))
     return [results[row] for row in rows]
 
 
 @pytest.mark.parametrize("min_lines", [1, 3])
 def test_repeated_lines(spark, monkeypatch, min_lines):
-    monkeypatch.setattr(line_dedup, "RANKS_PER_BLOCK", 8)
+    monkeypatch.setattr(previous_factors, "BLOCKS_PER_MERGE", 3)
     rng = random.Random(min_lines)
     lines = ["a", "a", "b", "c", "b\r", "", " "]
     texts = [
@@ -126,6 +151,8 @@ def test_repeated_lines(spark, monkeypatch, min_lines):
     rows = list(enumerate([*texts, *texts[:5], "z\n" * 20]))
     cleaned = remove_repeated_lines(documents(spark, rows), min_lines)
     assert_rows(cleaned, without_later_runs(rows, min_lines))
+    expected = [run for runs in maximal_runs(rows, min_lines).values() for run in runs]
+    assert_rows(repeated_runs(documents(spark, rows), min_lines), expected)
 
 
 def test_a_repeated_line_goes_whatever_its_neighbours(spark):
@@ -137,7 +164,6 @@ def test_a_repeated_line_goes_whatever_its_neighbours(spark):
 
 def test_suffix_array_has_all_suffixes_in_order_with_their_common_prefixes(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "LEVELS_PER_PROBE", 2)
-    monkeypatch.setattr(line_dedup, "RANKS_PER_BLOCK", 8)
     strings = ["mississippi", "missis", "sip", "aaaaaaaaaaa", "sip", "abababab"]
     lines = [
         (key, key, at, ord(symbol), len(string) - at, len(string))
@@ -162,6 +188,17 @@ def test_runs_are_maximal_and_name_their_source(spark):
     assert_rows(repeated_runs(documents(spark, rows)), [(5, 3, 1, 2, 0), (9, 2, 5, 5, 1)])
 
 
+def test_a_line_shared_with_others_does_not_break_a_run(spark):
+    rows = [(1, "a\nb\nc\nd"), (2, "a\nb\nc\nd"), (3, "a\nx1"), (4, "b\nx2"), (5, "c\nx3")]
+    runs = [(2, 0, 4, 1, 0), (3, 0, 1, 1, 0), (4, 0, 1, 1, 1), (5, 0, 1, 1, 2)]
+    assert_rows(repeated_runs(documents(spark, rows)), runs)
+
+
+def test_of_texts_with_one_id_the_least_digest_comes_first(spark):
+    rows = [(doc_id, f"about {doc_id}\nown {doc_id} {n}") for doc_id in (1, None) for n in range(9)]
+    assert_rows(remove_repeated_lines(documents(spark, rows)), without_later_runs(rows, 1))
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize(
     "operator, brute_force, size",

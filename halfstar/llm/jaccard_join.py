@@ -8,6 +8,10 @@ others, which connects a group of near copies of any size. Buckets whose members
 several groups go on with further pivots from outside their largest group, ever more at a time, and
 skip pairs that are already connected. Every pair is thus verified, ruled out by a bound, or
 connected anyway.
+
+Two large groups may be alike without linking. A pivot therefore meets a large group through its
+core, the tokens that most members have. It can share with a member no more than it shares with the
+core plus what that member has beyond the core, which rules out whole groups by one comparison.
 """
 
 from collections.abc import Iterator
@@ -25,15 +29,19 @@ from halfstar.llm.frames import DocumentKey, id_order, run_kernel, workspace
 from halfstar.llm.signatures import PrefixScheme
 from halfstar.llm.texts import Texts
 from halfstar.operators.graph import connected_roots
+from halfstar.operators.ranking import top_k_per_group
 from halfstar.plans.joins import lookup, union_all
 from halfstar.plans.scratch import Scratch, materialize, save_scratch, scratch_scope
 
 PIVOT_GROWTH = 32
+# A group is met through its core where a bucket has this many of its members and outsiders.
+LARGE_GROUP = 8
 TOKENS_AT_ONCE = 1 << 17
 
 _SET = "key BIGINT, size BIGINT, typicality FLOAT, tokens ARRAY<BIGINT>, classes BINARY"
 _POSTING = "signature BIGINT, key BIGINT, size BIGINT, reach BIGINT, typicality FLOAT"
 _MEMBER = ("signature", "key", "size", "reach")
+_GROUP = ["signature", "root"]
 
 
 @dataclass(frozen=True)
@@ -154,10 +162,40 @@ class JaccardJoin:
             before, members = members, _with_outside_pivots(remaining, roots, n_pivots)
             before.discard()
             remaining = members.rows.filter("NOT is_pivot")
-            pivots = members.rows.filter("is_pivot").selectExpr("signature", "struct(*) AS pivot")
-            candidates = members.rows.join(pivots, "signature").filter("root != pivot.root")
+            candidates = self._candidates(members, sets)
         return union_all(found), roots
 
+    def _candidates(self, members: Scratch, sets: DataFrame) -> DataFrame:
+        """Each member with every ``pivot`` of its bucket that could link it to another group."""
+
+        def with_pivots(rows: DataFrame) -> DataFrame:
+            pivots = members.rows.filter("is_pivot").selectExpr("signature", "struct(*) AS pivot")
+            return rows.join(pivots, "signature").filter("root != pivot.root")
+
+        if not members.measures["n_contested"]:
+            return with_pivots(members.rows)
+        counted = members.rows.filter("is_contested").groupBy(*_GROUP).count()
+        groups = materialize(counted.filter(F.col("count") >= LARGE_GROUP).drop("count"))
+        grouped = lookup(members.rows, groups, _GROUP, "left_semi")
+        cores = materialize(_cores(grouped.select("key", "root").distinct(), sets))
+        meetings = with_pivots(groups).withColumn("key", F.col("pivot.key"))
+        asked = grouped.select("key", "root").union(meetings.select("key", "root")).distinct()
+        # A link needs an overlap of ratio / (1 + ratio) of the two sizes together.
+        part, whole = self._ratio.numerator, self._ratio.numerator + self._ratio.denominator
+        terms = materialize(
+            _overlaps(asked.toDF("a", "b"), sets, cores).selectExpr(
+                "a AS key",
+                "b AS root",
+                f"overlap * {whole} - x.size * {part} AS offer",
+                f"x.size * {part} - (size(x.tokens) - overlap) * {whole} AS need",
+            )
+        )
+        needy = materialize(lookup(grouped, terms.drop("offer"), ["key", "root"]))
+        offers = lookup(meetings, terms.drop("need"), ["key", "root"]).drop("key")
+        met = offers.join(needy.select(*_GROUP, "need").distinct(), _GROUP).filter("offer >= need")
+        others = with_pivots(lookup(members.rows, groups, _GROUP, "left_anti"))
+        return union_all([others, needy.join(met, [*_GROUP, "need"])])
+
     def _with_typical_pivots(self, postings: DataFrame) -> DataFrame:
         """The members of shared buckets that could link with the smallest, with their ``pivot``."""
         buckets = postings.groupBy("signature").agg(
@@ -179,17 +217,35 @@ class JaccardJoin:
             .selectExpr("key AS a", "pivot.key AS b")
             .distinct()
         )
-        contents = sets.select("key", F.struct("size", "tokens"))
-        both = lookup(lookup(pairs, contents.toDF("a", "x"), "a"), contents.toDF("b", "y"), "b")
-        # The generator keeps Catalyst from computing an intersection once for each mention.
-        overlap = F.explode(F.array(F.size(F.array_intersect("x.tokens", "y.tokens")).cast("long")))
-        similar = both.withColumn("overlap", overlap).filter(
+        similar = _overlaps(pairs, sets, sets).filter(
             self._suffices(F.col("overlap"), F.col("x.size"), F.col("y.size"))
         )
         similarity = "overlap / (x.size + y.size - overlap) AS similarity"
         return save_scratch(similar.selectExpr("a", "b", similarity))
 
 
+def _overlaps(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of keys ``a`` and ``b``, with their sets ``x`` and ``y`` and their ``overlap``."""
+    x, y = (sets.select("key", F.struct("size", "tokens")) for sets in (left, right))
+    both = lookup(lookup(pairs, x.toDF("a", "x"), "a"), y.toDF("b", "y"), "b")
+    # The generator keeps Catalyst from computing an intersection once for each mention.
+    overlap = F.explode(F.array(F.size(F.array_intersect("x.tokens", "y.tokens")).cast("long")))
+    return both.withColumn("overlap", overlap)
+
+
+def _cores(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each ``root``, a set of the tokens that most of a few of its members have.
+
+    Any set would give a valid bound. This one makes it tight.
+    """
+    voters = top_k_per_group(members, "root", [F.xxhash64("key")], LARGE_GROUP)
+    votes = lookup(sets, materialize(voters), "key", "inner").select("root", F.explode("tokens"))
+    has_majority = F.when(2 * F.col("count") > LARGE_GROUP, F.col("col"))
+    per_root = votes.groupBy("root", "col").count().groupBy(F.col("root").alias("key"))
+    tokens = F.collect_list(has_majority)
+    return per_root.agg(F.size(tokens).alias("size"), tokens.alias("tokens"))
+
+
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str = "root") -> DataFrame:
     """``rows`` with the root of their ``node``. A node without links is its own root."""
     return lookup(rows, roots.toDF(node, name), node).withColumn(name, F.coalesce(name, node))
@@ -208,7 +264,8 @@ def _with_outside_pivots(members: DataFrame, roots: DataFrame, n_pivots: int) ->
     """The members of buckets that still hold several components, with their ``root``.
 
     About ``n_pivots`` of those outside a bucket's largest component get ``is_pivot``. The measure
-    ``n_waiting`` counts the other outsiders.
+    ``n_waiting`` counts the other outsiders. A bucket ``is_contested`` if it has both a large group
+    and many outsiders.
     """
     rooted = save_scratch(_with_root(members.select(*_MEMBER), roots, "key"))
     buckets = (
@@ -218,13 +275,19 @@ def _with_outside_pivots(members: DataFrame, roots: DataFrame, n_pivots: int) ->
         .agg(
             F.max(F.struct("count", "root"))["root"].alias("largest"),
             (F.sum("count") - F.max("count")).alias("n_outside"),
+            F.max("count").alias("n_inside"),
         )
     )
     mixed = lookup(rooted.rows, buckets.filter("n_outside > 0"), "signature", "inner")
     drawn = F.xxhash64("key", F.lit(n_pivots)) % F.ceil(F.col("n_outside") / n_pivots) == 0
     outside = F.col("root") != F.col("largest")
-    chosen = mixed.withColumn("is_pivot", outside & drawn).drop("n_outside")
-    stored = save_scratch(chosen, n_waiting=F.count_if(outside & ~F.col("is_pivot")))
+    contested = F.least("n_inside", "n_outside") >= LARGE_GROUP
+    chosen = mixed.withColumns({"is_pivot": outside & drawn, "is_contested": contested})
+    stored = save_scratch(
+        chosen.drop("n_inside", "n_outside"),
+        n_waiting=F.count_if(outside & ~F.col("is_pivot")),
+        n_contested=F.count_if("is_contested"),
+    )
     rooted.discard()
     return stored
 

@@ -110,6 +110,40 @@ def test_components(spark, monkeypatch, join):
     assert_rows(join.components(documents(spark, rows)), components_by_hand(rows, join))
 
 
+def two_families(size):
+    """Near copies of two templates whose own similarity is 0.73, and the templates' parts."""
+    rng = random.Random(6)
+    common, *tails = prose(rng, 200, 10**6), prose(rng, 36, 10**6), prose(rng, 36, 10**6)
+    texts = [mutate(rng, f"{common} {tail}", 2) for tail in tails for _ in range(size)]
+    return list(enumerate(texts)), common, tails
+
+
+def test_two_similar_groups_cost_their_sum_and_not_their_product(spark, monkeypatch):
+    n_pairs, overlaps = [], jaccard_join._overlaps
+
+    def counting(pairs, *sets):
+        n_pairs.append(pairs.count())
+        return overlaps(pairs, *sets)
+
+    monkeypatch.setattr(jaccard_join, "_overlaps", counting)
+    rows, _, _ = two_families(2000)
+    found = JaccardJoin().components(documents(spark, rows)).select("doc_id", "component_id")
+    assert_rows(found, [(doc_id, doc_id // 2000 * 2000) for doc_id, _ in rows])
+    assert sum(n_pairs) < 10 * len(rows)
+
+
+def test_a_single_link_between_two_large_groups_is_found(spark):
+    rows, common, (first, second) = two_families(100)
+    assert len({row[2] for row in components_by_hand(rows, JaccardJoin())}) == 2
+    # Each of these belongs to one family, and they link only by what neither family's core has.
+    extra = prose(random.Random(8), 56, 10**6)
+    shorter = (" ".join(tail.split()[:28]) for tail in (first, second))
+    rows += [(900 + n, f"{extra[:380]} {common} {tail}") for n, tail in enumerate(shorter)]
+    expected = components_by_hand(rows, JaccardJoin())
+    assert len({row[2] for row in expected}) == 1
+    assert_rows(JaccardJoin().components(documents(spark, rows)), expected)
+
+
 def test_components_of_the_supplied_documents(spark, medium):
     docs = read_documents(spark, medium)
     expected = components_by_hand(tuples(docs.select("doc_id", "text")), JaccardJoin())

@@ -8,6 +8,8 @@ sorted ranges of time, so a host with most of the captures or a very long histor
 That count names the interval, and the as-of join becomes an equi-join with one match per row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ _URL = (
     r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
     r"(\[[^\]/]*\]|[^/?#:\s]*)(?::[0-9]*)?(/[^?#\s]*)?"
 )
+# The escapes of letters, digits and "-._~", the unreserved characters of RFC 3986.
+_NEEDLESS_ESCAPE = r"(?i)^%(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 _RULE = ["host", "path"]
 _RULE_ID = ["rule_high", "rule_low"]
 
@@ -40,42 +44,87 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     Returns ``host``, ``path``, ``action``, ``category``, ``valid_from`` and ``valid_to``, which is
     exclusive and null while open.
     """
-    history = _intervals(_with_versions(_changes(entries).rows))
-    in_force = history.filter(_holds_at(F.col("valid_from")))
-    return in_force.select(*_RULE, "action", "category", "valid_from", "valid_to")
+    history, start = _intervals(_with_versions(_changes(entries).rows)), F.col("listed_at")
+    in_force = history.filter(_holds_at(start))
+    return in_force.select(*_RULE, "action", "category", start.alias("valid_from"), "valid_to")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge each capture's ``url`` by the ``entries`` that were in force at its ``fetched_at``.
 
     A rule covers its host with all subdomains, in any letter case, and its path with all below it.
-    The rule with the longest host, then the longest path, decides, so an allow can make an
-    exception to a wider block. Adds ``blocked`` and the deciding ``rule``, ``category`` and
-    ``listed_at``, which are null if no rule was in force. A capture without a URL or a time matches
-    no rule.
+    Paths are compared as a server would read them: escapes of plain characters are decoded, and
+    ``.`` and ``..`` are resolved. The rule with the longest host, then the longest path, decides,
+    so an allow can make an exception to a wider block. Adds ``blocked`` and the deciding ``rule``,
+    ``category`` and ``listed_at``, which are null if no rule was in force. A capture without a URL
+    or a time matches no rule. URLs and patterns may be of any length.
     """
     verdict = spare_name(captures, "verdict")
     with workspace(captures.sparkSession):
         changes = _changes(entries)
-        depths = {name: depth or 1 for name, depth in changes.measures.items()}
-        fetches = _with_covering_rules(captures.select("url", "fetched_at").dropna(), **depths)
-        active = _as_of(_with_rule_id(fetches).drop(*_RULE), changes.rows)
-        rule = F.concat_ws("/", "host", F.nullif(F.col("path"), F.lit("")))
-        finding = F.struct(
-            "action", rule.alias("rule"), "category", F.col("valid_from").alias("listed_at")
-        )
-        deciding = F.max_by(finding, F.struct(F.length("host"), F.length("path"))).alias("deciding")
-        verdicts = active.groupBy("url", "fetched_at").agg(deciding)
-        verdicts = save_scratch(verdicts.select("url", "fetched_at", "deciding.*")).keep().rows
+        distinct = captures.select("url", "fetched_at").dropna().distinct()
+        numbered = distinct.withColumn("fetch", F.monotonically_increasing_id())
+        fetches = materialize(numbered.select("*", *_host_and_path(F.col("url"))))
+        active = _as_of(_covering_rules(fetches, changes), changes.rows)
+        deciding = active.groupBy("fetch").agg(F.max_by("entry", "depth").alias("entry"))
+        rule = F.concat_ws("/", "host", F.nullif(F.col("path"), F.lit(""))).alias("rule")
+        findings = changes.rows.select("entry", "action", rule, "category", "listed_at")
+        verdicts = lookup(fetches.drop(*_RULE).join(deciding, "fetch"), findings, "entry")
+        verdicts = save_scratch(verdicts).keep().rows
     fetch = {"url": F.col("url"), "fetched_at": F.col("fetched_at")}
     judged = attach_stored(captures, verdicts, verdict, **fetch)
     judged = judged.withColumn("blocked", F.col(verdict)["action"].eqNullSafe(BLOCK))
     return unpack(judged, verdict, ["rule", "category", "listed_at"])
 
 
-def _host_and_segments(url: Column) -> tuple[Column, Column]:
-    host = F.btrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit("."))
-    return host, F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
+def _host_and_path(url: Column) -> tuple[Column, Column]:
+    """The ``host``, and the ``path`` without empty segments or slashes at its ends."""
+    host, path = (_unescaped(F.regexp_extract(url, _URL, group)) for group in (1, 2))
+    segments = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+    resolved = F.array_join(_given(segments, _without_climbs), "/")
+    return F.btrim(F.lower(host), F.lit(".")).alias("host"), resolved.alias("path")
+
+
+def _given(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _unescaped(text: Column) -> Column:
+    """Decode the escapes of characters that need none, and write the others in upper case."""
+
+    def normal(piece: Column) -> Column:
+        digits, rest = F.substring(piece, 2, 2), F.substr(piece, F.lit(4))
+        return (
+            F.when(piece.rlike(_NEEDLESS_ESCAPE), F.concat(F.unhex(digits).cast("string"), rest))
+            .when(piece.rlike("^%[0-9a-fA-F]{2}"), F.concat(F.lit("%"), F.upper(digits), rest))
+            .otherwise(piece)
+        )
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), normal), "")
+
+
+def _without_climbs(segments: Column) -> Column:
+    """Resolve ``..``: of the names at each level below the final one, the last remains."""
+    places = F.array_compact(F.transform(segments, lambda name, at: F.when(name != "..", at)))
+    levels = F.transform(places, lambda i, n: F.struct((2 * n - i).alias("level"), i.alias("at")))
+
+    def remaining(names: Column) -> Column:
+        final = 2 * F.size(names) - F.size(segments)
+
+        def stays(name: Column, n: Column) -> Column:
+            return (name["level"] < final) & ~name["level"].eqNullSafe(F.get(names, n + 1)["level"])
+
+        return F.transform(F.filter(names, stays), lambda name: segments[name["at"]])
+
+    climbs = F.array_contains(segments, "..")
+    return F.when(climbs, _given(F.sort_array(levels), remaining)).otherwise(segments)
+
+
+def _depths() -> tuple[Column, Column]:
+    """The numbers of a row's host ``labels`` and path ``segments``."""
+    segments = F.when(F.col("path") == "", 0).otherwise(F.size(F.split("path", "/")))
+    return F.size(F.split("host", r"\.")).alias("labels"), segments.alias("segments")
 
 
 def _with_rule_id(rows: DataFrame) -> DataFrame:
@@ -84,23 +133,20 @@ def _with_rule_id(rows: DataFrame) -> DataFrame:
 
 
 def _changes(entries: DataFrame) -> Scratch:
-    """The entry that holds for each rule and date, and how deep the hosts and paths go."""
-    host, segments = _host_and_segments(F.col("pattern"))
+    """The numbered ``entry`` that holds for each rule and date, and which depths the hosts have."""
     strength = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
     terms = F.struct(strength, F.isnull("expires_at"), "expires_at", "action", "category")
     changes = (
-        entries.filter(F.isnotnull("listed_at") & (strength > 0) & (host != ""))
-        .groupBy(host.alias("host"), F.array_join(segments, "/").alias("path"), "listed_at")
+        entries.filter(F.isnotnull("listed_at") & (strength > 0))
+        .groupBy(*_host_and_path(F.col("pattern")), "listed_at")
         .agg(F.max(terms).alias("terms"))
+        .filter("host != ''")
         .select(*_RULE, "listed_at", "terms.action", "terms.category", "terms.expires_at")
-        .withColumnRenamed("listed_at", "valid_from")
-        .withColumn("moment", 2 * F.unix_micros("valid_from"))
-    )
-    return save_scratch(
-        _with_rule_id(changes),
-        n_labels=F.max(F.size(F.split("host", r"\."))),
-        n_segments=F.max(F.size(F.split("path", "/"))),
+        .withColumn("moment", 2 * F.unix_micros("listed_at"))
+        .withColumn("depth", F.struct(*_depths()))
+        .withColumn("entry", F.monotonically_increasing_id())
     )
+    return save_scratch(_with_rule_id(changes), labels=F.collect_set("depth.labels"))
 
 
 def _with_versions(events: DataFrame) -> DataFrame:
@@ -114,7 +160,7 @@ def _with_versions(events: DataFrame) -> DataFrame:
 
 def _intervals(changes: DataFrame) -> DataFrame:
     """Close each version at its expiry or at the start of the next."""
-    successors = changes.selectExpr(*_RULE_ID, "version - 1 AS version", "valid_from AS replaced")
+    successors = changes.selectExpr(*_RULE_ID, "version - 1 AS version", "listed_at AS replaced")
     closed = lookup(changes, successors, [*_RULE_ID, "version"])
     return closed.withColumn("valid_to", F.least("replaced", "expires_at"))
 
@@ -124,27 +170,36 @@ def _holds_at(time: Column) -> Column:
     return (F.col("action") != REMOVE) & (F.isnull("valid_to") | (time < F.col("valid_to")))
 
 
-def _with_covering_rules(fetches: DataFrame, n_labels: int, n_segments: int) -> DataFrame:
-    """Each fetch with every ``host`` and ``path`` that would cover it, as deep as any rule goes."""
-    host, segments = _host_and_segments(F.col("url"))
-    parsed = fetches.withColumns({"labels": F.split(host, r"\."), "segments": segments})
-    hosts = F.transform(
-        F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(n_labels))),
-        lambda n: F.array_join(F.slice("labels", -n, n), "."),
-    )
-    paths = F.transform(
-        F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(n_segments))),
-        lambda n: F.array_join(F.slice("segments", 1, n), "/"),
+def _covering_rules(fetches: DataFrame, changes: Scratch) -> DataFrame:
+    """Each ``fetch`` with its time and the ids of the rules that could cover it.
+
+    Hosts are matched first, and a path is cut only at the depths listed for a matching host. The
+    rows that multiply carry numbers and hashes, never the URL.
+    """
+    suffix = F.expr("substring_index(host, '.', -labels)")
+    depths = F.lit(changes.measures["labels"]).cast("ARRAY<INT>")
+    fitting = _given(_depths()[0], lambda own: F.filter(depths, lambda labels: labels <= own))
+    suffixes = fetches.withColumn("labels", F.explode(fitting))
+    sites = changes.rows.groupBy(F.xxhash64("host").alias("site"))
+    listed = sites.agg(F.collect_set("depth.segments").alias("cuts"))
+    hashed = suffixes.select("fetch", "labels", _depths()[1], F.xxhash64(suffix).alias("site"))
+    cuts = F.expr("struct(labels, filter(cuts, cut -> cut <= segments) AS cuts)")
+    matched = lookup(hashed, listed, "site", "inner").groupBy("fetch")
+    covered = (
+        fetches.join(matched.agg(F.collect_list(cuts).alias("hosts")), "fetch")
+        .select("*", F.inline("hosts"))
+        .withColumn("cut", F.explode("cuts"))
+        .withColumns({"host": suffix, "path": F.expr("substring_index(path, '/', cut)")})
     )
-    covered = parsed.select("*", F.explode(hosts).alias("host"))
-    return covered.select(*fetches.columns, "host", F.explode(paths).alias("path"))
+    return _with_rule_id(covered).select("fetch", "fetched_at", *_RULE_ID)
 
 
 def _as_of(fetches: DataFrame, changes: DataFrame) -> DataFrame:
     """Each pair of a fetch and a rule with the rule's interval that holds ``fetched_at``."""
+    changes = changes.drop(*_RULE, "category")
     listed = keep_known(fetches, changes, *_RULE_ID)
     listed = materialize(listed.withColumn("moment", 2 * F.unix_micros("fetched_at") + 1))
-    events = _with_versions(union_all([changes, listed]))
-    intervals = _intervals(events.filter("url IS NULL").select(*changes.columns, "version"))
-    current = events.filter("url IS NOT NULL").selectExpr(*fetches.columns, "version - 1 version")
+    events, is_fetch = _with_versions(union_all([changes, listed])), F.isnotnull("fetch")
+    intervals = _intervals(events.filter(~is_fetch).select(*changes.columns, "version"))
+    current = events.filter(is_fetch).select(*fetches.columns, F.expr("version - 1 AS version"))
     return lookup(current, intervals, [*_RULE_ID, "version"]).filter(_holds_at(F.col("fetched_at")))

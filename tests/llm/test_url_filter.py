@@ -1,11 +1,13 @@
 """The temporal list join against a replay of the list. All addresses here are made up."""
 
+import posixpath
 import random
 from datetime import UTC, datetime, timedelta
 
 from halfstar.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from tests.llm.corpora import with_clashing_columns, without_clashing_columns
 from tests.support import assert_rows, frame
+from tests.test_plans import rows_shuffled
 
 ENTRIES = (
     "pattern STRING, action STRING, category STRING, listed_at TIMESTAMP, expires_at TIMESTAMP"
@@ -95,3 +97,29 @@ def test_unusual_captures(spark):
     assert_rows(judged.select("url", "fetched_at", "blocked"), expected)
     assert judge_captures(captures.limit(0), entries).count() == 0
     assert judge_captures(captures, entries.limit(0)).filter("NOT blocked").count() == len(expected)
+
+
+def test_a_blocked_path_cannot_be_evaded_by_spelling(spark):
+    patterns = ["a.example/bad", "a.example/x/../%7euser/caf%c3%a9"]
+    entries = frame(spark, [(p, "block", "spam", day(0), None) for p in patterns], ENTRIES)
+    blocked = ["%62ad", "./bad", "x/../bad", "../../bad/", "x/%2E%2e/b%61d/y", "~user/caf%C3%A9"]
+    passed = ["bad/..", "bad%2Fx", "%2562ad", "bad%", "%6", "...", "x/bad", "bad/y/../../z"]
+    rng = random.Random(2)
+    for path in {"/".join(rng.choices(["bad", "x", "..", "."], k=7)) for _ in range(200)}:
+        (blocked if posixpath.normpath(f"/{path}").startswith("/bad") else passed).append(path)
+    expected = [(f"http://%61.example/{p}", day(1), p in blocked) for p in blocked + passed]
+    captures = frame(spark, [row[:2] for row in expected], CAPTURES)
+    assert_rows(judge_captures(captures, entries).select("url", "fetched_at", "blocked"), expected)
+
+
+def test_a_very_deep_entry_does_not_multiply_the_captures(spark):
+    deep = f"{'w.' * 50_000}a.example{'/deep' * 50_000}"
+    listed = [(deep, "block", None, day(0), None), ("a.example/deep", "allow", None, day(0), None)]
+    expected = [(deep, True), (f"w.{deep}/er", True), (deep[2:], False), (deep[:-5], False)]
+    captures = frame(spark, [(url, day(1)) for url, _ in expected], CAPTURES)
+
+    def judge():
+        judged = judge_captures(captures, frame(spark, listed, ENTRIES))
+        assert_rows(judged.select("url", "blocked"), expected)
+
+    assert rows_shuffled(spark, judge) < 200

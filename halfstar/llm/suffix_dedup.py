@@ -69,17 +69,15 @@ def _repeats(texts: DataFrame, length: int, sort: MergeSort) -> DataFrame:
     """Byte ranges that together cover exactly the repeated strings."""
     source = partial(_anchored_suffixes, length=length)
     splitters = sort.splitters(_sample(texts, length, sort.sampling_step))
-    scanned = sort.scan(texts, source, splitters, partial(_read_intervals, length=length), _SPAN)
-    found = save_scratch(scanned, n_open=F.count("suffix"))
-    settled = found.rows.filter("suffix IS NULL")
-    undecided = found.rows.filter("suffix IS NOT NULL")
-    if not found.measures["n_open"]:
+    found = sort.scan(texts, source, splitters, partial(_read_intervals, length=length), _SPAN)
+    settled, undecided = found.filter("suffix IS NULL"), found.filter("suffix IS NOT NULL")
+    if undecided.isEmpty():
         return settled
 
     # A splitter longer than any window equals none, so equal windows share a range. Each of the
     # earlier ranges has sent a window at most once.
     sample = undecided.filter(F.xxhash64("key", "start") % sort.sampling_step == 0)
-    splitters = [window + b"\0" for window in sort.splitters(sample)]
+    splitters = sort.splitters(sample.selectExpr("concat(suffix, X'00') AS suffix"))
     read = partial(_read_equal_windows, length=length)
     return settled.union(sort.scan(undecided, _windows_as_suffixes, splitters, read, _SPAN))
 

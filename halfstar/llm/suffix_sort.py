@@ -6,20 +6,26 @@ together with its common-prefix lengths (Bingmann, Sanders and Schimek, "Communi
 string sorting", 2020).
 
 A run is never cut into more than ``fan_out`` pieces, since tiny pieces would neither code nor merge
-well. With more ranges than that, runs reach their range in several exchanges.
+well. With more ranges than that, runs reach their range in several exchanges. Only the splitters of
+the first pass through the Spark driver; those of a later one travel to where they are needed, like
+the pieces. So no task holds more than a run and ``fan_out`` splitters, whatever the corpus's size.
+The ranges are sorted in as many waves as there are exchanges, which keeps disk at one exchange's
+worth.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
@@ -27,12 +33,13 @@ from halfstar.llm.anchors import neighbour_prefixes, spread
 from halfstar.llm.frames import deal_groups, run_kernel
 from halfstar.llm.loser_tree import merge_runs
 from halfstar.operators.ranking import number_rows
-from halfstar.plans.scratch import save_scratch, scratch_scope
+from halfstar.plans.joins import union_all
+from halfstar.plans.scratch import Scratch, materialize, save_scratch, scratch_scope
 
-# Bounds the splitters, which every task holds. Past it, ranges grow instead of multiplying.
-MAX_RANGES = 1 << 20
+# Equal suffixes are ordered by a random ticket below this number.
+TICKETS = 1 << 40
 
-_PIECE = "target BIGINT, lane BIGINT, piece BINARY"
+_PIECE = "target BIGINT, piece BINARY"
 
 # Makes tables of ``suffix``, the ``key`` and ``position`` it starts at, and any further columns.
 SuffixSource = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table]]
@@ -45,6 +52,17 @@ def byte_matrix(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return padded.view(np.uint8).reshape(len(strings), padded.itemsize), lengths
 
 
+class Splitter(NamedTuple):
+    """Where the range with this ``number`` begins.
+
+    By the ticket, even one string with a third of all rows is spread evenly over its ranges.
+    """
+
+    number: int
+    suffix: bytes
+    ticket: int
+
+
 @dataclass(frozen=True)
 class Run:
     """Sorted ``suffixes``, the prefix each ``shared`` with the one before, and their ``rows``."""
@@ -54,18 +72,10 @@ class Run:
     rows: pa.Table
 
     @classmethod
-    def sort(cls, table: pa.Table, splitters: np.ndarray) -> Self:
-        """Sort suffixes and give each its ``range``.
-
-        A suffix that equals splitters may go to any range that they bound, so even one string with
-        a third of all rows is spread evenly.
-        """
+    def sort(cls, table: pa.Table) -> Self:
+        """The run of a table's ``suffix`` column."""
         table = table.take(pc.sort_indices(table["suffix"]))
-        suffixes = table["suffix"].to_numpy()
-        first, last = (splitters.searchsorted(suffixes, side) for side in ("left", "right"))
-        choice = spread(table["key"].to_numpy(), table["position"].to_numpy(), last - first + 1)
-        rows = table.drop_columns("suffix").append_column("range", pa.array(first + choice))
-        suffixes = suffixes.tolist()
+        suffixes, rows = table["suffix"].to_numpy().tolist(), table.drop_columns("suffix")
         return cls(suffixes, neighbour_prefixes(*byte_matrix(suffixes)), rows)
 
     @classmethod
@@ -79,10 +89,17 @@ class Run:
         order, suffixes, shared = merge_runs(shared, tails, offsets)
         return cls(suffixes, np.array(shared), table.drop_columns(["shared", "tail"]).take(order))
 
-    def pieces(self, stride: int) -> Iterator[tuple[int, bytes]]:
-        """For each group of ``stride`` ranges: its number, and its part of the run, front coded."""
-        # Only equal suffixes can be out of order by range, so reordering leaves the strings as is.
-        groups = self.rows["range"].to_numpy() // stride
+    def pieces(self, splitters: list[Splitter]) -> Iterator[tuple[int, pa.Table]]:
+        """The parts of the run between ``splitters``, numbered from 0 and front coded."""
+        keys, positions = (self.rows[name].to_numpy() for name in ("key", "position"))
+        tickets = spread(keys, positions, np.full(len(keys), TICKETS))
+        steps, groups = np.zeros(len(keys) + 1, np.int64), np.zeros(len(keys), np.int64)
+        for _, suffix, ticket in splitters:
+            low, high = bisect_left(self.suffixes, suffix), bisect_right(self.suffixes, suffix)
+            groups[low:high] += tickets[low:high] >= ticket
+            steps[high] += 1
+        groups += steps[:-1].cumsum()
+        # Only equal suffixes can be out of order by part, so reordering leaves the strings as is.
         order = groups.argsort(kind="stable")
         starts, counts = arrays.runs(groups[order])
         shared = self.shared.astype(np.int32)
@@ -90,12 +107,8 @@ class Run:
         tails = pa.array([s[n:] for s, n in zip(self.suffixes, shared.tolist())], pa.binary())
         table = self.rows.take(order).append_column("shared", pa.array(shared))
         table = table.append_column("tail", tails)
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for start, count in zip(starts, counts):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-                writer.write_table(table.slice(start, count))
-            yield groups[order[start]], sink.getvalue().to_pybytes()
+            yield int(groups[order[start]]), table.slice(start, count)
 
 
 @dataclass(frozen=True)
@@ -128,80 +141,99 @@ class MergeSort:
         """One suffix in this many should be in the sample from which splitters are chosen."""
         return max(self.run_size // 64, 1)
 
-    def splitters(self, sample: DataFrame) -> list[bytes]:
-        """Evenly spaced values of the ``suffix`` column of a sample."""
+    def splitters(self, sample: DataFrame) -> Scratch:
+        """A table of evenly spaced ``Splitter`` from the ``suffix`` column of a sample."""
+        step = self.run_size // self.sampling_step
+        ticket = F.pmod(F.xxhash64(F.monotonically_increasing_id()), TICKETS).alias("ticket")
         with scratch_scope():
-            stored = save_scratch(sample.selectExpr("suffix", "monotonically_increasing_id() AS n"))
-            step = max(self.run_size // self.sampling_step, math.ceil(stored.count / MAX_RANGES))
-            if stored.count < step:
-                return []
-            ranked = number_rows(stored.rows, ["suffix", "n"], "place")
-            chosen = ranked.filter(F.col("place") % step == 0).select("suffix")
-            return sorted(chosen.toArrow()["suffix"].to_pylist())
+            drawn = materialize(sample.select("suffix", ticket))
+            chosen = number_rows(drawn, drawn.columns, "place").filter(F.col("place") % step == 0)
+            numbered = chosen.selectExpr(f"place DIV {step} AS number", *drawn.columns)
+            return save_scratch(numbered).keep()
 
     def scan(
         self,
         rows: DataFrame,
         source: SuffixSource,
-        splitters: list[bytes],
+        splitters: Scratch,
         visit: Callable[[SortedRange], Iterable[tuple]],
         schema: str,
     ) -> DataFrame:
-        """Sort the suffixes that ``source`` makes of ``rows``, and ``visit`` every range."""
-        n_ranges, n_exchanges = len(splitters) + 1, 1
+        """Sort the suffixes that ``source`` makes of ``rows``; store each range's ``visit``."""
+        n_ranges, n_exchanges = splitters.count + 1, 1
         while self.fan_out**n_exchanges < n_ranges:
             n_exchanges += 1
         ways = math.ceil(n_ranges ** (1 / n_exchanges))
-        first, *later = (ways**level for level in reversed(range(n_exchanges)))
-        bounds = rows.sparkSession.sparkContext.broadcast(np.array(splitters, dtype=object))
-
-        sort = partial(_sort_runs, source=source, bounds=bounds, size=self.run_size, stride=first)
-        pieces = run_kernel(rows, sort, _PIECE)
-        for stride in later:
-            pass_on = partial(_merge_and_cut, stride=stride)
-            pieces = run_kernel(deal_groups(pieces, "target"), pass_on, _PIECE)
-        finish = partial(_merge_ranges, bounds=bounds, visit=visit)
-        return run_kernel(deal_groups(pieces, "target"), finish, schema)
-
-
-def _route(run: Run, origin: int, stride: int) -> tuple:
-    """Address a run's pieces. A group of ``stride`` ranges is shared among as many lanes."""
-    groups, pieces = zip(*run.pieces(stride))
-    lanes = np.full(len(groups), origin % stride)
-    return np.array(groups) * stride + lanes, lanes, pa.array(pieces, pa.binary())
+        strides = [ways**level for level in reversed(range(n_exchanges))]
+        coarse = splitters.rows.filter(F.col("number") % strides[0] == 0).collect()
+        sort = partial(_sort_runs, source, sorted(map(Splitter._make, coarse)), self.run_size)
+
+        def deliver(pieces: DataFrame, stride: int, targets: Column) -> DataFrame:
+            """Bring the pieces of each target together, and with them every so many splitters."""
+            addressed = splitters.rows.filter(F.col("number") % stride == 0)
+            bundles = addressed.groupBy(targets.alias("span"))
+            guides = bundles.agg(F.collect_list(F.struct(*Splitter._fields)).alias("splitters"))
+            guides = guides.selectExpr("explode(sequence(span[0], span[1])) AS target", "splitters")
+            return deal_groups(union_all([pieces, guides]), "target")
+
+        def wave(number: int) -> DataFrame:
+            chosen = range(number, len(coarse) + 1, n_exchanges)
+            pieces = run_kernel(rows, partial(sort, strides[0], chosen), _PIECE)
+            for stride, finer in pairwise(strides):
+                first = F.col("number") - F.col("number") % stride
+                lanes = deliver(pieces, finer, F.array(first, first + stride - 1))
+                pieces = run_kernel(lanes, partial(_merge_and_cut, stride, finer), _PIECE)
+            ranges = deliver(pieces, 1, F.array(F.col("number") - 1, "number"))
+            return materialize(run_kernel(ranges, partial(_merge_ranges, visit), schema))
+
+        return union_all([wave(number) for number in range(n_exchanges)])
+
+
+def _addressed(pieces: dict[int, pa.Table]) -> tuple:
+    options, coded = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), []
+    for piece in pieces.values():
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, piece.schema, options=options) as writer:
+            writer.write_table(piece)
+        coded.append(sink.getvalue().to_pybytes())
+    return pa.array(list(pieces), pa.int64()), pa.array(coded, pa.binary())
 
 
 def _sort_runs(
-    batches: Iterator[pa.RecordBatch],
     source: SuffixSource,
-    bounds: Broadcast,
+    splitters: list[Splitter],
     size: int,
     stride: int,
+    chosen: range,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple]:
+    """Send off the ``chosen`` pieces. A group of ``stride`` ranges has as many lanes."""
     origin = TaskContext.get().partitionId()
-    for tables in arrays.gather(source(batches), size):
-        yield _route(Run.sort(pa.concat_tables(tables), bounds.value), origin, stride)
+    for number, tables in enumerate(arrays.gather(source(batches), size)):
+        pieces, lane = Run.sort(pa.concat_tables(tables)).pieces(splitters), origin + number
+        yield _addressed({n * stride + lane % stride: piece for n, piece in pieces if n in chosen})
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Run]]:
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Run, list[Splitter]]]:
     for batch in arrays.whole_groups(batches, "target"):
-        targets, lanes = batch["target"].to_numpy(), batch["lane"].to_numpy()
+        targets = batch["target"].to_numpy()
         for start, count in zip(*arrays.runs(targets)):
-            yield targets[start], lanes[start], Run.merge(batch["piece"].slice(start, count))
+            mail = batch.slice(start, count)
+            if len(pieces := mail["piece"].drop_null()):
+                splitters = (Splitter(**fields) for fields in mail["splitters"].flatten().tolist())
+                yield int(targets[start]), Run.merge(pieces), sorted(splitters)
 
 
-def _merge_and_cut(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[tuple]:
-    for _, lane, run in _merged(batches):
-        yield _route(run, lane, stride)
+def _merge_and_cut(stride: int, finer: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for target, run, splitters in _merged(batches):
+        first = target - target % stride
+        pieces = run.pieces([splitter for splitter in splitters if splitter.number > first])
+        yield _addressed({first + n * finer + target % finer: piece for n, piece in pieces})
 
 
 def _merge_ranges(
-    batches: Iterator[pa.RecordBatch],
-    bounds: Broadcast,
-    visit: Callable[[SortedRange], Iterable[tuple]],
+    visit: Callable[[SortedRange], Iterable[tuple]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
-    splitters = bounds.value
-    for number, _, run in _merged(batches):
-        lower = splitters[number - 1] if number else None
-        upper = splitters[number] if number < len(splitters) else None
-        yield from visit(SortedRange(run, lower, upper))
+    for number, run, splitters in _merged(batches):
+        bounds = {splitter.number: splitter.suffix for splitter in splitters}
+        yield from visit(SortedRange(run, bounds.get(number), bounds.get(number + 1)))

@@ -1,10 +1,10 @@
 """Document fingerprints that add up: a homomorphic hash of the multiset of paragraphs.
 
 Each paragraph is hashed to a wide vector, and a fingerprint is the sum of these vectors modulo
-2^16 (Bellare and Micciancio, 1997; Lewi and others, 2019). It does not depend on the order of the
+2^32 (Bellare and Micciancio, 1997; Lewi and others, 2019). It does not depend on the order of the
 paragraphs, and inserting or deleting one needs only that paragraph.
 
-Half of the lanes are uniform and make collisions infeasible. The others sketch the paragraph's
+A third of the lanes are uniform and make collisions infeasible. The others sketch the paragraph's
 wording: each of its distinct word shingles adds a random sign to one lane (Charikar, Chen and
 Farach-Colton, 2002). Their cosine estimates the share of text that two documents have in common,
 also where a paragraph was edited, with a standard error of about 1/16.
@@ -24,11 +24,11 @@ from halfstar.llm.frames import kernel_column
 from halfstar.llm.shingles import shingle_sets
 from halfstar.llm.texts import Texts
 
-LANE = np.dtype("<u2")
-UNIFORM_LANES = SIGNED_LANES = 256
+LANE = np.dtype("<u4")
+UNIFORM_LANES, SIGNED_LANES = 128, 256
 LANES = UNIFORM_LANES + SIGNED_LANES
 SHINGLE_WORDS = 3
-VECTORS_AT_ONCE, ROWS_AT_ONCE = 4096, 256
+VECTORS_AT_ONCE, ROWS_AT_ONCE = 2048, 256
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -37,9 +37,10 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The 1,024-byte fingerprint of a text, whose paragraphs are its non-empty lines.
+    """The 1,536-byte fingerprint of a text, whose paragraphs are its non-empty lines.
 
-    A null or empty text gives all zeros. Repeated paragraphs count each time, modulo 65,536.
+    A null or empty text gives all zeros. Repeated paragraphs count each time. No text that fits a
+    Spark string has enough shingles to make a lane of the sketch wrap around.
     """
     return kernel_column(_fingerprints, "value BINARY", text=text)["value"]
 
@@ -127,7 +128,7 @@ def _updates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _likeness(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    a, b = (vectors[..., UNIFORM_LANES:].view("<i2").astype(float) for vectors in (first, second))
+    a, b = (vectors[..., UNIFORM_LANES:].view("<i4").astype(float) for vectors in (first, second))
     norms = np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
     cosines = np.clip(np.vecdot(a, b) / np.maximum(norms, 1), 0, 1)
     return np.where((first == second).all(axis=-1), 1.0, cosines)

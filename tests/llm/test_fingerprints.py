@@ -2,6 +2,7 @@
 
 import random
 import struct
+from collections import Counter
 from hashlib import shake_128
 
 import pyarrow as pa
@@ -24,20 +25,23 @@ from tests.llm.corpora import (
     with_clashing_columns,
     without_clashing_columns,
 )
+from tests.llm.test_duplicates import shingles_of
 from tests.support import assert_rows, frame, tuples
 
 
 def fingerprint_by_hand(text):
-    lanes = [0] * 512
-    for paragraph in filter(None, (text or "").encode().split(b"\n")):
-        for lane, value in enumerate(struct.unpack("<256H", shake_128(paragraph).digest(512))):
-            lanes[lane] += value
-        for token in shingle_sets(Texts.of(pa.array([paragraph])), 3)[0].tolist():
-            lanes[256 + token % 256] += 1 if token >> 63 else -1
-    return struct.pack("<512H", *(lane % 65_536 for lane in lanes))
+    """The library lends only its hash of a single shingle."""
+    lanes = [0] * 384
+    for paragraph, copies in Counter(filter(None, (text or "").encode().split(b"\n"))).items():
+        for lane, value in enumerate(struct.unpack("<128I", shake_128(paragraph).digest(512))):
+            lanes[lane] += copies * value
+        shingles = pa.array(list(shingles_of(paragraph.decode(), 3)) or [""])
+        for token in shingle_sets(Texts.of(shingles), 3)[0].tolist():
+            lanes[128 + token % 256] += copies if token >> 63 else -copies
+    return struct.pack("<384I", *(lane % 2**32 for lane in lanes))
 
 
-@pytest.mark.parametrize("rows", [[*odd_rows(), (10, "line\n" * 5000)], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*odd_rows(), (10, "line\n" * 65_536)], []], ids=["odd", "empty"])
 def test_unusual_tables(spark, rows):
     printed = fingerprint_documents(with_clashing_columns(documents(spark, rows)))
     assert_rows(without_clashing_columns(printed), [(*r, fingerprint_by_hand(r[1])) for r in rows])
@@ -58,12 +62,26 @@ def test_insertions_and_deletions_equal_hashing_anew(spark):
     assert set(tuples(edits.select(grown.alias("grown"), shrunk.alias("shrunk")))) == {(True, True)}
 
 
+def test_an_edit_needs_only_the_paragraphs_that_it_touches(spark):
+    rng = random.Random(3)
+    texts = ["\n".join(prose(rng, 12) for _ in range(n)) for n in range(1, 9)]
+    rows = []
+    for text, other in zip(texts, texts[::-1]):
+        cut = len(text) // 2
+        edited, touched = text[:cut] + other[:cut], text.rfind("\n", 0, cut) + 1
+        rows.append((text, text[touched:], edited[touched:], fingerprint_by_hand(edited)))
+    edits = frame(spark, rows, "text STRING, old STRING, new STRING, expected BINARY")
+    updated = insert(delete(fingerprint("text"), "old"), "new")
+    assert all(found == expected for found, expected in tuples(edits.select(updated, "expected")))
+
+
 @pytest.mark.parametrize("gap", ["\n", " "], ids=["many paragraphs", "one paragraph"])
 def test_likeness_estimates_the_share_of_common_text(spark, gap):
     rng = random.Random(4)
     own, other = ([prose(rng, 30) for _ in range(20)] for _ in range(2))
     rows = [(n / 20, gap.join(own), gap.join(own[:n] + other[n:])) for n in range(21)]
-    rows += [(1.0, None, ""), (0.0, "", "text")]
+    rows += [(1.0, None, ""), (0.0, "", "text"), (0.0, "", "line\n" * 65_536)]
+    rows += [(1.0, "line\n" * 40_000, "line\n" * 30_000)]
     pairs = frame(spark, rows, "share DOUBLE, a STRING, b STRING")
     estimates = pairs.select("share", likeness(fingerprint("a"), fingerprint("b")))
     for share, estimate in tuples(estimates):

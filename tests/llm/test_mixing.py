@@ -1,14 +1,17 @@
-"""The exponent against numpy, and the properties of the drawn mixture."""
+"""The exponent against numpy, the properties of the drawn mixture, and a replay of the draw."""
 
 import math
 import random
 import re
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from halfstar.llm import queries
 from halfstar.llm.mixing import TemperatureMix, word_count
 from tests.llm.corpora import (
     documents,
@@ -88,3 +91,47 @@ def test_one_source_of_unusual_rows_is_drawn_whole(spark, rows):
     assert drawn.columns == docs.columns
     expected = Counter(row for row in rows * 2 if words_of(row[1])).elements()
     assert_rows(without_clashing_columns(drawn).drop("source"), expected)
+
+
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of values given as their bytes."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def draw_by_hand(source, docs, budget):
+    """The ``(doc_id, source, n_tokens, epoch, position, progress)`` that a source contributes."""
+    seed, blocks, position = struct.pack("<i", 1), defaultdict(list), 0
+    for doc_id, size in docs:
+        lot = spark_hash(seed, struct.pack("<q", doc_id), struct.pack("<q", size))
+        blocks[struct.pack("<q", lot % math.ceil(len(docs) / 64))].append((lot, doc_id, size))
+    for epoch in range(5):
+        turns = {b: spark_hash(seed, source.encode(), struct.pack("<i", epoch), b) for b in blocks}
+        for block in sorted(blocks, key=turns.get):
+            for _, doc_id, size in sorted(blocks[block]):
+                if position < budget:
+                    yield doc_id, source, size, epoch, position, position / budget
+                position += size
+
+
+def test_the_query_equals_a_replay(spark, medium, tmp_path):
+    docs = queries.read_documents(spark, medium)
+    docs = docs.withColumn("source", F.expr("if(doc_id % 9 > 1, 'web', source)"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    sources = defaultdict(list)
+    for doc_id, source, text in tuples(docs.select("doc_id", "source", "text")):
+        sources[source] += [(doc_id, len(words_of(text)))] if words_of(text) else []
+    totals = np.array([sum(size for _, size in rows) for rows in sources.values()])
+
+    def entropy(exponent):
+        weights = totals**exponent / (totals**exponent).sum()
+        return -(weights * np.log(weights)).sum()
+
+    mixed = queries.temperature_mixing(spark, str(tmp_path))
+    exponent = mixed.first().exponent
+    assert entropy(exponent) == pytest.approx((entropy(0) + entropy(1)) / 2, abs=1e-6)
+    budgets = (totals**exponent / (totals**exponent).sum() * totals.sum()).round()
+    drawn = map(draw_by_hand, sources, sources.values(), budgets)
+    assert_rows(mixed.drop("exponent"), [row for rows in drawn for row in rows])

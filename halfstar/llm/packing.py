@@ -10,7 +10,7 @@ their lengths take part in the packing.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,6 +22,7 @@ from halfstar.errors import check
 from halfstar.llm import arrays
 from halfstar.llm.frames import attach_stored, run_kernel, spare_name, unpack, workspace
 from halfstar.llm.tokens import TOKEN, Encoder
+from halfstar.operators.ranking import number_rows
 from halfstar.plans.scratch import save_scratch
 
 SEQUENCE_LENGTH = 2048
@@ -30,16 +31,23 @@ _PIECE = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
 
 def token_pieces(
-    docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGTH, end_id: int = 0
+    docs: DataFrame,
+    encoder: Encoder,
+    capacity: int = SEQUENCE_LENGTH,
+    end_id: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each document's ids followed by ``end_id``, cut only where they exceed ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` within the document, ``length``, and ``ids``
     as little-endian unsigned 32-bit integers. A null or empty text gives one piece of one token.
-    Every row gives its own pieces, also if it is repeated or its ``doc_id`` is null.
+    Every row gives its own pieces, also if it is repeated or its ``doc_id`` is null. They also
+    carry its columns ``keep``.
     """
     cut = partial(_cut_pieces, encoder=encoder, capacity=capacity, end_id=end_id)
-    return run_kernel(docs.select("doc_id", F.make_valid_utf8("text").alias("text")), cut, _PIECE)
+    texts = docs.select("doc_id", *keep, F.make_valid_utf8("text").alias("text"))
+    kept = (f"`{name}` {kind}" for name, kind in texts.dtypes[1:-1])
+    return run_kernel(texts, cut, ", ".join([_PIECE, *kept]))
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, shard_size: int = 16_384) -> DataFrame:
@@ -79,6 +87,18 @@ def sequences(packed: DataFrame) -> DataFrame:
     return gathered.select("sequence_id", ids.alias("ids"), "length", *origins)
 
 
+def ordered_sequences(packed: DataFrame, order: str) -> DataFrame:
+    """The ``sequences``, sorted by a ``step`` from 0 that follows their first piece's ``order``.
+
+    The first piece is the longest, so it has the most say in what its sequence holds.
+    """
+    firsts = packed.filter("offset = 0").select(order, "sequence_id")
+    steps = number_rows(firsts, firsts.columns, "step", start=0).drop(order)
+    in_order = packed.join(steps, "sequence_id").withColumn("sequence_id", F.col("step"))
+    joined = sequences(in_order.repartitionByRange("sequence_id"))
+    return joined.withColumnRenamed("sequence_id", "step").sortWithinPartitions("step")
+
+
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Pack items in the order given. For each: the item that opened its bin, and its offset there.
 
@@ -113,4 +133,5 @@ def _cut_pieces(
         rows, numbers = arrays.owners(n_pieces), arrays.ranges(0, n_pieces)
         lengths = np.minimum(counts[rows] - numbers * capacity, capacity)
         pieces = arrays.binary_column(ids, lengths)
-        yield batch["doc_id"].take(rows), numbers, numbers * capacity, lengths, pieces
+        doc_ids, *kept = batch.drop_columns("text").take(rows).columns
+        yield doc_ids, numbers, numbers * capacity, lengths, pieces, *kept

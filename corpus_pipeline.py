@@ -1,43 +1,78 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
-Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return rows of
-``documents``.
+Each of the ``STAGES`` is a function of ``(spark, docs, sf_dir)``. All but the last return rows of
+``docs`` unchanged, with whatever other columns they have, and every stage turns an empty table into
+an empty one. ``run`` applies them through scratch tables. ``publish`` keeps each stage's result,
+resumes after a stop, and ends with the sequences in the order in which to train on them.
 """
 
+import warnings
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.llm import packing
 from halfstar.llm.exact_dedup import drop_exact_duplicates
 from halfstar.llm.frames import workspace
 from halfstar.llm.jaccard_join import JaccardJoin
 from halfstar.llm.language_id import LanguageModel
 from halfstar.llm.mixing import TemperatureMix, word_count
-from halfstar.llm.queries import packing_plan, read_documents, word_encoder
+from halfstar.llm.queries import read_documents, word_encoder
 from halfstar.plans.scratch import save_scratch
+from halfstar.sources.files import fingerprint
+from halfstar.sources.store import Store, Version
+from halfstar.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that are not clearly in one of them."""
-    return LanguageModel.fit(docs).accepted(docs)
+    """Learn the labelled languages, and drop the documents that are not clearly in one of them.
+
+    A text that is null or has no letter goes. Rows are judged by their text alone, so copies and
+    rows without a label or an id fare like any other. If no row has both a label and a text,
+    nothing can be learned: all rows stay, with a warning.
+    """
+    model = LanguageModel.fit(docs)
+    if not model.trees:
+        warnings.warn("no document has a language and a text, so none is filtered", stacklevel=2)
+        return docs
+    return model.accepted(docs)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Of the documents that are equal but for white space, keep the one with the least id.
+
+    A null text equals an empty one, a null id comes last, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_first_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Of each group of near copies, keep the document with the least id.
+
+    A text without words is near no other, a null id comes last, and a repeated row stays once.
+    """
     return JaccardJoin().drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources. A document appears once for each epoch in which it is drawn."""
+    """Even out the sources. A document appears once for each epoch in which it is drawn.
+
+    Null is a source of its own, a text without words is never drawn, and repeated rows and rows
+    without an id are drawn like any other.
+    """
     return TemperatureMix().apply(docs, word_count()).documents
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and place its pieces in sequences of 2,048 tokens."""
-    return packing_plan(docs, word_encoder(spark))
+    """Tokenize every row, and place its pieces, with their ``ids``, in sequences of 2,048 tokens.
+
+    A null or empty text is one token. Each row has pieces of its own, whatever its id. Other
+    columns are left behind. ``packing.sequences`` joins the pieces up.
+    """
+    packed = packing.pack(packing.token_pieces(docs, word_encoder(spark)))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -63,3 +98,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = stored.rows, stored
     return docs
+
+
+def publish(data_dir: str, out: Store) -> Version:
+    """Publish each stage's ``rows`` in a subfolder of its name, and return the last stage's.
+
+    Those are ``packing.ordered_sequences``: reading them by ``step`` keeps the mix of sources even.
+    For that, the mixed rows keep their place in the mix. While the input files stay the same,
+    finished stages are reused.
+    """
+    spark = out.spark
+
+    def mix(docs: DataFrame) -> DataFrame:
+        return TemperatureMix().apply(docs, word_count()).rows
+
+    def pack(mixed: DataFrame) -> DataFrame:
+        pieces = packing.token_pieces(mixed, word_encoder(spark), keep=["progress"])
+        return packing.ordered_sequences(packing.pack(pieces), "progress")
+
+    steps = [*(partial(stage, spark, sf_dir=data_dir) for _, stage in STAGES[:-2]), mix, pack]
+    docs = read_documents(spark, data_dir)
+    inputs = fingerprint(spark, table_path(data_dir, "documents"))
+    for (name, _), step in zip(STAGES, steps, strict=True):
+        version = _published(out / name, inputs, partial(step, docs))
+        docs, inputs = version.read("rows"), f"{inputs}; {name} {version.number}"
+    return version
+
+
+def _published(store: Store, inputs: str, rows: Callable[[], DataFrame]) -> Version:
+    with workspace(store.spark):
+        return store.reuse_or_build(inputs, lambda draft: draft.write("rows", rows))

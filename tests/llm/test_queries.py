@@ -1,15 +1,19 @@
 """The ready-made corpus queries against SQL, and the pipeline stage by stage."""
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from halfstar.llm import queries
+from halfstar.llm import packing, queries
 from halfstar.llm.jaccard_join import JaccardJoin
-from tests.llm.corpora import words_of
+from tests.llm.corpora import odd_rows, with_clashing_columns, words_of
 from tests.llm.test_duplicates import components_by_hand, equal_groups
 from tests.llm.test_packing import pieces_by_hand, sequence_lengths
-from tests.support import assert_matches_sql, assert_rows, tuples
+from tests.llm.test_repeats import without_repeated_bytes
+from tests.support import assert_matches_sql, assert_rows, frame, tuples
+from tests.test_jobs import Stopped, stop
 
 
 @pytest.mark.parametrize(
@@ -25,6 +29,16 @@ def test_query_matches_its_statement(spark, medium, query, sql):
     assert_matches_sql(query(spark, medium), medium, sql)
 
 
+def test_the_queries_without_a_statement_equal_brute_force(spark, small):
+    rows = tuples(queries.read_documents(spark, small).select("doc_id", "text"))
+    assert_rows(queries.jaccard_join(spark, small), components_by_hand(rows, JaccardJoin()))
+    expected = [
+        (doc_id, n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, _, n_bytes, n_removed, spans, kept in without_repeated_bytes(rows, 200)
+    ]
+    assert_rows(queries.suffix_array_dedup(spark, small), expected)
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, small, tmp_path):
     folder = str(tmp_path)
     docs = queries.read_documents(spark, small)
@@ -52,6 +66,52 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small, tmp_path):
     assert set(mixed) < set(dissimilar) and web_share(mixed) < web_share(dissimilar) - 0.1
 
     packed = corpus_pipeline.run(spark, folder)
-    expected = [piece[:4] for piece in pieces_by_hand(mixed, 2048)]
-    assert_rows(packed.select("doc_id", "piece", "start", "length"), expected)
+    expected = pieces_by_hand(mixed, 2048)
+    assert_rows(packed.select("doc_id", "piece", "start", "length", "ids"), expected)
     assert max(sequence_lengths(packed)) <= 2048
+
+
+def test_odd_unlabelled_rows_with_clashing_columns_go_through_every_stage(spark, tmp_path):
+    rows = [(*row, None, None, None) for row in odd_rows()]
+    current, kept = with_clashing_columns(frame(spark, rows, queries.DOCUMENT_SCHEMA)), []
+    with pytest.warns(UserWarning, match="none is filtered"):
+        for name, stage in corpus_pipeline.STAGES:
+            before = current
+            stage(spark, current, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+            current = spark.read.parquet(f"{tmp_path}/{name}")
+            if name != "sequence_packing":
+                assert current.dtypes == before.dtypes
+                kept.append(tuples(current.select("doc_id", "text")))
+    known, distinct, dissimilar, mixed = kept
+    assert len(known) == len(rows) and len(distinct) == len(equal_groups(known))
+    components = components_by_hand(distinct, JaccardJoin())
+    assert len(dissimilar) == round(sum(1 / size for *_, size in components))
+    assert set(mixed) == {row for row in dissimilar if words_of(row[1])}
+    expected = pieces_by_hand(mixed, 2048)
+    assert_rows(current.select("doc_id", "piece", "start", "length", "ids"), expected)
+
+
+def test_publishing_resumes_and_gives_sequences_in_mixing_order(spark, small, out, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(packing, "pack", stop)
+        corpus_pipeline.publish(small, out)
+    for name in ("LanguageModel", "drop_exact_duplicates", "JaccardJoin", "TemperatureMix"):
+        monkeypatch.setattr(corpus_pipeline, name, stop)
+    published = corpus_pipeline.publish(small, out)
+    assert corpus_pipeline.publish(small, out) == published
+
+    mixed = (out / "temperature_mixing").current().read("rows").collect()
+    sequences = published.read("rows").orderBy("step").collect()
+    assert [row.step for row in sequences] == list(range(len(sequences)))
+    pieces = [
+        (doc_id, bytes(row.ids[4 * start : 4 * end]))
+        for row in sequences
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], row.length])
+    ]
+    expected = pieces_by_hand([(row.doc_id, row.text) for row in mixed], 2048)
+    assert sorted(pieces) == sorted((piece[0], piece[-1]) for piece in expected)
+    reached = 0
+    for sequence in sequences:
+        turns = [row.progress for row in mixed if row.doc_id == sequence.doc_ids[0]]
+        assert max(turns) >= reached
+        reached = min(progress for progress in turns if progress >= reached)

@@ -208,10 +208,11 @@ def _sort_runs(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple]:
     """Send off the ``chosen`` pieces. A group of ``stride`` ranges has as many lanes."""
-    origin = TaskContext.get().partitionId()
-    for number, tables in enumerate(arrays.gather(source(batches), size)):
-        pieces, lane = Run.sort(pa.concat_tables(tables)).pieces(splitters), origin + number
-        yield _addressed({n * stride + lane % stride: piece for n, piece in pieces if n in chosen})
+    # A retried task must send each suffix the same way, in whatever order it gets its rows.
+    lane = TaskContext.get().partitionId() % stride
+    for tables in arrays.gather(source(batches), size):
+        pieces = Run.sort(pa.concat_tables(tables)).pieces(splitters)
+        yield _addressed({n * stride + lane: piece for n, piece in pieces if n in chosen})
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Run, list[Splitter]]]:

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.plans.concurrency import run_together
+from halfstar.plans.concurrency import holding, run_together
 from halfstar.plans.joins import lookup
 from halfstar.plans.scratch import Scratch, fresh_folder, materialize, save_scratch, scratch_scope
 
@@ -24,11 +24,9 @@ ROWS_PER_BLOCK = 4_000_000
 # An id is divided among blocks once it has more than this part of a block's rows.
 HEAVY_SHARE = 0.125
 
-_SETTINGS = {
-    # By default Spark reshuffles a table that is partitioned by only some of the join keys.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.sql.sources.bucketing.maxBuckets": str(2**31 - 1),
-}
+# By default Spark reshuffles a table that is partitioned by only some of the join keys.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+_ANY_BUCKET_COUNT = {"spark.sql.sources.bucketing.maxBuckets": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -52,20 +50,18 @@ def blocked(rows: DataFrame, keys: Sequence[str]) -> Iterator[BlockedTable]:
     The rows of an id of the first key share a block, unless they are too many, so name first the
     key with the most ids.
     """
-    spark = rows.sparkSession
-    before, made = {name: spark.conf.get(name) for name in _SETTINGS}, []
+    stored, routes = _store_in_blocks(rows, keys[0]), []
+
+    def routes_of(key: str) -> Scratch:
+        return save_scratch(stored.rows.groupBy(key).agg(F.collect_set("_block").alias("_block")))
+
     try:
-        for name, value in _SETTINGS.items():
-            spark.conf.set(name, value)
-        made.append(stored := _store_in_blocks(rows, keys[0]))
-        per_id = (stored.rows.groupBy(k).agg(F.collect_set("_block").alias("_block")) for k in keys)
-        made += run_together(spark, *(partial(save_scratch, routes) for routes in per_id))
-        yield BlockedTable(stored.rows, {key: routes.rows for key, routes in zip(keys, made[1:])})
+        routes = run_together(rows.sparkSession, *(partial(routes_of, key) for key in keys))
+        with holding(rows.sparkSession, _JOIN_IN_PLACE):
+            yield BlockedTable(stored.rows, {key: table.rows for key, table in zip(keys, routes)})
     finally:
-        for table in made:
+        for table in (stored, *routes):
             table.discard()
-        for name, value in before.items():
-            spark.conf.set(name, value)
 
 
 @scratch_scope()
@@ -83,9 +79,11 @@ def _store_in_blocks(rows: DataFrame, key: str) -> Scratch:
     # Only a catalog can tell Spark that files are bucketed. A DataFrame remembers what it was told.
     own_folder, own_name = fresh_folder(spark, "blocks"), f"halfstar_blocks_{uuid.uuid4().hex}"
     writer = placed.drop("_pieces", "_serial").repartition(n_blocks, "_block").write
-    writer.bucketBy(n_blocks, "_block").saveAsTable(own_name, "parquet", path=f"{own_folder}/rows")
-    stored = spark.table(own_name)
-    spark.sql(f"DROP TABLE {own_name}")
+    with holding(spark, _ANY_BUCKET_COUNT):
+        bucketed = writer.bucketBy(n_blocks, "_block")
+        bucketed.saveAsTable(own_name, "parquet", path=f"{own_folder}/rows")
+        stored = spark.table(own_name)
+        spark.sql(f"DROP TABLE {own_name}")
     return Scratch(own_folder, stored, staged.count, {})
 
 

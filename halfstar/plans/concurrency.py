@@ -1,7 +1,9 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import cache
 from threading import Lock
@@ -12,6 +14,9 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 6
 
+# For each session and setting: how many callers hold it, and its value before the first of them.
+_HOLDERS, _ORIGINALS, _SETTINGS_LOCK = Counter(), {}, Lock()
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of ``actions``, in order. One job's last tasks no longer idle the cluster.
@@ -36,3 +41,22 @@ def once[T](compute: Callable[[], T]) -> Callable[[], T]:
             return cached()
 
     return get
+
+
+@contextmanager
+def holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Keep session settings in force until the last of any concurrent callers has left."""
+    with _SETTINGS_LOCK:
+        for name, value in settings.items():
+            _ORIGINALS.setdefault((spark, name), spark.conf.get(name))
+            _HOLDERS[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for name in settings:
+                _HOLDERS[spark, name] -= 1
+                if not _HOLDERS[spark, name]:
+                    del _HOLDERS[spark, name]
+                    spark.conf.set(name, _ORIGINALS.pop((spark, name)))

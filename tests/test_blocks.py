@@ -1,11 +1,14 @@
 """Lookups in a blocked table equal plain joins, and leave its rows where they are."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models import joint
 from halfstar.plans import blocks
 from halfstar.plans.blocks import blocked
+from halfstar.plans.concurrency import holding
 from halfstar.sources import files
 from halfstar.sources.tables import PAIR
 from tests.support import assert_rows, tuples
@@ -48,3 +51,13 @@ def test_a_step_of_the_joint_fit_shuffles_no_rating_and_hot_ids_are_split(spark,
         assert len(tasks) == len(table.rows.inputFiles()) == 12
     _, n_rows, of_movie, of_user = map(max, zip(*tasks))
     assert n_rows < N_ROWS / 7 and of_movie < N_ROWS / 20 and of_user < N_ROWS / 12
+
+
+def test_a_setting_is_restored_when_its_last_holder_leaves(spark):
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    with ExitStack() as first:
+        first.enter_context(holding(spark, {name: "false"}))
+        with holding(spark, {name: "false"}):
+            first.close()
+            assert spark.conf.get(name) == "false"
+    assert spark.conf.get(name) == "true"

@@ -1,8 +1,10 @@
 """Exact duplicates, found by comparing recipes of content-defined chunks.
 
 A text is cut wherever a rolling hash of its bytes says so, and each chunk gets a short fingerprint.
-Chunks cross the network once, after each task has merged its own copies, to verify that every
-fingerprint stands for one content. Should two contents share one, they get a variant number each.
+A fingerprint that occurs once stands for one content. The chunks of the others cross the network,
+after each task has merged its own copies, and are compared byte by byte. Should two contents share
+a fingerprint, they get a variant number each.
+
 From then on a document is its recipe, the ordered list of these verified identifiers, and equal
 recipes prove equal texts. No document is moved whole, however long it is.
 """
@@ -10,6 +12,7 @@ recipes prove equal texts. No document is moved whole, however long it is.
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
 from halfstar.llm.frames import DocumentKey, id_order, run_kernel, workspace
+from halfstar.llm.sieve import Sieve
 from halfstar.llm.texts import Texts
 from halfstar.plans.scratch import materialize, save_scratch
 
@@ -30,13 +34,16 @@ _CHUNK = "key BIGINT, place INT, fingerprint BIGINT, content BINARY"
 class Chunker:
     """Cuts texts into chunks of ``min_bytes`` to ``max_bytes``; a text's last one may be shorter.
 
-    A cut is allowed at one place in ``2 ** cut_bits``. No setting changes which texts are equal.
+    A cut is allowed at one place in ``2 ** cut_bits``. Tasks learn which fingerprints repeat from
+    a sieve of at most ``sieve_bytes``. It holds back nearly all unique chunks while it has two
+    bytes for each repeated one, and ever fewer beyond. No setting changes which texts are equal.
     """
 
     min_bytes: int = 256
     max_bytes: int = 8192
     cut_bits: int = 10
     fingerprint_bits: int = 63
+    sieve_bytes: int = 32 << 20
 
     def cut(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of all chunks in ``texts.data``, and the number of chunks of each text."""
@@ -59,11 +66,13 @@ class Chunker:
             digests = [hashlib.sha256(whole).hexdigest() for whole in wholes]
             yield batch["key"], batch["doc_id"], digests, arrays.list_column(fingerprints, counts)
 
-    def chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """For each chunk, its document and place there, its fingerprint and its content."""
+    def chunks(self, sieve: Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """For each chunk that passes, its document and place there, its fingerprint and content."""
         for batch, texts, bounds, counts, fingerprints in self._chunked(batches):
-            keys = np.repeat(batch["key"].to_numpy(), counts)
-            yield keys, arrays.ranges(0, counts), fingerprints, Texts(texts.data, bounds).column()
+            keys, places = np.repeat(batch["key"].to_numpy(), counts), arrays.ranges(0, counts)
+            passed = sieve.passes(fingerprints)
+            contents = Texts(texts.data, bounds).column().filter(passed)
+            yield keys[passed], places[passed], fingerprints[passed], contents
 
     def _chunked(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in arrays.text_slices(batches):
@@ -96,11 +105,10 @@ def _groups(docs: DataFrame, key: DocumentKey, chunker: Chunker) -> DataFrame:
     texts = key.texts(docs, "doc_id")
     with workspace(docs.sparkSession):
         recipes = _verified_recipes(texts, chunker)
-        recipes = save_scratch(recipes.withColumn("row", F.monotonically_increasing_id())).keep()
-        groups = recipes.rows.groupBy("recipe").agg(
+        groups = recipes.groupBy("recipe").agg(
             F.min(id_order("row")).alias("first"), F.count("*").alias("group_size")
         )
-        members = recipes.rows.join(save_scratch(groups).keep().rows, "recipe", "left")
+        members = recipes.join(save_scratch(groups).keep().rows, "recipe", "left")
     return members.selectExpr(
         "doc_id",
         "first.doc_id AS keep_id",
@@ -112,12 +120,18 @@ def _groups(docs: DataFrame, key: DocumentKey, chunker: Chunker) -> DataFrame:
 
 
 def _verified_recipes(texts: DataFrame, chunker: Chunker) -> DataFrame:
-    """Each document's ``recipe``: its fingerprints, and the variants of any that are ambiguous."""
-    chunks = run_kernel(texts, chunker.chunks, _CHUNK)
+    """Each ``row`` with its ``recipe``: its fingerprints, and the variants of ambiguous ones."""
+    listed = run_kernel(texts, chunker.recipes, _RECIPE)
+    recipes = save_scratch(listed.withColumn("row", F.monotonically_increasing_id())).keep().rows
+    uses = recipes.select(F.explode("fingerprints").alias("fingerprint")).groupBy("fingerprint")
+    repeated = save_scratch(uses.count().filter("count > 1").select("fingerprint"))
+
+    sieve = Sieve.of(repeated.rows, repeated.count, chunker.sieve_bytes)
+    chunks = run_kernel(texts, partial(chunker.chunks, sieve), _CHUNK)
     differs = (F.min("content") != F.max("content")).alias("differs")
     ambiguous = save_scratch(chunks.groupBy("fingerprint").agg(differs).filter("differs"))
 
-    recipes, parts = run_kernel(texts, chunker.recipes, _RECIPE), ["fingerprints"]
+    parts = ["fingerprints"]
     if ambiguous.count:
         suspects = materialize(chunks.join(ambiguous.rows, "fingerprint", "left_semi"))
         variant = F.row_number().over(Window.partitionBy("fingerprint").orderBy("content"))
@@ -127,5 +141,6 @@ def _verified_recipes(texts: DataFrame, chunker: Chunker) -> DataFrame:
             .groupBy("key")
             .agg(F.sort_array(F.collect_set(F.struct("place", "variant"))).alias("variants"))
         )
-        recipes, parts = recipes.join(variants, "key", "left"), [*parts, "variants"]
-    return recipes.select("key", "doc_id", "text_sha256", F.struct(*parts).alias("recipe"))
+        recipes = save_scratch(recipes.join(variants, "key", "left")).keep().rows
+        parts.append("variants")
+    return recipes.select("row", "key", "doc_id", "text_sha256", F.struct(*parts).alias("recipe"))

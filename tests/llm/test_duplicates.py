@@ -9,7 +9,7 @@ from itertools import combinations
 
 import pytest
 
-from halfstar.llm import jaccard_join
+from halfstar.llm import exact_dedup, jaccard_join
 from halfstar.llm.exact_dedup import Chunker, drop_exact_duplicates, exact_duplicates
 from halfstar.llm.jaccard_join import JaccardJoin
 from halfstar.llm.queries import read_documents
@@ -52,6 +52,23 @@ def test_colliding_fingerprints_never_merge_different_texts(spark):
     assert_rows(exact_duplicates(documents(spark, rows), weak), exact_by_hand(rows))
 
 
+@pytest.mark.parametrize("sieve_bytes, least, most", [(1 << 20, 200, 210), (0, 1900, 2100)])
+def test_unique_chunks_stay_in_their_task_while_the_sieve_has_room(
+    spark, monkeypatch, sieve_bytes, least, most
+):
+    outputs, run_kernel = [], exact_dedup.run_kernel
+
+    def noting(*arguments):
+        outputs.append(run_kernel(*arguments))
+        return outputs[-1]
+
+    monkeypatch.setattr(exact_dedup, "run_kernel", noting)
+    rows = [(n, f"text {n % 2000}") for n in range(2100)]
+    groups = exact_duplicates(documents(spark, rows), Chunker(sieve_bytes=sieve_bytes))
+    assert_rows(groups, exact_by_hand(rows))
+    assert least <= outputs[-1].select("content").count() <= most
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_exact_duplicates_of_unusual_tables(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))

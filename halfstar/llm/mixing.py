@@ -6,7 +6,8 @@ weights reach a target entropy or the smallest source would be repeated too ofte
 
 A source's budget is then filled epoch by epoch. Its documents are hashed into small blocks, and
 each epoch walks through the blocks in a permutation of its own. Only the blocks' token counts are
-ever put in order, shelf by shelf, so no source is sorted or summed in one task.
+ever put in order, shelf by shelf, so no source is sorted or summed in one task. The walk is made on
+ids and sizes. Where it ends then tells each document how often it is drawn, without moving it.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.frames import attach_stored, spare_name, workspace
 from halfstar.llm.texts import WORD_PATTERN
+from halfstar.operators.ranking import with_earlier_sums
 from halfstar.plans.scratch import Scratch, materialize, save_scratch
 
 # Each pass over the sources evaluates the midpoints of the next few bisections at once.
@@ -37,7 +39,7 @@ class Mixture:
     has the input rows, once for each epoch in which they are drawn, with that ``epoch`` (from 0),
     the ``position`` of their first token in their source's stream, and ``progress``, which is that
     position as a share of the budget. Reading in order of progress keeps the mix even throughout.
-    ``documents`` are the same rows without those three columns.
+    ``documents`` are the same rows without those three columns, and need only a join by source.
     """
 
     exponent: float
@@ -46,6 +48,22 @@ class Mixture:
     documents: DataFrame
 
 
+@dataclass(frozen=True)
+class _Identity:
+    """The columns that, with ``doc_id``, tell a row from all others of its source."""
+
+    size: Column
+    copy: Column
+
+    def lot(self, seed: int) -> Column:
+        """The random number that decides a row's block and its place there."""
+        return F.xxhash64(F.lit(seed), "doc_id", self.size, self.copy)
+
+    def order(self, seed: int) -> list[Column]:
+        """The order within a block."""
+        return [self.lot(seed), F.col("doc_id"), self.size, self.copy]
+
+
 @dataclass(frozen=True)
 class TemperatureMix:
     """Draws ``budget`` tokens, by default as many as the corpus has.
@@ -75,10 +93,10 @@ class TemperatureMix:
         rows' source, ``doc_id`` and size. Raises ``ValueError`` if the budget alone breaks the
         limit.
         """
-        size = n_tokens.cast("long")
+        helpers = [spare_name(docs, stem) for stem in ("size", "copy")]
+        own, narrow = _Identity(*map(F.col, helpers)), _Identity(F.col("n_tokens"), F.col("copy"))
         with workspace(docs.sparkSession):
-            sizes = materialize(docs.select("source", "doc_id", size.alias("n_tokens")))
-            sizes = sizes.filter("n_tokens > 0")
+            docs, sizes = _number_copies(docs, n_tokens.cast("long"), *helpers)
             totals = sizes.groupBy("source").agg(
                 F.sum("n_tokens").alias("n_tokens"),
                 F.ceil(F.count("*") / self.docs_per_block).alias("n_blocks"),
@@ -87,11 +105,13 @@ class TemperatureMix:
             totals = save_scratch(totals, n_tokens=F.sum("n_tokens"), mean_log=mean_log)
             exponent, sources = self._weigh(totals)
             sources = save_scratch(sources).keep().rows
-            visits = save_scratch(self._visits(sizes, sources)).keep().rows
-        drawn, name = self._draw(docs, size, sources, visits)
+            visits = save_scratch(self._visits(sizes, narrow, sources)).keep().rows
+            ends = save_scratch(self._ends(sizes, narrow, sources, visits)).keep().rows
+        drawn, name = self._draw(docs, own, sources, visits)
         added = {field: F.col(name)[field] for field in ("epoch", "position", "progress")}
-        rows = drawn.withColumns(added).drop(name)
-        return Mixture(exponent, sources.drop("n_blocks"), rows, drawn.drop(name))
+        rows = drawn.withColumns(added).drop(name, *helpers)
+        documents = self._repeat(docs, own, ends).drop(*helpers)
+        return Mixture(exponent, sources.drop("n_blocks"), rows, documents)
 
     def _goal(self, totals: Scratch) -> float:
         """The entropy to reach, in nats."""
@@ -133,13 +153,9 @@ class TemperatureMix:
         budgets = {"weight": weight, "budget": F.round(weight * budget).cast("long")}
         return chosen["exponent"], totals.rows.withColumns(budgets)
 
-    def _lot(self, size: Column) -> Column:
-        """The random number that decides a row's block and its place there."""
-        return F.xxhash64(F.lit(self.seed), "doc_id", size)
-
-    def _visits(self, sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    def _visits(self, sizes: DataFrame, row: _Identity, sources: DataFrame) -> DataFrame:
         """Per ``source`` and ``block``, the ``epoch`` and token ``start`` of its ``visits``."""
-        block = F.pmod(self._lot(F.col("n_tokens")), F.col("plan.n_blocks")).alias("block")
+        block = F.pmod(row.lot(self.seed), F.col("plan.n_blocks")).alias("block")
         n_epochs = F.expr("(plan.budget + plan.n_tokens - 1) DIV plan.n_tokens").cast("int")
         blocks = materialize(
             attach_stored(sizes, sources.filter("budget > 0"), "plan", source=F.col("source"))
@@ -147,7 +163,7 @@ class TemperatureMix:
             .groupBy("source", "plan.budget", n_epochs.alias("n_epochs"), block)
             .agg(F.sum("n_tokens").alias("n_tokens"))
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("n_epochs") - 1)))
-            .withColumn("turn", F.xxhash64(F.lit(self.seed), "source", "epoch", "block"))
+            .withColumn("turn", self._turn(F.col("epoch"), F.col("block")))
             .withColumn("shelf", F.shiftright("turn", 64 - SHELF_BITS))
             .withColumn("stream", F.struct("source"))
         )
@@ -163,34 +179,92 @@ class TemperatureMix:
             .agg(F.collect_list(F.struct("epoch", "start")).alias("visits"))
         )
 
+    def _turn(self, epoch: Column, block: Column) -> Column:
+        """The random number by which a source's blocks are ordered in an epoch."""
+        return F.xxhash64(F.lit(self.seed), "source", epoch, block)
+
+    def _rank(self, row: _Identity, epoch: Column, n_blocks: Column) -> Column:
+        """A struct that orders a source's rows as an epoch walks through them."""
+        block = F.pmod(row.lot(self.seed), n_blocks)
+        parts = [self._turn(epoch, block), block, *row.order(self.seed)]
+        return F.struct(*(part.alias(f"part_{n}") for n, part in enumerate(parts)))
+
+    def _ends(
+        self, sizes: DataFrame, row: _Identity, sources: DataFrame, visits: DataFrame
+    ) -> DataFrame:
+        """Each ``source`` that is drawn from, with the ``epoch`` and ``rank`` of its last row."""
+        drawn, name = self._draw(sizes, row, sources, visits)
+        epoch, n_blocks = (F.col(name)[field].alias(field) for field in ("epoch", "n_blocks"))
+        end = F.struct(epoch, self._rank(row, epoch, n_blocks).alias("rank"), n_blocks)
+        return drawn.groupBy("source").agg(F.max(end).alias("end")).select("source", "end.*")
+
+    def _repeat(self, docs: DataFrame, row: _Identity, ends: DataFrame) -> DataFrame:
+        """Each row once per whole epoch, and once more if the last epoch gets as far as it."""
+        name = spare_name(docs, "end")
+        end, rows = F.col(name), attach_stored(docs, ends, name, source=F.col("source"))
+        is_reached = self._rank(row, end["epoch"], end["n_blocks"]) <= end["rank"]
+        n_draws = F.when(row.size > 0, end["epoch"] + is_reached.cast("int"))
+        return rows.withColumn(name, F.explode(F.array_repeat(F.lit(0), n_draws))).drop(name)
+
     def _draw(
-        self, docs: DataFrame, size: Column, sources: DataFrame, visits: DataFrame
+        self, docs: DataFrame, row: _Identity, sources: DataFrame, visits: DataFrame
     ) -> tuple[DataFrame, str]:
         """The drawn rows with a struct that places them in the mixture, and that struct's name."""
-        names = [spare_name(docs, stem) for stem in ("size", "plan", "block", "skip", "visit")]
-        own_size, plan, block, skip, visit = map(F.col, names)
-        size_name, plan_name, block_name, skip_name, visit_name = names
+        names = [spare_name(docs, stem) for stem in ("plan", "block", "skip", "visit")]
+        plan, block, skip, visit = map(F.col, names)
+        plan_name, block_name, skip_name, visit_name = names
 
-        rows = docs.withColumn(size_name, size)
-        rows = attach_stored(rows, sources, plan_name, source=F.col("source"))
-        number = F.pmod(self._lot(own_size), plan["n_blocks"]).alias("block")
+        rows = attach_stored(docs, sources, plan_name, source=F.col("source"))
+        number = F.pmod(row.lot(self.seed), plan["n_blocks"]).alias("block")
         # The generator keeps the filter from counting each text's tokens a second time.
-        home = F.explode(F.when(own_size > 0, F.array(F.struct("source", number))))
-        order = [self._lot(own_size), "doc_id", own_size]
+        home = F.explode(F.when(row.size > 0, F.array(F.struct("source", number))))
         rows = rows.withColumn(block_name, home)
-        rows = rows.withColumn(skip_name, _sum_before(own_size, [block], order))
+        rows = rows.withColumn(skip_name, _sum_before(row.size, [block], row.order(self.seed)))
 
         schedule = visits.select(F.struct("source", "block"), "visits").toDF(block_name, visit_name)
         rows = rows.join(schedule, block_name).withColumn(visit_name, F.explode(visit))
         position = visit["start"] + skip
         progress = position / plan["budget"]
         place = F.struct(
-            visit["epoch"].alias("epoch"), position.alias("position"), progress.alias("progress")
+            visit["epoch"].alias("epoch"),
+            position.alias("position"),
+            progress.alias("progress"),
+            plan["n_blocks"].alias("n_blocks"),
         )
         drawn = rows.filter(position < plan["budget"]).withColumn(visit_name, place)
         return drawn.drop(*names[:-1]), visit_name
 
 
+def _number_copies(
+    docs: DataFrame, size: Column, size_name: str, copy_name: str
+) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with their size and copy number, and a narrow table of those that have tokens.
+
+    Rows equal in source, id and size are numbered, range by range, so that they fall into different
+    blocks however many they are. All others have a null number.
+    """
+    kind = {"source": F.col("source"), "doc_id": F.col("doc_id"), "n_tokens": F.col(size_name)}
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        sizes = rows.select(*kind.values(), copy_name).toDF(*kind, "copy")
+        return materialize(sizes).filter("n_tokens > 0")
+
+    rows = docs.withColumns({size_name: size, copy_name: F.lit(None).cast("long")})
+    sizes, serial = narrow(rows), F.monotonically_increasing_id()
+    shared = sizes.groupBy(*kind).count().filter("count > 1").withColumn("kind", serial)
+    kinds = save_scratch(shared)
+    if not kinds.count:
+        return rows, sizes
+    marked = attach_stored(rows.drop(copy_name), kinds.rows, copy_name, **kind)
+    packed = marked.select(F.struct("*"), F.col(copy_name)["kind"], serial)
+    packed = materialize(packed.toDF("row", "kind", "serial"))
+    copies = packed.filter("kind IS NOT NULL")
+    counted = with_earlier_sums(packed, copies, ["kind"], "serial", copy=F.lit(1))
+    numbered = counted.select(F.col("row").withField(copy_name, F.col("copy")).alias("row"))
+    rows = save_scratch(numbered.select("row.*")).keep().rows
+    return rows, narrow(rows)
+
+
 def _evaluate(totals: DataFrame, share: Column, low: float, high: float) -> list[Row]:
     """At evenly spaced exponents: the ``total`` that normalises the weights, their ``entropy``, and
     ``most_per_token``, the largest weight that falls on one token."""

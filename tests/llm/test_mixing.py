@@ -72,10 +72,26 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitioning(corpus):
     assert draw(corpus, 1) == draw(corpus.repartition(5), 1) != draw(corpus, 2)
 
 
-def test_no_python_runs_on_executors(corpus):
-    rows = TemperatureMix().apply(corpus, F.col("n")).rows
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
+def test_no_python_runs_on_executors_and_documents_are_drawn_where_they_lie(corpus):
+    mixture = TemperatureMix().apply(corpus, F.col("n"))
+    placed, drawn = (
+        rows._jdf.queryExecution().executedPlan().toString()
+        for rows in (mixture.rows, mixture.documents)
+    )
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", placed + drawn)
+    assert "Exchange hashpartitioning" not in drawn
+    assert_rows(mixture.documents, tuples(mixture.rows.select(*corpus.columns)))
+
+
+def test_the_copies_of_one_row_are_spread_over_blocks_and_drawn_in_part(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(9000).selectExpr("if(id < 8000, NULL, id) AS doc_id", "'web' AS source")
+    mixture = TemperatureMix(budget=3 * 13_500).apply(docs, F.lit(3))
+    drawn = tuples(mixture.rows.select("position", "doc_id", F.spark_partition_id()))
+    positions, ids, tasks = zip(*drawn)
+    assert sorted(positions) == list(range(0, 3 * 13_500, 3))
+    assert max(Counter(tasks).values()) < 0.4 * len(drawn)
+    assert Counter(row.doc_id for row in mixture.documents.collect()) == Counter(ids)
 
 
 def test_a_budget_beyond_the_limit_is_refused(corpus):

@@ -1,12 +1,13 @@
 """Zipped releases.
 
-Spark has no zip reader, so Python inflates each member, once, and does no more than that. Large
-archives are cut into parts of whole members, and the parts are dealt over tasks by size. A task
-hands on blocks of whole lines, which are spread over the cluster before they are split and parsed.
-One huge member therefore occupies a single task only while it is being inflated.
+Spark has no zip reader, so Python inflates the members, and does no more than that. Large archives
+are cut into parts of whole members, and the parts are dealt over tasks by size. A task hands on
+blocks of whole lines, which are spread over the cluster before they are split and parsed. A member
+that is too much for one task is inflated by many, in ``large_members``.
 """
 
 import io
+import struct
 import zipfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from halfstar.plans.dealing import deal_by_size
 from halfstar.plans.joins import lookup, union_all
 from halfstar.plans.scratch import save_scratch
+from halfstar.sources.large_members import Inflated, inflate_members
 from halfstar.sources.listing import Listing, list_files
 from halfstar.sources.tables import SCHEMAS
 from halfstar.sources.uploads import OPENING_BYTES, READ_BYTES, StorageError, line_blocks, open_file
@@ -29,12 +31,17 @@ from halfstar.sources.uploads import OPENING_BYTES, READ_BYTES, StorageError, li
 RATINGS_MEMBER, CATALOG_MEMBER = "ratings.dat", "movies.dat"
 # Sizes before inflating. Members are gathered into parts, and parts into tasks, of about this much.
 PART_BYTES, TASK_BYTES = 4 << 20, 64 << 20
+# A longer member is cut into stretches, if it is deflated or stored.
+LARGE_MEMBER_BYTES = TASK_BYTES
 # Each part reads its archive's whole directory, in which a member costs about as much as this.
 DIRECTORY_ENTRY_BYTES = 1024
 BLOCKS_PER_BATCH = 256
 BYTE_ORDER_MARK = "\ufeff"
+# The fixed part of a member's local header, which ends with the lengths of its two other parts.
+LOCAL_HEADER = "<26xHH"
 
 # The members of an archive from number ``first`` up to ``end``. Without those, it is all of them.
+# The columns from ``member_name`` on are set for a large member, which is a part of its own.
 _PART = pa.schema(
     {
         "archive_id": pa.int64(),
@@ -42,6 +49,11 @@ _PART = pa.schema(
         "length": pa.int64(),
         "first": pa.int64(),
         "end": pa.int64(),
+        "member_name": pa.string(),
+        "offset": pa.int64(),
+        "is_deflated": pa.bool_(),
+        "size": pa.int64(),
+        "crc": pa.int64(),
     }
 )
 # A block of lines, or the ``damage`` that was found in an archive.
@@ -146,29 +158,72 @@ def unpack(
         for chunk in batched(blocks, BLOCKS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(chunk, _BLOCK)
 
-    parts = archives if "zip_bytes" in archives.columns else dealt_parts(archives)
+    parts, spread = archives, None
+    if "zip_bytes" not in archives.columns:
+        parts, spread = _spread_large_members(dealt_parts(archives), base_names)
     inflated = parts.mapInArrow(inflate, from_arrow_schema(_BLOCK)).hint("rebalance")
     stored = save_scratch(inflated, n_voided=F.count_if("voids_blocks"))
     blocks, reports = stored.rows.filter("damage IS NULL"), stored.rows.filter("damage IS NOT NULL")
+    if spread:
+        blocks = union_all([blocks, spread.blocks]).select(*_BLOCK.names)
     if stored.measures["n_voided"]:
         blocks = lookup(blocks, reports.select("archive_id"), "archive_id", "left_anti")
     return Unpacked(blocks, reports)
 
 
+def _spread_large_members(
+    parts: DataFrame, base_names: Sequence[str]
+) -> tuple[DataFrame, Inflated | None]:
+    """The parts that are left to one task each, and what many tasks made of the others."""
+    large = parts.filter("offset IS NOT NULL")
+    if large.isEmpty():
+        return parts, None
+    is_wanted = F.substring_index("member_name", "/", -1).isin(*base_names)
+    named = large.withColumn("member_name", F.when(is_wanted, F.col("member_name")))
+    spread = inflate_members(named)
+    again = deal_by_size(spread.unconfirmed, "length", TASK_BYTES)
+    return parts.filter("offset IS NULL").unionByName(again), spread
+
+
 def _cut_into_parts(file_name: str, length: int) -> list[dict]:
     """Runs of an archive's members. If its directory is damaged there are none."""
     with open_file(file_name) as file, _noting_damage() as damage:
-        sizes = [min(member.compress_size, length) for member in zipfile.ZipFile(file).infolist()]
+        archive = zipfile.ZipFile(file)
+        sizes = [min(member.compress_size, length) for member in archive.infolist()]
+        details = [_if_large(archive, member, file, length) for member in archive.infolist()]
     if damage:
         return []
     parts, limit = [], max(PART_BYTES, len(sizes) * DIRECTORY_ENTRY_BYTES)
-    for number, size in enumerate(sizes):
-        if not parts or parts[-1]["length"] + size > limit:
-            parts.append({"first": number, "length": 0})
+    for number, (size, large) in enumerate(zip(sizes, details)):
+        if large or not parts or details[number - 1] or parts[-1]["length"] + size > limit:
+            parts.append({"first": number, "length": 0, **large})
         parts[-1].update(end=number + 1, length=parts[-1]["length"] + size)
     return parts
 
 
+def _if_large(
+    archive: zipfile.ZipFile, member: zipfile.ZipInfo, file: BinaryIO, length: int
+) -> dict:
+    """What ``inflate_members`` needs to know of a member that it should take; otherwise nothing."""
+    can_be_cut = member.compress_type in (zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED)
+    if not can_be_cut or member.compress_size <= LARGE_MEMBER_BYTES:
+        return {}
+    # Opening refuses a member that is encrypted, or whose header is damaged.
+    archive.open(member).close()
+    file.seek(member.header_offset)
+    header = file.read(struct.calcsize(LOCAL_HEADER))
+    offset = file.tell() + sum(struct.unpack(LOCAL_HEADER, header))
+    if offset + member.compress_size > length or member.file_size >> 63:
+        return {}
+    return {
+        "member_name": member.filename if archive.getinfo(member.filename) is member else None,
+        "offset": offset,
+        "is_deflated": member.compress_type == zipfile.ZIP_DEFLATED,
+        "size": member.file_size,
+        "crc": member.CRC,
+    }
+
+
 def _blocks_or_damage(row: dict, base_names: Sequence[str]) -> Iterator[dict]:
     members = slice(row.get("first"), row.get("end"))
     # Other parts of the archive may have handed on blocks, even if this one has not.

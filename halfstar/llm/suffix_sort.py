@@ -80,14 +80,26 @@ class Run:
 
     @classmethod
     def merge(cls, pieces: Iterable[pa.BinaryScalar]) -> Self:
-        """The run that holds all suffixes of the coded ``pieces``."""
+        """The run that holds all suffixes of the coded ``pieces``.
+
+        The equal suffixes of a piece go through the loser tree as one counted entry.
+        """
         options = pa.ipc.IpcReadOptions(use_threads=False)
         tables = [pa.ipc.open_stream(p.as_buffer(), options=options).read_all() for p in pieces]
         table = pa.concat_tables(tables)
-        shared, tails = (table[name].to_numpy().tolist() for name in ("shared", "tail"))
-        offsets = arrays.offsets_of([len(piece) for piece in tables]).tolist()
-        order, suffixes, shared = merge_runs(shared, tails, offsets)
-        return cls(suffixes, np.array(shared), table.drop_columns(["shared", "tail"]).take(order))
+        offsets = arrays.offsets_of([len(piece) for piece in tables])
+        # In a sorted piece, a suffix that adds nothing to the one before equals it.
+        is_new = pc.binary_length(table["tail"]).to_numpy() > 0
+        is_new[offsets[:-1]] = True
+        firsts = np.flatnonzero(is_new)
+        coded = (table[name].take(firsts).to_numpy().tolist() for name in ("shared", "tail"))
+        order, entries, prefixes = merge_runs(*coded, firsts.searchsorted(offsets).tolist())
+
+        counts = np.diff(firsts, append=len(table))[order]
+        shared = np.fromiter(map(len, entries), np.int64).repeat(counts)
+        shared[arrays.offsets_of(counts)[:-1]] = prefixes
+        rows = table.drop_columns(["shared", "tail"]).take(arrays.ranges(firsts[order], counts))
+        return cls(np.array(entries, object).repeat(counts).tolist(), shared, rows)
 
     def pieces(self, splitters: list[Splitter]) -> Iterator[tuple[int, pa.Table]]:
         """The parts of the run between ``splitters``, numbered from 0 and front coded."""

@@ -5,13 +5,14 @@ import random
 import re
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import arrays
+from halfstar.llm import arrays, suffix_sort
 from halfstar.llm.anchors import winnow
 from halfstar.llm.exact_dedup import Chunker
 from halfstar.llm.loser_tree import merge_runs
@@ -86,6 +87,24 @@ def test_loser_tree_merges_and_reports_common_prefixes(runs):
     assert sorted(order) == list(range(len(flat))) and found == prefixes(strings)
 
 
+@relaxed
+@given(st.lists(st.lists(st.text("\0a", max_size=3).map(str.encode), min_size=1), min_size=1))
+def test_equal_suffixes_of_a_piece_are_merged_as_one_entry(runs):
+    pieces = {}
+    for key, run in enumerate(runs):
+        table = pa.table({"suffix": run, "key": [key] * len(run), "position": range(len(run))})
+        [(_, pieces[key])] = suffix_sort.Run.sort(table).pieces([])
+    with mock.patch.object(suffix_sort, "merge_runs", wraps=merge_runs) as tree:
+        merged = suffix_sort.Run.merge(suffix_sort._addressed(pieces)[1])
+
+    ordered, places = sorted(sum(runs, [])), list(zip(*merged.rows.to_pydict().values()))
+    assert merged.suffixes == ordered == [runs[key][position] for key, position in places]
+    assert len(set(places)) == len(ordered)
+    prefixes = [len(os.path.commonprefix(pair)) for pair in zip([b"", *ordered], ordered)]
+    assert merged.shared.tolist() == prefixes
+    assert len(tree.call_args.args[1]) == sum(len(set(run)) for run in runs)
+
+
 @relaxed
 @given(st.lists(st.integers(0, 5)).map(sorted), st.integers(1, 4))
 def test_groups_are_never_divided(keys, batch_size):

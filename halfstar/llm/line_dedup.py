@@ -1,7 +1,8 @@
 """Removing later copies of runs of lines, with a suffix array over line ids.
 
 1. Equal lines get one id. A line that occurs once ends every match, so only the stretches of
-   repeated lines between such lines are indexed.
+   repeated lines between such lines are indexed. Identical stretches are indexed once, at their
+   earliest place; each later one is a maximal run as it stands.
 2. Prefix doubling ranks the suffixes of all stretches by their first 1, 2, 4, ... lines, until a
    step tells no more suffixes apart (Manber and Myers, 1993). A rank is the number of smaller
    suffixes, so a stretch that has been read to its end keeps its ranks and leaves the loop.
@@ -13,6 +14,7 @@ No step groups the occurrences of a line or a run in one task.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,31 @@ from halfstar.plans.scratch import Scratch, materialize, save_scratch, scratch_s
 # A common prefix is measured in pieces that get this many doubling steps shorter each time.
 LEVELS_PER_PROBE = 5
 
+_PLACE = ["key", "position"]
+_RUN = ["key", "doc_id", "position", "n_lines", "covered"]
+
+
+@dataclass(frozen=True)
+class _Runs:
+    """The maximal runs, each with the position up to which others have ``covered`` its lines.
+
+    Those ``matched`` in the array have the rank ``origin`` of an earlier suffix that starts with
+    them. The ``copies`` of whole stretches have ``line_ids``, for which ``origins`` holds that
+    rank. ``factors`` is the suffix array with each entry's ``previous_factors``.
+    """
+
+    matched: DataFrame
+    copies: DataFrame
+    origins: DataFrame
+    factors: DataFrame
+
+    def spans(self) -> DataFrame:
+        return self.matched.select(_RUN).union(self.copies.select(_RUN))
+
+    def with_origins(self) -> DataFrame:
+        copies = self.copies.join(materialize(self.origins), "line_ids", "left")
+        return self.matched.unionByName(copies.drop("line_ids"))
+
 
 def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """The maximal runs that ``remove_repeated_lines`` deletes, and where each occurred first.
@@ -35,8 +62,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     ``source_position``. Positions count a document's non-blank lines from 0. Runs may overlap.
     """
     with workspace(docs.sparkSession):
-        runs, array = _runs(docs, DocumentKey.of(docs), min_lines)
-        origins, traced = array.withColumnRenamed("rank", "origin"), []
+        maximal, traced = _runs(docs, DocumentKey.of(docs), min_lines), []
+        runs, origins = maximal.with_origins(), maximal.factors.withColumnRenamed("rank", "origin")
         is_first = F.col("n_matched") < F.col("n_lines")
         while True:
             step = save_scratch(lookup(runs, origins, "origin"), n_first=F.count_if(is_first))
@@ -62,7 +89,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """
     key, found = DocumentKey.of(docs), spare_name(docs, "found")
     with workspace(docs.sparkSession):
-        runs, _ = _runs(docs, key, min_lines)
+        runs = _runs(docs, key, min_lines).spans()
         positions = F.expr("sequence(greatest(position, covered), position + n_lines - 1)")
         deleted = runs.groupBy("key").agg(
             F.flatten(F.collect_list(positions)).alias("positions"),
@@ -103,15 +130,13 @@ def _is_filled(line: Column) -> Column:
     return line.rlike(WORD_PATTERN)
 
 
-def _runs(docs: DataFrame, key: DocumentKey, min_lines: int) -> tuple[DataFrame, DataFrame]:
-    """The maximal runs, and the suffix array with each entry's ``previous_factors``.
-
-    A run has the rank ``origin`` of an earlier suffix that starts with it, and the position up to
-    which the runs above it have ``covered`` its document.
-    """
+def _runs(docs: DataFrame, key: DocumentKey, min_lines: int) -> _Runs:
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
-    suffixes, n_levels = suffix_ranks(_stretches(docs, key, min_lines))
+    stretches = _stretches(docs, key, min_lines)
+    earliest = stretches.groupBy("line_ids").agg(F.min(id_order(*_PLACE)).alias("first"))
+    firsts = materialize(earliest.select("first.key", "first.doc_id", "first.position", "line_ids"))
+    suffixes, n_levels = suffix_ranks(_lines_of(firsts))
     array = save_scratch(suffix_array(suffixes, n_levels), n_ranks=F.sum("count"))
     factors = previous_factors(array.rows, array.measures["n_ranks"] or 0)
     # Every occurrence of a suffix but the first matches that one in full.
@@ -127,14 +152,19 @@ def _runs(docs: DataFrame, key: DocumentKey, min_lines: int) -> tuple[DataFrame,
     above = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     long_enough = matches.filter(F.col("n_lines") >= min_lines)
     runs = long_enough.withColumn("covered", F.zeroifnull(F.max(end).over(above)))
-    return runs.filter(end > F.col("covered")), factors
+    copies = stretches.join(firsts.select(_PLACE).hint("merge"), _PLACE, "left_anti")
+    return _Runs(
+        matched=runs.filter(end > F.col("covered")),
+        copies=copies.withColumns({"n_lines": F.size("line_ids"), "covered": F.lit(0)}),
+        origins=firsts.join(suffixes, _PLACE).selectExpr("line_ids", "rank AS origin"),
+        factors=factors,
+    )
 
 
 def _stretches(docs: DataFrame, key: DocumentKey, min_lines: int) -> DataFrame:
-    """The lines in stretches of ``min_lines`` or more repeated lines, each with its ``line_id``.
+    """The ``position`` and ``line_ids`` of each stretch of ``min_lines`` or more repeated lines.
 
-    ``length`` is the number of lines from each to the end of its stretch, and ``extent`` that of
-    the whole stretch. Lines are told apart by 128 bits of their SHA-256.
+    Lines are told apart by 128 bits of their SHA-256.
     """
     ids = F.transform(
         F.filter(_lines(), _is_filled), lambda line: F.unhex(F.left(F.sha2(line, 256), F.lit(32)))
@@ -147,18 +177,26 @@ def _stretches(docs: DataFrame, key: DocumentKey, min_lines: int) -> DataFrame:
     repeated = lines.groupBy("digest").count().filter("count > 1")
     repeated = materialize(repeated.selectExpr("digest", "monotonically_increasing_id() line_id"))
     stretch = F.col("position") - F.row_number().over(Window.partitionBy("key").orderBy("position"))
-    whole = Window.partitionBy("key", "stretch")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line_id")))
     return materialize(
         lines.join(repeated, "digest")
         .drop("digest")
         .withColumn("stretch", stretch)
-        .withColumn("length", F.max("position").over(whole) - F.col("position") + 1)
-        .withColumn("extent", F.count("*").over(whole))
-        .filter(F.col("extent") >= min_lines)
+        .groupBy("key", "doc_id", "stretch")
+        .agg(F.min("position").alias("position"), in_order["line_id"].alias("line_ids"))
+        .filter(F.size("line_ids") >= min_lines)
         .drop("stretch")
     )
 
 
+def _lines_of(stretches: DataFrame) -> DataFrame:
+    """Each line, with the ``length`` from it to its stretch's end, and the stretch's ``extent``."""
+    sized = stretches.withColumn("extent", F.size("line_ids"))
+    return sized.select("*", F.posexplode("line_ids").alias("at", "line_id")).selectExpr(
+        "key", "doc_id", "position + at AS position", "line_id", "extent - at AS length", "extent"
+    )
+
+
 def suffix_ranks(lines: DataFrame) -> tuple[DataFrame, int]:
     """Rank the suffix of ``length`` lines that starts at each ``key`` and ``position``.
 

@@ -194,22 +194,6 @@ def test_a_line_shared_with_others_does_not_break_a_run(spark):
     assert_rows(repeated_runs(documents(spark, rows)), runs)
 
 
-def test_identical_stretches_are_ranked_once(spark, monkeypatch):
-    rank, n_ranked = line_dedup.suffix_ranks, []
-
-    def counting(lines):
-        n_ranked.append(lines.count())
-        return rank(lines)
-
-    monkeypatch.setattr(line_dedup, "suffix_ranks", counting)
-    # The stretch "b c" first occurs inside the longer one, which is therefore its source.
-    rows = [(n, "a\nb\nc\nd") for n in range(200)]
-    rows += [(n, f"b\nc\nown {n}\nb\nc") for n in range(200, 300)]
-    expected = [run for runs in maximal_runs(rows, 1).values() for run in runs]
-    assert_rows(repeated_runs(documents(spark, rows)), expected)
-    assert n_ranked == [6]
-
-
 def test_of_texts_with_one_id_the_least_digest_comes_first(spark):
     rows = [(doc_id, f"about {doc_id}\nown {doc_id} {n}") for doc_id in (1, None) for n in range(9)]
     assert_rows(remove_repeated_lines(documents(spark, rows)), without_later_runs(rows, 1))

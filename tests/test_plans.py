@@ -35,6 +35,11 @@ def rows_shuffled(spark, action) -> int:
     return _stage_total(spark, action, "shuffleWriteRecords")
 
 
+def bytes_shuffled(spark, action) -> int:
+    """The number of bytes that all jobs of an action write to shuffles."""
+    return _stage_total(spark, action, "shuffleWriteBytes")
+
+
 def _stage_total(spark, action, metric: str) -> int:
     context = spark.sparkContext._jsc.sc()
 

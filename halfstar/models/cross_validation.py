@@ -1,6 +1,7 @@
 """Choosing the penalty within the training set, with all folds and penalties in one plan.
 
 Choosing it on the same holdout that reports the score flatters the model; this does not.
+A user has a sum for every fold and penalty, so their ratings are fitted and scored in one task.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,8 @@ from halfstar.functions.ratings import on_scale
 from halfstar.models.effects import number
 from halfstar.models.sweeps import MOVIE_USER, PENALTIES, score_grid, user_residuals
 from halfstar.operators.prepare import with_genre_weight
-from halfstar.plans.joins import cluster_by, lookup
+from halfstar.plans.grouping import Grouping
+from halfstar.plans.joins import lookup
 from halfstar.plans.scratch import save_scratch
 
 
@@ -29,15 +31,17 @@ def cross_validate(
     sums, means = _sums_without_each_fold(rated, movies, folds)
     rows = lookup(rated, sums, "movie_id")
 
-    every_fold = F.explode(F.lit(list(range(folds))))
-    train = cluster_by(rows, "user_id").withColumn("held_out", every_fold)
-    train = _as_fitted(train.filter("held_out != fold"), means)
-    test = _as_fitted(rows.withColumn("held_out", F.col("fold")), means)
+    def fit_users(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+        train = history.withColumn("held_out", F.explode(F.lit(list(range(folds)))))
+        # A filter that implied a fold would reach the scan, and give training a shuffle of its own.
+        train = train.filter("coalesce(held_out != fold, false)")
+        return user_residuals(_as_fitted(train, means), keys, penalties)
 
-    keys = ["user_id", "held_out"]
     no_residuals = F.array_repeat(F.lit(0.0), len(penalties))
+    by_user = Grouping.of(rated, "user_id")
+    test = by_user.lookup(rows, rows, fit_users, fold="held_out")
     scored = (
-        lookup(test, user_residuals(train, keys, penalties), keys)
+        _as_fitted(test.withColumn("held_out", F.col("fold")), means)
         .fillna({"n_u": 1})
         .withColumn("residuals", F.coalesce("residuals", no_residuals))
     )

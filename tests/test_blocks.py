@@ -53,6 +53,18 @@ def test_a_step_of_the_joint_fit_shuffles_no_rating_and_hot_ids_are_split(spark,
     assert n_rows < N_ROWS / 7 and of_movie < N_ROWS / 20 and of_user < N_ROWS / 12
 
 
+def test_a_summary_in_place_equals_an_aggregate_also_for_a_divided_user(spark, ratings):
+    def weigh(rows, keys):
+        return rows.groupBy(*keys).agg(F.sum("weight").alias("total"))
+
+    expected = tuples(weigh(ratings, ["user_id"]))
+    with blocked(ratings, PAIR) as table:
+        assert table.any_divided
+        assert_rows(table.summary(weigh), expected)
+        joined = table.lookup_summary(table, weigh).rows.groupBy("user_id", "total")
+        assert_rows(joined.sum("weight"), [(*row, row[1]) for row in expected])
+
+
 def test_a_setting_is_restored_when_its_last_holder_leaves(spark):
     name = "spark.sql.requireAllClusterKeysForCoPartition"
     with ExitStack() as first:

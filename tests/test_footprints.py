@@ -1,18 +1,23 @@
 """What jobs shuffle, write and hold in a task when there are many users with few ratings each."""
 
 import random
+import re
 
 import pytest
 
+from halfstar.jobs.maintenance import store_current_ratings
+from halfstar.models.classifier import fit_liked
 from halfstar.models.effects import TrainingSet
 from halfstar.models.factors import FactorSettings, fit_factors
 from halfstar.models.joint import multiply
+from halfstar.models.segments import segment_users
 from halfstar.models.sweeps import GridFit
+from halfstar.operators.describe import user_profile
 from halfstar.plans.blocks import blocked
-from halfstar.queries import exploration, loading, modelling, preparation, tuning
-from halfstar.sources.tables import PAIR, read_table
+from halfstar.queries import exploration, modelling, preparation, tuning
+from halfstar.sources.tables import PAIR, read_table, read_tables
 from tests.support import assert_matches_sql, write_tables
-from tests.test_plans import bytes_shuffled, plan_of, rows_shuffled
+from tests.test_plans import bytes_shuffled, plan_of, rows_shuffled, widest_stage
 
 N_ROWS, N_USERS = 24_000, 6000
 
@@ -41,6 +46,11 @@ def small_tasks(monkeypatch, tmp_path) -> str:
     return write_tables(tmp_path / "skewed", tables | {"rating_feed": []})
 
 
+def assert_tasks_follow_the_rows(spark, monkeypatch, action):
+    monkeypatch.setattr("halfstar.plans.grouping.MAX_TASK_ROWS", N_ROWS // 20)
+    assert widest_stage(spark, action) >= 20
+
+
 def test_cross_validation_shuffles_no_sums_per_penalty(spark, sparse):
     moved = bytes_shuffled(spark, lambda: tuning.cross_validated_penalty(spark, sparse).collect())
     assert moved < 80 * N_ROWS
@@ -49,3 +59,12 @@ def test_cross_validation_shuffles_no_sums_per_penalty(spark, sparse):
 def test_cross_validation_is_exact_with_a_hot_user(spark, small_tasks):
     found = tuning.cross_validated_penalty(spark, small_tasks)
     assert_matches_sql(found, small_tasks, tuning.CROSS_VALIDATED_PENALTY_SQL)
+
+
+def test_a_step_of_the_factor_fit_shuffles_no_row_per_user(spark, sparse):
+    ratings = read_table(spark, sparse, "ratings")
+    one, two = (
+        rows_shuffled(spark, lambda: fit_factors(ratings, settings=FactorSettings(iterations=n)))
+        for n in (1, 2)
+    )
+    assert two - one < N_USERS / 4

@@ -4,7 +4,7 @@ Fitting movies first and users second credits a movie for the generosity of its
 minimum does not. Given the movie effects, each user's best effect has a closed form, so users are
 eliminated and the remaining equations, one per movie, are solved by conjugate gradients. That takes
 about half as many passes as alternating between movies and users. The ratings lie still in blocks;
-a step moves only effects and their partial sums.
+a step moves only movie effects and their partial sums.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.effects import PENALTY, EffectsModel, TrainingSet
 from halfstar.models.solver import conjugate_gradient
-from halfstar.plans.blocks import BlockedTable, blocked
+from halfstar.plans.blocks import BlockedTable, Summary, blocked
 from halfstar.plans.scratch import materialize
 from halfstar.sources.tables import PAIR
 
@@ -38,7 +38,7 @@ def fit_jointly(training: TrainingSet, lam: float = PENALTY, tolerance: float =
         raise ValueError("without a positive penalty the joint minimum is not unique")
     rows = training.rows().select("user_id", "movie_id", "weight", "deviation")
     with blocked(rows, PAIR) as ratings:
-        alone = _absorbed(ratings, _best_users(ratings, F.col("deviation"), lam))
+        alone = _absorbed(ratings, ratings, _best_users(F.col("deviation"), lam))
         equations = training.movies.join(alone, "movie_id").selectExpr(
             "movie_id", "n_i", f"n_i + {lam}D AS diagonal", "s - absorbed AS target"
         )
@@ -46,7 +46,7 @@ def fit_jointly(training: TrainingSet, lam: float = PENALTY, tolerance: float =
         solution = conjugate_gradient(equations, "movie_id", step, tolerance)
         movies = solution.rows.selectExpr("movie_id", "n_i", "x AS b_i")
         rated = ratings.lookup(movies.drop("n_i"), "movie_id")
-        users = materialize(_best_users(rated, F.col("deviation") - F.col("b_i"), lam))
+        users = materialize(rated.summary(_best_users(F.col("deviation") - F.col("b_i"), lam)))
     model = EffectsModel(training.mu, training.n, lam, movies, users)
     return JointFit(model, solution.steps, solution.largest_gap)
 
@@ -54,16 +54,16 @@ def fit_jointly(training: TrainingSet, lam: float = PENALTY, tolerance: float =
 def multiply(ratings: BlockedTable, lam: float, movies: DataFrame) -> DataFrame:
     """One step's product: ``q`` is minus what the users would absorb of the movie effects ``p``."""
     rated = ratings.lookup(movies.select("movie_id", "p"), "movie_id")
-    absorbed = _absorbed(ratings, _best_users(rated, F.col("p"), lam))
+    absorbed = _absorbed(ratings, rated, _best_users(F.col("p"), lam))
     return absorbed.selectExpr("movie_id", "-absorbed AS q")
 
 
-def _best_users(ratings: BlockedTable, value: Column, lam: float) -> DataFrame:
+def _best_users(value: Column, lam: float) -> Summary:
     n_u = F.sum("weight")
     b_u = F.sum(F.col("weight") * value) / (n_u + lam)
-    return ratings.rows.groupBy("user_id").agg(n_u.alias("n_u"), b_u.alias("b_u"))
+    return lambda rows, keys: rows.groupBy(*keys).agg(n_u.alias("n_u"), b_u.alias("b_u"))
 
 
-def _absorbed(ratings: BlockedTable, users: DataFrame) -> DataFrame:
-    per_movie = ratings.lookup(users, "user_id").rows.groupBy("movie_id")
+def _absorbed(ratings: BlockedTable, rated: BlockedTable, users: Summary) -> DataFrame:
+    per_movie = ratings.lookup_summary(rated, users).rows.groupBy("movie_id")
     return per_movie.agg(F.expr("sum(weight * b_u) AS absorbed"))

@@ -68,3 +68,10 @@ def test_a_step_of_the_factor_fit_shuffles_no_row_per_user(spark, sparse):
         for n in (1, 2)
     )
     assert two - one < N_USERS / 4
+
+
+def test_a_step_of_the_joint_fit_shuffles_no_row_per_user(spark, sparse):
+    ratings = read_table(spark, sparse, "ratings").selectExpr(*PAIR, "1 AS weight")
+    direction = spark.range(30).selectExpr("id AS movie_id", "sin(id) AS p")
+    with blocked(ratings, PAIR) as table:
+        assert rows_shuffled(spark, multiply(table, 5.0, direction).collect) < N_USERS / 4

@@ -5,6 +5,7 @@ when they rated little of it. Profiles are sparse, so stray genre labels cost al
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -16,6 +17,7 @@ from halfstar.errors import DataCheckError
 from halfstar.functions.ratings import on_scale
 from halfstar.models.effects import PENALTY
 from halfstar.operators.prepare import categorical_levels, explode_genres
+from halfstar.plans.grouping import Grouping
 from halfstar.plans.joins import lookup
 from halfstar.plans.scratch import Scratch, materialize, save_scratch
 
@@ -48,8 +50,11 @@ def segment_users(
     labels = materialize(explode_genres(rated.select("movie_id").distinct(), movies))
     levels = categorical_levels(labels, "genre")
     genres = save_scratch(levels.selectExpr("genre", "code - 1 AS slot"))
-    slots = materialize(labels.join(genres.rows, "genre", "left").select("movie_id", "slot"))
-    profiles = save_scratch(_profiles(rated, slots, genres.count, lam))
+    per_movie = labels.join(genres.rows, "genre", "left").groupBy("movie_id")
+    slots = materialize(per_movie.agg(F.collect_list("slot").alias("slots")))
+    by_user, slotted = Grouping.of(rated, "user_id"), lookup(rated, slots, "movie_id")
+    profile = partial(_profiles, n_genres=genres.count, lam=lam)
+    profiles = save_scratch(by_user.apply(slotted, profile))
     users, misplaced_share = _assign(profiles, genres.count, k, seed)
 
     sizes = users.groupBy("segment").agg(F.count("*").alias("n_users"))
@@ -59,15 +64,16 @@ def segment_users(
         .join(genres.rows, "slot")
         .selectExpr("segment", "genre", "value / n_users AS mean_preference")
     )
-    n_movies = rated.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n_movies"))
+    distinct = F.count_distinct("movie_id").alias("n_movies")
+    n_movies = by_user.apply(rated, lambda rows: rows.groupBy("user_id").agg(distinct))
     members = n_movies.join(users.select("user_id", "segment"), "user_id")
     return Segmentation(members, sizes, means, misplaced_share)
 
 
-def _profiles(rated: DataFrame, slots: DataFrame, n_genres: int, lam: float) -> DataFrame:
+def _profiles(rated: DataFrame, n_genres: int, lam: float) -> DataFrame:
     """Each user's ``profile``, laid out as MLlib stores a sparse vector."""
     per_user = (
-        lookup(rated, slots, "movie_id")
+        rated.withColumn("slot", F.explode_outer("slots"))
         .groupBy("user_id", "slot")
         .agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
         .groupBy("user_id")

@@ -75,3 +75,8 @@ def test_a_step_of_the_joint_fit_shuffles_no_row_per_user(spark, sparse):
     direction = spark.range(30).selectExpr("id AS movie_id", "sin(id) AS p")
     with blocked(ratings, PAIR) as table:
         assert rows_shuffled(spark, multiply(table, 5.0, direction).collect) < N_USERS / 4
+
+
+def test_taste_profiles_are_summed_in_bounded_tasks(spark, sparse, monkeypatch):
+    tables = read_tables(spark, sparse, "ratings", "movies")
+    assert_tasks_follow_the_rows(spark, monkeypatch, lambda: segment_users(*tables, k=1))

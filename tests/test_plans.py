@@ -40,7 +40,12 @@ def bytes_shuffled(spark, action) -> int:
     return _stage_total(spark, action, "shuffleWriteBytes")
 
 
-def _stage_total(spark, action, metric: str) -> int:
+def widest_stage(spark, action) -> int:
+    """The greatest number of tasks that a stage of an action has."""
+    return _stage_total(spark, action, "numTasks", max)
+
+
+def _stage_total(spark, action, metric: str, combine=sum) -> int:
     context = spark.sparkContext._jsc.sc()
 
     def so_far() -> dict[int, int]:
@@ -52,7 +57,7 @@ def _stage_total(spark, action, metric: str) -> int:
 
     last_before = max(so_far(), default=-1)
     action()
-    return sum(n_rows for stage, n_rows in so_far().items() if stage > last_before)
+    return combine(n_rows for stage, n_rows in so_far().items() if stage > last_before)
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ from halfstar.functions.ratings import comparable, on_scale
 from halfstar.functions.times import rate_year
 from halfstar.operators.prepare import explode_genres, tidy_catalog, with_genre_weight
 from halfstar.operators.ranking import number_rows, top_k
-from halfstar.plans.joins import lookup, union_all
+from halfstar.plans.joins import cluster_by, lookup, union_all
 from halfstar.plans.scratch import materialize
 
 # A title's mean is trusted, and a user is active, above these counts.
@@ -167,8 +167,9 @@ def user_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user: ``n_rows`` of any kind, and the count ``n_rated`` and ``mean_rating`` of those on
     the scale. The mean counts a rating once per genre of its movie."""
     stars = F.when(on_scale(), F.col("rating"))
+    weighted = with_genre_weight(ratings.withColumn("rating", stars), movies)
     return (
-        with_genre_weight(ratings.withColumn("rating", stars), movies)
+        cluster_by(weighted.select("user_id", "rating", "weight"), "user_id")
         .groupBy("user_id")
         .agg(F.expr("count(*) n_rows"), F.expr("count(rating) n_rated"), _genre_weighted_mean())
     )

@@ -80,3 +80,8 @@ def test_a_step_of_the_joint_fit_shuffles_no_row_per_user(spark, sparse):
 def test_taste_profiles_are_summed_in_bounded_tasks(spark, sparse, monkeypatch):
     tables = read_tables(spark, sparse, "ratings", "movies")
     assert_tasks_follow_the_rows(spark, monkeypatch, lambda: segment_users(*tables, k=1))
+
+
+def test_user_means_are_summed_only_after_their_rows_have_met(spark, sparse, capsys):
+    plan = plan_of(user_profile(*read_tables(spark, sparse, "ratings", "movies")), capsys)
+    assert re.search(r"partial_count[^\n]*\n.*REBALANCE.*Join", plan, re.DOTALL)

@@ -77,6 +77,15 @@ def test_a_step_of_the_joint_fit_shuffles_no_row_per_user(spark, sparse):
         assert rows_shuffled(spark, multiply(table, 5.0, direction).collect) < N_USERS / 4
 
 
+def test_a_replay_moves_each_rating_three_times(spark, sparse):
+    assert rows_shuffled(spark, lambda: modelling.replay_rating_history(spark, sparse)) < 4 * N_ROWS
+
+
+def test_a_replay_is_exact_with_hot_users_movies_and_seconds(spark, small_tasks):
+    found = modelling.replay_rating_history(spark, small_tasks)
+    assert_matches_sql(found, small_tasks, modelling.REPLAY_RATING_HISTORY_SQL)
+
+
 def test_taste_profiles_are_summed_in_bounded_tasks(spark, sparse, monkeypatch):
     tables = read_tables(spark, sparse, "ratings", "movies")
     assert_tasks_follow_the_rows(spark, monkeypatch, lambda: segment_users(*tables, k=1))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import log_loss
 from halfstar.functions.ratings import is_liked, on_scale
 from halfstar.models.effects import PENALTY
-from halfstar.plans.joins import lookup
+from halfstar.plans.grouping import per_user
+from halfstar.plans.joins import cluster_by, lookup
 from halfstar.plans.scratch import materialize, save_scratch
 from halfstar.sources.store import Draft, Version
 from halfstar.sources.tables import PAIR
@@ -93,15 +94,14 @@ def fit_liked(
 
     For the fit, all rows are pooled in cells of these widths. Predictions use unrounded features.
     """
+    figures = (
+        F.count("*").alias("n"),
+        F.count_if(is_liked()).alias("n_liked"),
+        F.avg("rating").alias("stars"),
+        F.avg(is_liked().cast("int")).alias("liked"),
+    )
     pairs = save_scratch(
-        ratings.filter(on_scale())
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(is_liked()).alias("n_liked"),
-            F.avg("rating").alias("stars"),
-            F.avg(is_liked().cast("int")).alias("liked"),
-        ),
+        per_user(ratings.filter(on_scale()), lambda rows: rows.groupBy(*PAIR).agg(*figures)),
         liked_rows=F.expr("zeroifnull(sum(n_liked) / sum(n))"),
         **{signal: F.zeroifnull(F.avg(signal)) for signal in SIGNALS},
     )
@@ -130,8 +130,10 @@ def _explain_by(kind: str, pairs: DataFrame, lam: float) -> tuple[DataFrame, Dat
     The pairs gain the same effects as features, each computed without the pair itself.
     """
     key = f"{kind}_id"
+    # The pairs of one popular movie are all of different users, so summing first saves nothing.
+    gathered = cluster_by(pairs, key) if kind == "user" else pairs
     totals = materialize(
-        pairs.groupBy(key).agg(
+        gathered.groupBy(key).agg(
             F.count("*").alias("n_pairs"),
             *(F.sum(name).alias(name) for name in ("n", "n_liked")),
             *(F.sum(signal).alias(f"all_{signal}") for signal in SIGNALS),

@@ -94,3 +94,8 @@ def test_taste_profiles_are_summed_in_bounded_tasks(spark, sparse, monkeypatch):
 def test_user_means_are_summed_only_after_their_rows_have_met(spark, sparse, capsys):
     plan = plan_of(user_profile(*read_tables(spark, sparse, "ratings", "movies")), capsys)
     assert re.search(r"partial_count[^\n]*\n.*REBALANCE.*Join", plan, re.DOTALL)
+
+
+def test_liked_pairs_are_summed_in_bounded_tasks(spark, sparse, monkeypatch):
+    liked = read_table(spark, sparse, "ratings").selectExpr(*PAIR, "5D AS rating")
+    assert_tasks_follow_the_rows(spark, monkeypatch, lambda: fit_liked(liked))

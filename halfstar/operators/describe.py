@@ -14,6 +14,7 @@ from halfstar.functions.ratings import comparable, on_scale
 from halfstar.functions.times import rate_year
 from halfstar.operators.prepare import explode_genres, tidy_catalog, with_genre_weight
 from halfstar.operators.ranking import number_rows, top_k
+from halfstar.plans.grouping import Grouping
 from halfstar.plans.joins import cluster_by, lookup, union_all
 from halfstar.plans.scratch import materialize
 
@@ -179,9 +180,9 @@ def active_user_means(
     ratings: DataFrame, movies: DataFrame, more_than: int = ACTIVE_USER
 ) -> DataFrame:
     """The mean ratings of the users who rated ``more_than`` so many distinct movies."""
-    return (
-        with_genre_weight(ratings.filter(on_scale()), movies)
-        .groupBy("user_id")
-        .agg(F.count_distinct("movie_id").alias("n_movies"), _genre_weighted_mean())
-        .filter(F.col("n_movies") > more_than)
+    rated = ratings.filter(on_scale())
+    figures = F.count_distinct("movie_id").alias("n_movies"), _genre_weighted_mean()
+    users = Grouping.of(rated, "user_id").apply(
+        with_genre_weight(rated, movies), lambda rows: rows.groupBy("user_id").agg(*figures)
     )
+    return users.filter(F.col("n_movies") > more_than)

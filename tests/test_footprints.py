@@ -99,3 +99,8 @@ def test_user_means_are_summed_only_after_their_rows_have_met(spark, sparse, cap
 def test_liked_pairs_are_summed_in_bounded_tasks(spark, sparse, monkeypatch):
     liked = read_table(spark, sparse, "ratings").selectExpr(*PAIR, "5D AS rating")
     assert_tasks_follow_the_rows(spark, monkeypatch, lambda: fit_liked(liked))
+
+
+def test_active_users_are_found_in_bounded_tasks(spark, sparse, monkeypatch):
+    query = exploration.active_user_means
+    assert_tasks_follow_the_rows(spark, monkeypatch, lambda: query(spark, sparse).collect())

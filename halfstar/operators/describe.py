@@ -147,7 +147,8 @@ def ratings_by_age(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rated"), F.sum("rating").alias("stars"))
         .join(premieres, "movie_id", "left")
     )
-    per_user = lookup(rated, premieres, "movie_id").select(*years, "user_id").distinct()
+    viewers = lookup(rated, premieres, "movie_id").select(*years, "user_id")
+    per_user = Grouping.of(rated, "user_id").apply(viewers, lambda rows: rows.distinct())
     return (
         union_all([per_movie, per_user])
         .groupBy(*years)

@@ -104,3 +104,8 @@ def test_liked_pairs_are_summed_in_bounded_tasks(spark, sparse, monkeypatch):
 def test_active_users_are_found_in_bounded_tasks(spark, sparse, monkeypatch):
     query = exploration.active_user_means
     assert_tasks_follow_the_rows(spark, monkeypatch, lambda: query(spark, sparse).collect())
+
+
+def test_viewers_by_year_are_counted_in_bounded_tasks(spark, sparse, monkeypatch):
+    query = exploration.ratings_by_premiere_and_year
+    assert_tasks_follow_the_rows(spark, monkeypatch, lambda: query(spark, sparse).collect())

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A hash table cannot spill, so a table with more stored bytes than this per partition is sorted.
+MAX_HASHED_BYTES = 16 * 2**20
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -14,6 +17,7 @@ def lookup(
 
     No broadcast is forced. Spark broadcasts the table while its size is under the session's
     threshold; beyond that it shuffles both sides and splits a hot key's partition over many tasks.
+    Unless the table is very large, a task then holds its part of the table and streams the rows.
 
     Spark only splits a partition that the join has to itself. When the table is an aggregate by
     the same key, or one follows, they share a shuffle and the hot key stays in one task. Joining
@@ -21,7 +25,7 @@ def lookup(
     """
     aliases = {key: f"_lookup_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     match = F.expr(" AND ".join(f"~`{key}` = ~`{alias}`" for key, alias in aliases.items()))
-    table = table.withColumnsRenamed(aliases)
+    table = _hashed_if_shuffled(table).withColumnsRenamed(aliases)
     if how == "inner":
         # An inner join may build its hash table from well-compressed rows, which puts all rows of
         # a hot key behind one row of the table. A left join always streams them.
@@ -31,6 +35,17 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
+def _hashed_if_shuffled(table: DataFrame) -> DataFrame:
+    """The hint would also overrule a broadcast, so it is given only where Spark plans none."""
+    if table.isStreaming:
+        return table
+    settings = table.sparkSession._jconf
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    most = MAX_HASHED_BYTES * settings.numShufflePartitions()
+    hashed = settings.autoBroadcastJoinThreshold() < size <= most
+    return table.hint("shuffle_hash") if hashed else table
+
+
 def cluster_by(rows: DataFrame, key: str) -> DataFrame:
     """Bring the rows of each integer ``key`` together, but spread a hot key over many tasks.
 

@@ -86,6 +86,20 @@ def test_a_replay_is_exact_with_hot_users_movies_and_seconds(spark, small_tasks)
     assert_matches_sql(found, small_tasks, modelling.REPLAY_RATING_HISTORY_SQL)
 
 
+@pytest.mark.parametrize("name", ["enrich_ratings", "tidy_ratings", "missing_value_audit"])
+def test_ratings_are_not_sorted_to_meet_the_catalogue(spark, sparse, configure, capsys, name):
+    query = getattr(preparation, name)
+    assert "BroadcastHashJoin" in plan_of(query(spark, sparse), capsys)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Sort" not in plan_of(query(spark, sparse), capsys)
+
+
+def test_a_table_too_large_to_hash_is_sorted(spark, sparse, configure, capsys, monkeypatch):
+    monkeypatch.setattr("halfstar.plans.joins.MAX_HASHED_BYTES", 1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "SortMergeJoin" in plan_of(preparation.enrich_ratings(spark, sparse), capsys)
+
+
 def test_taste_profiles_are_summed_in_bounded_tasks(spark, sparse, monkeypatch):
     tables = read_tables(spark, sparse, "ratings", "movies")
     assert_tasks_follow_the_rows(spark, monkeypatch, lambda: segment_users(*tables, k=1))

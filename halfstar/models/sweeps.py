@@ -7,6 +7,7 @@ numbers of scans, joins and shuffles do not grow with the grid.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import comparable
 from halfstar.models.effects import EffectsModel, TrainingSet
-from halfstar.plans.joins import cluster_by, lookup
+from halfstar.plans.grouping import Grouping
+from halfstar.plans.joins import lookup
 from halfstar.plans.scratch import materialize
 
 PENALTIES = tuple(step / 4 for step in range(41))
@@ -86,20 +88,27 @@ class GridFit:
     training: TrainingSet
     penalties: Sequence[float]
     users: DataFrame
+    grouping: Grouping | None = None
 
     @classmethod
     def of(cls, training: TrainingSet, penalties: Sequence[float] = PENALTIES) -> Self:
-        """Fit in one pass over the ratings."""
-        rows = cluster_by(training.rows(), "user_id")
-        return cls(training, penalties, user_residuals(rows, ["user_id"], penalties))
+        """Fit in one pass over the ratings, after one over the user ids of a large table."""
+        grouping = Grouping.of(training.ratings, "user_id", at_most=training.n)
+        fit = partial(user_residuals, keys=["user_id"], penalties=penalties)
+        return cls(training, penalties, grouping.apply(training.rows(), fit), grouping)
 
     def materialized(self) -> Self:
         """The same fit, computed once. Nothing derived from it reads the ratings again."""
-        return replace(self, users=materialize(self.users))
+        return replace(self, users=materialize(self.users), grouping=None)
 
     def validation(self, holdout: DataFrame) -> DataFrame:
         """The holdout ratings of known users and movies, with what ``score_grid`` needs."""
-        return lookup(self.training.with_movie_sums(holdout), self.users, "user_id", "inner")
+        rows = self.training.with_movie_sums(holdout)
+        if self.grouping is None:
+            return lookup(rows, self.users, "user_id", "inner")
+        fit = partial(user_residuals, penalties=self.penalties)
+        # A plain test for null would make the join an inner one, which may hash a hot user's rows.
+        return self.grouping.lookup(rows, self.training.rows(), fit).filter("zeroifnull(n_u) > 0")
 
     def model(self, lam: float) -> EffectsModel:
         """The model at one of the penalties."""

@@ -86,6 +86,16 @@ def test_a_replay_is_exact_with_hot_users_movies_and_seconds(spark, small_tasks)
     assert_matches_sql(found, small_tasks, modelling.REPLAY_RATING_HISTORY_SQL)
 
 
+def test_a_sweep_shuffles_no_sums_per_penalty(spark, sparse):
+    moved = bytes_shuffled(spark, lambda: tuning.best_penalties(spark, sparse).collect())
+    assert moved < 80 * N_ROWS
+
+
+def test_a_sweep_is_exact_with_a_hot_user(spark, small_tasks):
+    found = tuning.sweep_movie_user_penalty(spark, small_tasks)
+    assert_matches_sql(found, small_tasks, tuning.SWEEP_MOVIE_USER_PENALTY_SQL)
+
+
 @pytest.mark.parametrize("name", ["enrich_ratings", "tidy_ratings", "missing_value_audit"])
 def test_ratings_are_not_sorted_to_meet_the_catalogue(spark, sparse, configure, capsys, name):
     query = getattr(preparation, name)

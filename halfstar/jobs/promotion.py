@@ -99,9 +99,10 @@ def retrain_and_promote(data_dir: str, registry: ModelRegistry) -> Version:
 
 
 def _tune(ratings: DataFrame, movies: DataFrame, validation: DataFrame, draft: Draft) -> None:
-    fit = GridFit.of(TrainingSet.of(ratings, movies)).materialized()
+    fit = GridFit.of(TrainingSet.of(ratings, movies))
     best = best_penalty(score_grid(fit.validation(validation), [MOVIE_USER], PENALTIES))
-    model = fit.model(best["lam"]).save(draft)
+    # Fitting again at one penalty moves less than keeping every user's sums at all of them.
+    model = fit.training.fit(best["lam"]).save(draft)
     n_missing = model.predict(validation).filter("pred IS NULL").count()
     check(n_missing == 0, f"{n_missing} predictions are missing for validation rows")
     draft.details.update(rmse=best["rmse"])

@@ -125,6 +125,10 @@ def test_liked_pairs_are_summed_in_bounded_tasks(spark, sparse, monkeypatch):
     assert_tasks_follow_the_rows(spark, monkeypatch, lambda: fit_liked(liked))
 
 
+def test_retraining_shuffles_no_sums_per_penalty(spark, sparse):
+    assert bytes_shuffled(spark, lambda: tuning.retrain_and_promote(spark, sparse)) < 130 * N_ROWS
+
+
 def test_active_users_are_found_in_bounded_tasks(spark, sparse, monkeypatch):
     query = exploration.active_user_means
     assert_tasks_follow_the_rows(spark, monkeypatch, lambda: query(spark, sparse).collect())

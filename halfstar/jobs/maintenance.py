@@ -15,6 +15,7 @@ from halfstar.models.effects import (
     weigh_by_genres,
 )
 from halfstar.operators.merging import current_ratings, merge_catalog, rating_changes
+from halfstar.plans.grouping import per_user
 from halfstar.plans.scratch import materialize, scratch_scope
 from halfstar.sources import text
 from halfstar.sources.layers import LayeredTable, summed_by
@@ -24,7 +25,7 @@ from halfstar.sources.tables import PAIR, RATING_SCHEMA
 
 def _latest_changes(rows: DataFrame) -> DataFrame:
     last = F.max(F.struct("version", "rating", "rated_at", "was_new")).alias("last")
-    latest = rows.groupBy(*PAIR).agg(last).select(*PAIR, "last.*")
+    latest = per_user(rows, lambda part: part.groupBy(*PAIR).agg(last)).select(*PAIR, "last.*")
     return latest.select(*rows.columns)
 
 
@@ -42,7 +43,7 @@ def store_current_ratings(history: DataFrame, table: Store) -> Version:
     """Start a table of each user's current rating of each movie."""
     draft = table.draft()
     stamp = {"version": F.lit(draft.number), "was_new": F.lit(True)}
-    _RATINGS.add(draft, None, current_ratings(history).withColumns(stamp))
+    _RATINGS.add(draft, None, per_user(history, current_ratings).withColumns(stamp))
     return draft.commit()
 
 

@@ -137,3 +137,8 @@ def test_active_users_are_found_in_bounded_tasks(spark, sparse, monkeypatch):
 def test_viewers_by_year_are_counted_in_bounded_tasks(spark, sparse, monkeypatch):
     query = exploration.ratings_by_premiere_and_year
     assert_tasks_follow_the_rows(spark, monkeypatch, lambda: query(spark, sparse).collect())
+
+
+def test_current_ratings_are_chosen_in_bounded_tasks(spark, sparse, out, monkeypatch):
+    history = read_table(spark, sparse, "ratings")
+    assert_tasks_follow_the_rows(spark, monkeypatch, lambda: store_current_ratings(history, out))

@@ -54,7 +54,9 @@ def segment_users(
     slots = materialize(per_movie.agg(F.collect_list("slot").alias("slots")))
     by_user, slotted = Grouping.of(rated, "user_id"), lookup(rated, slots, "movie_id")
     profile = partial(_profiles, n_genres=genres.count, lam=lam)
-    profiles = save_scratch(by_user.apply(slotted, profile))
+    # The starting centres depend on the order of the profiles, which should not follow the dealing.
+    ordered = by_user.apply(slotted, profile).repartition("user_id").sortWithinPartitions("user_id")
+    profiles = save_scratch(ordered)
     users, misplaced_share = _assign(profiles, genres.count, k, seed)
 
     sizes = users.groupBy("segment").agg(F.count("*").alias("n_users"))

@@ -86,6 +86,11 @@ def test_a_replay_is_exact_with_hot_users_movies_and_seconds(spark, small_tasks)
     assert_matches_sql(found, small_tasks, modelling.REPLAY_RATING_HISTORY_SQL)
 
 
+def test_a_stored_grid_fit_shuffles_no_sums_per_penalty(spark, sparse):
+    training = TrainingSet.of(read_table(spark, sparse, "ratings"))
+    assert bytes_shuffled(spark, lambda: GridFit.of(training).materialized()) < 40 * N_ROWS
+
+
 def test_a_sweep_shuffles_no_sums_per_penalty(spark, sparse):
     moved = bytes_shuffled(spark, lambda: tuning.best_penalties(spark, sparse).collect())
     assert moved < 80 * N_ROWS

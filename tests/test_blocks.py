@@ -65,6 +65,25 @@ def test_a_summary_in_place_equals_an_aggregate_also_for_a_divided_user(spark, r
         assert_rows(joined.sum("weight"), [(*row, row[1]) for row in expected])
 
 
+def test_rows_stay_in_place_when_shuffles_have_more_partitions_than_blocks(
+    spark, ratings, configure
+):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    movies = spark.range(97).selectExpr("id AS movie_id", "sin(id) AS b_i")
+    with blocked(ratings, PAIR) as table:
+        summed = table.lookup(movies, "movie_id").rows.agg(F.sum("b_i"))
+        assert rows_shuffled(spark, summed.collect) < N_ROWS / 20
+
+
+def test_stored_columns_keep_their_blocks_and_a_divided_user(spark, ratings):
+    with blocked(ratings, PAIR, reread=True) as table:
+        with table.stored(*PAIR, (F.col("weight") * 2).alias("twice")) as doubled:
+            assert doubled.any_divided and len(paths := doubled.rows.inputFiles()) == 12
+            found = doubled.summary(lambda rows, keys: rows.groupBy(*keys).sum("twice")).toArrow()
+    assert_rows(found, tuples(ratings.groupBy("user_id").agg(F.sum("weight") * 2)))
+    assert not files.exists(spark, paths[0])
+
+
 def test_a_setting_is_restored_when_its_last_holder_leaves(spark):
     name = "spark.sql.requireAllClusterKeysForCoPartition"
     with ExitStack() as first:

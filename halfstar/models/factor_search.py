@@ -95,7 +95,10 @@ def _best_possible(movies: DataFrame, longest: float) -> Column:
 def _consider(
     users: DataFrame, n_users: int, wave: DataFrame, turns: range, rated: DataFrame, k: int
 ) -> DataFrame:
-    """Update each user's ``picks`` with the movies of one wave."""
+    """Update each user's ``picks`` with the movies of one wave.
+
+    If the wave is one block, a user visits one task, and their list is updated right there.
+    """
     n_groups = math.ceil(n_users / USERS_PER_GROUP)
     n_blocks = math.ceil(len(turns) / MOVIES_PER_BLOCK)
     block = F.expr(f"int((turn - {turns.start}) DIV {MOVIES_PER_BLOCK}) AS block")
@@ -104,33 +107,39 @@ def _consider(
     blocks = wave.groupBy(block).agg(packed.alias("movies"))
     blocks = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
     seen = rated.groupBy("user_id", block).agg(F.collect_set(slot).alias("seen"))
+    carried = users.select(users.columns if n_blocks == 1 else ["user_id"]).schema
     visits = (
         users.withColumn("group", F.pmod(F.hash("user_id"), F.lit(max(n_groups, 1))))
         .withColumn("to_beat", F.coalesce(-F.get("picks", k - 1)["loss"], F.lit(-math.inf)))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .drop("picks", "b_u")
+        .drop(*{"picks", "b_u"}.difference(carried.names))
         .join(seen, ["user_id", "block"], "left")
     )
 
     def search(visitors: pa.Table, movies: pa.Table) -> pa.Table:
-        return _search_block(visitors, movies["movies"][0].values, k)
+        found = _search_block(visitors, movies["movies"][0].values, k)
+        return pa.table({name: visitors[name] for name in carried.names} | {"found": found})
 
     # The work of a tile is far greater than its bytes, so tiles are not left to be merged by size.
     tile, n_tasks = ("group", "block"), min(2 * max(n_groups, 1) * n_blocks, 100_000)
     sides = (rows.repartition(n_tasks, *tile).groupBy(*tile) for rows in (visits, blocks))
-    found = next(sides).cogroup(next(sides)).applyInArrow(search, f"user_id BIGINT, found {_PICKS}")
-    per_user = found.groupBy("user_id").agg(F.flatten(F.collect_list("found")).alias("found"))
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in carried)
+    found = next(sides).cogroup(next(sides)).applyInArrow(search, f"{columns}, found {_PICKS}")
+    if n_blocks > 1:
+        gathered = F.flatten(F.collect_list("found")).alias("found")
+        per_user = found.filter(F.size("found") > 0).groupBy("user_id").agg(gathered)
+        found = users.join(per_user, "user_id", "left")
     merged = F.slice(F.sort_array(F.concat("picks", "found")), 1, k)
-    improved = users.join(per_user, "user_id", "left")
-    return improved.withColumn("picks", F.coalesce(merged, "picks")).drop("found")
+    return found.withColumn("picks", F.coalesce(merged, "picks")).drop("found")
 
 
-def _search_block(users: pa.Table, movies: pa.StructArray, k: int) -> pa.Table:
-    """The ``k`` best unseen movies of a block, for the users whose list it could improve."""
+def _search_block(users: pa.Table, movies: pa.StructArray, k: int) -> pa.ListArray:
+    """Each user's ``k`` best unseen movies of a block; none if it cannot improve their list."""
     movie_ids, effects, norms = (movies.field(n).to_numpy() for n in ("movie_id", "b_i", "norm"))
     factors, k = _matrix(movies.field("factors")), min(k, len(movies))
     bounds = effects.max() + norms.max() * users["norm"].to_numpy()
-    users = users.filter(bounds >= users["to_beat"].to_numpy())
+    hopeful = bounds >= users["to_beat"].to_numpy()
+    users = users.select(["factors", "seen"]).filter(hopeful)
     losses, picks = [np.empty((0, k))], [np.empty((0, k), np.int64)]
     for rows in filter(len, users.to_batches(max(SCORES_PER_STEP // len(movies), 1))):
         loss = -(_matrix(rows["factors"]) @ factors.T + effects)
@@ -142,9 +151,9 @@ def _search_block(users: pa.Table, movies: pa.StructArray, k: int) -> pa.Table:
     losses, picks = np.vstack(losses), np.vstack(picks)
     unseen = np.isfinite(losses)
     entries = pa.StructArray.from_arrays([losses[unseen], picks[unseen]], ["loss", "movie_id"])
-    offsets = np.append(0, unseen.sum(axis=1).cumsum()).astype(np.int32)
-    found = pa.ListArray.from_arrays(offsets, entries)
-    return pa.table({"user_id": users["user_id"], "found": found})
+    lengths = np.zeros(len(hopeful), np.int32)
+    lengths[hopeful] = unseen.sum(axis=1)
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), entries)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from halfstar.models import factor_search
-from halfstar.models.effects import TrainingSet
+from halfstar.models.effects import EffectsModel, TrainingSet
 from halfstar.models.factors import FactorModel
 from halfstar.models.recommend import first_unseen, hit_rates
 from halfstar.queries.recommendations import factor_recommendations, liked_together_rules
 from halfstar.sources.tables import read_table
 from tests.support import assert_rows, frame, rated, tuples, write_tables
+from tests.test_plans import bytes_shuffled
 
 N_MOVIES = 400
 SEEN = {
@@ -60,6 +61,19 @@ def test_taste_search_finds_the_exact_best_movies(spark, data_dir, out, tmp_path
     assert len({tuple(found) for found in lists.values()}) > 100 and -77 not in lists
 
 
+def test_lists_found_in_one_block_are_not_shuffled(spark):
+    n_users, factors = 5000, "array(sin(id), cos(id)) AS factors"
+    users = spark.range(n_users).selectExpr("id AS user_id", "0D AS b_u", factors)
+    movies = spark.range(200).selectExpr("id AS movie_id", "id / 200 AS b_i", factors)
+    model = FactorModel(EffectsModel(3.0, 1, 5.0, movies, users), rank=2)
+    ratings = frame(spark, [(1, 1, 3.0, 0)], "ratings")
+
+    def search():
+        assert factor_search.recommend_by_taste(model, ratings).count() == 10 * n_users
+
+    assert bytes_shuffled(spark, search) < 100 * n_users
+
+
 def test_hit_rates_of_a_case_worked_by_hand(spark):
     # Movie m has m + 1 users and stars that fall with m, so the two rankings are opposites.
     history = [(100 + n, m, 5 - m / 2, 0) for m in range(4) for n in range(m + 1)]

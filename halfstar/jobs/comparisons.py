@@ -7,16 +7,19 @@ from halfstar.errors import check
 from halfstar.functions.metrics import total
 from halfstar.operators.differences import HashTree, count_differing_ranges, write_with_tree
 from halfstar.operators.drift import compare_distributions
-from halfstar.plans.joins import lookup
-from halfstar.plans.scratch import materialize, scratch_scope
+from halfstar.plans.scratch import scratch_scope
+from halfstar.sources.sorted_files import Merge
 from halfstar.sources.store import Store, Version
 from halfstar.sources.tables import PAIR, RATING_COLUMNS
 
 
-def store_rating_version(ratings: DataFrame, table: Store) -> Version:
-    """Publish ``ratings`` as they are, in a form that can be compared with any other version."""
+def store_rating_version(ratings: DataFrame, table: Store, merge: Merge | None = None) -> Version:
+    """Publish ``ratings`` in a form that can be compared with any other version.
+
+    They are stored as they are, or as a ``merge`` such as ``current_ratings`` leaves them.
+    """
     draft = table.draft()
-    write_with_tree(draft, "ratings", ratings.select(*RATING_COLUMNS), PAIR)
+    write_with_tree(draft, "ratings", ratings.select(*RATING_COLUMNS), PAIR, merge)
     return draft.commit()
 
 
@@ -29,17 +32,15 @@ def diff_rating_versions(before: Version, after: Version, out: Store) -> Version
     otherwise ``revised``.
     """
     trees = (HashTree.load(version, "ratings") for version in (before, after))
-    counted = materialize(count_differing_ranges(*trees))
-    most = F.max("n_before").alias("had"), F.max("n_after").alias("has")
-    pairs = counted.groupBy(*PAIR).agg(*most)
     change = F.expr("""CASE
         WHEN had = 0 THEN 'added' WHEN has = 0 THEN 'removed'
         WHEN n_before > 0 AND n_after > 0 THEN 'deduplicated' ELSE 'revised'
     END AS change""")
-    differences = lookup(counted.filter("n_before != n_after"), pairs, PAIR)
+    differences = count_differing_ranges(*trees).filter("n_before != n_after")
+    differences = differences.select("*", change).drop("had", "has")
 
     draft, net = out.draft(), total(F.col("n_after") - F.col("n_before"))
-    written = draft.write("differences", differences.select(*counted.columns, change), net=net)
+    written = draft.write("differences", differences, net=net)
     growth, found = after.count("ratings") - before.count("ratings"), written.measures["net"]
     check(found == growth, f"the differences add up to {found} rows, but the growth is {growth}")
     sums = (F.sum(name).alias(name) for name in ("n_before", "n_after"))

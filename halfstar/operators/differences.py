@@ -6,32 +6,39 @@ rows and two sums of 64-bit row hashes; a parent's is the sum of its children's.
 descends into the ranges whose digests differ, and reads only the files that hold those.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.metrics import total
 from halfstar.plans.concurrency import run_together
+from halfstar.plans.grouping import MAX_TASK_ROWS
 from halfstar.plans.joins import lookup
 from halfstar.plans.scratch import save_scratch
 from halfstar.sources.layers import summed_by
-from halfstar.sources.sorted_files import SortedFiles
+from halfstar.sources.sorted_files import Merge, SortedFiles
 from halfstar.sources.store import Draft, Version
 
 ROWS_PER_LEAF = 32
 # Each level of a tree tells ranges apart by this many more bits.
 BITS_PER_LEVEL = 8
+# Ranges are broadcast as a bitmap of at most this many 64-bit words, and otherwise joined.
+MAX_BITMAP_WORDS = 2**20
 # The detail under which a manifest lists the levels of each table's tree.
 TREE_LEVELS = "tree_levels"
 _DIGEST = ("n_rows", "sum_0", "sum_1")
 
 
-def write_with_tree(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+def write_with_tree(
+    draft: Draft, name: str, rows: DataFrame, key: Sequence[str], merge: Merge | None = None
+) -> None:
     """Write a table, and its digests level by level. The rows of a ``key`` share a range."""
     position = f"xxhash64({', '.join(key)})"
-    written = draft.write_sorted(name, rows, [position], filters=False)
+    written = draft.write_hashed(name, rows, position, merge)
     depth = max((written.count // ROWS_PER_LEAF).bit_length(), BITS_PER_LEVEL)
     levels = [*range(BITS_PER_LEVEL, depth, BITS_PER_LEVEL), depth]
     # The hash skips nulls, so it is told where they are.
@@ -44,6 +51,37 @@ def write_with_tree(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]
     draft.details.setdefault(TREE_LEVELS, {})[name] = levels
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """Ranges of the key's hash that hold ``n_rows``, each named by a ``node`` of so many ``bits``.
+
+    The ``crowded`` nodes have too many rows for one task.
+    """
+
+    nodes: DataFrame
+    bits: int
+    n_nodes: int
+    n_rows: int
+    crowded: Sequence[int]
+
+    def is_crowded(self, position: Column) -> Column:
+        """Whether a 64-bit ``position`` lies in a crowded range."""
+        node = F.shiftright(position, 64 - self.bits)
+        return node.isin(self.crowded) if self.crowded else F.lit(False)
+
+    def sift(self, rows: DataFrame, position: Column) -> DataFrame:
+        """The rows whose ``position`` lies in the ranges. While a bitmap fits, no row moves."""
+        node = F.shiftright(position, 64 - self.bits)
+        if min(self.n_nodes, 2**self.bits // 64) > MAX_BITMAP_WORDS:
+            placed = rows.withColumn("_node", node)
+            return lookup(placed, self.nodes.toDF("_node"), "_node", "left_semi").drop("_node")
+        word, bit = _word_and_bit(F.col("node"))
+        bitmap = self.nodes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_set"))
+        word, bit = _word_and_bit(node)
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_set")) != 0)
+        return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 @dataclass(frozen=True)
 class HashTree:
     """A stored table, and its digests by the number of bits that name their ranges."""
@@ -58,50 +96,79 @@ class HashTree:
         digests = {bits: version.read(f"{name}_digests_{bits}") for bits in levels}
         return cls(version.sorted_files(name), digests)
 
+    @property
+    def position(self) -> Column:
+        """The hash of a row's key."""
+        return F.expr(self.files.key[0])
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that are hashed."""
+        return self.files.key[0].removeprefix("xxhash64(").removesuffix(")").split(", ")
+
     def digests(self, bits: int) -> DataFrame:
         """Rows that add up to the digest of each ``node`` of so many bits."""
         stored = min(level for level in self.levels if level >= bits)
         return self.levels[stored].withColumn("node", F.shiftright("node", stored - bits))
 
-    def rows_in(self, nodes: DataFrame, bits: int) -> DataFrame:
-        """The rows in the ranges of these nodes."""
-        first, [position] = f"shiftleft(node, {64 - bits})", self.files.key
-        nearby = self.files.overlapping(nodes, [first], [f"{first} + {2 ** (64 - bits) - 1}L"])
-        placed = nearby.withColumn("_node", F.shiftright(F.expr(position), 64 - bits))
-        return lookup(placed, nodes.toDF("_node"), "_node", "left_semi").drop("_node")
+    def rows_in(self, ranges: Ranges) -> DataFrame:
+        """The rows in the ranges, read from only the files that hold them."""
+        first = f"shiftleft(node, {64 - ranges.bits})"
+        last = f"{first} + {2 ** (64 - ranges.bits) - 1}L"
+        return ranges.sift(self.files.overlapping(ranges.nodes, [first], [last]), self.position)
 
 
-def differing_ranges(before: HashTree, after: HashTree) -> tuple[DataFrame, int]:
-    """The ``node`` of each smallest range that differs, and the number of bits in it."""
-    differing, above = None, 0
+def differing_ranges(before: HashTree, after: HashTree) -> Ranges:
+    """The smallest ranges that differ."""
+    differing, size = None, F.col("n_rows").alias("size")
+    crowded = F.collect_list(F.when(F.col("size") > MAX_TASK_ROWS, F.col("node")))
     for bits in sorted(min(before.levels, after.levels, key=max)):
-        taken_away = before.digests(bits).withColumns({name: -F.col(name) for name in _DIGEST})
-        digests = after.digests(bits).union(taken_away)
+        earlier, later = (tree.digests(bits).select("*", size) for tree in (before, after))
+        digests = later.union(earlier.withColumns({name: -F.col(name) for name in _DIGEST}))
         if differing:
-            children = digests.withColumn("parent", F.shiftright("node", bits - above))
-            digests = lookup(children, differing.rows.toDF("parent"), "parent", "left_semi")
-        balance = summed_by("node")(digests.drop("parent"))
-        uneven = balance.filter(" OR ".join(f"{name} != 0" for name in _DIGEST))
-        differing, above = save_scratch(uneven.select("node")), bits
-        if not differing.count:
+            digests = differing.sift(digests, F.shiftleft("node", 64 - bits))
+        uneven = summed_by("node")(digests).filter(" OR ".join(f"{name} != 0" for name in _DIGEST))
+        nodes = save_scratch(uneven.select("node", "size"), n_rows=total("size"), crowded=crowded)
+        differing = Ranges(nodes.rows.select("node"), bits, nodes.count, **nodes.measures)
+        if not nodes.count:
             break
-    return differing.rows, above
+    return differing
 
 
 def count_differing_ranges(before: HashTree, after: HashTree) -> DataFrame:
     """Each distinct row of the ranges that differ, with its copies ``n_before`` and ``n_after``.
 
-    That is every row whose two numbers differ, and with it all other rows of its key. Null equals
-    null, and NaN equals NaN. Both tables need the same columns and key.
+    That is every row whose two numbers differ, and with it all other rows of its key. ``had`` and
+    ``has`` are the two numbers summed over that key, null if a part of it is. Otherwise null equals
+    null, and NaN equals NaN. Both tables need the same columns and integer key.
+
+    A row is shuffled once, by its key. Only crowded ranges are spread over the cluster and joined.
     """
-    if list(before.files.key) != list(after.files.key):
+    if before.key != after.key:
         raise ValueError("the two tables are stored by different keys")
-    ranges = differing_ranges(before, after)
+    spark, key, ranges = before.files.spark, before.key, differing_ranges(before, after)
     earlier, later = run_together(
-        before.files.spark, lambda: before.rows_in(*ranges), lambda: after.rows_in(*ranges)
+        spark, lambda: before.rows_in(ranges), lambda: after.rows_in(ranges)
     )
     sides = earlier.withColumn("_later", F.lit(False))
     sides = sides.unionByName(later.withColumn("_later", F.lit(True)))
-    return sides.groupBy(*earlier.columns).agg(
-        F.count_if(~F.col("_later")).alias("n_before"), F.count_if("_later").alias("n_after")
+    copies = F.count_if(~F.col("_later")).alias("n_before"), F.count_if("_later").alias("n_after")
+    sums = {"had": F.sum("n_before"), "has": F.sum("n_after")}
+
+    is_crowded = ranges.is_crowded(before.position)
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(ranges.n_rows / MAX_TASK_ROWS))
+    usual = sides.filter(~is_crowded).repartition(n_tasks, *key).groupBy(*earlier.columns)
+    keyed, of_key = F.expr(" AND ".join(f"isnotnull({n})" for n in key)), Window.partitionBy(*key)
+    usual = usual.agg(*copies).withColumns(
+        {name: F.when(keyed, summed.over(of_key)) for name, summed in sums.items()}
     )
+    if not ranges.crowded:
+        return usual
+    counted = sides.filter(is_crowded).groupBy(*earlier.columns).agg(*copies)
+    per_key = counted.groupBy(*key).agg(*(summed.alias(name) for name, summed in sums.items()))
+    return usual.unionByName(lookup(counted, per_key, key))
+
+
+def _word_and_bit(node: Column) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(node, 64).cast("int"))
+    return F.shiftright(node, 6), bit

@@ -14,9 +14,13 @@ def _recency() -> Column:
     return F.struct("rated_at", "rating")
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's most recent rating on the scale of each movie."""
-    winners = ratings.filter(on_scale()).groupBy(*PAIR).agg(F.max(_recency()).alias("winner"))
+def current_ratings(ratings: DataFrame, *placed_by: str) -> DataFrame:
+    """Each user's most recent rating on the scale of each movie.
+
+    Rows that are already ``placed_by`` columns which follow from their pair do not move again.
+    """
+    pairs = ratings.filter(on_scale()).groupBy(*PAIR, *placed_by)
+    winners = pairs.agg(F.max(_recency()).alias("winner"))
     return winners.select(*PAIR, "winner.rating", "winner.rated_at")
 
 

@@ -85,12 +85,12 @@ def diff_rating_versions(
 ) -> DataFrame:
     """Store the ratings before and after merging the feed, and list the rows that differ."""
     ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
-    merged = current_ratings(ratings.union(feed.select(*RATING_COLUMNS)))
+    both = ratings.union(feed.select(*RATING_COLUMNS))
     out = output(spark, out_dir, "rating-versions")
     versions = run_together(
         spark,
         lambda: comparisons.store_rating_version(ratings, out / "before"),
-        lambda: comparisons.store_rating_version(merged, out / "after"),
+        lambda: comparisons.store_rating_version(both, out / "after", merge=current_ratings),
     )
     return comparisons.diff_rating_versions(*versions, out / "diff").read("differences")
 

@@ -25,16 +25,18 @@ class Written:
     measures: dict[str, Any]
 
 
-def write_measured(rows: DataFrame, path: str, **measures: Column) -> Written:
+def write_measured(
+    rows: DataFrame, path: str, options: Mapping[str, str] | None = None, /, **measures: Column
+) -> Written:
     """Write ``rows`` to a new Parquet folder and evaluate the aggregates ``measures`` over them.
 
     The aggregates run in the writing stage, where Spark counts each partition once even if its
-    task is retried.
+    task is retried. Any ``options`` go to the Parquet writer.
     """
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     measured = rows.observe(observation, F.count("*").alias("_count"), *named)
-    measured.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
+    measured.write.options(maxRecordsPerFile=ROWS_PER_FILE, **(options or {})).parquet(path)
     observed = dict(observation.get)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return Written(path, stored, observed.pop("_count"), observed)

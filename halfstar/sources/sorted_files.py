@@ -8,7 +8,7 @@ Any Parquet reader can still read the folder as a plain table.
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,9 +28,14 @@ FILE_SIZE_FACTOR = 64
 # Keys meet only the files of their zone. At most this many keys divide the zones.
 MAX_FENCES = 4095
 
+# Rows in hash order have no runs to compress. Version 2 stores integers in only the bits they need.
+_PACKED = {"parquet.writer.version": "v2", "compression": "zstd"}
 _PLACES = ("file_id", "path", "filter_path")
 _FILTER_SCHEMA = ", ".join(f"{name} BIGINT" for name in ("file_id", "block", *bloom.WORDS))
 
+# Reduces the rows of each key. It also groups by the column named, which follows from the key.
+Merge = Callable[[DataFrame, str], DataFrame]
+
 
 def write_sorted(
     rows: DataFrame, path: str, key: Sequence[str], filters: bool = True, **measures: Column
@@ -42,11 +47,46 @@ def write_sorted(
     """
     with scratch_scope():
         staged = save_scratch(rows.withColumn("_serial", F.monotonically_increasing_id()))
-        file_rows = min(FILE_SIZE_FACTOR * math.isqrt(staged.count) + 1, ROWS_PER_FILE // 2)
-        n_files, order = 1 + staged.count // file_rows, [F.expr(part) for part in key]
+        n_files, order = _files_for(staged.count), [F.expr(part) for part in key]
         ranges = staged.rows.repartitionByRange(n_files, *order, "_serial").drop("_serial")
         written = write_measured(ranges.sortWithinPartitions(*order), path, **measures)
+    _write_index(written, key, n_files, filters)
+    return written
+
 
+def write_hashed(rows: DataFrame, path: str, key_hash: str, merge: Merge | None = None) -> Written:
+    """``write_sorted`` by a 64-bit hash, without filters, for rows that are cheap to read again.
+
+    Even ranges of a hash need no sample, so the rows are not staged. They move once, and a
+    ``merge`` works where they arrive. Only a range that a repeated key has crowded is merged in
+    Spark's usual way, and then dealt over several files.
+    """
+    n_rows, position = rows.count(), F.expr(key_hash)
+    n_files = _files_for(n_rows)
+    file_rows = n_rows // n_files + 1
+    number = F.shiftright((F.shiftright(position, 32) + 2**31) * n_files, 32).cast("int")
+    placed = rows.withColumn("_range", number)
+    crowded = dict(placed.groupBy("_range").count().filter(f"count > {2 * file_rows}").collect())
+    is_crowded = F.col("_range").isin(list(crowded)) if crowded else F.lit(False)
+
+    def merged(part: DataFrame) -> DataFrame:
+        return (merge(part, "_range") if merge else part).drop("_range")
+
+    ranges = merged(placed.filter(~is_crowded).repartitionById(n_files, "_range"))
+    if crowded:
+        n_more = sum(crowded.values()) // file_rows
+        ranges = ranges.union(merged(placed.filter(is_crowded)).repartition(n_more))
+    written = write_measured(ranges.sortWithinPartitions(position), path, _PACKED)
+    _write_index(written, [key_hash], n_files, filters=False)
+    return written
+
+
+def _files_for(n_rows: int) -> int:
+    return 1 + n_rows // min(FILE_SIZE_FACTOR * math.isqrt(n_rows) + 1, ROWS_PER_FILE // 2)
+
+
+def _write_index(written: Written, key: Sequence[str], n_files: int, filters: bool) -> None:
+    spark, path = written.rows.sparkSession, written.path
     n_blocks = F.lit(bloom.blocks_for(written.count // n_files)).cast("long").alias("n_blocks")
     keys = written.rows.select("_metadata.file_name", "_metadata.row_index", _key_of(key))
 
@@ -65,8 +105,7 @@ def write_sorted(
         blocks = per_block.agg(*bloom.block_words(F.col("hash")), F.col("file_id").alias("of"))
         blocks.repartition("of").write.partitionBy("of").parquet(f"{path}/_index/filters")
 
-    run_together(rows.sparkSession, write_manifest, *([write_filters] if filters else []))
-    return written
+    run_together(spark, write_manifest, *([write_filters] if filters else []))
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ from halfstar.errors import check
 from halfstar.plans.concurrency import run_together
 from halfstar.sources import files
 from halfstar.sources.parquet import Written, no_rows, write_divided, write_measured
-from halfstar.sources.sorted_files import SortedFiles, write_sorted
+from halfstar.sources.sorted_files import Merge, SortedFiles, write_hashed, write_sorted
 
 MANIFEST = "_manifest.json"
 # Holds a recent version's number, from which the newest is found without listing the folder.
@@ -98,6 +98,14 @@ class Draft:
         self.details.setdefault(SORT_KEYS, {})[name] = list(key)
         return self.written[name]
 
+    def write_hashed(
+        self, name: str, rows: DataFrame, key_hash: str, merge: Merge | None = None
+    ) -> Written:
+        """Write one table in the order of a hash, as ``sorted_files.write_hashed`` does."""
+        self.written[name] = write_hashed(rows, f"{self.path}/{name}", key_hash, merge)
+        self.details.setdefault(SORT_KEYS, {})[name] = [key_hash]
+        return self.written[name]
+
     def write_all(self, tables: Mapping[str, TableSource]) -> list[Written]:
         """Write independent tables concurrently."""
         return run_together(self.spark, *(partial(self.write, *table) for table in tables.items()))

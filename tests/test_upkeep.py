@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from halfstar.errors import DataCheckError
 from halfstar.jobs import comparisons, distinct_counts, growing_split
-from halfstar.operators import splitting
+from halfstar.operators import differences, splitting
 from halfstar.operators.differences import HashTree, count_differing_ranges
 from halfstar.queries import preparation, upkeep
 from halfstar.sources import sorted_files
 from halfstar.sources.store import Draft
 from halfstar.sources.tables import RATING_COLUMNS, read_tables
-from tests.support import assert_matches_sql, assert_rows, frame, tuples
+from tests.support import assert_matches_sql, assert_rows, frame, tuples, write_tables
 from tests.test_jobs import Stopped, stop
 from tests.test_plans import rows_scanned, rows_shuffled
 
@@ -167,3 +167,29 @@ def test_versions_with_trees_of_different_depths(spark, out, long_history):
     assert [version.details["tree_levels"]["ratings"] for version in versions] == [[8, 9], [8, 12]]
     totals = comparisons.diff_rating_versions(*versions, out / "diff").read("totals")
     assert_rows(totals, [("added", 88_000, 0, 88_000)])
+
+
+def test_a_diff_shuffles_a_row_once_to_store_and_once_to_compare(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    history = [(n // 10, n % 997, 1.0 + n % 5, n) for n in range(20_000)]
+    feed = [(at, user, movie, 0.5, at + 1, NEW_YEAR) for user, movie, _, at in history[::10]]
+    data_dir = write_tables(tmp_path / "data", {"ratings": history, "rating_feed": feed})
+    moved = rows_shuffled(spark, lambda: upkeep.diff_rating_versions(spark, data_dir))
+    assert moved < 4.5 * len(history)
+
+
+@pytest.mark.parametrize("bitmap_words", [0, differences.MAX_BITMAP_WORDS])
+def test_a_diff_is_exact_with_a_pair_too_large_for_a_file(
+    spark, tmp_path, out, monkeypatch, bitmap_words
+):
+    monkeypatch.setattr(sorted_files, "FILE_SIZE_FACTOR", 8)
+    monkeypatch.setattr(differences, "MAX_TASK_ROWS", 500)
+    monkeypatch.setattr(differences, "MAX_BITMAP_WORDS", bitmap_words)
+    history = [(n // 10, n % 97, n % 11 / 2, n) for n in range(1500)]
+    history += [(7, 7, 3.0, n % 400) for n in range(1500)]
+    feed = [(n, n * 3, n % 97, 4.0, 9999, NEW_YEAR) for n in range(60)]
+    data_dir = write_tables(tmp_path / "data", {"ratings": history, "rating_feed": feed})
+    found = upkeep.diff_rating_versions(spark, data_dir, out.folder)
+    assert_matches_sql(found, data_dir, upkeep.DIFF_RATING_VERSIONS_SQL)
+    files = (out / "before").current().read("ratings").groupBy("_metadata.file_name").count()
+    assert max(n_rows for _, n_rows in tuples(files)) < 1000

@@ -17,7 +17,7 @@ from halfstar.functions.ratings import comparable
 from halfstar.models.effects import EffectsModel, TrainingSet
 from halfstar.plans.grouping import Grouping
 from halfstar.plans.joins import lookup
-from halfstar.plans.scratch import materialize
+from halfstar.plans.scratch import save_bucketed
 
 PENALTIES = tuple(step / 4 for step in range(41))
 MOVIE, MOVIE_USER = "movie", "movie_user"
@@ -88,7 +88,8 @@ class GridFit:
     training: TrainingSet
     penalties: Sequence[float]
     users: DataFrame
-    grouping: Grouping | None = None
+    grouping: Grouping
+    is_stored: bool = False
 
     @classmethod
     def of(cls, training: TrainingSet, penalties: Sequence[float] = PENALTIES) -> Self:
@@ -99,16 +100,22 @@ class GridFit:
 
     def materialized(self) -> Self:
         """The same fit, computed once. Nothing derived from it reads the ratings again."""
-        return replace(self, users=materialize(self.users), grouping=None)
+        users = save_bucketed(self.users, "user_id", self.grouping.n_tasks)
+        return replace(self, users=users.rows, is_stored=True)
 
     def validation(self, holdout: DataFrame) -> DataFrame:
-        """The holdout ratings of known users and movies, with what ``score_grid`` needs."""
+        """The holdout ratings of known users and movies, with what ``score_grid`` needs.
+
+        They go to where their users' sums are made or stored, since those are far wider.
+        """
         rows = self.training.with_movie_sums(holdout)
-        if self.grouping is None:
-            return lookup(rows, self.users, "user_id", "inner")
-        fit = partial(user_residuals, penalties=self.penalties)
+        if self.is_stored:
+            joined = self._with_stored_sums(rows, Grouping.of(holdout, "user_id").hot)
+        else:
+            fit = partial(user_residuals, penalties=self.penalties)
+            joined = self.grouping.lookup(rows, self.training.rows(), fit)
         # A plain test for null would make the join an inner one, which may hash a hot user's rows.
-        return self.grouping.lookup(rows, self.training.rows(), fit).filter("zeroifnull(n_u) > 0")
+        return joined.filter("zeroifnull(n_u) > 0")
 
     def model(self, lam: float) -> EffectsModel:
         """The model at one of the penalties."""
@@ -116,6 +123,16 @@ class GridFit:
         users, training = self.users.select("user_id", "n_u", b_u.alias("b_u")), self.training
         return EffectsModel(training.mu, training.n, lam, training.movie_effects(lam), users)
 
+    def _with_stored_sums(self, rows: DataFrame, hot_users: Sequence[int]) -> DataFrame:
+        def in_buckets(usual: DataFrame) -> DataFrame:
+            joined = usual.join(self.users.hint("shuffle_hash"), "user_id", "left")
+            return joined.select(*rows.columns, "n_u", "residuals")
+
+        def spread(hot: DataFrame) -> DataFrame:
+            return lookup(hot, self.users.filter(F.col("user_id").isin(hot_users)), "user_id")
+
+        return replace(self.grouping, hot=hot_users).apply(rows, in_buckets, spread)
+
 
 def sweep(
     training: TrainingSet,

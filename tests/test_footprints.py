@@ -91,6 +91,19 @@ def test_a_stored_grid_fit_shuffles_no_sums_per_penalty(spark, sparse):
     assert bytes_shuffled(spark, lambda: GridFit.of(training).materialized()) < 40 * N_ROWS
 
 
+def test_stored_sums_per_penalty_do_not_move_to_the_holdout(spark, sparse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ratings, holdout = read_tables(spark, sparse, "ratings", "holdout_ratings")
+    fit = GridFit.of(TrainingSet.of(ratings)).materialized()
+    assert rows_shuffled(spark, lambda: fit.validation(holdout).collect()) < N_USERS / 2
+
+
+def test_the_leaderboard_is_exact_with_a_hot_user_in_both_sets(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr("halfstar.plans.grouping.MAX_TASK_ROWS", 25)
+    found = tuning.model_leaderboard(spark, small_tasks)
+    assert_matches_sql(found, small_tasks, tuning.MODEL_LEADERBOARD_SQL)
+
+
 def test_a_sweep_shuffles_no_sums_per_penalty(spark, sparse):
     moved = bytes_shuffled(spark, lambda: tuning.best_penalties(spark, sparse).collect())
     assert moved < 80 * N_ROWS

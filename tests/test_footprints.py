@@ -14,10 +14,10 @@ from halfstar.models.segments import segment_users
 from halfstar.models.sweeps import GridFit
 from halfstar.operators.describe import user_profile
 from halfstar.plans.blocks import blocked
-from halfstar.queries import exploration, modelling, preparation, tuning
+from halfstar.queries import exploration, loading, modelling, preparation, tuning
 from halfstar.sources.tables import PAIR, read_table, read_tables
 from tests.support import assert_matches_sql, write_tables
-from tests.test_plans import bytes_shuffled, plan_of, rows_shuffled, widest_stage
+from tests.test_plans import bytes_shuffled, memory_held, plan_of, rows_shuffled, widest_stage
 
 N_ROWS, N_USERS = 24_000, 6000
 
@@ -122,6 +122,13 @@ def test_ratings_are_not_sorted_to_meet_the_catalogue(spark, sparse, configure,
     assert "Sort" not in plan_of(query(spark, sparse), capsys)
 
 
+def test_a_snapshot_is_stored_without_holding_the_ratings(spark, sparse, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    streamed = memory_held(spark, lambda: loading.snapshot_round_trip(spark, sparse))
+    monkeypatch.setattr("halfstar.plans.joins.MAX_HASHED_BYTES", 1)
+    assert streamed < memory_held(spark, lambda: loading.snapshot_round_trip(spark, sparse)) / 4
+
+
 def test_a_table_too_large_to_hash_is_sorted(spark, sparse, configure, capsys, monkeypatch):
     monkeypatch.setattr("halfstar.plans.joins.MAX_HASHED_BYTES", 1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -45,6 +45,11 @@ def widest_stage(spark, action) -> int:
     return _stage_total(spark, action, "numTasks", max)
 
 
+def memory_held(spark, action) -> int:
+    """The most bytes that the tasks of a stage of an action take to sort, sum or broadcast."""
+    return _stage_total(spark, action, "peakExecutionMemory", max)
+
+
 def _stage_total(spark, action, metric: str, combine=sum) -> int:
     context = spark.sparkContext._jsc.sc()
 
